@@ -1,0 +1,172 @@
+"""Fitting many logistic regressions at once, which MLlib can only do one after another."""
+
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from plumbline.kernels.newton import NewtonSearch, design_matrix, fit_balanced, log_loss_sums
+from plumbline.models.linear import LinearModel
+from plumbline.models.logistic import DEFAULT_C
+from plumbline.models.preparation import Scaler, TrainingSummary, summarize_samples
+from plumbline.schema import FEATURES
+from plumbline.sources.tables import small_frame
+
+MASSES = ("positive_mass", "negative_mass")
+
+# A group with more cells than this is never given to one task.
+MAX_CELLS_PER_TASK = 100_000
+
+
+@dataclass(frozen=True)
+class Variant:
+    """One way to fit a sample.
+
+    `c` divides the penalty and `without` names features to leave out. `extra_penalty` is a matrix M
+    that adds ½ wᵀMw to the loss, where w are the coefficients of the unscaled features.
+    """
+
+    c: float = DEFAULT_C
+    without: tuple[str, ...] = ()
+    extra_penalty: np.ndarray | None = None
+
+    def start_search(self, scaler: Scaler) -> NewtonSearch:
+        """A search for this variant's optimum on features scaled by `scaler`."""
+        penalty = np.eye(len(scaler.features)) / self.c
+        if self.extra_penalty is not None:
+            penalty += self.extra_penalty / np.outer(scaler.scales, scaler.scales)
+        return NewtonSearch(penalty, np.array([f not in self.without for f in scaler.features]))
+
+
+PLAIN = {"plain": Variant()}
+
+
+def fit_together(
+    cells: DataFrame,
+    sample: str,
+    variants: Mapping[str, Variant] = PLAIN,
+    features: Sequence[str] = FEATURES,
+) -> dict[object, dict[str, LinearModel]]:
+    """Fit every variant on every sample that has both labels; return them by sample and variant.
+
+    `cells` hold counts as from `to_cells`, and the non-null `sample` that each belongs to. Every
+    sample gets its own scaler and balanced weights, unless the cells bring their weights as
+    `positive_mass` and `negative_mass`.
+
+    All models take their Newton steps together, about six passes in all. In each, every task sums
+    gradients and Hessians over its own cells, so the size of a sample does not matter.
+    """
+    summaries = summarize_samples(cells, sample, features)
+    searches = {
+        key: {name: variant.start_search(summary.scaler) for name, variant in variants.items()}
+        for key, summary in summaries.items()
+        if summary.has_both_labels
+    }
+    running = [(key, search) for key, named in searches.items() for search in named.values()]
+    while running:
+        points = [(key, search.point) for key, search in running]
+        totals = _sum_losses(cells, sample, features, summaries, points)
+        for (_, search), sums in zip(running, totals, strict=True):
+            search.advance(sums)
+        running = [(key, search) for key, search in running if not search.done]
+    return {
+        key: {name: LinearModel.from_fit(summaries[key].scaler, s.point) for name, s in named.items()}
+        for key, named in searches.items()
+    }
+
+
+def fit_per_group(
+    cells: DataFrame, group: str, min_per_label: int, features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """A balanced fit for each non-null group with enough rows of both labels, as a table.
+
+    `parameters` are the coefficients of the features, scaled within the group, then the intercept.
+    There may be any number of groups. Those of a checked, small size are each solved inside one
+    task; the few large ones are spread over the cluster by `fit_together`.
+    """
+    schema = (
+        f"{group} {dict(cells.dtypes)[group]}, n bigint, positives bigint, parameters array<double>"
+    )
+    cells = cells.where(F.isnotnull(group))
+    sizes = cells.groupBy(group).agg(
+        F.count("*").alias("cells"), F.sum("positives"), F.sum("negatives")
+    )
+    large = {
+        key: (positives, negatives)
+        for key, _, positives, negatives in sizes.where(f"cells > {MAX_CELLS_PER_TASK}").collect()
+    }
+
+    def fit_small(table: pa.Table) -> pa.Table:
+        positives, negatives = table["positives"].to_numpy(), table["negatives"].to_numpy()
+        if min(positives.sum(), negatives.sum()) < min_per_label:
+            return pa.table({})
+        values = np.column_stack([table[name].to_numpy() for name in features])
+        return pa.table(
+            {
+                group: table[group].slice(0, 1),
+                "n": [positives.sum() + negatives.sum()],
+                "positives": [positives.sum()],
+                "parameters": [fit_balanced(values, positives, negatives, DEFAULT_C)],
+            }
+        )
+
+    small = cells.where(~F.col(group).isin(list(large)))
+    fits = small.groupBy(group).applyInArrow(fit_small, schema)
+    eligible = [key for key, class_sizes in large.items() if min(class_sizes) >= min_per_label]
+    if not eligible:
+        return fits
+    models = fit_together(cells.where(F.col(group).isin(eligible)), group, PLAIN, features)
+    rows = [
+        (key, sum(large[key]), large[key][0], [*model.coefs, model.intercept])
+        for key, named in models.items()
+        for model in named.values()
+    ]
+    return fits.unionByName(small_frame(cells.sparkSession, rows, schema))
+
+
+def _sum_losses(
+    cells: DataFrame,
+    sample: str,
+    features: Sequence[str],
+    summaries: Mapping[object, TrainingSummary],
+    points: Sequence[tuple[object, np.ndarray]],
+) -> np.ndarray:
+    """The `log_loss_sums` at each (sample, point), from one pass over the cells."""
+    has_masses = set(MASSES) <= set(cells.columns)
+    sides = list(MASSES) if has_masses else ["positives", "negatives"]
+    features = list(features)
+    points_by_sample = defaultdict(list)
+    for number, (key, point) in enumerate(points):
+        points_by_sample[key].append((number, point))
+    setups = {
+        key: (s.scaler.means, s.scaler.scales, (1, 1) if has_masses else s.balanced_weights)
+        for key, s in summaries.items()
+        if key in points_by_sample
+    }
+
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = {}
+        for batch in batches:
+            for key, part in batch[batch[sample].isin(list(setups))].groupby(sample):
+                means, scales, weights = setups[key]
+                design = design_matrix(part[features].to_numpy(float), means, scales)
+                masses = (part[sides].to_numpy(float) * weights).T
+                for number, point in points_by_sample[key]:
+                    sums[number] = sums.get(number, 0) + log_loss_sums(design, *masses, point)
+        if sums:
+            yield pd.DataFrame({"number": list(sums), "sums": list(sums.values())})
+
+    totals = (
+        cells.select(sample, *features, *sides)
+        .mapInPandas(partial_sums, "number int, sums array<double>")
+        .select("number", F.posexplode("sums"))
+        .groupBy("number", "pos")
+        .agg(F.sum("col"))
+        .collect()
+    )
+    return np.array([total for _, _, total in sorted(totals)]).reshape(len(points), -1)
