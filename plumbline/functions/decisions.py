@@ -34,4 +34,9 @@ def risk_label(decision: ColumnOrName) -> Column:
 
 def percent_text(probability: ColumnOrName = PROBABILITY) -> Column:
     """A probability as a percentage with one decimal, such as '73.7%'."""
-    return F.format_string("%.1f%%", F.bround(as_column(probability) * 100.0, 1))
+    percent = as_column(probability) * 100.0
+    tenths = percent * 10.0
+    # A product that only rounded to a half is no tie: what it lost says which way to go.
+    lost = percent * 2.0 - (tenths - percent * 8.0)
+    nudge = F.when(tenths % 1 == 0.5, F.signum(lost) / 4).otherwise(0.0)
+    return F.concat((F.rint(tenths + nudge) / 10).cast("string"), F.lit("%"))

@@ -1,69 +1,108 @@
 """Training under a limit on the gap between the groups' false positive rates.
 
-The group shapes the training loss only. It is never a feature and all groups share one threshold,
-so people with equal records get equal decisions.
+The loss gets a penalty on how far the groups' negatives differ in mean margin (Bechavod and Ligett,
+2017). A whole path of penalty strengths is fitted, and the limits are then enforced exactly, on
+counted errors, by choosing among those models and their thresholds.
+
+The group shapes the loss only. It is never a feature and all groups share one threshold, so people
+with equal records get equal decisions.
 """
 
 from collections.abc import Sequence
-from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.models.linear import LinearModel, score_with_each
 from plumbline.models.many import Variant, fit_together
 from plumbline.operators.fairness import threshold_sweep
 from plumbline.operators.features import to_cells
+from plumbline.operators.metrics import class_sums
 from plumbline.operators.splitting import IS_TRAIN, SPLIT
-from plumbline.schema import FEATURES, GROUP
+from plumbline.schema import FEATURES, GROUP, RUN
 from plumbline.sources.workspace import materialize
 
+# No gap can pass 1, so the first limit shows what is reached without any.
 GAP_LIMITS = (1.0, 0.15, 0.1, 0.05, 0.02)
-PENALTY_STRENGTHS = (0.0, *(2.0**power for power in range(-2, 11)))
+PENALTY_STRENGTHS = (0.0, *(2 ** (step / 2) for step in range(23)))
 
+# The rate of a smaller group is too noisy to be held to a limit. At most 100 groups are this large.
 MIN_NEGATIVES = 100
-MIN_SHARE = Fraction(1, 100)
+MIN_SHARE_OF_NEGATIVES = 0.01
+
+
+class TradeOff(NamedTuple):
+    """One row per limit, and the candidate models by the run ids that the rows name."""
+
+    report: DataFrame
+    models: dict[str, LinearModel]
 
 
 def train_within_gap_limits(
-    split_rows: DataFrame, limits: Sequence[float] = GAP_LIMITS
-) -> tuple[DataFrame, dict[str, LinearModel]]:
-    """For each limit, the most accurate classifier whose FPR gap on train stays within it."""
+    split_rows: DataFrame,
+    limits: Sequence[float] = GAP_LIMITS,
+    strengths: Sequence[float] = PENALTY_STRENGTHS,
+) -> TradeOff:
+    """For each limit, the candidate with the best balanced accuracy whose FPR gap is within it.
+
+    The gap runs from the lowest to the highest FPR among the `limited_groups`. The choice is made
+    on train; the test figures show how well it holds. A classifier flags the probabilities above
+    its `threshold`. Flagging nobody has no gap, so every limit can be met.
+    """
     cells = materialize(to_cells(split_rows, [SPLIT, GROUP]))
     train = cells.where(IS_TRAIN)
-    means = _negatives_means(train)
-    spread = np.cov(list(means.values()), rowvar=False, bias=True) if len(means) > 1 else 0
+    positives, negatives = (size or 0 for size in train.agg(*class_sums()).first())
+    means = _means_of_negatives(train, max(MIN_NEGATIVES, MIN_SHARE_OF_NEGATIVES * negatives))
+    spread = np.cov(list(means.values()), rowvar=False, bias=True) if len(means) > 1 else 0.0
     variants = {
-        repr(strength): Variant(extra_penalty=strength * spread * _size(train))
-        for strength in PENALTY_STRENGTHS
+        f"gap_penalty_{strength:07.2f}": Variant(
+            extra_penalty=strength * (positives + negatives) * spread
+        )
+        for strength in strengths
     }
     models = fit_together(train, SPLIT, variants).get("train", {})
 
-    sweep = threshold_sweep(score_with_each(cells, models, "strength"), ["strength", SPLIT, GROUP])
-    figures = []
-    for side in ("train", "test"):
-        on_side = F.col(SPLIT) == side
-        fpr = F.when(on_side & F.col(GROUP).isin(list(means)), F.col("fpr"))
-        total = lambda name: F.sum(F.when(on_side, F.col(name)))
-        figures += [
-            (F.max(fpr) - F.min(fpr)).alias(f"{side}_fpr_gap"),
-            (1 - (total("fp") / total("negatives") + total("fn") / total("positives")) / 2).alias(f"{side}_balanced_accuracy"),
-        ]
-    candidates = sweep.groupBy("strength", "threshold_pct").agg(*figures)
-    best = Window.partitionBy("gap_limit").orderBy(F.desc("train_balanced_accuracy"))
-    return (
-        candidates.withColumn("gap_limit", F.explode(F.lit(list(limits))))
+    limited = F.col(GROUP).isin(list(means))
+    candidates = (
+        threshold_sweep(score_with_each(cells, models), [RUN, SPLIT, GROUP])
+        .groupBy(RUN, F.expr("threshold_pct / 100 AS threshold"))
+        .agg(*_figures("train", limited), *_figures("test", limited))
+    )
+    merit = F.expr(f"struct(-train_balanced_accuracy, train_fpr_gap, {RUN}, threshold)")
+    report = (
+        candidates.withColumn("gap_limit", F.explode(F.lit([float(limit) for limit in limits])))
         .where("train_fpr_gap <= gap_limit")
-        .withColumn("r", F.row_number().over(best))
-        .where("r = 1")
-    ), models
+        .groupBy("gap_limit")
+        .agg(F.min_by(F.struct(*candidates.columns), merit).alias("best"))
+        .select("gap_limit", F.lit(len(means)).alias("limited_groups"), "best.*")
+    )
+    return TradeOff(report, models)
+
 
+def _means_of_negatives(cells: DataFrame, at_least: float) -> dict[str, list[float]]:
+    """The mean features of the negatives in each known group that has `at_least` so many."""
+    means = ", ".join(f"try_divide(sum(negatives * {name}), sum(negatives))" for name in FEATURES)
+    groups = (
+        cells.where(F.isnotnull(GROUP))
+        .groupBy(GROUP)
+        .agg(F.sum("negatives").alias("size"), F.expr(f"array({means}) AS means"))
+        .where(F.col("size") >= at_least)
+    )
+    return {row[GROUP]: row.means for row in sorted(groups.collect())}
 
-def _size(cells):
-    return cells.agg(F.expr("sum(positives + negatives)")).first()[0] or 0
 
+def _figures(side: str, limited: Column) -> list[Column]:
+    def share(errors: str, size: str) -> Column:
+        sums = [f"sum({name}) FILTER (WHERE {SPLIT} = '{side}')" for name in (errors, size)]
+        return F.try_divide(*map(F.expr, sums))
 
-def _negatives_means(cells):
-    rows = cells.where(F.isnotnull(GROUP)).groupBy(GROUP).agg(F.sum("negatives").alias("n"), F.array(*[F.expr(f"try_divide(sum(negatives * {f}), sum(negatives))") for f in FEATURES]).alias("means")).where(f"n >= {MIN_NEGATIVES}").collect()
-    return {row[GROUP]: row.means for row in rows}
+    fpr, fnr = share("fp", "negatives"), share("fn", "positives")
+    group_fpr = F.when(limited & F.expr(f"{SPLIT} = '{side}' AND negatives > 0"), F.col("fpr"))
+    return [
+        F.coalesce(F.max(group_fpr) - F.min(group_fpr), F.lit(0.0)).alias(f"{side}_fpr_gap"),
+        (1 - (fpr + fnr) / 2).alias(f"{side}_balanced_accuracy"),
+        fpr.alias(f"{side}_fpr"),
+        fnr.alias(f"{side}_fnr"),
+    ]

@@ -5,7 +5,6 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -124,14 +123,14 @@ class Registry:
     def save(self, run_id: str, model: Model) -> None:
         """Save a model with its feature order and, if it has one, its scaler."""
         if isinstance(model, TreeModel):
-            model.pipeline.save(self._path(run_id, "trees"))
+            model.save(self.spark, self._path(run_id, "trees"))
         else:
             models_to_frame(self.spark, {run_id: model}).write.parquet(self._path(run_id, "linear"))
 
     def load(self, run_id: str) -> Model:
         """The model saved under a run id."""
         if exists(self.spark, trees := self._path(run_id, "trees")):
-            return TreeModel(PipelineModel.load(trees))
+            return TreeModel.load(self.spark, trees)
         if exists(self.spark, linear := self._path(run_id, "linear")):
             return load_model(self.spark.read.parquet(linear), run_id)
         raise LookupError(f"No model is saved under run id {run_id!r}")

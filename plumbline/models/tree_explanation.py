@@ -1,10 +1,10 @@
 """Shapley contributions for the scores of tree ensembles."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +13,7 @@ from plumbline.kernels.tree_shapley import Leaves, expected_output, shapley_valu
 from plumbline.models.trees import TreeModel
 from plumbline.operators.joins import lookup_join
 from plumbline.schema import ID
+from plumbline.session import run_together
 from plumbline.sources.workspace import scratch_folder
 
 
@@ -45,19 +46,29 @@ def explain_trees(rows: DataFrame, model: TreeModel, key: str = ID) -> DataFrame
         key,
         contributions,
         F.lit(expected_output(leaves)).alias("base_value"),
-        F.lit("log_odds" if _is_boosted(model) else "probability").alias("unit"),
+        F.lit("log_odds" if model.is_boosted else "probability").alias("unit"),
     )
 
 
-def _is_boosted(model: TreeModel) -> bool:
-    return isinstance(model.ensemble, GBTClassificationModel)
-
-
-def _read_nodes(spark: SparkSession, model: TreeModel) -> pd.DataFrame:
-    """All nodes in tree and node order. MLlib shows them to Python only in a saved model."""
-    folder = f"{scratch_folder(spark)}/ensemble"
-    model.ensemble.save(folder)
-    if _is_boosted(model):
+def _read_leaves(spark: SparkSession, model: TreeModel) -> Leaves:
+    """The leaves of all trees, valued so that those a row reaches add up to the model's output."""
+    # MLlib shows its nodes to Python only in a saved model.
+    folders = model.save(spark, scratch_folder(spark))
+    reads = [partial(_read_nodes, spark, folder, model.is_boosted) for folder in folders]
+    parts = []
+    for ensemble, nodes in zip(model.ensembles, run_together(spark, *reads), strict=True):
+        weights = np.array(ensemble.treeWeights)
+        if not model.is_boosted:
+            # A tree whose bootstrap drew nothing has no vote in its grove.
+            voters = np.count_nonzero(nodes["cover"][nodes["node"] == 0])
+            weights *= len(weights) / (voters * model.tree_count)
+        parts.append(_to_leaves(nodes, weights, len(model.features)))
+    return Leaves(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _read_nodes(spark: SparkSession, folder: str, is_boosted: bool) -> dict[str, np.ndarray]:
+    """The columns of a saved ensemble's nodes, in tree and node order."""
+    if is_boosted:
         cover, output = "impurityStats[0]", "2 * prediction"
     else:
         cover = "impurityStats[0] + impurityStats[1]"
@@ -75,14 +86,15 @@ def _read_nodes(spark: SparkSession, model: TreeModel) -> pd.DataFrame:
             f"{cover} AS cover",
             f"{output} AS output",
         )
+        .toArrow()
+        .sort_by([("tree", "ascending"), ("node", "ascending")])
     )
-    return nodes.toArrow().to_pandas().sort_values(["tree", "node"])
+    return {name: nodes[name].to_numpy() for name in nodes.column_names}
 
 
-def _read_leaves(spark: SparkSession, model: TreeModel) -> Leaves:
+def _to_leaves(nodes: dict[str, np.ndarray], tree_weights: np.ndarray, width: int) -> Leaves:
     """Hand each node's intervals and weight shares down to its children, level by level."""
-    nodes = {name: column.to_numpy() for name, column in _read_nodes(spark, model).items()}
-    shape = (len(nodes["node"]), len(model.features))
+    shape = (len(nodes["node"]), width)
     low, high, share = np.full(shape, -np.inf), np.full(shape, np.inf), np.ones(shape)
     is_leaf = nodes["left"] < 0
     roots = np.flatnonzero(nodes["node"] == 0)
@@ -90,7 +102,8 @@ def _read_leaves(spark: SparkSession, model: TreeModel) -> Leaves:
     level = roots
     while len(parents := level[~is_leaf[level]]):
         feature, threshold = nodes["feature"][parents], nodes["threshold"][parents]
-        left, right = (roots[nodes["tree"][parents]] + nodes[s][parents] for s in ("left", "right"))
+        root = roots[nodes["tree"][parents]]
+        left, right = root + nodes["left"][parents], root + nodes["right"][parents]
         for child in (left, right):
             low[child], high[child], share[child] = low[parents], high[parents], share[parents]
             share[child, feature] *= nodes["cover"][child] / nodes["cover"][parents]
@@ -98,8 +111,5 @@ def _read_leaves(spark: SparkSession, model: TreeModel) -> Leaves:
         low[right, feature] = np.maximum(low[right, feature], threshold)
         level = np.concatenate([left, right])
 
-    tree_weights = np.array(model.ensemble.treeWeights)
-    if not _is_boosted(model):
-        tree_weights /= np.count_nonzero(nodes["cover"][roots])
     value = nodes["output"] * tree_weights[nodes["tree"]]
     return Leaves(value[is_leaf], low[is_leaf], high[is_leaf], share[is_leaf])

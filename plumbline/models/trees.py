@@ -1,45 +1,89 @@
 """Random forests and gradient-boosted trees from MLlib, fitted on weighted cells."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from functools import partial
+
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.models.preparation import WEIGHT, summarize_cells, to_weighted_rows
 from plumbline.schema import FEATURES, LABEL, PROBABILITY, SEED
+from plumbline.session import run_together
+from plumbline.sources.workspace import checkpoint, subfolders
 
 # A forest's bootstrap draws a cell's rows one by one up to this many, and in equal shares beyond.
 SHARES_PER_CELL = 4
 
+# A forest's trees are independent, so they are grown in groves, side by side. That is several times
+# faster than one fit, in which the bookkeeping for all nodes falls to one thread.
+TREES_PER_GROVE = 25
+
+EXAMPLES_PER_TASK = 50_000
+
+Ensemble = RandomForestClassificationModel | GBTClassificationModel
+
 _VECTOR = "_features"
-_CLASS_PROBABILITIES = "_class_probabilities"
+_INPUTS = {"featuresCol": _VECTOR, "labelCol": LABEL, "weightCol": WEIGHT}
+_KINDS = {"grove": RandomForestClassificationModel, "boosted": GBTClassificationModel}
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted ensemble together with the order of its features."""
+    """The groves of a forest, or one boosted ensemble, with the order of their features."""
 
-    pipeline: PipelineModel
+    features: tuple[str, ...]
+    ensembles: tuple[Ensemble, ...]
 
     @property
-    def features(self) -> tuple[str, ...]:
-        """The features in the order that the trees number them."""
-        return tuple(self.pipeline.stages[0].getInputCols())
+    def is_boosted(self) -> bool:
+        """Whether the trees add up to log-odds, rather than average to a probability."""
+        return isinstance(self.ensembles[0], GBTClassificationModel)
 
     @property
-    def ensemble(self):
-        """The MLlib model."""
-        return self.pipeline.stages[-1]
+    def tree_count(self) -> int:
+        """The number of trees in all ensembles."""
+        return sum(ensemble.getNumTrees for ensemble in self.ensembles)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `probability`, that of label 1."""
-        probability = vector_to_array(F.col(_CLASS_PROBABILITIES))[1]
-        return self.pipeline.transform(rows).select(*rows.columns, probability.alias(PROBABILITY))
+        scored, votes = _assembler(self.features).transform(rows), []
+        for number, ensemble in enumerate(self.ensembles):
+            ensemble.setProbabilityCol(f"_vote_{number}").setRawPredictionCol("").setPredictionCol("")
+            scored = ensemble.transform(scored)
+            votes.append(vector_to_array(F.col(f"_vote_{number}"))[1] * ensemble.getNumTrees)
+        return scored.select(*rows.columns, (sum(votes) / self.tree_count).alias(PROBABILITY))
+
+    def save(self, spark: SparkSession, folder: str) -> list[str]:
+        """Save all parts in MLlib's format, and return the folders of the ensembles."""
+        kind = "boosted" if self.is_boosted else "grove"
+        folders = [f"{folder}/{kind}-{number:04d}" for number in range(len(self.ensembles))]
+        run_together(
+            spark,
+            partial(_assembler(self.features).save, f"{folder}/features"),
+            *[partial(part.save, path) for part, path in zip(self.ensembles, folders, strict=True)],
+        )
+        return folders
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "TreeModel":
+        """The model that `save` put in this folder."""
+        loads = [
+            partial(_KINDS[kind].load, f"{folder}/{name}")
+            for name in subfolders(spark, folder)
+            if (kind := name.partition("-")[0]) in _KINDS
+        ]
+        features = VectorAssembler.load(f"{folder}/features").getInputCols()
+        return cls(tuple(features), tuple(run_together(spark, *loads)))
 
 
 def fit_forest(
@@ -54,15 +98,26 @@ def fit_forest(
     if not summary.rows:
         return None
     shares = F.least("rows", F.lit(SHARES_PER_CELL))
-    examples = (
+    weighted = (
         to_weighted_rows(cells, summary.balanced_weights)
         .withColumn(WEIGHT, F.col(WEIGHT) / shares)
         .withColumn("share", F.explode(F.sequence(F.lit(1), shares)))
     )
-    forest = RandomForestClassifier(
-        numTrees=n_estimators, maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed
-    )
-    return _fit(forest, examples, features)
+    examples = _lay_out(weighted, features)
+
+    def grow(first_tree: int) -> Ensemble:
+        grove = RandomForestClassifier(
+            numTrees=min(TREES_PER_GROVE, n_estimators - first_tree),
+            maxDepth=max_depth,
+            featureSubsetStrategy="sqrt",
+            # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
+            seed=seed + (first_tree << 32),
+            **_INPUTS,
+        )
+        return _without_summary(cells.sparkSession, grove.fit(examples))
+
+    groves = [partial(grow, first) for first in range(0, n_estimators, TREES_PER_GROVE)]
+    return TreeModel(tuple(features), tuple(run_together(cells.sparkSession, *groves)))
 
 
 def fit_boosting(
@@ -77,14 +132,31 @@ def fit_boosting(
     if cells.isEmpty():
         return None
     boosting = GBTClassifier(
-        maxIter=n_estimators, stepSize=learning_rate, maxDepth=max_depth, seed=seed
+        maxIter=n_estimators, stepSize=learning_rate, maxDepth=max_depth, seed=seed, **_INPUTS
     )
-    return _fit(boosting, to_weighted_rows(cells), features)
+    return TreeModel(tuple(features), (boosting.fit(_lay_out(to_weighted_rows(cells), features)),))
+
+
+def _without_summary(spark: SparkSession, grove: Ensemble) -> Ensemble:
+    """Drop the training summary, for which PySpark has no method.
+
+    The summary holds the session, and Spark 4.1 cannot send a session to the executors once it has
+    used an `Observation`. Scoring with the freshly fitted forest would then fail.
+    """
+    grove._java_obj.setSummary(spark.sparkContext._jvm.scala.Option.empty())
+    return grove
+
+
+def _assembler(features: Sequence[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(features), outputCol=_VECTOR)
+
 
+def _lay_out(weighted: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Checkpoint the examples in an order that depends only on their values.
 
-def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> TreeModel:
-    assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR)
-    estimator.setParams(featuresCol=_VECTOR, labelCol=LABEL, weightCol=WEIGHT)
-    ensemble = estimator.fit(assembler.transform(examples).select(_VECTOR, LABEL, WEIGHT))
-    ensemble.setProbabilityCol(_CLASS_PROBABILITIES).setRawPredictionCol("").setPredictionCol("")
-    return TreeModel(PipelineModel([assembler, ensemble]))
+    A seed then gives the same trees on any cluster, and a lost executor redraws the same bootstrap.
+    Neighbouring examples also take the same path through a tree, which is kind to the CPU cache.
+    """
+    tasks = math.ceil(weighted.count() / EXAMPLES_PER_TASK)
+    ordered = weighted.repartition(tasks, *features).sortWithinPartitions(*features, LABEL)
+    return checkpoint(_assembler(features).transform(ordered).select(_VECTOR, LABEL, WEIGHT))

@@ -19,6 +19,11 @@ def stack_named(column: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """Add a row of nulls. Aggregates skip it, but a fixed grid built on the rows is never empty."""
+    return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), True)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.columns import as_column, as_rows, quoted
 from plumbline.functions.numbers import percentage, rounded_ratio
 from plumbline.functions.text_types import finite
+from plumbline.operators.joins import with_blank_row
 from plumbline.operators.ordering import rank_report
 from plumbline.schema import BASELINE, GROUP, OUTCOME
 from plumbline.sources.tables import small_frame
@@ -181,7 +182,8 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     ]
     names = F.lit(list(columns))
     return (
-        rows.selectExpr(f"inline(array({', '.join(pairs)}))")
+        with_blank_row(rows)
+        .selectExpr(f"inline(array({', '.join(pairs)}))")
         .groupBy("a", "b")
         .agg(
             F.regr_count("x", "y").alias("n"),

@@ -11,10 +11,12 @@ from plumbline.functions.decisions import risk_decision
 from plumbline.functions.numbers import TIE_DIGITS, round_half_even
 from plumbline.models.linear import MARGIN, LinearModel
 from plumbline.operators.features import history_features, to_cells
+from plumbline.operators.joins import with_blank_row
 from plumbline.operators.metrics import roc_auc
-from plumbline.operators.ordering import ROWS_PER_RANGE
 from plumbline.schema import GROUP, ID, LABEL, PRIORS, PROBABILITY, SEED
 
+ROWS_PER_RING = 20_000
+
 
 def permutation_importance(
     rows: DataFrame, model: LinearModel, shuffles: int = 5, seed: int = SEED
@@ -25,7 +27,7 @@ def permutation_importance(
     next. That is a true permutation in which every other row is as likely to be the donor, and it
     needs no global order. `rows` is read more than once and should be materialised.
     """
-    rings = max(math.ceil(rows.count() / ROWS_PER_RANGE), 1)
+    rings = max(math.ceil(rows.count() / ROWS_PER_RING), 1)
     phis = F.array(*model.contributions().values())
     scored = rows.select(ID, LABEL, model.margin().alias(MARGIN), phis.alias("phis"))
 
@@ -94,7 +96,7 @@ def partial_dependence(
     ]
     size = F.expr("positives + negatives")
     swept = (
-        to_cells(rows, features=model.features)
+        with_blank_row(to_cells(rows, features=model.features))
         .select("*", F.inline(constant(grid, "array<struct<feature string, grid_value int>>")))
         .withColumns({n: F.expr(f"if(feature = '{n}', grid_value, {n})") for n in sweeps})
         .withColumns(history_features())
@@ -104,6 +106,6 @@ def partial_dependence(
         .groupBy("feature", "grid_value")
         .agg(
             (F.sum(size * F.col(PROBABILITY)) / F.sum(size)).alias("mean_probability"),
-            F.sum(size * risk_decision()).alias("high_risk"),
+            F.coalesce(F.sum(size * risk_decision()), F.lit(0)).alias("high_risk"),
         )
     )

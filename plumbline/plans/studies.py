@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from plumbline.functions.decisions import baseline_flag
 from plumbline.models import studies
 from plumbline.models.constrained import train_within_gap_limits
+from plumbline.models.linear import models_to_frame
 from plumbline.operators.splitting import IS_TRAIN
 from plumbline.plans import inputs
 from plumbline.schema import BASELINE, COURT
+from plumbline.sources.store import Store
 
 
 def cross_validate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +43,16 @@ def reweighed_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.compare_weightings(inputs.split_rows(spark, data_dir))
 
 
-def fairness_constrained_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the most accurate classifier under each limit on the FPR gap, and show the cost."""
-    return train_within_gap_limits(inputs.split_rows(spark, data_dir))[0]
+def fairness_constrained_training(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Show what accuracy is left under ever tighter limits on the gap between the groups' FPRs.
+
+    The classifiers are stored as a table of saved models, under the run ids in the report.
+    """
+    report, models = train_within_gap_limits(inputs.split_rows(spark, data_dir))
+    tables = {"reports/fairness_trade_off": report, "gap_models": models_to_frame(spark, models)}
+    return Store(spark, out_dir).replace_all(tables)["reports/fairness_trade_off"]
 
 
 def adjusted_flag_odds(spark: SparkSession, data_dir: str) -> DataFrame:

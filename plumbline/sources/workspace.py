@@ -46,6 +46,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but keeping the partitions and their order, for an iterative fit."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there, on any file system that Spark can read."""
     files, path = _locate(spark, location)

@@ -1,5 +1,6 @@
 """Reading a landing folder as a stream, and running a stream until it has caught up."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -26,6 +27,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 def read_landing(
@@ -80,7 +82,7 @@ def on_updates(
 
 def _catch_up(writer: DataStreamWriter, store: Store, name: str) -> None:
     writer = writer.option("checkpointLocation", store.path(f"checkpoints/{name}"))
-    with _defaults(store.spark, _STATE_DEFAULTS):
+    with _STARTING, _defaults(store.spark, _STATE_DEFAULTS):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()

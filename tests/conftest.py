@@ -42,9 +42,10 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    """Every table that grows is empty; the models and the log of runs are there."""
+    """Models, their log and one CSV file that is only a header; every other table is empty."""
     kept = ("model_runs", "saved_models")
     tables = {name: rows if name in kept else [] for name, rows in awkward_data.tables().items()}
+    tables["export_lines"] = [{"file_id": 1, "line_no": 0, "line_text": awkward_data.HEADER}]
     return awkward_data.write_tables(tmp_path_factory.mktemp("empty"), tables)
 
 

@@ -1,15 +1,17 @@
 """Comparing results with DuckDB and with each other."""
 
 from functools import cache
+from operator import itemgetter
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.plans.sql import sql_for
-from plumbline.sources.tables import SCHEMAS
+from plumbline.schema import FEATURES
+from plumbline.sources.tables import SCHEMAS, small_frame
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -33,6 +35,26 @@ def to_pandas(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as `explain("formatted")` prints it."""
+    utilities = rows.sparkSession.sparkContext._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def by_key(rows: DataFrame, *keys: str) -> dict:
+    """The rows under their keys, which must be unique."""
+    collected = rows.collect()
+    keyed = {itemgetter(*keys)(row): row for row in collected}
+    assert len(keyed) == len(collected)
+    return keyed
+
+
+def groups_of(rows: pd.DataFrame, column: str) -> dict:
+    """The rows of each value, with None as a value of its own."""
+    parts = rows.groupby(column, dropna=False)
+    return {None if pd.isna(value) else value: part for value, part in parts}
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     """The rows as tuples in ascending order, nulls last."""
     return sorted(map(tuple, rows.collect()), key=lambda row: [(v is None, v) for v in row])
@@ -59,3 +81,9 @@ def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def model_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Model rows from (id, label, group, age), with all other features at 0."""
+    frame = small_frame(spark, rows, "id bigint, label int, race string, age double")
+    return frame.selectExpr("*", *[f"0D AS {name}" for name in FEATURES[1:]])

@@ -1,14 +1,39 @@
-"""Every job whose result SQL can state returns exactly those rows."""
+"""Every job whose result SQL can state returns exactly those rows, from a plan that can scale."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from plumbline.plans.catalog import all_jobs
 from plumbline.plans.sql import has_sql
-from tests.support import assert_same_rows, stated
+from tests.support import assert_same_rows, plan_of, stated
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if has_sql(name)}
+UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+
+
+def check(spark, name, data_dir):
+    result = STATED_JOBS[name](spark, data_dir)
+    plan = plan_of(result)
+    assert not [step for step in UNWANTED_STEPS if step in plan]
+    assert_same_rows(result, stated(name, data_dir))
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected checks, run a few at a time: small jobs mostly wait for the scheduler."""
+    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["data"]): pool.submit(
+            check, spark, case["name"], request.getfixturevalue(f"{case['data']}_dir")
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_returns_the_stated_rows(spark, data_dir, name):
-    assert_same_rows(STATED_JOBS[name](spark, data_dir), stated(name, data_dir))
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_job_returns_the_stated_rows(checks, name, data):
+    checks[name, data].result()
