@@ -17,10 +17,9 @@ def parse_marked(text: Column, fields: Sequence[str]) -> Column:
 
     Spark's parser stops after the first value and ignores what follows, so `{} junk` would pass.
     The mark carries a hash of the text, which the text cannot forge: `single_object` finds it in
-    second place only if the text was exactly one value. Fields are read as variants, which keeps
-    numbers, strings and booleans apart.
+    second place only if the text was exactly one value. All fields are read as text.
     """
-    members = ", ".join(f"{quoted(name)} variant" for name in fields)
+    members = ", ".join(f"{quoted(name)} string" for name in fields)
     mark = F.concat(F.lit(f',{{"{_END_MARK}":"'), F.xxhash64(text).cast("string"), F.lit('"}]'))
     schema = f"array<struct<{members}, {_END_MARK} string>>"
     return F.from_json(F.concat(F.lit("["), text, mark), schema, _STANDARD_JSON)
@@ -32,8 +31,15 @@ def single_object(parsed: Column, text: Column) -> Column:
     return F.when(marked, F.get(parsed, 0))
 
 
-def json_number(value: Column) -> Column:
-    """A variant as a double: a number, a boolean (1 or 0) or a plain decimal in a string."""
-    is_text = F.schema_of_variant(value) == "STRING"
-    readable = ~is_text | matches_whole(value.try_cast("string"), PLAIN_DECIMAL)
-    return F.when(readable, value.try_cast("double"))
+def json_number(value: Column, text: Column, field: str) -> Column:
+    """The `value` of a field as a double, if it is a number, a boolean or a quoted plain decimal.
+
+    A plain decimal counts with or without quotes. Only for the rare other values, such as `true` or
+    `1e2`, is the object's `text` read again to see whether they were quoted.
+    """
+    typed = F.from_json(text, f"{quoted(field)} variant", _STANDARD_JSON)[field]
+    return (
+        F.when(value.isNull() | matches_whole(value, PLAIN_DECIMAL), value.cast("double"))
+        .when(F.schema_of_variant(typed) == "STRING", None)
+        .otherwise(F.coalesce(value.try_cast("double"), value.try_cast("boolean").cast("double")))
+    )

@@ -28,11 +28,8 @@ def parse_text(text: Column, type_name: str) -> Column:
     match type_name:
         case "string":
             return text
-        case "int":
-            wide = parse_text(text, "bigint")
-            return F.when(wide.between(*_INT_RANGE), wide.cast("int"))
-        case "bigint":
-            return F.when(matches_whole(text, _INTEGER), text.try_cast("bigint"))
+        case "int" | "bigint":
+            return F.when(matches_whole(text, _INTEGER), text.try_cast(type_name))
         case "double":
             return F.when(matches_whole(text, _DECIMAL), finite(text.try_cast("double")))
         case "date":
@@ -54,6 +51,9 @@ def narrowest_type(text: Column) -> Column:
     int_bit, bigint_bit, double_bit, date_bit = _TYPE_BITS.values()
     within_int = parse_text(text, "bigint").between(*_INT_RANGE).cast("int")
     fitting = F.coalesce(
+        # Words and short whole numbers, which are most values, are told apart without parsing.
+        F.when(text >= "A", 0),
+        F.when(matches_whole(text, "[0-9]{1,9}"), int_bit | bigint_bit | double_bit),
         within_int * int_bit + (bigint_bit | double_bit),
         F.when(parse_text(text, "double").isNotNull(), double_bit),
         F.when(parse_text(text, "date").isNotNull(), date_bit),
@@ -66,5 +66,5 @@ def narrowest_type(text: Column) -> Column:
 
 def field_count(line: Column) -> Column:
     """The number of fields in a CSV line. Commas inside double quotes separate nothing."""
-    separators = F.regexp_replace(line, r'"[^"]*+"?|[^,"]++', "")
-    return F.length(separators) + 1
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, '"[^"]*+"?', "")).otherwise(line)
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1

@@ -1,4 +1,4 @@
-"""Bootstrap intervals from counts."""
+"""Bootstrap draws and shuffles."""
 
 import numpy as np
 
@@ -11,3 +11,13 @@ def bootstrap_rate_interval(
     tail = (1 - confidence) / 2
     low, high = np.quantile(rates, [tail, 1 - tail])
     return float(low), float(high)
+
+
+def shuffled_score_counts(
+    scores: np.ndarray, parts: np.ndarray, labels: np.ndarray, donors: np.ndarray, digits: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Swap each row's part of its score for its donor's; count both labels at each rounded score."""
+    shuffled = np.rint((scores + (parts[donors] - parts)) * 10.0**digits) / 10.0**digits
+    values, sizes = np.unique(shuffled, return_counts=True)
+    positives = np.bincount(np.searchsorted(values, shuffled[labels == 1]), minlength=len(values))
+    return values, positives, sizes - positives

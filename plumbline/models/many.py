@@ -14,8 +14,10 @@ from plumbline.kernels.newton import NewtonSearch, design_matrix, fit_balanced,
 from plumbline.models.linear import LinearModel
 from plumbline.models.logistic import DEFAULT_C
 from plumbline.models.preparation import Scaler, TrainingSummary, summarize_samples
+from plumbline.operators.metrics import CLASSES
 from plumbline.schema import FEATURES
 from plumbline.sources.tables import small_frame
+from plumbline.sources.workspace import materialize
 
 MASSES = ("positive_mass", "negative_mass")
 
@@ -61,6 +63,8 @@ def fit_together(
     All models take their Newton steps together, about six passes in all. In each, every task sums
     gradients and Hessians over its own cells, so the size of a sample does not matter.
     """
+    sums = [F.sum(name).alias(name) for name in (*CLASSES, *MASSES) if name in cells.columns]
+    cells = materialize(cells.groupBy(sample, *features).agg(*sums))
     summaries = summarize_samples(cells, sample, features)
     searches = {
         key: {name: variant.start_search(summary.scaler) for name, variant in variants.items()}
@@ -71,8 +75,8 @@ def fit_together(
     while running:
         points = [(key, search.point) for key, search in running]
         totals = _sum_losses(cells, sample, features, summaries, points)
-        for (_, search), sums in zip(running, totals, strict=True):
-            search.advance(sums)
+        for (_, search), total in zip(running, totals, strict=True):
+            search.advance(total)
         running = [(key, search) for key, search in running if not search.done]
     return {
         key: {name: LinearModel.from_fit(summaries[key].scaler, s.point) for name, s in named.items()}
@@ -138,7 +142,7 @@ def _sum_losses(
 ) -> np.ndarray:
     """The `log_loss_sums` at each (sample, point), from one pass over the cells."""
     has_masses = set(MASSES) <= set(cells.columns)
-    sides = list(MASSES) if has_masses else ["positives", "negatives"]
+    sides = list(MASSES if has_masses else CLASSES)
     features = list(features)
     points_by_sample = defaultdict(list)
     for number, (key, point) in enumerate(points):

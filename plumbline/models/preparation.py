@@ -1,6 +1,6 @@
 """Scaling features and weighting classes."""
 
-import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -81,15 +81,36 @@ def with_balanced_weights(rows: DataFrame, label: str = LABEL) -> DataFrame:
 
 def summarize_cells(cells: DataFrame, features: Sequence[str] = FEATURES) -> TrainingSummary:
     """The summary of the rows that these cells count."""
-    return _to_summary(cells.agg(*_summary_aggregates(features)).first(), features)
+    summaries = summarize_samples(cells.withColumn("_all", F.lit(True)), "_all", features)
+    neutral = Scaler(tuple(features), (0.0,) * len(features), (1.0,) * len(features))
+    return summaries.get(True, TrainingSummary(0, 0, neutral))
 
 
 def summarize_samples(
     cells: DataFrame, sample: str, features: Sequence[str] = FEATURES
 ) -> dict[object, TrainingSummary]:
     """One summary for each value of `sample`, of which there must be few."""
-    summaries = cells.groupBy(sample).agg(*_summary_aggregates(features)).collect()
-    return {row[sample]: _to_summary(row, features) for row in summaries}
+    mean = "sum(size * x) / sum(size)"
+    deviation = f"sqrt(greatest(sum(size * x * x) / sum(size) - pow({mean}, 2), 0))"
+    moments = (
+        cells.selectExpr(
+            sample,
+            "positives",
+            "positives + negatives AS size",
+            f"posexplode(CAST(array({', '.join(features)}) AS array<double>)) AS (place, x)",
+        )
+        .groupBy(sample, "place")
+        .agg(
+            F.expr("sum(positives) AS positives"),
+            F.expr("sum(size - positives) AS negatives"),
+            F.expr(f"if(min(x) = max(x), min(x), {mean}) AS mean"),
+            F.expr(f"if(min(x) = max(x), 0, {deviation}) AS deviation"),
+        )
+    )
+    by_sample = defaultdict(list)
+    for row in sorted(moments.collect(), key=lambda row: row.place):
+        by_sample[row[sample]].append(row)
+    return {key: _to_summary(rows, features) for key, rows in by_sample.items()}
 
 
 def to_weighted_rows(cells: DataFrame, weights: tuple[float, float] = (1.0, 1.0)) -> DataFrame:
@@ -102,28 +123,8 @@ def to_weighted_rows(cells: DataFrame, weights: tuple[float, float] = (1.0, 1.0)
     return cells.selectExpr("*", sides).where("rows > 0").withMetadata(LABEL, both_classes)
 
 
-def _summary_aggregates(features: Sequence[str]) -> list[Column]:
-    size = "double(positives + negatives)"
-    moments = ", ".join(
-        f"array(min({f}), max({f}), sum({size} * {f}), sum({size} * {f} * {f}))" for f in features
-    )
-    return [
-        F.expr("coalesce(sum(positives), 0) AS positives"),
-        F.expr("coalesce(sum(negatives), 0) AS negatives"),
-        F.expr(f"array({moments}) AS moments"),
-    ]
-
-
-def _to_summary(row: Row, features: Sequence[str]) -> TrainingSummary:
-    size = row.positives + row.negatives
-    means, scales = [], []
-    for least, greatest, total, squares in row.moments:
-        if least == greatest:
-            mean, variance = least or 0.0, 0.0
-        else:
-            mean = total / size
-            variance = max(squares / size - mean * mean, 0.0)
-        means.append(mean)
-        scales.append(math.sqrt(variance) or 1.0)
-    scaler = Scaler(tuple(features), tuple(means), tuple(scales))
-    return TrainingSummary(row.positives, row.negatives, scaler)
+def _to_summary(moments: Sequence[Row], features: Sequence[str]) -> TrainingSummary:
+    means = tuple(row.mean for row in moments)
+    scales = tuple(row.deviation or 1.0 for row in moments)
+    first = moments[0]
+    return TrainingSummary(first.positives, first.negatives, Scaler(tuple(features), means, scales))

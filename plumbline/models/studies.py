@@ -184,7 +184,7 @@ def compare_weightings(split_rows: DataFrame) -> DataFrame:
             F.expr("sum(negatives * negative_weight) AS negative_mass"),
         )
     )
-    models = fit_together(materialize(weighted), "weighting")
+    models = fit_together(weighted, "weighting")
     scored = score_by_sample(pooled.where(IS_TEST), models, "weighting", "variant")
     return score_profile(scored, ["weighting", GROUP]).select(
         "weighting", GROUP, "n", "positives", "mean_probability", "fpr", "fnr"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.columns import as_column, names_where, nulls_last_key, quoted
 from plumbline.functions.numbers import percentage
 from plumbline.functions.text_types import convert
+from plumbline.operators.joins import lookup_join
 from plumbline.schema import BASELINE, BASELINE_RANGE, ID, OUTCOME, SILVER_TYPES, SILVER_VALUES
 
 
@@ -109,7 +110,10 @@ def conflicting_copies(
         )
         for name in columns
     }
-    versions = rows.groupBy(key, *columns).agg(F.count("*").alias("copies"))
+    # Most keys come once. Finding the others first spares them the two wide aggregations.
+    repeated = rows.groupBy(key).count().where("count > 1").select(key)
+    copies = lookup_join(rows.select(key, *columns), repeated, [key])
+    versions = copies.groupBy(key, *columns).agg(F.count("*").alias("copies"))
     return (
         versions.groupBy(key)
         .agg(

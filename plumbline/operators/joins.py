@@ -27,7 +27,7 @@ def with_blank_row(rows: DataFrame) -> DataFrame:
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ('inner' or 'left') a narrow lookup table to distinct rows. Null keys match each other.
+    """Join ('inner' or 'left') a narrow lookup table to rows. Null keys match each other.
 
     The lookup is counted first and broadcast only if it is small. Otherwise both sides are
     shuffled, with the rows of every hot key spread over as many tasks as their number calls for.
@@ -49,7 +49,7 @@ def lookup_join(
         marked = _null_safe_join(side, F.broadcast(hot_keys), keys, "left")
         return marked.withColumn("_salt", salt).drop("_salts")
 
-    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return _null_safe_join(spread, repeated, [*keys, "_salt"], how).drop("_salt")
 

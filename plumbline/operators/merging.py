@@ -4,9 +4,7 @@ Incoming rows are reduced to one per case before any join, so a case with very m
 burden.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import nulls_last_key
@@ -28,31 +26,29 @@ def latest_valid(records: DataFrame) -> DataFrame:
 
 
 def superseding_rows(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The `latest_valid` records that are new cases or beat the stored row of their case."""
+    """The `latest_valid` records that are new cases or beat the stored row of their case.
 
-    def ranked(rows: DataFrame, name: str) -> DataFrame:
-        return rows.selectExpr("*", _STALENESS).withColumn(name, nulls_last_key(_LATEST_FIRST))
+    `change_kind` is 'inserted', 'updated', or 'unchanged' if only the time of receipt moves on.
+    """
 
-    return (
-        ranked(latest_valid(records), "challenger")
-        .join(ranked(stored, "holder").select(ID, "holder"), ID, "left")
-        .where("holder IS NULL OR challenger < holder")
-        .select(*stored.columns)
-    )
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.selectExpr("*", _STALENESS).select(ID, nulls_last_key(_LATEST_FIRST).alias(name))
 
+    def values(side: str) -> Column:
+        return F.struct(*[f"{side}.{name}" for name in SILVER_VALUES])
 
-def classify_changes(
-    before: DataFrame, after: DataFrame, columns: Sequence[str] = SILVER_VALUES, key: str = ID
-) -> DataFrame:
-    """The rows of `after` with `change_kind`: 'inserted', 'updated' or 'unchanged'."""
-    values = F.struct(*columns)
-    kind = (
-        F.when(F.isnull("earlier"), "inserted")
-        .when(F.col("earlier") == values, "unchanged")
+    change_kind = (
+        F.when(F.isnull("old"), "inserted")
+        .when(values("old") == values("new"), "unchanged")
         .otherwise("updated")
     )
-    earlier = before.select(key, values.alias("earlier"))
-    return after.join(earlier, key, "left").select(key, *columns, kind.alias("change_kind"))
+    return (
+        packed(latest_valid(records), "new")
+        .join(packed(stored, "old"), ID, "left")
+        .where("old IS NULL OR new < old")
+        .select(ID, "new.*", change_kind.alias("change_kind"))
+        .select(ID, *SILVER_VALUES, "received_at", "change_kind")
+    )
 
 
 def latest_reports(reports: DataFrame) -> DataFrame:

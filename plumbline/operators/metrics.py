@@ -236,7 +236,7 @@ def paired_auc_test(rows: DataFrame, keys: Sequence[str], baseline: str) -> Data
     by_baseline = ranked_scores(cells.drop("score"), keys, baseline).select(
         *keys, F.col("score").alias(baseline), *_placements("baseline")
     )
-    by_model = running_totals(cells, keys, "score", CLASSES).select(
+    by_model = running_totals(cells, keys, "score", CLASSES, ties=True).select(
         *keys, baseline, *CLASSES, *_placements("model")
     )
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import ColumnOrName, constant
+from plumbline.functions.columns import ColumnOrName, constant, quoted
 
 RANGE = "value_range"
 ROWS_PER_RANGE = 100_000
@@ -55,12 +55,13 @@ def running_totals(
     order: str,
     counts: Sequence[str],
     value_range: Column | None = None,
+    ties: bool = False,
 ) -> DataFrame:
     """Exact running totals along `order` within `keys`, without sorting a group in one task.
 
     For each of `counts` this adds `<count>_below` (over smaller values of `order`), `<count>_upto`
-    (equal ones included) and `<count>_total`. Tied values share a task, so pass rows that are
-    already counted per value, and materialised.
+    (equal ones included) and `<count>_total`. The rows should be materialised, with one row per
+    non-null value of `order` in a group. With `ties` there may be a few.
 
     Each group is cut into ranges of `order`: by `value_range` if the caller knows an even cut that
     keeps the order, else by quantiles. An opening row with the sums of all earlier ranges is put
@@ -80,22 +81,23 @@ def running_totals(
         .select(
             *keys,
             RANGE,
-            F.lit(True).alias("is_opening"),
             *[F.sum(name).over(group).alias(f"{name}_total") for name in counts],
             *[F.sum(name).over(earlier).alias(name) for name in counts],
         )
     )
 
-    upto = Window.partitionBy(*keys, RANGE).orderBy(F.desc_nulls_last("is_opening"), order)
-    tied = upto.rangeBetween(Window.currentRow, Window.currentRow)
-    totals = {}
+    along = Window.partitionBy(RANGE, *keys).orderBy(F.asc_nulls_first(order))
+    upto = along if ties else along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tied = along.rangeBetween(Window.currentRow, Window.currentRow)
+    sums, totals = {}, []
     for name in counts:
-        totals[f"{name}_below"] = F.sum(name).over(upto) - F.sum(name).over(tied)
-        totals[f"{name}_upto"] = F.sum(name).over(upto)
-        totals[f"{name}_total"] = F.first(f"{name}_total").over(upto)
+        sums[f"{name}_upto"] = F.sum(name).over(upto)
+        sums[f"{name}_total"] = F.first(f"{name}_total").over(upto)
+        sums[f"{name}_here"] = F.sum(name).over(tied) if ties else F.col(name)
+        totals += [f"{name}_upto - {name}_here AS {name}_below", f"{name}_upto", f"{name}_total"]
     return (
         rows.unionByName(openings, allowMissingColumns=True)
-        .withColumns(totals)
-        .where(F.isnull("is_opening"))
-        .select(*columns, *totals)
+        .withColumns(sums)
+        .where(F.isnotnull(order))
+        .selectExpr(*map(quoted, columns), *totals)
     )

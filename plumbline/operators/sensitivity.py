@@ -3,19 +3,25 @@
 import math
 from collections.abc import Mapping
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import constant
 from plumbline.functions.decisions import risk_decision
-from plumbline.functions.numbers import TIE_DIGITS, round_half_even
+from plumbline.functions.numbers import TIE_DIGITS
+from plumbline.kernels.resampling import shuffled_score_counts
 from plumbline.models.linear import MARGIN, LinearModel
 from plumbline.operators.features import history_features, to_cells
 from plumbline.operators.joins import with_blank_row
 from plumbline.operators.metrics import roc_auc
 from plumbline.schema import GROUP, ID, LABEL, PRIORS, PROBABILITY, SEED
 
-ROWS_PER_RING = 20_000
+ROWS_PER_BLOCK = 100_000
+
+_UNSHUFFLED = -1
+_SHUFFLED_COUNTS = f"feature_no int, shuffle int, {MARGIN} double, positives long, negatives long"
 
 
 def permutation_importance(
@@ -23,36 +29,40 @@ def permutation_importance(
 ) -> DataFrame:
     """The AUC lost, on average, when each feature alone is shuffled among the rows.
 
-    A shuffle deals the rows into random rings of bounded size, where each takes the value of the
-    next. That is a true permutation in which every other row is as likely to be the donor, and it
-    needs no global order. `rows` is read more than once and should be materialised.
+    A hash of the id deals the rows into random blocks of bounded size, and values are permuted
+    within blocks. Any row can thus get any other's value, and all shuffles of all features share
+    one exchange. `rows` is read more than once and should be materialised.
     """
-    rings = max(math.ceil(rows.count() / ROWS_PER_RING), 1)
-    phis = F.array(*model.contributions().values())
-    scored = rows.select(ID, LABEL, model.margin().alias(MARGIN), phis.alias("phis"))
-
-    ring = Window.partitionBy("shuffle", F.pmod("draw", F.lit(rings))).orderBy("draw", ID)
-    donor = F.coalesce(F.lead("phis").over(ring), F.first("phis").over(ring))
-    shuffled = (
-        scored.withColumn("shuffle", F.expr(f"explode(sequence(1, {shuffles}))"))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "shuffle", ID))
-        .withColumn("donor", donor)
-        .selectExpr("*", "posexplode(donor) AS (feature_no, donated)")
-        .selectExpr(
-            "feature_no", "shuffle", LABEL, f"{MARGIN} + (donated - phis[feature_no]) AS {MARGIN}"
-        )
-    )
-    untouched = scored.selectExpr("-1 AS feature_no", "0 AS shuffle", LABEL, MARGIN)
-    aucs = roc_auc(
-        shuffled.unionByName(untouched),
-        ["feature_no", "shuffle"],
-        round_half_even(MARGIN, TIE_DIGITS),
+    features = list(model.features)
+
+    def shuffle_block(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values(ID)
+        margins, labels = block[MARGIN].to_numpy(), block[LABEL].to_numpy()
+        random = np.random.default_rng([seed, *key])
+        trials = {(_UNSHUFFLED, 0): (margins, np.arange(len(block)))}
+        for shuffle in range(shuffles):
+            donors = random.permutation(len(block))
+            for feature_no, name in enumerate(features):
+                trials[feature_no, shuffle] = (block[name].to_numpy(), donors)
+        counts = []
+        for trial, (parts, donors) in trials.items():
+            figures = shuffled_score_counts(margins, parts, labels, donors, TIE_DIGITS)
+            counts.append(pd.DataFrame(dict(enumerate([*trial, *figures]))))
+        return pd.concat(counts)
+
+    blocks = max(math.ceil(rows.count() / ROWS_PER_BLOCK), 1)
+    counts = (
+        rows.withColumns({MARGIN: model.margin(), **model.contributions()})
+        .select(ID, LABEL, MARGIN, *features)
+        .groupBy(F.pmod(F.xxhash64(F.lit(seed), ID), F.lit(blocks)).alias("block"))
+        .applyInPandas(shuffle_block, _SHUFFLED_COUNTS)
     )
+    aucs = roc_auc(counts, ["feature_no", "shuffle"], MARGIN)
     return (
         aucs.groupBy("feature_no")
         .agg(F.avg("roc_auc").alias("mean_auc"))
         .withColumn("base_auc", F.first("mean_auc").over(Window.orderBy("feature_no")))
-        .where("feature_no >= 0 AND base_auc IS NOT NULL")
+        .where(f"feature_no <> {_UNSHUFFLED} AND base_auc IS NOT NULL")
         .select(
             F.get(F.lit(list(model.features)), "feature_no").alias("feature"),
             "base_auc",

@@ -1,8 +1,7 @@
 """Repeatable, exactly stratified splits and folds.
 
 Rows are ordered within their class by a seeded hash of their unique key. Neither operator sorts a
-class in one task, and neither depends on how the input is partitioned. Both read their input more
-than once, so it should be materialised.
+class in one task, and neither depends on how the input is partitioned.
 """
 
 import math
@@ -56,13 +55,16 @@ def stratified_split(
 ) -> DataFrame:
     """Add `split`: 'test' for the first rows of each class up to its exact quota, else 'train'.
 
-    No row is sorted or shuffled. Each pass counts rows by three more hash digits, and only under
-    the prefix in which a class's quota runs out, until it runs out between two prefixes. A pass
-    returns at most 4,096 counts per class, and a trillion rows take about five.
+    The rows are materialised, but not sorted or shuffled. Each pass counts them by three more hash
+    digits, and only under the prefix in which a class's quota runs out, until it runs out between
+    two prefixes. A pass returns at most 4,096 counts per class; a trillion rows take about five.
     """
-    hashed = rows.select(as_column(label).alias("label"), shuffle_key(key, seed).alias("hash"))
     digits = _DIGITS_PER_PASS
-    counts = _count_prefixes(hashed, digits)
+    full_hash = shuffle_key(key, seed)
+    # The leading digits are stored. They settle nearly every row, so few are ever hashed again.
+    rows = materialize(rows.withColumn("_lead", F.substring(full_hash, 1, digits)))
+    lead = F.col("_lead")
+    counts = _count_prefixes(rows, label, lead)
     class_sizes = {value: sum(by_prefix.values()) for value, by_prefix in counts.items()}
     unfilled = class_quotas(class_sizes, Fraction(str(test_share)))
 
@@ -76,17 +78,22 @@ def stratified_split(
         if digits >= _HASH_DIGITS:
             raise ValueError(f"Cannot split exactly: {key} is not unique")
         digits += _DIGITS_PER_PASS
-        at_cutoff = hashed.where(F.startswith("hash", _per_class("label", undecided)))
-        counts = _count_prefixes(at_cutoff, digits)
+        prefix = _per_class(label, undecided)
+        at_cutoff = rows.where(prefix.startswith(lead) & full_hash.startswith(prefix))
+        counts = _count_prefixes(at_cutoff, label, F.substring(full_hash, 1, digits))
 
-    is_test = shuffle_key(key, seed) < _per_class(label, cutoffs)
-    return rows.withColumn(SPLIT, F.when(is_test, "test").otherwise("train"))
+    cutoff = _per_class(label, cutoffs)
+    is_test = F.when(cutoff.startswith(lead), full_hash).otherwise(lead) < cutoff
+    return rows.withColumn(SPLIT, F.when(is_test, "test").otherwise("train")).drop("_lead")
 
 
 def stratified_folds(
     rows: DataFrame, folds: int, seed: int = SEED, key: str = ID, label: str = LABEL
 ) -> DataFrame:
-    """Add `fold`: the rows of each class are dealt out to the folds in their seeded order."""
+    """Add `fold`: the rows of each class are dealt out to the folds in their seeded order.
+
+    `rows` is read more than once and should be materialised.
+    """
     ranges = max(rows.count() / ROWS_PER_RANGE, 1)
     digits = math.ceil(math.log(ranges, 16)) or 1
     ordered = rows.withColumns({"_hash": shuffle_key(key, seed), "_rows": F.lit(1)})
@@ -107,10 +114,9 @@ def split_summary(rows: DataFrame, label: str = LABEL) -> DataFrame:
     return counts.withColumn("positive_rate", rounded_ratio("positives", "n", 3))
 
 
-def _count_prefixes(hashed: DataFrame, digits: int) -> dict[int, dict[str, int]]:
+def _count_prefixes(rows: DataFrame, label: str, prefixes: Column) -> dict[int, dict[str, int]]:
     counts = defaultdict(dict)
-    by_prefix = hashed.groupBy("label", F.substring("hash", 1, digits)).count()
-    for value, prefix, size in by_prefix.collect():
+    for value, prefix, size in rows.groupBy(label, prefixes).count().collect():
         counts[value][prefix] = size
     return counts
 

@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import as_column, as_rows, names_where, quoted
+from plumbline.functions.columns import as_column, names_where, quoted
 from plumbline.functions.json_fields import json_number, parse_marked, single_object
 from plumbline.functions.text_types import field_count, parse_text
 from plumbline.schema import EXPORT_TYPES, FEATURES
@@ -33,8 +33,8 @@ def check_requests(
     parsed = requests.withColumn("_parsed", parse_marked(text, fields)).withColumn(
         "_object", single_object(F.col("_parsed"), text)
     )
-    values = {name: json_number(F.expr(f"_object.{quoted(name)}")) for name in fields}
-    typed = parsed.select(*requests.columns, _once({"_no_object": F.isnull("_object"), **values}))
+    values = {name: json_number(F.expr(f"_object.{quoted(name)}"), text, name) for name in fields}
+    typed = _computed_once(parsed, requests.columns, {"_no_object": F.isnull("_object"), **values})
 
     def fails(name: str) -> Column:
         # The remainder of an infinity is NaN, which is neither 0 nor below 1.
@@ -75,7 +75,7 @@ def find_bad_lines(lines: DataFrame, types: Mapping[str, str] = EXPORT_TYPES) ->
     first_misfit = F.coalesce(*[misfit(name) for name in types])
     findings = {"surplus": field_count(F.col("line_text")) - len(types), "misfit": first_misfit}
     return (
-        split.select(*lines.columns, _once(findings))
+        _computed_once(split, lines.columns, findings)
         .where("surplus <> 0 OR misfit IS NOT NULL")
         .selectExpr(
             "file_id",
@@ -89,12 +89,14 @@ def find_bad_lines(lines: DataFrame, types: Mapping[str, str] = EXPORT_TYPES) ->
     )
 
 
-def _once(columns: Mapping[str, Column]) -> Column:
-    """Produce costly columns through a generator, so that a later filter does not recompute them.
+def _computed_once(rows: DataFrame, keep: Sequence[str], costly: Mapping[str, Column]) -> DataFrame:
+    """The `keep` and `costly` columns, such that a later filter does not recompute the latter.
 
-    Spark pushes filters below a projection by copying the expressions that they use.
+    Spark pushes a filter below a projection by copying the expressions that it uses, but never
+    below a generator whose output it uses.
     """
-    return as_rows([columns])
+    together = F.struct(*[column.alias(name) for name, column in costly.items()])
+    return rows.select(*keep, together.alias("_costly")).select(*keep, F.inline(F.array("_costly")))
 
 
 def _with_verdict(rows: DataFrame, bad_fields: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from plumbline.operators.validation import check_forms, check_requests
 from plumbline.schema import BASELINE, GROUP, ID, SILVER_VALUES
 from plumbline.sources.csv_files import restore_files
 from plumbline.sources.tables import read_table
-from plumbline.sources.workspace import materialize, scratch_folder
+from plumbline.sources.workspace import scratch_folder
 
 SERVED_RUN = "linear_live"
 
@@ -58,7 +58,7 @@ def model_rows_with_lowest(spark: SparkSession, data_dir: str, lowest: str) -> D
 
 def split_rows(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("*",)) -> DataFrame:
     """The model rows, computed once, with their `split`."""
-    return stratified_split(materialize(model_rows(spark, data_dir).select(*columns)))
+    return stratified_split(model_rows(spark, data_dir).select(*columns))
 
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,9 +68,10 @@ def silver_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     table = Store(spark, out_dir).table("silver_latest", [ID])
     records, early = inputs.screenings(spark, data_dir), _received_before(FIRST_MERGE_DAY)
-    before = table.replace(merging.latest_valid(records.where(early)))
-    table.upsert(merging.superseding_rows(before, records.where(~early)))
-    return merging.classify_changes(before, table.read())
+    initial = merging.latest_valid(records.where(early))
+    stored = table.replace(initial.withColumn("change_kind", F.lit("unchanged")))
+    table.upsert(merging.superseding_rows(stored, records.where(~early)))
+    return table.read().drop("received_at")
 
 
 def outcome_label_merge(

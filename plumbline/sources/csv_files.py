@@ -73,7 +73,7 @@ def restore_files(
 ) -> None:
     """Turn an archive of (file_id, line_no, line_text) back into CSV files.
 
-    Each file goes to `file_id=<id>/part=<n>/`, below a folder for each of the `group_by` columns.
+    Each file goes to `file_id=<id>_<part>/`, below a folder for each of the `group_by` columns.
     A long file is cut into parts that each start with its header, so no task writes it alone.
     """
     file_key = [*group_by, "file_id"]
@@ -90,9 +90,10 @@ def restore_files(
         parts.where(~is_header)
         .withColumn("line_text", kept_text)
         .unionByName(headers)
-        .repartition("file_id", "part")
-        .sortWithinPartitions(*file_key, "part", "line_no")
-        .select(*file_key, "part", "line_text")
-        .write.partitionBy(*file_key, "part")
+        .withColumn("file_id", F.concat_ws("_", "file_id", "part"))
+        .repartition("file_id")
+        .sortWithinPartitions(*file_key, "line_no")
+        .select(*file_key, "line_text")
+        .write.partitionBy(*file_key)
         .text(folder)
     )

@@ -26,6 +26,10 @@ class Replay:
     def of_rows(cls, rows: DataFrame, seed: int = SEED) -> "Replay":
         """All rows as Parquet files, dealt out at random: late, unordered, copies far apart."""
         replay = cls(rows.sparkSession)
+        # Streams read a file in one task, so a table of a few large blocks is spread out first.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        if rows.rdd.getNumPartitions() < cores:
+            rows = rows.repartition(cores)
         dealt = rows.withColumn("delivery", F.floor(F.rand(seed) * DELIVERIES))
         dealt.write.partitionBy("delivery").parquet(replay._waiting)
         return replay

@@ -20,12 +20,12 @@ _LANDING_OPTIONS = {
     "maxFileAge": "36500d",
 }
 
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One database per partition for a join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _STARTING = threading.Lock()
 
@@ -82,7 +82,7 @@ def on_updates(
 
 def _catch_up(writer: DataStreamWriter, store: Store, name: str) -> None:
     writer = writer.option("checkpointLocation", store.path(f"checkpoints/{name}"))
-    with _STARTING, _defaults(store.spark, _STATE_DEFAULTS):
+    with _STARTING, _state_on_disk(store.spark):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -91,11 +91,13 @@ def _catch_up(writer: DataStreamWriter, store: Store, name: str) -> None:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Use RocksDB unless the session names a state store. A query copies settings at its start."""
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    if _PROVIDER not in unset:
+        unset = []
     for name in unset:
-        spark.conf.set(name, settings[name])
+        spark.conf.set(name, _STATE_ON_DISK[name])
     try:
         yield
     finally:

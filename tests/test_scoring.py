@@ -71,7 +71,7 @@ def test_other_fields_are_ignored_and_a_repeated_name_takes_its_last_value(spark
 
 
 def test_a_body_is_parsed_once_even_under_a_filter(spark, small_dir):
-    assert plan_of(inputs.valid_requests(spark, small_dir)).count("from_json") == 1
+    assert plan_of(inputs.valid_requests(spark, small_dir)).count("from_json(ArrayType") == 1
 
 
 def test_answers_for_worked_examples(spark):

@@ -17,9 +17,9 @@ def weighted_auc(labels, scores, weights):
     return positives @ (np.cumsum(negatives) - negatives / 2) / positives.sum() / negatives.sum()
 
 
-@pytest.mark.parametrize("ring_size", [100_000, 200])
-def test_auc_drops_match_the_fully_mixed_table(spark, sample_dir, monkeypatch, ring_size):
-    monkeypatch.setattr(sensitivity, "ROWS_PER_RING", ring_size)
+@pytest.mark.parametrize("block_size", [100_000, 200])
+def test_auc_drops_match_the_fully_mixed_table(spark, sample_dir, monkeypatch, block_size):
+    monkeypatch.setattr(sensitivity, "ROWS_PER_BLOCK", block_size)
     rows, model = stated_frame("assemble_features", sample_dir), inputs.saved_model(spark, sample_dir)
     labels = rows.label.to_numpy()
     phis = model.coefs * (rows[ALL_FEATURES].to_numpy() - model.means) / model.scales

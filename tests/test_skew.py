@@ -17,11 +17,13 @@ def test_ranges_are_even_when_values_crowd_together(spark, monkeypatch):
     assert all(earlier[3] < later[2] for earlier, later in zip(summary, summary[1:]))
 
 
+@pytest.mark.parametrize("ties", [False, True])
 @pytest.mark.parametrize("keys", [["k"], []])
-def test_running_totals_equal_one_window_over_the_group(spark, monkeypatch, keys):
+def test_running_totals_equal_one_window_over_the_group(spark, monkeypatch, keys, ties):
     monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 50)
+    value = "id * id % 211" if ties else "id * 7 % 1009"
     rows = spark.range(1000).selectExpr(
-        "id", "nullif(least(id % 7, 3), 1) AS k", "double(id * id % 211) AS x", "id % 5 AS n"
+        "id", "nullif(least(id % 7, 3), 1) AS k", f"double({value}) AS x", "id % 5 AS n"
     )
     upto = F.sum("n").over(Window.partitionBy(*keys).orderBy("x"))
     expected = rows.select(
@@ -30,7 +32,7 @@ def test_running_totals_equal_one_window_over_the_group(spark, monkeypatch, keys
         upto.alias("n_upto"),
         F.sum("n").over(Window.partitionBy(*keys)).alias("n_total"),
     )
-    assert_same_rows(ordering.running_totals(rows, keys, "x", ["n"]), expected)
+    assert_same_rows(ordering.running_totals(rows, keys, "x", ["n"], ties=ties), expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

@@ -84,7 +84,7 @@ def test_types_are_inferred_from_every_file(spark, tmp_path):
 
 def test_long_files_are_restored_in_parts_that_each_have_the_header(spark, awkward_dir, tmp_path):
     restore_files(read_table(spark, awkward_dir, "export_lines"), str(tmp_path / "csv"), (), 50)
-    parts = list(tmp_path.glob("csv/file_id=1/*/*.txt"))
+    parts = list(tmp_path.glob("csv/file_id=1_*/*.txt"))
     assert len(parts) > 4
     assert all(part.read_text().startswith("id,court_id,") for part in parts)
     assert_same_rows(
@@ -137,7 +137,7 @@ def test_corrections_can_be_merged_in_any_order_and_again(spark, awkward_dir, tm
     table = Store(spark, tmp_path).table("silver", ["id"])
     table.replace(merging.latest_valid(first))
     for batch in later:
-        table.upsert(merging.superseding_rows(table.read(), batch))
+        table.upsert(merging.superseding_rows(table.read(), batch).drop("change_kind"))
     expected = stated("silver_upsert", awkward_dir).drop_columns("change_kind")
     assert_same_rows(table.read().drop("received_at"), expected)
     assert merging.superseding_rows(table.read(), records).isEmpty()
