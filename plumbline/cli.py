@@ -48,7 +48,9 @@ def stream_gold(spark: SparkSession, landing: str, out: str) -> DataFrame:
     return refresh_gold(Store(spark, out), landing)
 
 
-def stream_score(spark: SparkSession, landing: str, models: str, run_id: str, out: str) -> DataFrame:
+def stream_score(
+    spark: SparkSession, landing: str, models: str, run_id: str, out: str
+) -> DataFrame:
     """Answer newly landed scoring requests."""
     return answer_stream(Store(spark, out), _served_model(spark, models, run_id), landing)
 
@@ -121,7 +123,8 @@ def _parser() -> argparse.ArgumentParser:
     for command in COMMANDS:
         subparser = add(command)
         for name in list(inspect.signature(command).parameters)[1:]:
-            subparser.add_argument("--" + name.replace("_", "-"), required=True, help=_OPTIONS[name])
+            flag = "--" + name.replace("_", "-")
+            subparser.add_argument(flag, required=True, help=_OPTIONS[name])
     return parser
 
 

@@ -30,7 +30,7 @@ def log_loss_sums(
 
 
 class NewtonSearch:
-    """Minimises the loss plus ½ coefsᵀ × penalty × coefs. Coefficients that are not `free` stay 0."""
+    """Minimises the loss plus ½ coefsᵀ × penalty × coefs. Only `free` coefficients leave 0."""
 
     def __init__(self, penalty: np.ndarray, free: np.ndarray | None = None):
         size = len(penalty) + 1

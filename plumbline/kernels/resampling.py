@@ -6,7 +6,7 @@ import numpy as np
 def bootstrap_rate_interval(
     hits: int, trials: int, resamples: int, confidence: float, seed: int
 ) -> tuple[float, float]:
-    """The central `confidence` share of the rates in resamples of `trials` rows with `hits` ones."""
+    """The central `confidence` share of the hit rates in resamples of `trials` rows."""
     rates = np.random.default_rng(seed).binomial(trials, hits / trials, resamples) / trials
     tail = (1 - confidence) / 2
     low, high = np.quantile(rates, [tail, 1 - tail])
@@ -16,7 +16,7 @@ def bootstrap_rate_interval(
 def shuffled_score_counts(
     scores: np.ndarray, parts: np.ndarray, labels: np.ndarray, donors: np.ndarray, digits: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Swap each row's part of its score for its donor's; count both labels at each rounded score."""
+    """Swap each row's part of its score for its donor's; count the labels at each rounded score."""
     shuffled = np.rint((scores + (parts[donors] - parts)) * 10.0**digits) / 10.0**digits
     values, sizes = np.unique(shuffled, return_counts=True)
     positives = np.bincount(np.searchsorted(values, shuffled[labels == 1]), minlength=len(values))

@@ -26,7 +26,8 @@ def fit_logistic(
         return None
     scaled = cells.withColumns(summary.scaler.scaled())
     examples = to_weighted_rows(scaled, summary.balanced_weights)
-    return LinearModel.from_fit(summary.scaler, minimize_log_loss(examples, features, summary.rows, c))
+    parameters = minimize_log_loss(examples, features, summary.rows, c)
+    return LinearModel.from_fit(summary.scaler, parameters)
 
 
 def minimize_log_loss(

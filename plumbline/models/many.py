@@ -79,7 +79,10 @@ def fit_together(
             search.advance(total)
         running = [(key, search) for key, search in running if not search.done]
     return {
-        key: {name: LinearModel.from_fit(summaries[key].scaler, s.point) for name, s in named.items()}
+        key: {
+            name: LinearModel.from_fit(summaries[key].scaler, search.point)
+            for name, search in named.items()
+        }
         for key, named in searches.items()
     }
 

@@ -34,7 +34,9 @@ FEATURE_FAMILIES = {
     "sex": ("sex_binary",),
 }
 
+# SQL for the rows in one cell, and in all cells of a group.
 _SIZE = "(positives + negatives)"
+_ROWS = f"sum({_SIZE})"
 
 
 def cross_validate(
@@ -58,7 +60,7 @@ def cross_validate(
     )
     metrics = roc_auc(scored, keys).where(F.isnotnull("roc_auc")).join(losses, keys)
 
-    sizes = dict(cells.groupBy("fold").agg(F.expr(f"sum{_SIZE}")).collect())
+    sizes = dict(cells.groupBy("fold").agg(F.expr(_ROWS)).collect())
     grid = [(c, fold, sizes.get(fold, 0)) for c in c_exponents for fold in range(folds)]
     best_first = Window.orderBy(F.desc_nulls_last("mean_auc"), "c_exponent")
     all_folds = (
@@ -88,7 +90,7 @@ def backtest_by_quarter(rows: DataFrame, day: str) -> DataFrame:
     earlier = Window.orderBy("quarter").rowsBetween(Window.unboundedPreceding, -1)
     train_sizes = (
         cells.groupBy("quarter")
-        .agg(F.expr(f"sum{_SIZE} AS n"))
+        .agg(F.expr(f"{_ROWS} AS n"))
         .select("quarter", F.sum("n").over(earlier).alias("train_rows"))
     )
     return (
@@ -143,7 +145,7 @@ def measure_group_proxies(
     A group is large if it holds at least `min_share` of the train rows, so there are few of them.
     """
     cells = materialize(to_cells(split_rows, [SPLIT, GROUP]))
-    sizes = cells.where(IS_TRAIN).groupBy(GROUP).agg(F.expr(f"sum{_SIZE} AS train_members"))
+    sizes = cells.where(IS_TRAIN).groupBy(GROUP).agg(F.expr(f"{_ROWS} AS train_members"))
     total = sizes.agg(F.sum("train_members")).first()[0] or 0
     part, whole = Fraction(str(min_share)).as_integer_ratio()
     is_large = f"train_members * {whole} >= {total * part} AND train_members < {total}"
@@ -158,22 +160,22 @@ def measure_group_proxies(
     scored = score_by_sample(membership.where(IS_TEST), models, "target", "variant")
     return roc_auc(scored, ["target"]).select(
         F.col("target").alias(GROUP),
-        F.element_at(constant(large, "map<string, bigint>"), F.col("target")).alias("train_members"),
+        constant(large, "map<string, bigint>")[F.col("target")].alias("train_members"),
         F.col("positives").alias("test_members"),
         "roc_auc",
     )
 
 
 def compare_weightings(split_rows: DataFrame) -> DataFrame:
-    """Hold-out errors by group with classes balanced overall ('class') or in each group ('group')."""
+    """Hold-out errors by group, with classes balanced overall ('class') or per group ('group')."""
     cells = materialize(to_cells(split_rows, [SPLIT, GROUP]))
     # Classes are balanced within a pool: all rows for one model, the row's group for the other.
     pools = f"stack(2, 'class', NULL, 'group', {GROUP}) AS (weighting, pool)"
     pooled = cells.selectExpr("*", pools)
     train, pool = pooled.where(IS_TRAIN), ["weighting", "pool"]
     weights = train.groupBy(*pool).agg(
-        F.expr(f"coalesce(try_divide(sum{_SIZE}, 2 * sum(positives)), 0) AS positive_weight"),
-        F.expr(f"coalesce(try_divide(sum{_SIZE}, 2 * sum(negatives)), 0) AS negative_weight"),
+        F.expr(f"coalesce(try_divide({_ROWS}, 2 * sum(positives)), 0) AS positive_weight"),
+        F.expr(f"coalesce(try_divide({_ROWS}, 2 * sum(negatives)), 0) AS negative_weight"),
     )
     weighted = (
         lookup_join(train, weights, pool)
@@ -198,7 +200,9 @@ def adjusted_group_odds(rows: DataFrame, target: str, group: str = GROUP) -> Dat
     """
     cells = materialize(to_cells(rows.where(F.isnotnull(group)), [group, LABEL], label=target))
     cells = cells.withColumnRenamed(LABEL, "outcome")
-    sizes = cells.groupBy(group).agg(F.expr(f"sum{_SIZE} AS n"), F.sum("positives").alias("flagged"))
+    sizes = cells.groupBy(group).agg(
+        F.expr(f"{_ROWS} AS n"), F.sum("positives").alias("flagged")
+    )
     groups = materialize(rank_report(sizes, "n", group))
     # The encoder gives the last category no indicator, so the largest group is numbered last.
     group_count = groups.count()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.columns import as_rows
 from plumbline.kernels.tree_shapley import Leaves, expected_output, shapley_values
-from plumbline.models.trees import TreeModel
+from plumbline.models.trees import TreeModel, distinct_vectors
 from plumbline.operators.joins import lookup_join
 from plumbline.schema import ID
 from plumbline.session import run_together
@@ -33,11 +33,8 @@ def explain_trees(rows: DataFrame, model: TreeModel, key: str = ID) -> DataFrame
             phi = shapley_values(Leaves(*shared_leaves.value), batch.to_numpy(float))
             yield batch.assign(phis=list(phi))
 
-    vectors = rows.select(*features).distinct()
-    # Explaining is costly per byte, so the vectors are spread over all cores, however few they are.
-    explained = vectors.repartition(spark.sparkContext.defaultParallelism, *features).mapInPandas(
-        explain, f"{vectors.schema.toDDL()}, phis array<double>"
-    )
+    vectors = distinct_vectors(rows, features)
+    explained = vectors.mapInPandas(explain, f"{vectors.schema.toDDL()}, phis array<double>")
     contributions = as_rows(
         {"feature": name, "feature_value": F.col(name).cast("double"), "phi": F.expr(f"phis[{i}]")}
         for i, name in enumerate(features)

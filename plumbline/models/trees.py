@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.models.preparation import WEIGHT, summarize_cells, to_weighted_rows
+from plumbline.operators.joins import lookup_join
 from plumbline.schema import FEATURES, LABEL, PROBABILITY, SEED
 from plumbline.session import run_together
 from plumbline.sources.workspace import checkpoint, subfolders
@@ -55,13 +56,15 @@ class TreeModel:
         return sum(ensemble.getNumTrees for ensemble in self.ensembles)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add `probability`, that of label 1."""
-        scored, votes = _assembler(self.features).transform(rows), []
+        """Add `probability`, that of label 1. Each distinct feature vector is scored only once."""
+        scored = _assembler(self.features).transform(distinct_vectors(rows, self.features))
+        votes = []
         for number, ensemble in enumerate(self.ensembles):
-            ensemble.setProbabilityCol(f"_vote_{number}").setRawPredictionCol("").setPredictionCol("")
-            scored = ensemble.transform(scored)
+            ensemble.setRawPredictionCol("").setPredictionCol("")
+            scored = ensemble.setProbabilityCol(f"_vote_{number}").transform(scored)
             votes.append(vector_to_array(F.col(f"_vote_{number}"))[1] * ensemble.getNumTrees)
-        return scored.select(*rows.columns, (sum(votes) / self.tree_count).alias(PROBABILITY))
+        probability = (sum(votes) / self.tree_count).alias(PROBABILITY)
+        return lookup_join(rows, scored.select(*self.features, probability), self.features)
 
     def save(self, spark: SparkSession, folder: str) -> list[str]:
         """Save all parts in MLlib's format, and return the folders of the ensembles."""
@@ -86,6 +89,13 @@ class TreeModel:
         return cls(tuple(features), tuple(run_together(spark, *loads)))
 
 
+def distinct_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The distinct feature vectors, spread over all cores: they are few bytes but much work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    vectors = rows.select(*features).distinct()
+    return vectors.repartition(cores, *features).sortWithinPartitions(*features)
+
+
 def fit_forest(
     cells: DataFrame,
     features: Sequence[str] = FEATURES,

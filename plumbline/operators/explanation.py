@@ -54,6 +54,12 @@ def contributions(rows: DataFrame, model: LinearModel, key: str = ID) -> DataFra
     return _with_phis(rows, model).selectExpr(key, f"inline(array({entries}))")
 
 
+def contribution_summary(rows: DataFrame, model: LinearModel, key: str = ID) -> DataFrame:
+    """Each feature's distinct values with their row counts and contributions: a summary plot."""
+    points = contributions(rows, model, key).groupBy("feature", "feature_value")
+    return points.agg(F.count("*").alias("n"), F.max("phi").alias("phi"))
+
+
 def waterfall(rows: DataFrame, model: LinearModel, key: str = ID) -> DataFrame:
     """Each row's contributions, largest first, running from the base value to its margin."""
     size = len(model.features)

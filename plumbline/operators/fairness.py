@@ -101,6 +101,24 @@ def disparity_ratios(rows: DataFrame, keys: Sequence[str], group: str = GROUP) -
     )
 
 
+def forced_fpr(rows: DataFrame, keys: Sequence[str], group: str = GROUP) -> DataFrame:
+    """Each group's FPR beside the one it must have at the overall precision and FNR within `keys`.
+
+    FPR = odds of the base rate × (1 − precision) ÷ precision × (1 − FNR), so groups with different
+    base rates cannot be equal in all three (Chouldechova, 2017). Undefined rates are null.
+    """
+    tp, fp, fn = (F.sum(name).over(Window.partitionBy(*keys)) for name in ("tp", "fp", "fn"))
+    forced = F.expr("try_divide(tp + fn, fp + tn)") * F.try_divide(fp, tp) * rate(tp, tp + fn)
+    return confusion_counts(rows, [*keys, group]).select(
+        *keys,
+        group,
+        "n",
+        F.expr("(tp + fn) / n AS base_rate"),
+        F.expr("try_divide(fp, fp + tn) AS fpr"),
+        forced.alias("forced_fpr"),
+    )
+
+
 def compare_with_baseline(
     rows: DataFrame, keys: Sequence[str], baseline_flag: Column, group: str = GROUP
 ) -> DataFrame:
@@ -261,7 +279,7 @@ def fpr_against_rest(
 
 
 def score_profile(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Class sizes, mean probabilities and unrounded error rates within `keys`, for rows or cells."""
+    """Class sizes, mean probabilities and unrounded error rates within `keys`, of rows or cells."""
     errors = (
         with_class_counts(rows)
         .withColumns({"n": F.expr("positives + negatives"), "flagged": predicted_class()})

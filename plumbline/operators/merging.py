@@ -32,7 +32,8 @@ def superseding_rows(stored: DataFrame, records: DataFrame) -> DataFrame:
     """
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.selectExpr("*", _STALENESS).select(ID, nulls_last_key(_LATEST_FIRST).alias(name))
+        copy = nulls_last_key(_LATEST_FIRST).alias(name)
+        return rows.selectExpr("*", _STALENESS).select(ID, copy)
 
     def values(side: str) -> Column:
         return F.struct(*[f"{side}.{name}" for name in SILVER_VALUES])

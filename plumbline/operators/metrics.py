@@ -15,7 +15,7 @@ from plumbline.sources.workspace import materialize
 
 CLASSES = ("positives", "negatives")
 
-# Positive-negative pairs that the positive wins, ties counting half. In doubles: pairs can pass 2^63.
+# Positive-negative pairs that the positive wins, ties counting half. Too many for a bigint.
 _WON_PAIRS = "sum(positives * (negatives_below + negatives / 2))"
 
 
@@ -101,7 +101,7 @@ def leaderboard(runs: DataFrame, predictions: DataFrame) -> DataFrame:
 def confusion_counts(
     rows: DataFrame, keys: Sequence[str], flag: Column | None = None, label: str = LABEL
 ) -> DataFrame:
-    """`n`, `tn`, `fp`, `fn` and `tp` within `keys`. The 0/1 `flag` defaults to the predicted class."""
+    """`n`, `tn`, `fp`, `fn` and `tp` within `keys`, of the predicted class or of a 0/1 `flag`."""
     cells = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
     counts = [
         F.expr(f"count_if({label} = {truth} AND _flag = {flagged}) AS {name}")
@@ -243,7 +243,8 @@ def paired_auc_test(rows: DataFrame, keys: Sequence[str], baseline: str) -> Data
     def gap_variance(side: str) -> Column:
         """The sample variance of one class's placement gaps; exactly 0 if they are all equal."""
         gap = f"if({side} > 0, model_{side} - baseline_{side}, NULL)"
-        squares = f"sum({side} * pow({gap}, 2)) - try_divide(pow(sum({side} * {gap}), 2), sum({side}))"
+        total = f"sum({side} * {gap})"
+        squares = f"sum({side} * pow({gap}, 2)) - try_divide(pow({total}, 2), sum({side}))"
         return F.expr(
             f"if(min({gap}) = max({gap}), 0, try_divide(greatest({squares}, 0), sum({side}) - 1))"
         )

@@ -50,7 +50,8 @@ def population_stability(
             .groupBy(*keys, "feature", F.expr("size(cuts) + 1 AS bins"))
             .agg(F.sum("n").alias("n"), F.expr(f"array({in_bins}) AS sizes"))
             .withColumn(
-                "shares", F.expr("transform(slice(sizes, 1, bins), s -> (s + 0.5D) / (n + bins / 2))")
+                "shares",
+                F.expr("transform(slice(sizes, 1, bins), s -> (s + 0.5D) / (n + bins / 2))"),
             )
         )
 

@@ -100,4 +100,5 @@ def _computed_once(rows: DataFrame, keep: Sequence[str], costly: Mapping[str, Co
 
 
 def _with_verdict(rows: DataFrame, bad_fields: Column) -> DataFrame:
-    return rows.withColumn("bad_fields", bad_fields).withColumn("is_valid", F.expr("bad_fields = ''"))
+    judged = rows.withColumn("bad_fields", bad_fields)
+    return judged.withColumn("is_valid", F.expr("bad_fields = ''"))

@@ -19,7 +19,7 @@ def baseline_fpr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_group_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the baseline's confusion counts and both error rates for every group of cleaned cases."""
+    """Give the baseline's confusion counts and error rates for every group of cleaned cases."""
     cases = inputs.silver(spark, data_dir, _AUDITED)
     return fairness.group_error_rates(cases, flag=baseline_flag(), label=OUTCOME)
 
@@ -66,6 +66,11 @@ def disparity_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return fairness.disparity_ratios(inputs.group_predictions(spark, data_dir), [RUN])
 
 
+def base_rate_forced_fpr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the FPR gaps that the groups' base rates alone force on an otherwise even-handed run."""
+    return fairness.forced_fpr(inputs.group_predictions(spark, data_dir), [RUN])
+
+
 def group_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each group's two error rates as the threshold moves from 0% to 100%."""
     sweep = fairness.threshold_sweep(inputs.group_predictions(spark, data_dir), [RUN, GROUP])

@@ -18,7 +18,7 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each run's AUC within 0.002 from binned scores, with limits around the exact value."""
+    """Estimate each run's AUC within 0.002 from binned scores, with limits around the true one."""
     return metrics.approx_roc_auc(inputs.predictions(spark, data_dir), [RUN])
 
 
@@ -51,7 +51,8 @@ def precision_recall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auc_vs_baseline_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether each run ranks the cleaned cases better than their baseline scores do."""
-    paired = inputs.predictions(spark, data_dir).join(inputs.silver(spark, data_dir, [BASELINE]), ID)
+    baseline = inputs.silver(spark, data_dir, [BASELINE])
+    paired = inputs.predictions(spark, data_dir).join(baseline, ID)
     return metrics.paired_auc_test(paired, [RUN], BASELINE)
 
 

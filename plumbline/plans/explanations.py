@@ -1,4 +1,4 @@
-"""Jobs that explain scores. Hold-out rows are explained against all train rows as the background."""
+"""Jobs that explain scores. The background for hold-out rows is all of train."""
 
 from functools import partial
 
@@ -41,6 +41,13 @@ def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return explanation.feature_importance(test, centred)
 
 
+def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condense all hold-out contributions to one point per feature value, small enough to plot."""
+    test, background = _holdout(spark, data_dir)
+    model = background.centre(inputs.saved_model(spark, data_dir))
+    return explanation.contribution_summary(test, model)
+
+
 def shap_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk from the base value to each hold-out row's margin, largest contribution first."""
     test, background = _holdout(spark, data_dir)
@@ -79,7 +86,7 @@ def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the forest and the boosted trees, and give exact Shapley values for each hold-out row."""
+    """Train the forest and the boosted trees, and give each hold-out row's exact Shapley values."""
     rows = inputs.split_rows(spark, data_dir)
     cells = train_cells(rows)
 

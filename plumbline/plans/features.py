@@ -1,4 +1,4 @@
-"""Jobs that show one engineered feature beside its inputs, for checking its definition on real rows."""
+"""Jobs that show one engineered feature beside its inputs, to check its definition on real rows."""
 
 from collections.abc import Sequence
 

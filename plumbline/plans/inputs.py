@@ -10,7 +10,7 @@ from plumbline.operators.features import to_gold, to_model_rows
 from plumbline.operators.metrics import usable_predictions
 from plumbline.operators.splitting import stratified_split
 from plumbline.operators.validation import check_forms, check_requests
-from plumbline.schema import BASELINE, GROUP, ID, SILVER_VALUES
+from plumbline.schema import BASELINE, GROUP, SILVER_VALUES
 from plumbline.sources.csv_files import restore_files
 from plumbline.sources.tables import read_table
 from plumbline.sources.workspace import scratch_folder

@@ -32,7 +32,7 @@ def layer_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def silver_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store Silver: one row per case that has a label and a baseline score, with quality reports."""
+    """Store Silver, one row per case with a label and a baseline score, and its quality reports."""
     lake = Lakehouse(spark, out_dir)
     bronze = inputs.screenings(spark, data_dir)
     silver = build_silver(lake, bronze, lake.next_load())

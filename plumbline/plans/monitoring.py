@@ -17,7 +17,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show by age what it does to scores that the form, unlike training, leaves density uncapped."""
+    """Show by age how scores shift because the form, unlike training, leaves density uncapped."""
     forms = inputs.valid_forms(spark, data_dir)
     return monitoring.form_density_skew(forms, inputs.saved_model(spark, data_dir))
 

@@ -34,7 +34,7 @@ def validate_types(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def validate_domain(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check each intake form against the form's ranges and choices, and name the fields that fail."""
+    """Check each intake form against the allowed ranges and choices, and name what fails."""
     stored = _store_by_status(Store(spark, out_dir), "forms", inputs.checked_forms(spark, data_dir))
     return stored.select("form_id", "is_valid", "bad_fields")
 
@@ -48,7 +48,7 @@ def batch_score(
 
 
 def train_and_serve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train and save the logistic model, load it again by run id, and answer the requests with it."""
+    """Train and save the logistic model, load it by run id, and answer the requests with it."""
     registry = Registry(Store(spark, out_dir))
     run = registry.train_on_split(inputs.split_rows(spark, data_dir), LOGISTIC)
     if run is None:
@@ -70,11 +70,12 @@ def score_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     rows, models = inputs.model_rows(spark, data_dir), inputs.saved_models(spark, data_dir)
     columns = [RUN, ID, MARGIN, PROBABILITY, "prediction"]
     scores = score_with_each(rows, models).withColumn("prediction", decisions.risk_decision())
-    return Store(spark, out_dir).table("scores").replace(scores.select(columns), [RUN]).select(columns)
+    stored = Store(spark, out_dir).table("scores").replace(scores.select(columns), [RUN])
+    return stored.select(columns)
 
 
 def risk_decision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the decision that serving would take on each logged prediction: high risk from 0.5 up."""
+    """Give the decision that serving would take on each logged prediction: high risk from 0.5."""
     decision = decisions.risk_decision()
     return inputs.predictions(spark, data_dir).select(
         RUN,

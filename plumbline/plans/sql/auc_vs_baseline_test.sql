@@ -1,9 +1,11 @@
 -- uses: paired_scores
 WITH ranked AS (
     SELECT run_id, y_true,
-           count(*) OVER (PARTITION BY run_id) - count(*) OVER (PARTITION BY run_id, y_true) AS others,
+           count(*) OVER (PARTITION BY run_id) - count(*) OVER (PARTITION BY run_id, y_true)
+               AS others,
            (rank() OVER m + count(*) OVER m - rank() OVER own_m - count(*) OVER own_m) / 2 AS model,
-           (rank() OVER b + count(*) OVER b - rank() OVER own_b - count(*) OVER own_b) / 2 AS baseline
+           (rank() OVER b + count(*) OVER b - rank() OVER own_b - count(*) OVER own_b) / 2
+               AS baseline
     FROM paired_scores
     WINDOW m AS (PARTITION BY run_id ORDER BY y_prob),
            own_m AS (PARTITION BY run_id, y_true ORDER BY y_prob),

@@ -11,7 +11,8 @@ WITH counts AS (
     FROM counts
     WHERE predicted + support > 0
 )
-SELECT run_id, class::VARCHAR AS entry, p AS precision_score, r AS recall_score, f AS f1_score, support
+SELECT run_id, class::VARCHAR AS entry, p AS precision_score, r AS recall_score, f AS f1_score,
+       support
 FROM classes
 UNION ALL
 SELECT run_id, 'accuracy', NULL, NULL, sum(correct) / sum(support), sum(support)::BIGINT

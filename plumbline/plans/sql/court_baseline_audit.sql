@@ -12,5 +12,6 @@ SELECT court_id, race, negatives, fp / negatives AS fpr,
        (court_negatives - negatives)::BIGINT AS rest_negatives,
        (court_fp - fp) / nullif(rest_negatives, 0) AS rest_fpr,
        CASE WHEN rest_negatives > 0 AND p > 0 AND p < 1
-            THEN (fpr - rest_fpr) / sqrt(p * (1 - p) * (1 / negatives + 1 / rest_negatives)) END AS z
+            THEN (fpr - rest_fpr) / sqrt(p * (1 - p) * (1 / negatives + 1 / rest_negatives))
+            END AS z
 FROM counts

@@ -1,6 +1,7 @@
 -- uses: bronze_ingest
-SELECT id, is_violent_recid, v_decile_score, race, age, priors_count14, juv_fel_count, juv_misd_count,
-       CASE WHEN juv_fel_count::BIGINT + juv_misd_count > 0 THEN 1 ELSE 0 END AS is_juvenile_offender,
+SELECT id, is_violent_recid, v_decile_score, race,
+       age, priors_count14, juv_fel_count, juv_misd_count,
+       if(juv_fel_count::BIGINT + juv_misd_count > 0, 1, 0) AS is_juvenile_offender,
        priors_count14 / greatest(least(age::BIGINT - 18, 14), 1) AS prior_crime_density,
        CASE WHEN priors_count14 > 3 THEN 1 ELSE 0 END AS high_prior_count,
        CASE c_charge_degree WHEN 'F' THEN 2 WHEN 'M' THEN 1 ELSE 0 END AS charge_severity_score,

@@ -2,7 +2,7 @@ WITH loads AS (
     SELECT load_no, count(id) AS records,
            count(DISTINCT id) FILTER (
                is_violent_recid IS NOT NULL AND v_decile_score BETWEEN 1 AND 10) AS cases
-    FROM (VALUES (1, TIMESTAMP '2023-01-01'), (2, TIMESTAMP '2024-01-01'), (3, TIMESTAMP 'infinity'))
+    FROM (VALUES (1, TIMESTAMP '2023-01-01'), (2, TIMESTAMP '2024-01-01'), (3, 'infinity'))
         AS refreshes(load_no, due)
     LEFT JOIN screenings ON received_at < due
     GROUP BY load_no

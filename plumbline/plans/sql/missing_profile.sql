@@ -6,7 +6,8 @@ WITH present AS (
     ON COLUMNS(*) INTO NAME column_name VALUE missing_count
 )
 SELECT column_name, missing_count,
-       round_even(10000 * missing_count / (SELECT count(*) FROM screenings), 0) / 100 AS missing_pct,
+       round_even(10000 * missing_count / (SELECT count(*) FROM screenings), 0) / 100
+           AS missing_pct,
        row_number() OVER (ORDER BY missing_count DESC, column_name)::INT AS rank_no
 FROM missing
 WHERE missing_count > 0

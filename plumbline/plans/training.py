@@ -37,7 +37,7 @@ def assemble_features(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign every model row to train or test, 80 to 20 within each label, the same on every run."""
+    """Assign every model row to train or test, 80 to 20 within each label, alike on every run."""
     return inputs.split_rows(spark, data_dir, [ID, LABEL, GROUP])
 
 
@@ -67,7 +67,7 @@ def train_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the logistic regression on train, and give its probability and class for each test row."""
+    """Fit the logistic regression on train, and give each test row's probability and class."""
     rows = inputs.split_rows(spark, data_dir)
     model = LOGISTIC.train(splitting.train_cells(rows))
     return predict(model, rows.where(IS_TEST)) if model else small_frame(spark, [], _PREDICTIONS)
@@ -117,7 +117,8 @@ def train_and_audit(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def _train(spark: SparkSession, data_dir: str, out_dir: str | None, recipe: Recipe) -> Run | None:
-    return Registry(Store(spark, out_dir)).train_on_split(inputs.split_rows(spark, data_dir), recipe)
+    registry = Registry(Store(spark, out_dir))
+    return registry.train_on_split(inputs.split_rows(spark, data_dir), recipe)
 
 
 def _explain_chosen(run: Run, rows: DataFrame) -> dict[str, DataFrame]:

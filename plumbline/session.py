@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression costs milliseconds apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs share many stages; keeping their generated code spares compiling and warming it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -28,7 +28,7 @@ def append_bronze(
     as_text = ", ".join(f"{quoted(name)} string" for name in types)
     fields = read_landing(store.spark, landing, as_text, "csv", **FOLDER_OPTIONS)
     sourced = fields.withColumn("source_file", F.col("_metadata.file_path")).withColumn(
-        "file_id", F.nullif(F.regexp_extract("source_file", file_id_pattern, 1), F.lit("")).cast("bigint")
+        "file_id", F.regexp_extract("source_file", file_id_pattern, 1).try_cast("bigint")
     )
     return append_to(enforce_types(sourced, types, lenient=True), store, "bronze_stream")
 

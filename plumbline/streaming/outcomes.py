@@ -60,7 +60,7 @@ def match_outcomes(
 
 
 def audit_outcomes(store: Store, silver: DataFrame, landing: str) -> DataFrame:
-    """Keep the baseline's error rates by group current, with each case's last report as its label."""
+    """Keep the baseline's error rates by group current. A case's last report gives its label."""
     spark = store.spark
     cases, audit = store.table("followed_cases", [ID]), store.table("outcome_audit")
 

@@ -75,7 +75,7 @@ def upsert_into(stream: DataFrame, store: Store, name: str, key: Sequence[str])
 def on_updates(
     stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame], None]
 ) -> None:
-    """Hand each batch's changed aggregates to `apply`, which may see a batch twice after a crash."""
+    """Hand each batch's changed aggregates to `apply`. After a crash it may see a batch twice."""
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
     _catch_up(writer, store, name)
 

@@ -85,7 +85,7 @@ def _sometimes(draw: random.Random, usual, *odd):
     return draw.choice(odd) if draw.random() < 0.05 else usual
 
 
-def _moment(draw: random.Random, start: datetime = datetime(2025, 1, 1), days: int = 90) -> datetime:
+def _moment(draw: random.Random, start=datetime(2025, 1, 1), days=90) -> datetime:
     """A time on or around midnight, or in the hour that clocks skip in spring."""
     return start + timedelta(days=draw.randrange(days), seconds=draw.choice([0, -1, 9000]))
 
@@ -114,9 +114,13 @@ def _screening(draw: random.Random, case: int) -> dict:
         "juv_misd_count": _sometimes(draw, 0, None, 1, 2),
         "c_case_number": f"K/{case}",
         "c_charge_degree": _sometimes(draw, draw.choice("FFM"), None, "f", "O", "F "),
-        "c_charge_desc": draw.choice(['a "sealed", crate', "back\\slash\\", " 記録 ", "#1", '"', None]),
+        "c_charge_desc": draw.choice(
+            ['a "sealed", crate', "back\\slash\\", " 記録 ", "#1", '"', None]
+        ),
         "score_text": "low",
-        "v_decile_score": _sometimes(draw, min(int(risk * 8 + draw.random() * 4), 10), None, -1, 11),
+        "v_decile_score": _sometimes(
+            draw, min(int(risk * 8 + draw.random() * 4), 10), None, -1, 11
+        ),
         "priors_count14": _sometimes(draw, priors, None, -1, 64),
         "r_days_from_arrest": draw.choice([None, None, math.nan, 0.0, 2.5]),
         "r_jail_out": draw.choice([None, day]),
@@ -176,14 +180,16 @@ def _requests(draw: random.Random) -> list[dict]:
         sent = [age, priors, juvenile, 0, draw.choice([0, juvenile]), density, priors >= 3, 2, 1]
         fields = dict(zip(FEATURES, sent))
         if draw.random() < 0.4:
-            odd = [None, "31", "-0.5", "abc", "", "true", "1e2", " 3", 3.7, 30.0, 3e9, [1], {"v": 1}]
+            odd = [None, "31", "-0.5", "abc", "", "true", "1e2", " 3"]
+            odd += [3.7, 30.0, 3e9, [1], {"v": 1}]
             fields[draw.choice([*FEATURES, "Age", "note"])] = draw.choice(odd)
         text = json.dumps(fields, indent=draw.choice([None, 1]))
-        broken = [None, "", "null", "{}", text[:-9], f"[{text}]", text + " x", text.replace('"', "'")]
+        single_quoted = text.replace('"', "'")
+        broken = [None, "", "null", "{}", text[:-9], f"[{text}]", text + " x", single_quoted]
         repeated = text[:-1] + ', "age": 70}'
         bodies.append(draw.choice([*broken, repeated]) if draw.random() < 0.15 else text)
     return [
-        {"request_id": i, "court_id": draw.choice([1, 1, 2, i]), "sent_at": _moment(draw), "body": b}
+        dict(request_id=i, court_id=draw.choice([1, 1, 2, i]), sent_at=_moment(draw), body=b)
         for i, b in enumerate(bodies)
     ]
 

@@ -55,7 +55,8 @@ class Logistic:
         self.parameters = minimize(self._scaled(rows), target, np.asarray(weights), c)
 
     def probability(self, rows) -> np.ndarray:
-        return sigmoid((self._scaled(rows) * self.parameters[:-1]).sum(axis=1) + self.parameters[-1])
+        *coefs, intercept = self.parameters
+        return sigmoid((self._scaled(rows) * coefs).sum(axis=1) + intercept)
 
     def _scaled(self, rows) -> np.ndarray:
         return (rows[self.features].to_numpy() - self.means) / self.scales

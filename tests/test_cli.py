@@ -28,7 +28,8 @@ def test_an_unknown_job_is_refused():
 @pytest.mark.parametrize("job", ["baseline_group_audit", "validate_domain"])
 def test_a_result_is_kept_in_the_output_folder(spark, awkward_dir, tmp_path, job):
     main(["run", job, "--data", awkward_dir, "--out", str(tmp_path)], spark)
-    assert_same_rows(Store(spark, tmp_path).table(f"results/{job}").read(), stated(job, awkward_dir))
+    kept = Store(spark, tmp_path).table(f"results/{job}").read()
+    assert_same_rows(kept, stated(job, awkward_dir))
 
 
 def test_layers_are_built_from_a_folder_of_csv_files(spark, awkward_dir, tmp_path, capsys):

@@ -34,7 +34,8 @@ def decided(spark):
 
 
 def test_error_rates_of_a_known_table(decided):
-    assert tuples(fairness.group_error_rates(decided).select("rank_no", "race", "n", "fpr", "fnr")) == [
+    report = fairness.group_error_rates(decided)
+    assert tuples(report.select("rank_no", "race", "n", "fpr", "fnr")) == [
         (1, "a", 432, 0.322, 0.330),
         (2, "b", 5, 0.200, 0.000),
         (3, "c", 8, 0.200, 0.333),

@@ -22,7 +22,8 @@ def check(spark, name, data_dir):
 @pytest.fixture(scope="module")
 def checks(request, spark):
     """The selected checks, run a few at a time: small jobs mostly wait for the scheduler."""
-    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    items = request.session.items
+    selected = [item.callspec.params for item in items if item.parent is request.node]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {
         (case["name"], case["data"]): pool.submit(

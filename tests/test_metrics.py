@@ -102,7 +102,8 @@ def test_isotonic_fit_is_exact(spark, awkward_dir, request, ranges):
         points = run.groupby("y_prob").y_true.agg(["size", "sum"]).reset_index()
         fit = result[result.run_id == run_id].sort_values("y_prob")
         np.testing.assert_array_equal(fit[["y_prob", "n", "positives"]], points)
-        np.testing.assert_allclose(fit.calibrated, isotonic_by_formula(points["sum"], points["size"]))
+        expected = isotonic_by_formula(points["sum"], points["size"])
+        np.testing.assert_allclose(fit.calibrated, expected)
 
 
 @given(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 5)).filter(any), min_size=1))

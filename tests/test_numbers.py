@@ -9,7 +9,8 @@ from plumbline.functions.numbers import rounded_rate
 
 
 def test_rates_round_exact_halves_to_even(spark):
-    fractions = spark.range(0, 2001, 80).selectExpr("explode(sequence(0, id)) AS part", "id AS whole")
+    wholes = spark.range(0, 2001, 80)
+    fractions = wholes.selectExpr("explode(sequence(0, id)) AS part", "id AS whole")
     for part, whole, rate in fractions.select("*", rounded_rate("part", "whole")).collect():
         assert rate == (float(round(Fraction(part, whole), 3)) if whole else 0)
 

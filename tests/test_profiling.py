@@ -45,7 +45,7 @@ def test_distinct_counts_of_the_raw_table(spark, data_dir):
 def test_distinct_estimates_ignore_repeats_and_partitioning(spark):
     rows = spark.range(300_000, numPartitions=1).selectExpr("id", "string(id % 25000) AS code")
     once, repeated = (
-        {row.column_name: row.approx_distinct for row in profiling.distinct_profile(table).collect()}
+        dict(profiling.distinct_profile(table).drop("n").collect())
         for table in (rows, rows.union(rows.where("id % 3 = 0")).repartition(7))
     )
     assert once == repeated == approx({"id": 300_000, "code": 25_000}, rel=0.03)

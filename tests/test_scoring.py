@@ -38,7 +38,8 @@ def verdicts(spark, bodies):
 def test_numbers_booleans_and_plain_decimal_strings_pass(spark):
     ages = {"30.0": 30, "3e1": 30, '"31"': 31, '"-2.00"': -2, "true": 1, "false": 0, "-0.0": 0}
     ages.update({"3000000000": 3e9, "1" + "0" * 60: 1e60, '"\\u0033"': 3})
-    assert verdicts(spark, [body(age=text) for text in ages]) == [("", age) for age in ages.values()]
+    bodies = [body(age=text) for text in ages]
+    assert verdicts(spark, bodies) == [("", age) for age in ages.values()]
 
 
 def test_anything_else_in_a_field_fails(spark):
@@ -53,7 +54,7 @@ def test_only_one_standard_json_object_is_a_body(spark):
     good = body()
     broken = [None, "", " ", "null", "5", '"text"', f"[{good}]", good[:-1], good.replace('"', "'")]
     broken += [good + tail for tail in (" x", "]", ",", good, f",{good}", ',{"__end__": "0"}]')]
-    broken += [good[:-1] + ",}", "/* note */" + good, f"null,{good}", "﻿" + good]
+    broken += [good[:-1] + ",}", "/* note */" + good, f"null,{good}", "\ufeff" + good]
     broken += [body(age=text) for text in ("NaN", "Infinity", "01", "+1", ".5", "1.")]
     broken += [body(note=text) for text in ('"a\tb"', '"\\q"', "[1,", "NaN")]
     assert [bad for bad, _ in verdicts(spark, broken)] == ["body"] * len(broken)
@@ -109,11 +110,13 @@ def test_rejected_records_are_stored_apart_with_their_reasons(spark, awkward_dir
     store = Store(spark, tmp_path)
     tables = {"requests": "validate_types", "answers": "validate_types", "forms": "validate_domain"}
     for table, statement in tables.items():
-        expected = stated_frame(statement, awkward_dir).query("not is_valid").drop(columns="is_valid")
+        expected = stated_frame(statement, awkward_dir).query("not is_valid")
+        expected = expected.drop(columns="is_valid")
         rejected = store.table(table).read().where(IS_REJECTED).select(*expected.columns)
         assert tuples(rejected) == sorted(expected.itertuples(index=False, name=None))
 
-    stored, sent = store.table("requests").read(), dict(inputs.requests(spark, awkward_dir).collect())
+    stored = store.table("requests").read()
+    sent = dict(inputs.requests(spark, awkward_dir).collect())
     assert all(row.body == sent[row.request_id] for row in stored.where(IS_REJECTED).collect())
     first = by_key(stored.where(IS_ACCEPTED), "request_id")[0]
     assert [first[name] for name in FEATURES] == ON_THE_THRESHOLD

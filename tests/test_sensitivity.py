@@ -20,7 +20,8 @@ def weighted_auc(labels, scores, weights):
 @pytest.mark.parametrize("block_size", [100_000, 200])
 def test_auc_drops_match_the_fully_mixed_table(spark, sample_dir, monkeypatch, block_size):
     monkeypatch.setattr(sensitivity, "ROWS_PER_BLOCK", block_size)
-    rows, model = stated_frame("assemble_features", sample_dir), inputs.saved_model(spark, sample_dir)
+    rows = stated_frame("assemble_features", sample_dir)
+    model = inputs.saved_model(spark, sample_dir)
     labels = rows.label.to_numpy()
     phis = model.coefs * (rows[ALL_FEATURES].to_numpy() - model.means) / model.scales
     margins = phis.sum(axis=1) + model.intercept

@@ -125,7 +125,8 @@ def test_layer_jobs_store_their_reports(spark, awkward_dir, tmp_path):
     for name in ("null_counts", "row_reconciliation"):
         assert_same_rows(report(name), stated(name, awkward_dir))
     assert_same_rows(report("gold_summary"), stated("describe_numeric", awkward_dir))
-    cases, usable = (stated(n, awkward_dir).num_rows for n in ("gold_features", "assemble_features"))
+    cases = stated("gold_features", awkward_dir).num_rows
+    usable = stated("assemble_features", awkward_dir).num_rows
     assert tuples(report("layer_rows")) == [("gold", cases), ("silver", cases)]
     assert tuples(report("model_rows")) == [(cases, usable, cases - usable)]
     assert sum(row.n for row in report("silver_labels").collect()) == cases

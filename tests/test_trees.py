@@ -43,7 +43,8 @@ def runs(store, results):
 
 @pytest.fixture(scope="module")
 def predictions(store, runs):
-    return {name: store.table(f"runs/{run.run_id}/predictions").read() for name, run in runs.items()}
+    tables = {name: store.table(f"runs/{run.run_id}/predictions") for name, run in runs.items()}
+    return {name: table.read() for name, table in tables.items()}
 
 
 def test_trees_rank_about_as_well_as_the_logistic_model(runs):
@@ -129,7 +130,10 @@ def expected_given(nodes, index, row, known, is_boosted):
     if feature in known:
         child = children[int(row[feature] > node.split.leftCategoriesOrThreshold[0])]
         return expected_given(nodes, child, row, known, is_boosted)
-    outputs = [weight(nodes[c]) * expected_given(nodes, c, row, known, is_boosted) for c in children]
+    outputs = [
+        weight(nodes[child]) * expected_given(nodes, child, row, known, is_boosted)
+        for child in children
+    ]
     return sum(outputs) / weight(node)
 
 
@@ -144,7 +148,8 @@ def test_contributions_are_the_shapley_values(spark, awkward_dir, tmp_path, fit)
     weights = [1, 0.1, 0.1] if model.is_boosted else [1 / 3] * 3
     explained = by_key(explain_trees(rows.where(IS_TEST), model), "id", "feature")
 
-    for case, *row in split_rows(awkward_dir)[1][["id", *ALL_FEATURES]][::40].itertuples(index=False):
+    _, test = split_rows(awkward_dir)
+    for case, *row in test[["id", *ALL_FEATURES]][::40].itertuples(index=False):
         worth = {
             frozenset(known): sum(
                 weight * expected_given(nodes, 0, row, known, model.is_boosted)
