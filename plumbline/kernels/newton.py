@@ -20,12 +20,11 @@ def log_loss_sums(
 ) -> np.ndarray:
     """The weighted log loss at `point`, its gradient and its Hessian, flattened into one vector."""
     margin = design @ point
-    log_one_plus_odds = np.logaddexp(0, margin)
-    probability = np.exp(margin - log_one_plus_odds)
-    mass = positive_mass + negative_mass
-    loss = mass @ log_one_plus_odds - positive_mass @ margin
-    gradient = design.T @ (mass * probability - positive_mass)
-    hessian = (design.T * (mass * probability * (1 - probability))) @ design
+    loss_if_positive, loss_if_negative = np.logaddexp(0, -margin), np.logaddexp(0, margin)
+    p, not_p = np.exp(-loss_if_positive), np.exp(-loss_if_negative)
+    loss = np.sum(positive_mass * loss_if_positive + negative_mass * loss_if_negative)
+    gradient = design.T @ (negative_mass * p - positive_mass * not_p)
+    hessian = (design.T * ((positive_mass + negative_mass) * p * not_p)) @ design
     return np.concatenate([[loss], gradient, hessian.ravel()])
 
 
@@ -33,11 +32,10 @@ class NewtonSearch:
     """Minimises the loss plus ½ coefsᵀ × penalty × coefs. Only `free` coefficients leave 0."""
 
     def __init__(self, penalty: np.ndarray, free: np.ndarray | None = None):
-        size = len(penalty) + 1
-        self.point = np.zeros(size)
+        self.point = np.zeros(len(penalty) + 1)
         self.done = False
         self._penalty = np.pad(penalty, (0, 1))
-        self._free = np.ones(size, bool) if free is None else np.append(free, True)
+        self._free = np.ones(len(self.point), bool) if free is None else np.append(free, True)
         self._best_point, self._best_loss = self.point, np.inf
         self._steps = 0
 
@@ -46,20 +44,64 @@ class NewtonSearch:
         self._steps += 1
         if self._steps > MAX_STEPS:
             raise ArithmeticError(f"The fit did not converge in {MAX_STEPS} steps")
-        size, free = len(self.point), self._free
-        pull = self._penalty @ self.point
-        loss = sums[0] + self.point @ pull / 2
+        loss = self._loss(sums)
         if loss > self._best_loss * (1 + 1e-12):
             self.point = (self.point + self._best_point) / 2
             return
         self._best_point, self._best_loss = self.point, loss
-        gradient = sums[1 : size + 1] + pull
-        hessian = sums[size + 1 :].reshape(size, size) + self._penalty
-        step = np.zeros(size)
-        step[free] = np.linalg.solve(hessian[np.ix_(free, free)], gradient[free])
+        step = self._step(sums)
         self.point = self.point - step
         self.done = bool(np.abs(step).max() < STEP_TOLERANCE)
 
+    def _loss(self, sums: np.ndarray) -> float:
+        return sums[0] + self.point @ self._penalty @ self.point / 2
+
+    def _step(self, sums: np.ndarray) -> np.ndarray:
+        gradient, hessian = _derivatives(sums, len(self.point))
+        gradient, hessian = gradient + self._penalty @ self.point, hessian + self._penalty
+        free, step = self._free, np.zeros(len(self.point))
+        step[free] = np.linalg.solve(hessian[np.ix_(free, free)], gradient[free])
+        return step
+
+
+class GroupEffectsSearch(NewtonSearch):
+    """One model in which every group but the first adds its own penalised effect to the intercept.
+
+    It advances on one row of sums per group, taken at `group_points`. The effects are eliminated
+    from the Newton system, so a step takes time in proportion to the number of groups.
+    """
+
+    def __init__(self, width: int, groups: int, c: float):
+        super().__init__(np.eye(width) / c)
+        self.point = np.zeros(width + 1 + groups)
+        self._shared_size, self._c = width + 1, c
+
+    @property
+    def effects(self) -> np.ndarray:
+        """Each group's log-odds against the first group."""
+        return self.point[self._shared_size :]
+
+    def group_points(self) -> np.ndarray:
+        """The parameters of each group."""
+        points = np.tile(self.point[: self._shared_size], (len(self.effects), 1))
+        points[:, -1] += self.effects
+        return points
+
+    def _loss(self, sums: np.ndarray) -> float:
+        penalised = np.delete(self.point, self._shared_size - 1)
+        return sums[:, 0].sum() + penalised @ penalised / (2 * self._c)
+
+    def _step(self, sums: np.ndarray) -> np.ndarray:
+        gradients, hessians = _derivatives(sums, self._shared_size)
+        gradient = gradients.sum(axis=0) + self._penalty @ self.point[: self._shared_size]
+        hessian = hessians.sum(axis=0) + self._penalty
+        coupling, slopes = hessians[:, -1], gradients[:, -1] + self.effects / self._c
+        inverse = 1 / (coupling[:, -1] + 1 / self._c)
+        inverse[0] = 0
+        weighted = coupling.T * inverse
+        shared = np.linalg.solve(hessian - weighted @ coupling, gradient - weighted @ slopes)
+        return np.concatenate([shared, inverse * (slopes - coupling @ shared)])
+
 
 def fit_balanced(
     values: np.ndarray, positives: np.ndarray, negatives: np.ndarray, c: float
@@ -75,3 +117,7 @@ def fit_balanced(
     while not search.done:
         search.advance(log_loss_sums(design, *masses, search.point))
     return search.point
+
+
+def _derivatives(sums: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    return sums[..., 1 : size + 1], sums[..., size + 1 :].reshape(*sums.shape[:-1], size, size)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.models.linear import LinearModel, score_with_each
-from plumbline.models.many import Variant, fit_together
+from plumbline.models.logistic import Variant, fit_together
 from plumbline.operators.fairness import threshold_sweep
 from plumbline.operators.features import to_cells
 from plumbline.operators.metrics import class_sums

@@ -1,17 +1,71 @@
-"""Fitting one logistic regression with MLlib."""
+"""Logistic regression on the cluster, for one model or for many in the same passes.
 
-from collections.abc import Sequence
+A fit minimises Σ weight × log loss + Σ coef² ÷ 2c. In each pass every task sums gradients and
+Hessians over its own cells and Spark adds those up; only the step itself, a system of ten or so
+equations, is solved locally. That reaches the optimum in about six passes. MLlib's L-BFGS takes 20
+to 70 for each model, one model after another, and may stop short where a feature has outliers.
+"""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from plumbline.kernels.newton import (
+    GroupEffectsSearch,
+    NewtonSearch,
+    design_matrix,
+    fit_balanced,
+    log_loss_sums,
+)
 from plumbline.models.linear import LinearModel
-from plumbline.models.preparation import WEIGHT, summarize_cells, to_weighted_rows
-from plumbline.schema import FEATURES, LABEL
+from plumbline.models.preparation import Scaler, summarize_cells, summarize_samples
+from plumbline.schema import CLASSES, FEATURES
+from plumbline.sources.tables import small_frame
+from plumbline.sources.workspace import materialize
 
 DEFAULT_C = 1.0
-MAX_ITERATIONS = 1000
+MASSES = ("positive_mass", "negative_mass")
+
+# A group with more cells than this is never given to one task.
+MAX_CELLS_PER_TASK = 100_000
+
+
+@dataclass(frozen=True)
+class Variant:
+    """One way to fit a sample.
+
+    `c` divides the penalty and `without` names features to leave out. `extra_penalty` is a matrix M
+    that adds ½ wᵀMw to the loss, where w are the coefficients of the unscaled features.
+    """
+
+    c: float = DEFAULT_C
+    without: tuple[str, ...] = ()
+    extra_penalty: np.ndarray | float = 0.0
+
+    def start_search(self, scaler: Scaler) -> NewtonSearch:
+        """A search for this variant's optimum on features scaled by `scaler`."""
+        penalty = np.eye(len(scaler.features)) / self.c
+        penalty += self.extra_penalty / np.outer(scaler.scales, scaler.scales)
+        return NewtonSearch(penalty, np.array([f not in self.without for f in scaler.features]))
+
+
+PLAIN = {"plain": Variant()}
+
+
+class _Trial(NamedTuple):
+    """Parameters to evaluate on one sample, with its scaler and the weights of its two classes."""
+
+    sample: object
+    scaler: Scaler
+    class_weights: tuple[float, float]
+    point: np.ndarray
 
 
 def fit_logistic(
@@ -21,31 +75,153 @@ def fit_logistic(
 
     `cells` are materialised counts from `to_cells`.
     """
+    models = _fit(cells.withColumn("_all", F.lit(0)), "_all", {"only": Variant(c)}, features)
+    return models[0]["only"] if models else None
+
+
+def fit_together(
+    cells: DataFrame,
+    sample: str,
+    variants: Mapping[str, Variant] = PLAIN,
+    features: Sequence[str] = FEATURES,
+) -> dict[object, dict[str, LinearModel]]:
+    """Fit every variant on every sample that has both labels; return them by sample and variant.
+
+    `cells` hold counts as from `to_cells`, and the non-null `sample` that each belongs to. Samples
+    may have any size but must be few. Each gets its own scaler and balanced weights, unless the
+    cells bring their weights as `positive_mass` and `negative_mass`.
+    """
+    sums = [F.sum(name).alias(name) for name in (*CLASSES, *MASSES) if name in cells.columns]
+    merged = materialize(cells.groupBy(sample, *features).agg(*sums))
+    return _fit(merged, sample, variants, features)
+
+
+def fit_per_group(
+    cells: DataFrame, group: str, min_per_label: int, features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """A balanced fit for each non-null group with enough rows of both labels, as a table.
+
+    `parameters` are the coefficients of the features, scaled within the group, then the intercept.
+    There may be any number of groups. Those of a checked, small size are each solved inside one
+    task; the few large ones are spread over the cluster by `fit_together`.
+    """
+    key_type = dict(cells.dtypes)[group]
+    schema = f"{group} {key_type}, n bigint, positives bigint, parameters array<double>"
+    cells = cells.where(F.isnotnull(group))
+    sizes = cells.groupBy(group).agg(F.count("*").alias("cells"), *map(F.sum, CLASSES))
+    large = {
+        key: (positives, negatives)
+        for key, _, positives, negatives in sizes.where(f"cells > {MAX_CELLS_PER_TASK}").collect()
+    }
+
+    def fit_small(table: pa.Table) -> pa.Table:
+        positives, negatives = table["positives"].to_numpy(), table["negatives"].to_numpy()
+        if min(positives.sum(), negatives.sum()) < min_per_label:
+            return pa.table({})
+        values = np.column_stack([table[name].to_numpy() for name in features])
+        return pa.table(
+            {
+                group: table[group].slice(0, 1),
+                "n": [positives.sum() + negatives.sum()],
+                "positives": [positives.sum()],
+                "parameters": [fit_balanced(values, positives, negatives, DEFAULT_C)],
+            }
+        )
+
+    small = cells.where(~F.col(group).isin(list(large)))
+    fits = small.groupBy(group).applyInArrow(fit_small, schema)
+    eligible = [key for key, class_sizes in large.items() if min(class_sizes) >= min_per_label]
+    if not eligible:
+        return fits
+    models = fit_together(cells.where(F.col(group).isin(eligible)), group, PLAIN, features)
+    rows = [
+        (key, sum(large[key]), large[key][0], [*model.coefs, model.intercept])
+        for key, named in models.items()
+        for model in named.values()
+    ]
+    return fits.unionByName(small_frame(cells.sparkSession, rows, schema))
+
+
+def fit_group_effects(
+    cells: DataFrame,
+    group: str,
+    groups: Sequence[object],
+    unscaled: Sequence[str] = (),
+    features: Sequence[str] = FEATURES,
+) -> list[float] | None:
+    """The log-odds of each of `groups` against the first; None unless both labels occur.
+
+    One unweighted model takes the standardised `features`, the `unscaled` columns and an indicator
+    for each other group. `cells` are materialised counts from `to_cells`.
+    """
     summary = summarize_cells(cells, features)
     if not summary.has_both_labels:
         return None
-    scaled = cells.withColumns(summary.scaler.scaled())
-    examples = to_weighted_rows(scaled, summary.balanced_weights)
-    parameters = minimize_log_loss(examples, features, summary.rows, c)
-    return LinearModel.from_fit(summary.scaler, parameters)
+    scaler = summary.scaler.with_unscaled(unscaled)
+    search = GroupEffectsSearch(len(scaler.features), len(groups), DEFAULT_C)
+    while not search.done:
+        points = zip(groups, search.group_points(), strict=True)
+        trials = [_Trial(key, scaler, (1, 1), point) for key, point in points]
+        search.advance(_sum_losses(cells, group, CLASSES, trials))
+    return search.effects.tolist()
 
 
-def minimize_log_loss(
-    examples: DataFrame, inputs: Sequence[str], total_weight: float, c: float = DEFAULT_C
-) -> list[float]:
-    """Coefficients and then intercept at the minimum of Σ weight × log loss + Σ coef² ÷ 2c.
+def _fit(
+    cells: DataFrame, sample: str, variants: Mapping[str, Variant], features: Sequence[str]
+) -> dict[object, dict[str, LinearModel]]:
+    has_masses = set(MASSES) <= set(cells.columns)
+    summaries = summarize_samples(cells, sample, features)
+    searches = {
+        (key, name): variant.start_search(summary.scaler)
+        for key, summary in summaries.items()
+        if summary.has_both_labels
+        for name, variant in variants.items()
+    }
 
-    MLlib minimises the mean loss, so the penalty is divided by the total weight too.
-    """
-    estimator = LogisticRegression(
-        labelCol=LABEL,
-        weightCol=WEIGHT,
-        regParam=1 / (c * total_weight),
-        standardization=False,
-        family="binomial",
-        maxIter=MAX_ITERATIONS,
-        tol=1e-12,
+    def trial(key: object, search: NewtonSearch) -> _Trial:
+        weights = (1, 1) if has_masses else summaries[key].balanced_weights
+        return _Trial(key, summaries[key].scaler, weights, search.point)
+
+    while running := [(key, search) for (key, _), search in searches.items() if not search.done]:
+        trials = [trial(key, search) for key, search in running]
+        totals = _sum_losses(cells, sample, MASSES if has_masses else CLASSES, trials)
+        for (_, search), sums in zip(running, totals, strict=True):
+            search.advance(sums)
+
+    models = defaultdict(dict)
+    for (key, name), search in searches.items():
+        models[key][name] = LinearModel.from_fit(summaries[key].scaler, search.point)
+    return dict(models)
+
+
+def _sum_losses(
+    cells: DataFrame, sample: str, sides: Sequence[str], trials: Sequence[_Trial]
+) -> np.ndarray:
+    """The `log_loss_sums` of each trial, from one pass. `sides` name the two classes' columns."""
+    features, sides = list(trials[0].scaler.features), list(sides)
+    setups = {t.sample: (t.scaler.means, t.scaler.scales, t.class_weights) for t in trials}
+    points = defaultdict(list)
+    for number, trial in enumerate(trials):
+        points[trial.sample].append((number, trial.point))
+
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = {}
+        for batch in batches:
+            for key, part in batch[batch[sample].isin(list(setups))].groupby(sample):
+                means, scales, class_weights = setups[key]
+                design = design_matrix(part[features].to_numpy(float), means, scales)
+                masses = (part[sides].to_numpy(float) * class_weights).T
+                for number, point in points[key]:
+                    sums[number] = sums.get(number, 0) + log_loss_sums(design, *masses, point)
+        if sums:
+            yield pd.DataFrame({"number": list(sums), "sums": list(sums.values())})
+
+    totals = (
+        cells.select(sample, *features, *sides)
+        .mapInPandas(partial_sums, "number int, sums array<double>")
+        .select("number", F.posexplode("sums"))
+        .groupBy("number", "pos")
+        .agg(F.sum("col"))
+        .collect()
     )
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol=estimator.getFeaturesCol())
-    fitted = estimator.fit(assembler.transform(examples))
-    return [*fitted.coefficients.toArray().tolist(), fitted.intercept]
+    return np.array([total for _, _, total in sorted(totals)]).reshape(len(trials), -1)

@@ -29,6 +29,11 @@ class Scaler:
             for name, mean, scale in zip(self.features, self.means, self.scales, strict=True)
         }
 
+    def with_unscaled(self, names: Sequence[str]) -> "Scaler":
+        """This scaler with further features that it leaves as they are."""
+        means, scales = (0.0,) * len(names), (1.0,) * len(names)
+        return Scaler((*self.features, *names), self.means + means, self.scales + scales)
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per feature, for storing."""
         rows = zip(self.features, self.means, self.scales, strict=True)
@@ -82,8 +87,7 @@ def with_balanced_weights(rows: DataFrame, label: str = LABEL) -> DataFrame:
 def summarize_cells(cells: DataFrame, features: Sequence[str] = FEATURES) -> TrainingSummary:
     """The summary of the rows that these cells count."""
     summaries = summarize_samples(cells.withColumn("_all", F.lit(True)), "_all", features)
-    neutral = Scaler(tuple(features), (0.0,) * len(features), (1.0,) * len(features))
-    return summaries.get(True, TrainingSummary(0, 0, neutral))
+    return summaries.get(True, TrainingSummary(0, 0, Scaler((), (), ()).with_unscaled(features)))
 
 
 def summarize_samples(

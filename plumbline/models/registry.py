@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.decisions import predicted_class
+from plumbline.kernels.newton import MAX_STEPS
 from plumbline.models.linear import LinearModel, load_model, models_to_frame
-from plumbline.models.logistic import DEFAULT_C, MAX_ITERATIONS, fit_logistic
+from plumbline.models.logistic import DEFAULT_C, fit_logistic
 from plumbline.models.trees import TreeModel, fit_boosting, fit_forest
 from plumbline.operators.metrics import headline_metrics
 from plumbline.operators.splitting import IS_TEST, train_cells
@@ -46,7 +47,7 @@ LOGISTIC = Recipe(
     "LogisticRegression",
     fit_logistic,
     settings={"c": DEFAULT_C},
-    notes={"class_weight": "balanced", "max_iter": MAX_ITERATIONS},
+    notes={"class_weight": "balanced", "max_iter": MAX_STEPS},
 )
 FOREST = Recipe(
     "random_forest_v1",

@@ -3,23 +3,20 @@
 Each reduces its rows to cells once. All of its models are then fitted, and later scored, together.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import constant
 from plumbline.models.linear import MARGIN, score_by_sample
-from plumbline.models.logistic import minimize_log_loss
-from plumbline.models.many import Variant, fit_per_group, fit_together
-from plumbline.models.preparation import summarize_cells, to_weighted_rows
+from plumbline.models.logistic import Variant, fit_group_effects, fit_per_group, fit_together
 from plumbline.operators.fairness import score_profile
 from plumbline.operators.features import to_cells
 from plumbline.operators.joins import lookup_join
-from plumbline.operators.metrics import class_sums, roc_auc
-from plumbline.operators.ordering import rank_report
+from plumbline.operators.metrics import roc_auc
 from plumbline.operators.splitting import IS_TEST, IS_TRAIN, SPLIT, stratified_folds
 from plumbline.schema import FEATURES, GROUP, LABEL
 from plumbline.sources.tables import small_frame
@@ -177,14 +174,10 @@ def compare_weightings(split_rows: DataFrame) -> DataFrame:
         F.expr(f"coalesce(try_divide({_ROWS}, 2 * sum(positives)), 0) AS positive_weight"),
         F.expr(f"coalesce(try_divide({_ROWS}, 2 * sum(negatives)), 0) AS negative_weight"),
     )
-    weighted = (
-        lookup_join(train, weights, pool)
-        .groupBy("weighting", *FEATURES)
-        .agg(
-            *class_sums(),
-            F.expr("sum(positives * positive_weight) AS positive_mass"),
-            F.expr("sum(negatives * negative_weight) AS negative_mass"),
-        )
+    weighted = lookup_join(train, weights, pool).selectExpr(
+        "*",
+        "positives * positive_weight AS positive_mass",
+        "negatives * negative_weight AS negative_mass",
     )
     models = fit_together(weighted, "weighting")
     scored = score_by_sample(pooled.where(IS_TEST), models, "weighting", "variant")
@@ -196,35 +189,15 @@ def compare_weightings(split_rows: DataFrame) -> DataFrame:
 def adjusted_group_odds(rows: DataFrame, target: str, group: str = GROUP) -> DataFrame:
     """Each known group's odds of a 0/1 `target` against the largest group's, all else being equal.
 
-    One unweighted model takes the scaled features, the label and an indicator for each other group.
+    "All else" is the features and the label. The model has one parameter per group.
     """
     cells = materialize(to_cells(rows.where(F.isnotnull(group)), [group, LABEL], label=target))
-    cells = cells.withColumnRenamed(LABEL, "outcome")
-    sizes = cells.groupBy(group).agg(
-        F.expr(f"{_ROWS} AS n"), F.sum("positives").alias("flagged")
-    )
-    groups = materialize(rank_report(sizes, "n", group))
-    # The encoder gives the last category no indicator, so the largest group is numbered last.
-    group_count = groups.count()
-    groups = groups.withColumn("category", group_count - F.col("rank_no"))
-
-    summary = summarize_cells(cells)
-    log_odds = []
-    if summary.has_both_labels and group_count == 1:
-        log_odds = [0.0]
-    elif summary.has_both_labels:
-        numbered = lookup_join(cells, groups.select(group, "category"), [group])
-        examples = to_weighted_rows(numbered.withColumns(summary.scaler.scaled())).withMetadata(
-            "category", {"ml_attr": {"type": "nominal", "num_vals": group_count}}
-        )
-        encoder = OneHotEncoder(inputCol="category", outputCol="indicators").fit(examples)
-        inputs = ["indicators", "outcome", *FEATURES]
-        parameters = minimize_log_loss(encoder.transform(examples), inputs, summary.rows)
-        log_odds = [*parameters[: group_count - 1], 0.0]
-    return groups.select(
-        group,
-        "n",
-        "flagged",
-        F.expr("rank_no = 1 AS is_reference"),
-        F.exp(F.get(constant(log_odds, "array<double>"), "category")).alias("odds_ratio"),
-    )
+    sizes = cells.groupBy(group).agg(F.expr(f"{_ROWS} AS n"), F.sum("positives").alias("flagged"))
+    groups = sorted(sizes.collect(), key=lambda row: (-row.n, row[group]))
+    effects = fit_group_effects(cells, group, [row[group] for row in groups], unscaled=[LABEL])
+    report = [
+        (*row, place == 0, math.exp(effects[place]) if effects else None)
+        for place, row in enumerate(groups)
+    ]
+    schema = f"{sizes.schema.toDDL()}, is_reference boolean, odds_ratio double"
+    return small_frame(rows.sparkSession, report, schema)

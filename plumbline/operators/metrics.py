@@ -10,11 +10,9 @@ from plumbline.functions.decisions import predicted_class
 from plumbline.functions.numbers import rate
 from plumbline.operators.joins import lookup_join
 from plumbline.operators.ordering import rank_report, running_totals
-from plumbline.schema import DECISION_THRESHOLD, ID, LABEL, PROBABILITY, RUN
+from plumbline.schema import CLASSES, DECISION_THRESHOLD, ID, LABEL, PROBABILITY, RUN
 from plumbline.sources.workspace import materialize
 
-CLASSES = ("positives", "negatives")
-
 # Positive-negative pairs that the positive wins, ties counting half. Too many for a bigint.
 _WON_PAIRS = "sum(positives * (negatives_below + negatives / 2))"
 

@@ -13,6 +13,8 @@ PRIORS = "priors_count14"
 RUN = "run_id"
 LABEL = "label"
 PROBABILITY = "probability"
+# The columns in which aggregated rows count label 1 and label 0.
+CLASSES = ("positives", "negatives")
 
 # The baseline is an outside tool's score from 1 to 10, read as high risk from 5 up.
 BASELINE_RANGE = (1, 10)

@@ -4,14 +4,18 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pytest import approx
 
 from plumbline.kernels.newton import NewtonSearch, fit_balanced, log_loss_sums
 from plumbline.models.logistic import fit_logistic
+from plumbline.models.preparation import fit_scaler, with_balanced_weights
 from plumbline.models.registry import Registry
 from plumbline.operators.features import to_cells
 from plumbline.operators.scoring import IS_REJECTED
-from plumbline.plans import serving, training
+from plumbline.operators.splitting import IS_TRAIN, train_cells
+from plumbline.plans import inputs, serving, training
 from plumbline.sources.store import Store
 from tests.plain_numpy import ALL_FEATURES, Logistic, minimize, pairwise_auc, split_rows
 from tests.support import by_key, model_rows, stated_frame, to_pandas
@@ -39,6 +43,18 @@ def test_training_finds_the_optimum_and_logs_the_run(spark, data_dir, tmp_path):
         registry.load("no such run")
 
 
+def test_mllib_finds_the_same_optimum_on_whole_rows(spark, awkward_dir):
+    rows = inputs.split_rows(spark, awkward_dir)
+    train = rows.where(IS_TRAIN)
+    examples = with_balanced_weights(train).withColumns(fit_scaler(train).scaled())
+    mllib = LogisticRegression(
+        weightCol="weight", regParam=1 / train.count(), standardization=False, tol=1e-7
+    ).fit(VectorAssembler(inputCols=ALL_FEATURES, outputCol="features").transform(examples))
+    model = fit_logistic(train_cells(rows))
+    assert model.coefs == approx(list(mllib.coefficients), abs=1e-4)
+    assert model.intercept == approx(mllib.intercept, abs=1e-4)
+
+
 def test_holdout_predictions(spark, data_dir):
     train, test = split_rows(data_dir)
     result = to_pandas(training.predict_holdout(spark, data_dir)).sort_values("id")

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from plumbline.models import constrained, many
+from plumbline.models import constrained, logistic
 from plumbline.models.linear import load_models
 from plumbline.models.studies import FEATURE_FAMILIES, adjusted_group_odds, cross_validate
 from plumbline.plans import studies
@@ -78,7 +78,7 @@ def test_ablation(spark, data_dir):
 
 @pytest.mark.parametrize("cells_per_task", [100_000, 100], ids=["in one task", "spread"])
 def test_court_models(spark, data_dir, monkeypatch, cells_per_task):
-    monkeypatch.setattr(many, "MAX_CELLS_PER_TASK", cells_per_task)
+    monkeypatch.setattr(logistic, "MAX_CELLS_PER_TASK", cells_per_task)
     rows = stated_frame("assemble_features", data_dir).merge(stated_frame("case_courts", data_dir))
     expected = {
         (court, term): (court, term, len(part), part.label.sum(), approx(np.exp(coef), rel=1e-6))
@@ -131,7 +131,7 @@ def test_adjusted_odds(spark, data_dir):
             (rows.race == group).sum(),
             flagged[rows.race == group].sum(),
             group == largest,
-            approx(np.exp(log_odds.get(group, 0)), rel=1e-4),
+            approx(np.exp(log_odds.get(group, 0)), rel=1e-6),
         )
         for group in set(rows.race)
     }
