@@ -18,9 +18,12 @@ from plumbline.streaming.layers import append_bronze, refresh_gold
 from plumbline.streaming.outcomes import audit_outcomes, match_outcomes
 from plumbline.streaming.requests import answer_stream, monitor_stream
 
-_OPTIONS = {
+# A command's options are its parameters. Those with a default may be left out.
+_OPTION_HELP = {
+    "data": "folder of input tables",
     "csv": "folder of CSV files with headers",
     "out": "folder for stored tables and checkpoints",
+    "resume": "take up an unfinished load of the same files",
     "landing": "folder in which new files land",
     "reports": "folder in which outcome reports land",
     "models": "table of saved models, or the output folder of a training job",
@@ -28,9 +31,27 @@ _OPTIONS = {
 }
 
 
-def refresh(spark: SparkSession, csv: str, out: str) -> DataFrame:
+def run(
+    spark: SparkSession, job: str, data: str, out: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Run a job on a folder of input tables. With --out, its result is kept in results/<job>."""
+    function = all_jobs()[job]
+    accepted = inspect.signature(function).parameters
+    if run_id and "run_id" not in accepted:
+        raise SystemExit(f"{job} takes no --run-id")
+    given = {"out_dir": out, "run_id": run_id}
+    result = function(spark, data, **{name: given[name] for name in accepted if given.get(name)})
+    return Store(spark, out).table(f"results/{job}").replace(result) if out else result
+
+
+def refresh(spark: SparkSession, csv: str, out: str, resume: bool = False) -> DataFrame:
     """Rebuild Bronze, Silver and Gold from a folder of CSV files."""
-    return refresh_layers(Lakehouse(spark, out), csv)
+    return refresh_layers(Lakehouse(spark, out), csv, resume)
+
+
+def runs(spark: SparkSession, out: str) -> DataFrame:
+    """List the training runs with their ids and hold-out metrics, latest first."""
+    return Registry(Store(spark, out)).runs().orderBy("logged_at", ascending=False)
 
 
 def history(spark: SparkSession, out: str) -> DataFrame:
@@ -74,7 +95,9 @@ def stream_audit(spark: SparkSession, reports: str, out: str) -> DataFrame:
 
 
 COMMANDS = (
+    run,
     refresh,
+    runs,
     history,
     stream_bronze,
     stream_gold,
@@ -85,14 +108,6 @@ COMMANDS = (
 )
 
 
-def run(spark: SparkSession, job: str, data: str, out: str | None) -> DataFrame:
-    """Run a job on a folder of input tables. With --out, its result is kept in results/<job>."""
-    function = all_jobs()[job]
-    stores_tables = "out_dir" in inspect.signature(function).parameters
-    result = function(spark, data, out) if stores_tables else function(spark, data)
-    return Store(spark, out).table(f"results/{job}").replace(result) if out else result
-
-
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Carry out one command and show the first rows of its result."""
     options = vars(_parser().parse_args(argv))
@@ -110,24 +125,26 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("jobs", help="List the jobs that `run` knows.").set_defaults(command=None)
 
-    def add(command: Callable[..., DataFrame]) -> argparse.ArgumentParser:
+    for command in COMMANDS:
         subparser = commands.add_parser(command.__name__.replace("_", "-"), help=_summary(command))
+        for parameter in list(inspect.signature(command).parameters.values())[1:]:
+            _add_option(subparser, parameter)
         subparser.add_argument("--show", type=int, default=20, help="rows of the result to print")
         subparser.set_defaults(command=command)
-        return subparser
-
-    runner = add(run)
-    runner.add_argument("job", choices=all_jobs(), metavar="job")
-    runner.add_argument("--data", required=True, help="folder of input tables")
-    runner.add_argument("--out", help=_OPTIONS["out"])
-    for command in COMMANDS:
-        subparser = add(command)
-        for name in list(inspect.signature(command).parameters)[1:]:
-            flag = "--" + name.replace("_", "-")
-            subparser.add_argument(flag, required=True, help=_OPTIONS[name])
     return parser
 
 
+def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.name == "job":
+        parser.add_argument("job", choices=all_jobs(), metavar="job", help="as listed by `jobs`")
+        return
+    flag, text = "--" + parameter.name.replace("_", "-"), _OPTION_HELP[parameter.name]
+    if parameter.default is False:
+        parser.add_argument(flag, action="store_true", help=text)
+    else:
+        parser.add_argument(flag, required=parameter.default is parameter.empty, help=text)
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 

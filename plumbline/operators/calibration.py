@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from plumbline.kernels.isotonic import rising_block_starts
 from plumbline.operators.joins import lookup_join
 from plumbline.operators.metrics import score_counts
-from plumbline.operators.ordering import RANGE, running_totals, with_value_ranges
+from plumbline.operators.ordering import RANGE, range_count, running_totals, with_value_ranges
 from plumbline.schema import LABEL, PROBABILITY
 from plumbline.sources.workspace import materialize
 
-# How many neighbouring ranges of scores one task pools in the middle step of an isotonic fit.
-RANGES_PER_MERGE = 128
+# How many neighbouring stretches of scores one task joins at each level of an isotonic fit.
+RANGES_PER_MERGE = 32
 
 
 def reliability_bins(rows: DataFrame, keys: Sequence[str], bins: int = 10) -> DataFrame:
@@ -50,10 +50,12 @@ def isotonic_fit(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The exact least-squares non-decreasing map from each distinct score to the outcome rate.
 
     Pooling adjacent violators gives the same blocks in whatever order it is done. So each range of
-    scores is pooled by itself, then the blocks of neighbouring ranges, then all that are left. A
-    range of m rows leaves at most about m^(2/3) blocks, as their rates are distinct fractions.
+    scores is pooled by itself, and then the blocks of ever more neighbouring ranges. A
+    stretch of m rows leaves at most about m^(2/3) blocks, as their rates are distinct fractions.
     """
-    points = with_value_ranges(score_counts(rows, keys), "score").selectExpr(
+    counts = score_counts(rows, keys)
+    ranges = range_count(counts)
+    points = with_value_ranges(counts, "score", ranges).selectExpr(
         *keys, RANGE, "score", "positives + negatives AS n", "positives"
     )
 
@@ -68,9 +70,11 @@ def isotonic_fit(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
 
     blocks = points.withColumn("last_range", F.col(RANGE))
-    for span in (1, RANGES_PER_MERGE):
+    span = 1
+    while span < ranges:
         blocks = blocks.withColumn("span_no", F.expr(f"{RANGE} div {span}"))
         blocks = blocks.groupBy(*keys, "span_no").applyInPandas(pool, blocks.schema)
+        span *= RANGES_PER_MERGE
     blocks = blocks.groupBy(*keys).applyInPandas(pool, blocks.schema)
 
     # A block is announced in every range it reaches, just ahead of the scores that it covers.

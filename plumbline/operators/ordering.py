@@ -27,26 +27,29 @@ def preview(rows: DataFrame, key: str, n: int = 5) -> DataFrame:
     return first.withColumn("rank_no", F.row_number().over(Window.orderBy(key)))
 
 
-def with_value_ranges(rows: DataFrame, value: str) -> DataFrame:
-    """Add `value_range`, which numbers ascending ranges of a numeric column of about equal size.
+def range_count(rows: DataFrame) -> int:
+    """Into how many ranges the rows must be cut for each to be a small task. This counts them."""
+    return min(max(math.ceil(rows.count() / ROWS_PER_RANGE), 1), MAX_RANGES)
+
+
+def with_value_ranges(rows: DataFrame, value: str, ranges: int) -> DataFrame:
+    """Add `value_range`, which numbers at least `ranges` ascending, even ranges of a number.
 
     The edges are quantiles, so ranges stay even however the values crowd together. They are fixed
-    in the plan as constants: a retried task puts every row in the same range. `rows` is read more
-    than once and should be materialised.
+    in the plan as constants: a retried task puts every row in the same range. `rows` is read twice
+    and should be materialised.
     """
-    ranges = min(math.ceil(rows.count() / ROWS_PER_RANGE), MAX_RANGES)
-    if ranges <= 1:
-        return rows.withColumn(RANGE, F.lit(0))
+    ranged = rows.withColumn(RANGE, F.lit(0))
+    if ranges == 1:
+        return ranged
     depth = math.ceil(math.log2(ranges))
     fractions = [i / 2**depth for i in range(1, 2**depth)]
-    edges = rows.approxQuantile(value, fractions, 0.05 / 2**depth)
-    edge_array = constant(edges, "array<double>")
+    edges = constant(rows.approxQuantile(value, fractions, 0.05 / 2**depth), "array<double>")
     # A binary search of the edges, one halving per projection.
-    rows = rows.withColumn(RANGE, F.lit(0))
     for step in (2**level for level in reversed(range(depth))):
-        beyond = F.col(value) > F.element_at(edge_array, F.col(RANGE) + step)
-        rows = rows.withColumn(RANGE, F.col(RANGE) + F.when(beyond, step).otherwise(0))
-    return rows
+        beyond = F.col(value) > F.element_at(edges, F.col(RANGE) + step)
+        ranged = ranged.withColumn(RANGE, F.col(RANGE) + F.when(beyond, step).otherwise(0))
+    return ranged
 
 
 def running_totals(
@@ -67,24 +70,12 @@ def running_totals(
     keeps the order, else by quantiles. An opening row with the sums of all earlier ranges is put
     at the head of each range, and every range is then summed by itself.
     """
-    columns = rows.columns
-    if value_range is None:
-        rows = with_value_ranges(rows, order)
+    if value_range is not None:
+        ranged = _with_openings(rows.withColumn(RANGE, value_range), keys, counts)
+    elif (ranges := range_count(rows)) > 1:
+        ranged = _with_openings(with_value_ranges(rows, order, ranges), keys, counts)
     else:
-        rows = rows.withColumn(RANGE, value_range)
-
-    group = Window.partitionBy(*keys)
-    earlier = group.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        rows.groupBy(*keys, RANGE)
-        .agg(*[F.sum(name).alias(name) for name in counts])
-        .select(
-            *keys,
-            RANGE,
-            *[F.sum(name).over(group).alias(f"{name}_total") for name in counts],
-            *[F.sum(name).over(earlier).alias(name) for name in counts],
-        )
-    )
+        ranged = rows.select("*", F.lit(0).alias(RANGE), *_group_totals(keys, counts))
 
     along = Window.partitionBy(RANGE, *keys).orderBy(F.asc_nulls_first(order))
     upto = along if ties else along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -95,9 +86,21 @@ def running_totals(
         sums[f"{name}_total"] = F.first(f"{name}_total").over(upto)
         sums[f"{name}_here"] = F.sum(name).over(tied) if ties else F.col(name)
         totals += [f"{name}_upto - {name}_here AS {name}_below", f"{name}_upto", f"{name}_total"]
-    return (
-        rows.unionByName(openings, allowMissingColumns=True)
-        .withColumns(sums)
-        .where(F.isnotnull(order))
-        .selectExpr(*map(quoted, columns), *totals)
+    summed = ranged.withColumns(sums).where(F.isnotnull(order))
+    return summed.selectExpr(*map(quoted, rows.columns), *totals)
+
+
+def _with_openings(ranged: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Add a row per range that counts all earlier ranges, and carries the group's totals."""
+    earlier = Window.partitionBy(*keys).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    before = [F.sum(name).over(earlier).alias(name) for name in counts]
+    openings = (
+        ranged.groupBy(*keys, RANGE)
+        .agg(*[F.sum(name).alias(name) for name in counts])
+        .select(*keys, RANGE, *_group_totals(keys, counts), *before)
     )
+    return ranged.unionByName(openings, allowMissingColumns=True)
+
+
+def _group_totals(keys: Sequence[str], counts: Sequence[str]) -> list[Column]:
+    return [F.sum(name).over(Window.partitionBy(*keys)).alias(f"{name}_total") for name in counts]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.columns import as_column
 from plumbline.functions.numbers import rounded_ratio
 from plumbline.operators.features import to_cells
-from plumbline.operators.ordering import ROWS_PER_RANGE, running_totals
+from plumbline.operators.ordering import range_count, running_totals
 from plumbline.schema import ID, LABEL, SEED
 from plumbline.sources.workspace import materialize
 
@@ -94,8 +94,7 @@ def stratified_folds(
 
     `rows` is read more than once and should be materialised.
     """
-    ranges = max(rows.count() / ROWS_PER_RANGE, 1)
-    digits = math.ceil(math.log(ranges, 16)) or 1
+    digits = math.ceil(math.log(range_count(rows), 16)) or 1
     ordered = rows.withColumns({"_hash": shuffle_key(key, seed), "_rows": F.lit(1)})
     numbered = running_totals(ordered, [label], "_hash", ["_rows"], F.substring("_hash", 1, digits))
     return numbered.select(*rows.columns, F.expr(f"int(_rows_below % {folds}) AS fold"))

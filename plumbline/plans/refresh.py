@@ -9,7 +9,7 @@ from plumbline.operators.features import to_gold
 from plumbline.operators.joins import stack_named
 from plumbline.schema import BASELINE, GROUP, OUTCOME, PRIORS, SILVER_TYPES
 from plumbline.sources.csv_files import read_inferred
-from plumbline.sources.lakehouse import LAYERS, Lakehouse
+from plumbline.sources.lakehouse import Lakehouse
 
 # The columns whose nulls are watched, by the name of their count.
 KEY_COLUMNS = {
@@ -22,13 +22,14 @@ KEY_COLUMNS = {
 SUMMARY_COLUMNS = ("age", PRIORS, "prior_crime_density", "charge_severity_score")
 
 
-def refresh_layers(lake: Lakehouse, csv_dir: str) -> DataFrame:
+def refresh_layers(lake: Lakehouse, csv_dir: str, resume: bool = False) -> DataFrame:
     """Rebuild the three layers from a folder of CSV files, and return Gold.
 
-    If the last load stopped halfway, it is taken up after its last recorded layer.
+    A stopped refresh can simply be run again. If the files have not changed since, `resume` saves
+    time by taking up an unfinished load after its last recorded layer.
     """
     load_no, written = lake.last_load()
-    if "bronze" not in written or written >= set(LAYERS):
+    if not (resume and "bronze" in written and "gold" not in written):
         load_no, written = load_no + 1, set()
         build_bronze(lake, csv_dir, load_no)
     if "silver" not in written:

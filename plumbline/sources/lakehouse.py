@@ -8,8 +8,6 @@ from plumbline.sources.store import Store
 from plumbline.sources.tables import small_frame
 from plumbline.sources.workspace import exists
 
-LAYERS = ("bronze", "silver", "gold")
-
 _HISTORY = "load_history"
 _ENTRY = "layer string, load_no int, write_mode string, row_count bigint, replaced_rows bigint"
 

@@ -44,8 +44,11 @@ class StoredTable:
         full, *change_sets = [self.spark.read.load(folder, self.file_format) for folder in folders]
         if not change_sets:
             return full
-        changed = self._latest(change_sets)
-        return full.join(changed, list(self.key), "left_anti").unionByName(changed)
+        self._require_key()
+        numbered = [rows.withColumn("_write", F.lit(i)) for i, rows in enumerate(change_sets)]
+        changes = reduce(DataFrame.unionByName, numbered)
+        latest = change_sets[0] if len(change_sets) == 1 else self._latest(changes)
+        return full.join(changes, list(self.key), "left_anti").unionByName(latest)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace all rows, and return them as read back from storage."""
@@ -79,18 +82,10 @@ class StoredTable:
                     return folders
         return []
 
-    def _latest(self, change_sets: list[DataFrame]) -> DataFrame:
-        self._require_key()
-        if len(change_sets) == 1:
-            return change_sets[0]
-        numbered = [rows.withColumn("_write", F.lit(i)) for i, rows in enumerate(change_sets)]
-        values = [name for name in change_sets[0].columns if name not in self.key]
-        return (
-            reduce(DataFrame.unionByName, numbered)
-            .groupBy(*self.key)
-            .agg(F.max_by(F.struct(*values), "_write").alias("latest"))
-            .select(*self.key, "latest.*")
-        )
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        values = F.struct(*changes.drop("_write", *self.key).columns)
+        latest = changes.groupBy(*self.key).agg(F.max_by(values, "_write").alias("latest"))
+        return latest.select(*self.key, "latest.*")
 
     def _require_key(self) -> None:
         if not self.key:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.decisions import baseline_flag
 from plumbline.operators.cleaning import filter_range
 from plumbline.operators.fairness import with_error_rates
+from plumbline.operators.joins import lookup_join
 from plumbline.operators.merging import USABLE_REPORT, latest_reports
 from plumbline.operators.metrics import confusion_counts
 from plumbline.schema import BASELINE, GROUP, ID, LABEL, OUTCOME
@@ -66,11 +67,10 @@ def audit_outcomes(store: Store, silver: DataFrame, landing: str) -> DataFrame:
 
     def followed(latest: DataFrame) -> DataFrame:
         labels = latest.selectExpr(ID, f"report.{OUTCOME} AS {LABEL}")
-        return labels.join(silver.select(ID, GROUP, BASELINE), ID, "left")
+        return lookup_join(silver.select(ID, GROUP, BASELINE), labels, [ID])
 
     def error_rates(labelled: DataFrame) -> DataFrame:
-        known = labelled.where(F.isnotnull(BASELINE))
-        return with_error_rates(confusion_counts(known, [GROUP], baseline_flag()))
+        return with_error_rates(confusion_counts(labelled, [GROUP], baseline_flag()))
 
     def apply(latest: DataFrame) -> None:
         cases.upsert(followed(latest))

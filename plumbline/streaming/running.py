@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from plumbline.sources.store import Store
+from plumbline.sources.workspace import is_local
 
 # A batch takes at most this much input; the rest waits for the next one.
 MAX_BYTES_PER_BATCH = 64 * 2**30
@@ -82,7 +83,7 @@ def on_updates(
 
 def _catch_up(writer: DataStreamWriter, store: Store, name: str) -> None:
     writer = writer.option("checkpointLocation", store.path(f"checkpoints/{name}"))
-    with _STARTING, _state_on_disk(store.spark):
+    with _STARTING, _state_defaults(store.spark):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -91,13 +92,15 @@ def _catch_up(writer: DataStreamWriter, store: Store, name: str) -> None:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Use RocksDB unless the session names a state store. A query copies settings at its start."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    if _PROVIDER not in unset:
-        unset = []
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open. A query copies them at its start."""
+    defaults = {} if spark.conf.get(_PROVIDER, None) else dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's 200 are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

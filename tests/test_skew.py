@@ -8,19 +8,19 @@ from plumbline.operators import joins, ordering
 from tests.support import assert_same_rows, plan_of
 
 
-def test_ranges_are_even_when_values_crowd_together(spark, monkeypatch):
-    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 500)
+def test_ranges_are_even_when_values_crowd_together(spark):
     rows = spark.range(8000).selectExpr("if(id % 3 = 0, 0.3D + id * 1e-15, exp(id / 400)) AS x")
-    ranges = ordering.with_value_ranges(rows, "x").groupBy(ordering.RANGE)
+    ranges = ordering.with_value_ranges(rows, "x", 16).groupBy(ordering.RANGE)
     summary = sorted(ranges.agg(F.count("*"), F.min("x"), F.max("x")).collect())
     assert max(size for _, size, _, _ in summary) < 600
     assert all(earlier[3] < later[2] for earlier, later in zip(summary, summary[1:]))
 
 
+@pytest.mark.parametrize("range_size", [1e-9, 50, 1000], ids=["most", "some", "one"])
 @pytest.mark.parametrize("ties", [False, True])
 @pytest.mark.parametrize("keys", [["k"], []])
-def test_running_totals_equal_one_window_over_the_group(spark, monkeypatch, keys, ties):
-    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 50)
+def test_running_totals_equal_one_window_over_the_group(spark, monkeypatch, keys, ties, range_size):
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", range_size)
     value = "id * id % 211" if ties else "id * 7 % 1009"
     rows = spark.range(1000).selectExpr(
         "id", "nullif(least(id % 7, 3), 1) AS k", f"double({value}) AS x", "id % 5 AS n"

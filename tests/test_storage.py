@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumbline.operators import merging
-from plumbline.plans import inputs, layers, refresh, training
+from plumbline.plans import ingestion, inputs, layers, refresh, training
 from plumbline.sources import store as store_module
 from plumbline.sources import workspace
 from plumbline.sources.csv_files import read_inferred, read_text_columns, restore_files
@@ -101,10 +101,10 @@ def test_a_refresh_resumes_where_it_stopped(spark, awkward_dir, tmp_path, monkey
     for stage in ("build_bronze", "build_silver", "build_gold"):
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(refresh, stage, crash)
-            refresh.refresh_layers(lake, files)
+            refresh.refresh_layers(lake, files, resume=True)
     expected = stated("csv_to_gold_refresh", awkward_dir)
     for _ in range(2):
-        assert_same_rows(refresh.refresh_layers(lake, files), expected)
+        assert_same_rows(refresh.refresh_layers(lake, files, resume=True), expected)
 
     lines, cases = stated("bronze_ingest", awkward_dir).num_rows, expected.num_rows
     assert tuples(lake.history().select("load_no", "layer", "row_count", "replaced_rows")) == [
@@ -115,6 +115,12 @@ def test_a_refresh_resumes_where_it_stopped(spark, awkward_dir, tmp_path, monkey
     assert not lake.read("bronze").where("age = 'N/A'").isEmpty()
 
 
+def test_a_plain_restart_does_not_trust_an_unfinished_load(spark, awkward_dir, tmp_path):
+    layers.layer_write(spark, awkward_dir, str(tmp_path))
+    gold = ingestion.csv_to_gold_refresh(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(gold, stated("csv_to_gold_refresh", awkward_dir))
+
+
 def test_layer_jobs_store_their_reports(spark, awkward_dir, tmp_path):
     for job in (layers.silver_clean, layers.gold_features, training.assemble_features):
         job(spark, awkward_dir, str(tmp_path))
