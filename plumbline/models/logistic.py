@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -198,27 +197,32 @@ def _sum_losses(
     cells: DataFrame, sample: str, sides: Sequence[str], trials: Sequence[_Trial]
 ) -> np.ndarray:
     """The `log_loss_sums` of each trial, from one pass. `sides` name the two classes' columns."""
-    features, sides = list(trials[0].scaler.features), list(sides)
+    columns = [*sides, *trials[0].scaler.features]
     setups = {t.sample: (t.scaler.means, t.scaler.scales, t.class_weights) for t in trials}
     points = defaultdict(list)
     for number, trial in enumerate(trials):
         points[trial.sample].append((number, trial.point))
 
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
         for batch in batches:
-            for key, part in batch[batch[sample].isin(list(setups))].groupby(sample):
+            samples = batch[sample].dictionary_encode()
+            values = np.column_stack([batch[name].to_numpy() for name in columns])
+            for code, key in enumerate(samples.dictionary.to_pylist()):
+                if key not in setups:
+                    continue
                 means, scales, class_weights = setups[key]
-                design = design_matrix(part[features].to_numpy(float), means, scales)
-                masses = (part[sides].to_numpy(float) * class_weights).T
+                part = values[samples.indices.to_numpy() == code]
+                design = design_matrix(part[:, 2:], means, scales)
+                masses = (part[:, :2] * class_weights).T
                 for number, point in points[key]:
                     sums[number] = sums.get(number, 0) + log_loss_sums(design, *masses, point)
         if sums:
-            yield pd.DataFrame({"number": list(sums), "sums": list(sums.values())})
+            yield pa.record_batch({"number": list(sums), "sums": list(sums.values())})
 
     totals = (
-        cells.select(sample, *features, *sides)
-        .mapInPandas(partial_sums, "number int, sums array<double>")
+        cells.select(sample, *columns)
+        .mapInArrow(partial_sums, "number bigint, sums array<double>")
         .select("number", F.posexplode("sums"))
         .groupBy("number", "pos")
         .agg(F.sum("col"))

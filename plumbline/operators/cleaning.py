@@ -58,17 +58,15 @@ def clean(bronze: DataFrame, columns: Sequence[str] = SILVER_VALUES) -> DataFram
 
     Columns after the last one asked for cannot change the result, so they are not even read.
     """
-    order = SILVER_VALUES[: max(map(SILVER_VALUES.index, columns)) + 1]
-    valid = enforce_types(bronze.where(is_valid_record()))
-    return dedup_by_key(valid, ID, order).select(ID, *columns)
+    valid = bronze.transform(filter_not_null).transform(filter_range).transform(enforce_types)
+    return dedup_by_key(valid, ID, _deciding(columns)).select(ID, *columns)
 
 
 def clean_with_lowest(
     bronze: DataFrame, lowest: str, columns: Sequence[str] = SILVER_VALUES
 ) -> DataFrame:
     """Silver plus each case's least value of `lowest` over all its copies, valid or not."""
-    order = SILVER_VALUES[: max(map(SILVER_VALUES.index, columns)) + 1]
-    valid_copy = F.when(is_valid_record(), nulls_last_key(order))
+    valid_copy = F.when(is_valid_record(), nulls_last_key(_deciding(columns)))
     return (
         enforce_types(bronze)
         .groupBy(ID)
@@ -125,5 +123,9 @@ def conflicting_copies(
     )
 
 
+def _deciding(columns: Sequence[str]) -> Sequence[str]:
+    return SILVER_VALUES[: max(map(SILVER_VALUES.index, columns)) + 1]
+
+
 def _winner_fields(names: Sequence[str]) -> list[str]:
     return [f"winner.{quoted(name)}" for name in names]

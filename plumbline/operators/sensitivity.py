@@ -51,10 +51,12 @@ def permutation_importance(
         return pd.concat(counts)
 
     blocks = max(math.ceil(rows.count() / ROWS_PER_BLOCK), 1)
+    block = F.expr(f"int(pmod(xxhash64({seed}, {ID}), {blocks})) AS block")
     counts = (
         rows.withColumns({MARGIN: model.margin(), **model.contributions()})
-        .select(ID, LABEL, MARGIN, *features)
-        .groupBy(F.pmod(F.xxhash64(F.lit(seed), ID), F.lit(blocks)).alias("block"))
+        .select(block, ID, LABEL, MARGIN, *features)
+        .repartitionById(blocks, "block")
+        .groupBy("block")
         .applyInPandas(shuffle_block, _SHUFFLED_COUNTS)
     )
     aucs = roc_auc(counts, ["feature_no", "shuffle"], MARGIN)

@@ -7,7 +7,7 @@ from plumbline.operators import fairness
 from plumbline.operators.cleaning import clean_with_lowest
 from plumbline.operators.metrics import confusion_counts
 from plumbline.plans import inputs
-from plumbline.schema import BASELINE, COURT, GROUP, ID, OUTCOME, PRIORS, RUN
+from plumbline.schema import BASELINE, COURT, GROUP, OUTCOME, PRIORS, RUN
 
 _AUDITED = (OUTCOME, BASELINE, GROUP)
 
@@ -56,8 +56,7 @@ def group_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each run's error rates by group beside the baseline's, on the same cases."""
-    baseline = inputs.silver(spark, data_dir, [BASELINE])
-    paired = inputs.group_predictions(spark, data_dir).join(baseline, ID)
+    paired = inputs.with_baseline(spark, data_dir, inputs.group_predictions(spark, data_dir))
     return fairness.compare_with_baseline(paired, [RUN], baseline_flag())
 
 

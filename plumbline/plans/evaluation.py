@@ -51,8 +51,7 @@ def precision_recall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auc_vs_baseline_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether each run ranks the cleaned cases better than their baseline scores do."""
-    baseline = inputs.silver(spark, data_dir, [BASELINE])
-    paired = inputs.predictions(spark, data_dir).join(baseline, ID)
+    paired = inputs.with_baseline(spark, data_dir, inputs.predictions(spark, data_dir))
     return metrics.paired_auc_test(paired, [RUN], BASELINE)
 
 

@@ -10,7 +10,7 @@ from plumbline.operators.features import to_gold, to_model_rows
 from plumbline.operators.metrics import usable_predictions
 from plumbline.operators.splitting import stratified_split
 from plumbline.operators.validation import check_forms, check_requests
-from plumbline.schema import BASELINE, GROUP, SILVER_VALUES
+from plumbline.schema import BASELINE, GROUP, ID, SILVER_VALUES
 from plumbline.sources.csv_files import restore_files
 from plumbline.sources.tables import read_table
 from plumbline.sources.workspace import scratch_folder
@@ -71,6 +71,12 @@ def group_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_predictions(read_table(spark, data_dir, "run_predictions"), [GROUP])
 
 
+def with_baseline(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
+    """The rows whose case is in Silver, with its baseline score."""
+    # Silver comes out of cleaning sorted by id, and its size is too easily underestimated.
+    return rows.join(silver(spark, data_dir, [BASELINE]).hint("merge"), ID)
+
+
 def saved_model(spark: SparkSession, data_dir: str, run_id: str = SERVED_RUN) -> LinearModel:
     """One stored model with its scaler, by default the one being served."""
     return load_model(read_table(spark, data_dir, "saved_models"), run_id)

@@ -146,6 +146,12 @@ def test_adjusted_odds_with_one_group_or_one_target_value(spark):
     assert adjusted_group_odds(alone, "flag").collect() == [("b", 4, 2, True, 1.0)]
 
 
+def test_groups_that_differ_only_after_a_nul_character_stay_apart(spark):
+    rows = model_rows(spark, [(case, 0, "a\0" + "bc"[case % 2], 20) for case in range(8)])
+    odds = by_key(adjusted_group_odds(rows.selectExpr("*", "id % 2 AS flag"), "flag"), "race")
+    assert odds["a\0b"].odds_ratio == 1 < odds["a\0c"].odds_ratio
+
+
 def test_constrained_training_keeps_its_limits_and_beats_moving_the_threshold(
     spark, sample_dir, tmp_path
 ):
