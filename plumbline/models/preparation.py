@@ -47,6 +47,7 @@ class TrainingSummary:
     positives: int
     negatives: int
     scaler: Scaler
+    varying_features: int = 0
 
     @property
     def rows(self) -> int:
@@ -130,5 +131,6 @@ def to_weighted_rows(cells: DataFrame, weights: tuple[float, float] = (1.0, 1.0)
 def _to_summary(moments: Sequence[Row], features: Sequence[str]) -> TrainingSummary:
     means = tuple(row.mean for row in moments)
     scales = tuple(row.deviation or 1.0 for row in moments)
-    first = moments[0]
-    return TrainingSummary(first.positives, first.negatives, Scaler(tuple(features), means, scales))
+    scaler = Scaler(tuple(features), means, scales)
+    varying = sum(row.deviation > 0 for row in moments)
+    return TrainingSummary(moments[0].positives, moments[0].negatives, scaler, varying)

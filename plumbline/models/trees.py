@@ -114,12 +114,14 @@ def fit_forest(
         .withColumn("share", F.explode(F.sequence(F.lit(1), shares)))
     )
     examples = _lay_out(weighted, features)
+    # A split tries √features. MLlib wastes draws on constant ones, so those are made up for.
+    draws = math.isqrt(len(features)) * len(features) / max(summary.varying_features, 1)
 
     def grow(first_tree: int) -> Ensemble:
         grove = RandomForestClassifier(
             numTrees=min(TREES_PER_GROVE, n_estimators - first_tree),
             maxDepth=max_depth,
-            featureSubsetStrategy="sqrt",
+            featureSubsetStrategy=str(min(round(draws), len(features))),
             # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
             seed=seed + (first_tree << 32),
             **_INPUTS,

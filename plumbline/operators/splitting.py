@@ -24,6 +24,7 @@ IS_TRAIN = f"{SPLIT} = 'train'"
 IS_TEST = f"{SPLIT} = 'test'"
 TEST_SHARE = Fraction(1, 5)
 
+_LEAD = "_leading_digits"
 _HASH_DIGITS = 32
 _DIGITS_PER_PASS = 3
 _ABOVE_ALL_HASHES = "g"
@@ -59,32 +60,12 @@ def stratified_split(
     digits, and only under the prefix in which a class's quota runs out, until it runs out between
     two prefixes. A pass returns at most 4,096 counts per class; a trillion rows take about five.
     """
-    digits = _DIGITS_PER_PASS
-    full_hash = shuffle_key(key, seed)
+    full_hash, lead = shuffle_key(key, seed), F.col(_LEAD)
     # The leading digits are stored. They settle nearly every row, so few are ever hashed again.
-    rows = materialize(rows.withColumn("_lead", F.substring(full_hash, 1, digits)))
-    lead = F.col("_lead")
-    counts = _count_prefixes(rows, label, lead)
-    class_sizes = {value: sum(by_prefix.values()) for value, by_prefix in counts.items()}
-    unfilled = class_quotas(class_sizes, Fraction(str(test_share)))
-
-    cutoffs = {}
-    while True:
-        for value, by_prefix in counts.items():
-            cutoffs[value], unfilled[value] = _fill(by_prefix, unfilled[value])
-        undecided = {value: cutoffs[value] for value in counts if unfilled[value]}
-        if not undecided:
-            break
-        if digits >= _HASH_DIGITS:
-            raise ValueError(f"Cannot split exactly: {key} is not unique")
-        digits += _DIGITS_PER_PASS
-        prefix = _per_class(label, undecided)
-        at_cutoff = rows.where(prefix.startswith(lead) & full_hash.startswith(prefix))
-        counts = _count_prefixes(at_cutoff, label, F.substring(full_hash, 1, digits))
-
-    cutoff = _per_class(label, cutoffs)
+    rows = materialize(rows.withColumn(_LEAD, F.substring(full_hash, 1, _DIGITS_PER_PASS)))
+    cutoff = _per_class(label, _find_cutoffs(rows, label, full_hash, Fraction(str(test_share))))
     is_test = F.when(cutoff.startswith(lead), full_hash).otherwise(lead) < cutoff
-    return rows.withColumn(SPLIT, F.when(is_test, "test").otherwise("train")).drop("_lead")
+    return rows.withColumn(SPLIT, F.when(is_test, "test").otherwise("train")).drop(_LEAD)
 
 
 def stratified_folds(
@@ -113,6 +94,27 @@ def split_summary(rows: DataFrame, label: str = LABEL) -> DataFrame:
     return counts.withColumn("positive_rate", rounded_ratio("positives", "n", 3))
 
 
+def _find_cutoffs(
+    rows: DataFrame, label: str, full_hash: Column, share: Fraction
+) -> dict[int, str]:
+    """For each class, a text that exactly its quota of hashes sort below."""
+    lead = F.col(_LEAD)
+    counts = _count_prefixes(rows, label, lead)
+    unfilled = class_quotas({value: sum(sizes.values()) for value, sizes in counts.items()}, share)
+    cutoffs = {}
+    for digits in range(_DIGITS_PER_PASS, _HASH_DIGITS + _DIGITS_PER_PASS, _DIGITS_PER_PASS):
+        for value, by_prefix in counts.items():
+            cutoffs[value], unfilled[value] = _fill(by_prefix, unfilled[value])
+        undecided = {value: cutoffs[value] for value in counts if unfilled[value]}
+        if not undecided:
+            return cutoffs
+        prefix = _per_class(label, undecided)
+        at_cutoff = rows.where(prefix.startswith(lead) & full_hash.startswith(prefix))
+        longer_prefix = F.substring(full_hash, 1, digits + _DIGITS_PER_PASS)
+        counts = _count_prefixes(at_cutoff, label, longer_prefix)
+    raise ValueError("Cannot split exactly: the key is not unique")
+
+
 def _count_prefixes(rows: DataFrame, label: str, prefixes: Column) -> dict[int, dict[str, int]]:
     counts = defaultdict(dict)
     for value, prefix, size in rows.groupBy(label, prefixes).count().collect():

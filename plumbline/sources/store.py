@@ -2,7 +2,7 @@
 
 Overwriting a Parquet folder in place loses the old rows if the job dies, and cannot work when the
 new rows are computed from the old. So every write goes to the next numbered folder and counts once
-Spark has marked it finished. Earlier folders are left for the owner's retention policy.
+it is marked as finished. Earlier folders are left for the owner's retention policy.
 """
 
 import re
@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.session import run_together
-from plumbline.sources.workspace import exists, new_folder, subfolders
+from plumbline.sources.workspace import exists, new_folder, subfolders, touch
 
 # After this many upserts the table is written whole again, to keep reading cheap.
 MAX_CHANGE_SETS = 16
 
 _WRITE_FOLDER = re.compile(r"v(\d{9})-(full|changes)")
-_MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_FINISHED = "_SUCCESS"
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,9 @@ class StoredTable:
     def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> DataFrame:
         number = max((int(write[1]) for write in self._writes()), default=0) + 1
         folder = f"{self.path}/v{number:09d}-{kind}"
-        rows.write.partitionBy(list(partition_by)).save(folder, self.file_format, **_MARK_FINISHED)
+        rows.write.partitionBy(list(partition_by)).save(folder, self.file_format)
+        # Spark usually leaves this mark itself, but not with every format and committer.
+        touch(self.spark, f"{folder}/{_FINISHED}")
         return self.spark.read.load(folder, self.file_format, rows.schema)
 
     def _writes(self) -> list[re.Match]:
@@ -76,7 +78,7 @@ class StoredTable:
         folders = []
         for write in reversed(self._writes()):
             folder = f"{self.path}/{write[0]}"
-            if exists(self.spark, f"{folder}/_SUCCESS"):
+            if exists(self.spark, f"{folder}/{_FINISHED}"):
                 folders.insert(0, folder)
                 if write[2] == "full":
                     return folders

@@ -89,6 +89,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     files.mkdirs(path)
 
 
+def touch(spark: SparkSession, location: str) -> None:
+    """Make an empty file, unless it is there."""
+    files, path = _locate(spark, location)
+    files.createNewFile(path)
+
+
 def _locate(spark: SparkSession, location: str):
     context = spark.sparkContext
     path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)

@@ -18,15 +18,15 @@ def weighted_auc(labels, scores, weights):
 
 
 @pytest.mark.parametrize("block_size", [100_000, 200])
-def test_auc_drops_match_the_fully_mixed_table(spark, sample_dir, monkeypatch, block_size):
+def test_auc_drops_match_the_fully_mixed_table(spark, data_dir, monkeypatch, block_size):
     monkeypatch.setattr(sensitivity, "ROWS_PER_BLOCK", block_size)
-    rows = stated_frame("assemble_features", sample_dir)
-    model = inputs.saved_model(spark, sample_dir)
+    rows = stated_frame("assemble_features", data_dir)
+    model = inputs.saved_model(spark, data_dir)
     labels = rows.label.to_numpy()
     phis = model.coefs * (rows[ALL_FEATURES].to_numpy() - model.means) / model.scales
     margins = phis.sum(axis=1) + model.intercept
     base_auc = pairwise_auc(labels, margins.round(9))
-    result = by_key(explanations.permutation_importance(spark, sample_dir), "feature")
+    result = by_key(explanations.permutation_importance(spark, data_dir), "feature")
 
     assert set(result) == set(ALL_FEATURES)
     for name, own in zip(ALL_FEATURES, phis.T):

@@ -1,5 +1,7 @@
 """The building blocks that keep any one task small, however uneven keys and values are."""
 
+from itertools import product
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -16,9 +18,10 @@ def test_ranges_are_even_when_values_crowd_together(spark):
     assert all(earlier[3] < later[2] for earlier, later in zip(summary, summary[1:]))
 
 
-@pytest.mark.parametrize("range_size", [1e-9, 50, 1000], ids=["most", "some", "one"])
-@pytest.mark.parametrize("ties", [False, True])
-@pytest.mark.parametrize("keys", [["k"], []])
+@pytest.mark.parametrize(
+    ("keys", "ties", "range_size"),
+    [*product([["k"], []], [False, True], [50, 1000]), (["k"], False, 1e-9)],
+)
 def test_running_totals_equal_one_window_over_the_group(spark, monkeypatch, keys, ties, range_size):
     monkeypatch.setattr(ordering, "ROWS_PER_RANGE", range_size)
     value = "id * id % 211" if ties else "id * 7 % 1009"

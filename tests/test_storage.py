@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from plumbline.operators import merging
 from plumbline.plans import ingestion, inputs, layers, refresh, training
+from plumbline.plans.sql import sql_for
 from plumbline.sources import store as store_module
 from plumbline.sources import workspace
 from plumbline.sources.csv_files import read_inferred, read_text_columns, restore_files
@@ -82,6 +83,14 @@ def test_types_are_inferred_from_every_file(spark, tmp_path):
     ]
 
 
+def test_a_scan_keeps_every_delivered_value(spark, data_dir):
+    columns = stated("csv_schema_inference", data_dir).sort_by("column_no").to_pylist()
+    field = "fields[{column_no} + 1]::{inferred_type} AS {column_name}"
+    typed = ", ".join(field.format(**column) for column in columns)
+    expected = run_sql(f"SELECT {typed} FROM ({sql_for('csv_values')})", data_dir)
+    assert_same_rows(ingestion.csv_scan(spark, data_dir), expected)
+
+
 def test_long_files_are_restored_in_parts_that_each_have_the_header(spark, awkward_dir, tmp_path):
     restore_files(read_table(spark, awkward_dir, "export_lines"), str(tmp_path / "csv"), (), 50)
     parts = list(tmp_path.glob("csv/file_id=1_*/*.txt"))

@@ -153,12 +153,12 @@ def test_groups_that_differ_only_after_a_nul_character_stay_apart(spark):
 
 
 def test_constrained_training_keeps_its_limits_and_beats_moving_the_threshold(
-    spark, sample_dir, tmp_path
+    spark, data_dir, tmp_path
 ):
-    report = studies.fairness_constrained_training(spark, sample_dir, str(tmp_path))
+    report = studies.fairness_constrained_training(spark, data_dir, str(tmp_path))
     rows = sorted(report.collect(), reverse=True)
     models = load_models(Store(spark, tmp_path).table("gap_models").read())
-    train, test = split_rows(sample_dir)
+    train, test = split_rows(data_dir)
     negatives = train[train.label == 0]
     sizes = negatives.race.value_counts()
     limited = sizes.index[sizes >= max(100, len(negatives) / 100)]

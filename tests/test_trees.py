@@ -164,6 +164,17 @@ def test_contributions_are_the_shapley_values(spark, awkward_dir, tmp_path, fit)
             assert explained[case, name].base_value == approx(worth[frozenset()])
 
 
+@pytest.mark.parametrize("fit", [fit_forest, fit_boosting])
+def test_trees_learn_a_band_of_ages_that_no_line_can(spark, fit):
+    def people(ages):
+        rows = [(case, int(30 <= age < 40), None, age) for case, age in enumerate(ages)]
+        return model_rows(spark, rows)
+
+    train = people([*range(20, 50)] * 10 + [35] * 150 + [-3, 2**31 - 1])
+    scored = fit(to_cells(train), n_estimators=10).score(people([0, 25.2, 31.7, 38.1, 44.4, 118]))
+    assert all((row.probability > 0.5) == row.label for row in scored.collect())
+
+
 def test_a_forest_on_two_rows_of_one_label_still_scores_and_explains(spark):
     rows = model_rows(spark, [(1, 1, "a", 20), (2, 1, "a", 30)])
     model = fit_forest(to_cells(rows), n_estimators=30)
