@@ -19,7 +19,7 @@ from plumbline.schema import GROUP, ID, LABEL, PROBABILITY, SEED
 from plumbline.session import run_together
 from plumbline.sources.store import Store
 from plumbline.sources.tables import small_frame
-from plumbline.sources.workspace import exists
+from plumbline.sources.workspace import exists, subfolders
 
 Model = LinearModel | TreeModel
 
@@ -119,7 +119,10 @@ class Registry:
 
     def runs(self) -> DataFrame:
         """The log: one row per run with its parameters as JSON, hold-out AUC and F1."""
-        return self.spark.read.parquet(self._path("*", "entry"))
+        run_ids = subfolders(self.spark, self.store.path("runs"))
+        entries = [self._path(run_id, "entry") for run_id in run_ids]
+        logged = [entry for entry in entries if exists(self.spark, entry)]
+        return self.spark.read.schema(f"{_RUN_ENTRY}, logged_at timestamp").parquet(*logged)
 
     def save(self, run_id: str, model: Model) -> None:
         """Save a model with its feature order and, if it has one, its scaler."""

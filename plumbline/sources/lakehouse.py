@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from plumbline.schema import ID
+from plumbline.session import run_together
 from plumbline.sources.store import Store
 from plumbline.sources.tables import small_frame
 from plumbline.sources.workspace import exists
@@ -22,9 +23,10 @@ class Lakehouse(Store):
     def write(self, layer: str, rows: DataFrame, load_no: int) -> DataFrame:
         """Replace a layer, record the write, and return the layer as read back."""
         table = self.table(layer, [ID])
-        replaced = table.read().count() if table.exists() else 0
+        count_replaced = table.read().count if table.exists() else lambda: 0
         written = Observation()
-        stored = table.replace(rows.observe(written, F.count("*").alias("rows")))
+        observed = rows.observe(written, F.count("*").alias("rows"))
+        replaced, stored = run_together(self.spark, count_replaced, lambda: table.replace(observed))
         entry = (layer, load_no, "overwrite", written.get["rows"], replaced)
         (
             small_frame(self.spark, [entry], _ENTRY)

@@ -22,6 +22,8 @@ from tests.support import by_key, model_rows, stated_frame, to_pandas
 
 
 def test_training_finds_the_optimum_and_logs_the_run(spark, data_dir, tmp_path):
+    registry = Registry(Store(spark, tmp_path))
+    assert registry.runs().isEmpty()
     train, test = split_rows(data_dir)
     plain = Logistic(train)
     terms = by_key(training.train_logistic(spark, data_dir, str(tmp_path)), "term")
@@ -32,7 +34,6 @@ def test_training_finds_the_optimum_and_logs_the_run(spark, data_dir, tmp_path):
     assert [term.feature_mean for term in in_order] == approx([*plain.means, None])
     assert [term.feature_scale for term in in_order] == approx([*plain.scales, None])
 
-    registry = Registry(Store(spark, tmp_path))
     (run,) = registry.runs().collect()
     flagged = plain.probability(test) > 0.5
     assert json.loads(run.params)["features"] == ALL_FEATURES
