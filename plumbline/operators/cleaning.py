@@ -76,14 +76,21 @@ def clean_with_lowest(
     )
 
 
-def reconcile_rows(bronze: DataFrame) -> DataFrame:
-    """One row that accounts for every raw record: kept in Silver, or dropped and why."""
+def reconcile_rows(bronze: DataFrame, silver_rows: int | None = None) -> DataFrame:
+    """One row that accounts for every raw record: kept in Silver, or dropped and why.
+
+    Pass `silver_rows` if Silver is already stored; that spares counting the distinct cases.
+    """
     valid = is_valid_record()
+    if silver_rows is None:
+        kept = F.count_distinct(F.when(valid, F.struct(ID)))
+    else:
+        kept = F.lit(silver_rows).cast("bigint")
     counts = bronze.agg(
         F.count("*").alias("bronze_rows"),
         F.count(OUTCOME).alias("labelled"),
         F.count_if(valid).alias("valid"),
-        F.count_distinct(F.when(valid, F.struct(ID))).alias("silver_rows"),
+        kept.alias("silver_rows"),
     )
     dropped = F.col("bronze_rows") - F.col("silver_rows")
     return counts.select(

@@ -1,5 +1,7 @@
 """Jobs that explore the data. Unless a job says otherwise, it takes the raw records as they are."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.functions.decisions import baseline_flag
@@ -11,7 +13,7 @@ from plumbline.plans import inputs
 from plumbline.plans.refresh import SUMMARY_COLUMNS
 from plumbline.schema import BASELINE, GROUP, OUTCOME, PRIORS
 from plumbline.sources.store import Store
-from plumbline.sources.tables import read_as_stored
+from plumbline.sources.tables import read_as_stored, small_frame
 
 NUMERIC_COLUMNS = ("age", "juv_fel_count", "juv_misd_count", PRIORS, BASELINE)
 
@@ -28,22 +30,7 @@ def explore_raw_data(spark: SparkSession, data_dir: str, out_dir: str | None = N
         histograms=profiling.histogram(raw, NUMERIC_COLUMNS),
         correlations=profiling.correlation_matrix(raw, [*NUMERIC_COLUMNS, OUTCOME]),
     )
-    sizes = reports["table_profile"].where("column_no = 0")
-    with_label = reports["correlations"].where(f"column_b = '{OUTCOME}' AND column_a <> column_b")
-    sections = {
-        "shape": sizes.selectExpr("stack(2, 'rows', n_rows, 'columns', bigint(n_columns))"),
-        "label": profiling.positive_rate(raw).selectExpr(
-            "'positive_pct'", "try_divide(100 * positives, n)"
-        ),
-        "missing": reports["missing_values"].select("column_name", "missing_count"),
-        "outcome_rate": reports["outcome_by_group"].selectExpr(
-            GROUP, "try_divide(total_reoffended, n)"
-        ),
-        "baseline_fpr": reports["baseline_fpr"].select(GROUP, rate("fp", "negatives")),
-        "label_correlation": with_label.select("column_a", "r"),
-    }
-    figures = {name: rows.toDF("item", "figure") for name, rows in sections.items()}
-    return stack_named("section", figures)
+    return _headline_figures(spark, reports)
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +83,23 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise age, prior charges, their density and charge severity in Gold."""
     return profiling.describe_numeric(inputs.gold(spark, data_dir), SUMMARY_COLUMNS)
+
+
+def _headline_figures(spark: SparkSession, reports: Mapping[str, DataFrame]) -> DataFrame:
+    """Figures from the stored reports' exact counts, without another pass over the records."""
+    size = reports["table_profile"].first()
+    shape = [("rows", size.n_rows), ("columns", size.n_columns)]
+    positive_pct = f"try_divide(100 * coalesce(sum(if(label = 1, n, 0)), 0), {size.n_rows})"
+    with_label = reports["correlations"].where(f"column_b = '{OUTCOME}' AND column_a <> column_b")
+    sections = {
+        "shape": small_frame(spark, shape, "item string, figure bigint"),
+        "label": reports["class_distribution"].selectExpr("'positive_pct'", positive_pct),
+        "missing": reports["missing_values"].select("column_name", "missing_count"),
+        "outcome_rate": reports["outcome_by_group"].selectExpr(
+            GROUP, "try_divide(total_reoffended, n)"
+        ),
+        "baseline_fpr": reports["baseline_fpr"].select(GROUP, rate("fp", "negatives")),
+        "label_correlation": with_label.select("column_a", "r"),
+    }
+    figures = {name: rows.toDF("item", "figure") for name, rows in sections.items()}
+    return stack_named("section", figures)

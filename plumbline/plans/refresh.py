@@ -60,7 +60,7 @@ def report_on_silver(lake: Lakehouse, bronze: DataFrame, silver: DataFrame) -> N
     """Store what cleaning did: nulls before and after, rows kept and dropped, the label balance."""
     lake.report(
         null_counts=compare_null_counts(bronze, silver),
-        row_reconciliation=reconcile_rows(bronze),
+        row_reconciliation=reconcile_rows(bronze, silver.count()),
         silver_labels=profiling.class_distribution(silver),
     )
 
