@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,14 +41,26 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def scratch_area(spark: SparkSession) -> Iterator[str]:
+    """A new scratch folder that goes at the end of the block, with everything put into it."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        files, path = _locate(spark, folder)
+        files.cancelDeleteOnExit(path)
+        files.delete(path, True)
+
+
+def materialize(rows: DataFrame, area: str | None = None) -> DataFrame:
     """Compute the rows once, as a table in the shared folder, and read them back.
 
     Unlike a cache, the table outlives lost executors, and later passes read only the columns
-    they need.
+    they need. It lasts as long as the given `scratch_area`, or else the application.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{area or scratch_folder(spark)}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -65,6 +79,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The full URI that Spark takes a path to mean, for readers and writers other than Spark's."""
+    files, path = _locate(spark, location)
+    return files.makeQualified(path).toUri().toASCIIString()
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the folders directly inside `folder`; none if it is missing."""
     files, path = _locate(spark, folder)
