@@ -23,7 +23,8 @@ _SKIPPABLE_HEADER = "<II"
 _FOOTER = "<IBI"
 _ENTRY = np.dtype([("compressed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
 
-# The directory: another of the skippable magic numbers, its id width and checksum, its records.
+# The directory: another of the skippable magic numbers, the id width and a checksum, and its
+# records. The checksum covers these records and the documents' entries in the seek table.
 _DIRECTORY_MAGIC = 0x184D2A50
 _DIRECTORY_HEADER = "<BI"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?")])
@@ -52,7 +53,8 @@ class SeekableWriter:
     def finish(self) -> None:
         """Write the directory and the seek table."""
         records = np.array(self._documents, _DOCUMENT).tobytes()
-        directory = pack(_DIRECTORY_HEADER, self._id_bytes, _checksum(records)) + records
+        checksum = _checksum(records + np.array(self._entries, _ENTRY).tobytes())
+        directory = pack(_DIRECTORY_HEADER, self._id_bytes, checksum) + records
         self._write_frame(_skippable(_DIRECTORY_MAGIC, directory), b"")
         table = np.array(self._entries, _ENTRY).tobytes()
         footer = pack(_FOOTER, len(self._entries), _HAS_CHECKSUMS, _FOOTER_MAGIC)
@@ -82,8 +84,9 @@ class SeekableReader:
         directory = self._frame(frames - 1)[calcsize(_SKIPPABLE_HEADER) :]
         self._id_bytes, checksum = unpack_from(_DIRECTORY_HEADER, directory)
         records = directory[calcsize(_DIRECTORY_HEADER) :]
-        if _checksum(records) != checksum or self._id_bytes not in (2, 4):
-            raise DamagedFile("The directory fails its checksum")
+        is_intact = _checksum(records + self._entries[:-1].tobytes()) == checksum
+        if not is_intact or self._id_bytes not in (2, 4):
+            raise DamagedFile("The directory or the seek table fails its checksum")
         documents = np.frombuffer(records, _DOCUMENT)
         self.doc_ids = pa.array(documents["doc_id"].copy(), mask=documents["is_null"].copy())
         self.lengths = self._entries["plain"][:-1].astype(np.int64) // self._id_bytes
