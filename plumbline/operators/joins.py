@@ -13,10 +13,12 @@ MAX_HOT_KEYS = 10_000
 ROWS_PER_SALT = 1_000_000
 
 
-def stack_named(column: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Tables of the same layout as one, led by a `column` that holds each table's name."""
+def stack_named(
+    column: str, tables: Mapping[str | int, DataFrame], fill_columns: bool = False
+) -> DataFrame:
+    """Tables as one, led by a `column` with each table's name. Layouts differ only on request."""
     named = [rows.select(F.lit(name).alias(column), "*") for name, rows in tables.items()]
-    return reduce(DataFrame.unionByName, named)
+    return reduce(lambda stacked, rows: stacked.unionByName(rows, fill_columns), named)
 
 
 def with_blank_row(rows: DataFrame) -> DataFrame:
@@ -25,14 +27,19 @@ def with_blank_row(rows: DataFrame) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    area: str | None = None,
 ) -> DataFrame:
     """Join ('inner' or 'left') a narrow lookup table to rows. Null keys match each other.
 
     The lookup is counted first and broadcast only if it is small. Otherwise both sides are
     shuffled, with the rows of every hot key spread over as many tasks as their number calls for.
+    The result can be read for as long as the scratch `area` lasts.
     """
-    lookup = materialize(lookup)
+    lookup = materialize(lookup, area)
     if lookup.count() <= MAX_BROADCAST_ROWS:
         return _null_safe_join(rows, F.broadcast(lookup), keys, how)
 
@@ -41,7 +48,8 @@ def lookup_join(
         .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"))
-        .limit(MAX_HOT_KEYS)
+        .limit(MAX_HOT_KEYS),
+        area,
     )
     salts = F.coalesce("_salts", F.lit(1))
 
