@@ -9,6 +9,9 @@ from plumbline.sources.store import Store
 from plumbline.sources.tables import small_frame
 from plumbline.sources.workspace import exists
 
+LAYERS = ("bronze", "silver", "gold")
+STREAMED_BRONZE = "bronze_stream"
+
 _HISTORY = "load_history"
 _ENTRY = "layer string, load_no int, write_mode string, row_count bigint, replaced_rows bigint"
 
@@ -16,25 +19,36 @@ _ENTRY = "layer string, load_no int, write_mode string, row_count bigint, replac
 class Lakehouse(Store):
     """A store whose layers are replaced load by load. The history outlives the layers."""
 
-    def read(self, layer: str) -> DataFrame:
-        """The current rows of a layer."""
-        return self.table(layer, [ID]).read()
+    def read(self, layer: str, version: int | None = None) -> DataFrame:
+        """The current rows of a layer, or those of an earlier version."""
+        return self.table(layer, [ID]).read(version)
 
-    def write(self, layer: str, rows: DataFrame, load_no: int) -> DataFrame:
+    def write(
+        self, layer: str, rows: DataFrame, load_no: int, mode: str = "overwrite"
+    ) -> DataFrame:
         """Replace a layer, record the write, and return the layer as read back."""
         table = self.table(layer, [ID])
         count_replaced = table.read().count if table.exists() else lambda: 0
         written = Observation()
         observed = rows.observe(written, F.count("*").alias("rows"))
         replaced, stored = run_together(self.spark, count_replaced, lambda: table.replace(observed))
-        entry = (layer, load_no, "overwrite", written.get["rows"], replaced)
-        (
-            small_frame(self.spark, [entry], _ENTRY)
-            .withColumn("written_at", F.current_timestamp())
-            .write.parquet(self.path(_HISTORY), mode="append")
-        )
+        self._record(layer, load_no, mode, written.get["rows"], replaced)
         return stored
 
+    def merge(self, layer: str, rows: DataFrame, load_no: int) -> DataFrame:
+        """Insert or replace these cases in a stored layer, record that, and return the layer."""
+        before = self.read(layer)
+        written = self.table(layer, [ID]).upsert(rows)
+        counts = run_together(
+            self.spark, written.count, before.join(written, ID, "left_semi").count
+        )
+        self._record(layer, load_no, "merge", *counts)
+        return self.read(layer)
+
+    def restore(self, layer: str, version: int) -> DataFrame:
+        """Make an earlier version of a layer the current one, as a new write and a new load."""
+        return self.write(layer, self.read(layer, version), self.next_load(), "restore")
+
     def history(self) -> DataFrame:
         """One row per write: layer, load, mode, rows written and replaced, and the time."""
         schema = f"{_ENTRY}, written_at timestamp"
@@ -54,5 +68,18 @@ class Lakehouse(Store):
         """The number for a new load."""
         return self.last_load()[0] + 1
 
+    def load_for(self, layer: str) -> int:
+        """The latest load if it has not come as far as this layer yet, else a new one."""
+        load_no, written = self.last_load()
+        is_under_way = written and written <= set(LAYERS[: LAYERS.index(layer)])
+        return load_no if is_under_way else load_no + 1
+
+    def _record(self, *entry: object) -> None:
+        (
+            small_frame(self.spark, [entry], _ENTRY)
+            .withColumn("written_at", F.current_timestamp())
+            .write.parquet(self.path(_HISTORY), mode="append")
+        )
+
     def _has_history(self) -> bool:
         return exists(self.spark, self.path(_HISTORY))

@@ -2,9 +2,10 @@
 
 Overwriting a Parquet folder in place loses the old rows if the job dies, and cannot work when the
 new rows are computed from the old. So every write goes to the next numbered folder and counts once
-it is marked as finished. Earlier folders are left for the owner's retention policy.
+it is marked as finished. Earlier versions stay readable by their number until they are expired.
 """
 
+import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -12,15 +13,20 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from plumbline.functions.columns import quoted
 from plumbline.session import run_together
+from plumbline.sources import workspace
 from plumbline.sources.workspace import exists, new_folder, subfolders, touch
 
 # After this many upserts the table is written whole again, to keep reading cheap.
 MAX_CHANGE_SETS = 16
 
+FINISHED = "_FINISHED"
+_EXPIRED = "_EXPIRED"
+_SCHEMA = "_schema.json"
 _WRITE_FOLDER = re.compile(r"v(\d{9})-(full|changes)")
-_FINISHED = "_SUCCESS"
 
 
 @dataclass(frozen=True)
@@ -36,12 +42,17 @@ class StoredTable:
         """Whether any write has finished."""
         return bool(self._current_folders())
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not change the returned DataFrame."""
-        folders = self._current_folders()
-        if not folders:
-            raise FileNotFoundError(f"No table has been stored at {self.path}")
-        full, *change_sets = [self.spark.read.load(folder, self.file_format) for folder in folders]
+    def versions(self) -> list[int]:
+        """The numbers of the writes that can be read, oldest first."""
+        return [int(write[1]) for write in self._writes() if self._is_readable(write)]
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as they are now, or were at a version. Later writes do not change them."""
+        folders = self._current_folders(version)
+        if not folders or (version is not None and version not in self.versions()):
+            wanted = "No table" if version is None else f"No version {version} of a table"
+            raise FileNotFoundError(f"{wanted} is stored at {self.path}")
+        full, *change_sets = map(self._load, folders)
         if not change_sets:
             return full
         self._require_key()
@@ -54,32 +65,63 @@ class StoredTable:
         """Replace all rows, and return them as read back from storage."""
         return self._write(rows, "full", partition_by)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace rows, one per key. Only these rows are written; repeats do no harm."""
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert or replace rows, one per key, and return them. Only these rows are written."""
         self._require_key()
         writes = len(self._current_folders())
-        self._write(rows, "changes" if writes else "full")
+        written = self._write(rows, "changes" if writes else "full")
         if writes >= MAX_CHANGE_SETS:
             self.replace(self.read())
+        return written
+
+    def expire(self, keep: int = 1) -> list[str]:
+        """Give up what the last `keep` versions do not need, and return the folders left over.
+
+        Only folders that this process wrote are removed. Those of earlier runs are marked as
+        expired and listed, for their owner to remove.
+        """
+        if keep < 1:
+            raise ValueError("The current version must be kept")
+        kept = self.versions()[-keep:]
+        first_needed = self._current_folders(kept[0])[0] if kept else ""
+        folders = (f"{self.path}/{write[0]}" for write in self._writes())
+        obsolete = [folder for folder in folders if folder < first_needed]
+        left = [folder for folder in obsolete if not workspace.remove_if_own(self.spark, folder)]
+        for folder in left:
+            touch(self.spark, f"{folder}/{_EXPIRED}")
+        return left
 
     def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> DataFrame:
         number = max((int(write[1]) for write in self._writes()), default=0) + 1
         folder = f"{self.path}/v{number:09d}-{kind}"
+        workspace.claim(self.spark, folder)
         rows.write.partitionBy(list(partition_by)).save(folder, self.file_format)
-        # Spark usually leaves this mark itself, but not with every format and committer.
-        touch(self.spark, f"{folder}/{_FINISHED}")
-        return self.spark.read.load(folder, self.file_format, rows.schema)
+        # Without it, Spark would guess the types of partition columns and fail on an empty table.
+        workspace.write_text(self.spark, f"{folder}/{_SCHEMA}", rows.schema.json())
+        touch(self.spark, f"{folder}/{FINISHED}")
+        return self._load(folder)
+
+    def _load(self, folder: str) -> DataFrame:
+        schema = StructType.fromJson(
+            json.loads(workspace.read_text(self.spark, f"{folder}/{_SCHEMA}"))
+        )
+        rows = self.spark.read.load(folder, self.file_format, schema)
+        return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
 
     def _writes(self) -> list[re.Match]:
         return list(filter(None, map(_WRITE_FOLDER.fullmatch, subfolders(self.spark, self.path))))
 
-    def _current_folders(self) -> list[str]:
-        """The last finished full write, followed by the finished change sets since."""
+    def _is_readable(self, write: re.Match) -> bool:
+        folder = f"{self.path}/{write[0]}"
+        is_finished = exists(self.spark, f"{folder}/{FINISHED}")
+        return is_finished and not exists(self.spark, f"{folder}/{_EXPIRED}")
+
+    def _current_folders(self, version: int | None = None) -> list[str]:
+        """The last finished full write up to `version`, and then the finished change sets since."""
         folders = []
         for write in reversed(self._writes()):
-            folder = f"{self.path}/{write[0]}"
-            if exists(self.spark, f"{folder}/{_FINISHED}"):
-                folders.insert(0, folder)
+            if (version is None or int(write[1]) <= version) and self._is_readable(write):
+                folders.insert(0, f"{self.path}/{write[0]}")
                 if write[2] == "full":
                     return folders
         return []

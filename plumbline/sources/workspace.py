@@ -3,12 +3,15 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that this process has made and may therefore remove.
+_OWN_FOLDERS: set[str] = set()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs on this machine."""
@@ -115,6 +118,36 @@ def touch(spark: SparkSession, location: str) -> None:
     files.createNewFile(path)
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small new file."""
+    files, path = _locate(spark, location)
+    with closing(files.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    files, path = _locate(spark, location)
+    with closing(files.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def claim(spark: SparkSession, folder: str) -> None:
+    """Note that this process is about to make `folder`, which must not be there yet."""
+    if exists(spark, folder):
+        raise FileExistsError(folder)
+    _OWN_FOLDERS.add(folder)
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder that this process has claimed, and say so. Any other is left alone."""
+    if folder not in _OWN_FOLDERS:
+        return False
+    _OWN_FOLDERS.remove(folder)
+    files, path = _locate(spark, folder)
+    return files.delete(path, True)
+
+
 def _locate(spark: SparkSession, location: str):
     context = spark.sparkContext
     path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
