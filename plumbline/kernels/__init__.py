@@ -1,7 +1,7 @@
 """The few NumPy routines that run inside Spark tasks, on data that Spark has already reduced.
 
-They import nothing else from this package and travel with the task that uses them, so executors
-need NumPy and pandas but no copy of the library.
+They import nothing from the rest of the library and travel with the task that uses them, so
+executors need NumPy and pandas but no copy of the library.
 """
 
 import sys

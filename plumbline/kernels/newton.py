@@ -5,6 +5,8 @@ Parameters are the coefficients of the scaled features followed by the intercept
 
 import numpy as np
 
+from plumbline.kernels.moments import Moments
+
 # Newton's method converges quadratically, so after a step this small the error is about its square.
 STEP_TOLERANCE = 1e-5
 MAX_STEPS = 1000
@@ -57,67 +59,38 @@ class NewtonSearch:
         return sums[0] + self.point @ self._penalty @ self.point / 2
 
     def _step(self, sums: np.ndarray) -> np.ndarray:
-        gradient, hessian = _derivatives(sums, len(self.point))
+        gradient, hessian = derivatives(sums, len(self.point))
         gradient, hessian = gradient + self._penalty @ self.point, hessian + self._penalty
         free, step = self._free, np.zeros(len(self.point))
         step[free] = np.linalg.solve(hessian[np.ix_(free, free)], gradient[free])
         return step
 
 
-class GroupEffectsSearch(NewtonSearch):
-    """One model in which every group but the first adds its own penalised effect to the intercept.
-
-    It advances on one row of sums per group, taken at `group_points`. The effects are eliminated
-    from the Newton system, so a step takes time in proportion to the number of groups.
-    """
-
-    def __init__(self, width: int, groups: int, c: float):
-        super().__init__(np.eye(width) / c)
-        self.point = np.zeros(width + 1 + groups)
-        self._shared_size, self._c = width + 1, c
-
-    @property
-    def effects(self) -> np.ndarray:
-        """Each group's log-odds against the first group."""
-        return self.point[self._shared_size :]
-
-    def group_points(self) -> np.ndarray:
-        """The parameters of each group."""
-        points = np.tile(self.point[: self._shared_size], (len(self.effects), 1))
-        points[:, -1] += self.effects
-        return points
-
-    def _loss(self, sums: np.ndarray) -> float:
-        penalised = np.delete(self.point, self._shared_size - 1)
-        return sums[:, 0].sum() + penalised @ penalised / (2 * self._c)
-
-    def _step(self, sums: np.ndarray) -> np.ndarray:
-        gradients, hessians = _derivatives(sums, self._shared_size)
-        gradient = gradients.sum(axis=0) + self._penalty @ self.point[: self._shared_size]
-        hessian = hessians.sum(axis=0) + self._penalty
-        coupling, slopes = hessians[:, -1], gradients[:, -1] + self.effects / self._c
-        inverse = 1 / (coupling[:, -1] + 1 / self._c)
-        inverse[0] = 0
-        weighted = coupling.T * inverse
-        shared = np.linalg.solve(hessian - weighted @ coupling, gradient - weighted @ slopes)
-        return np.concatenate([shared, inverse * (slopes - coupling @ shared)])
+def eliminate_effects(
+    sums: np.ndarray, effects: np.ndarray, is_free: np.ndarray, size: int, c: float
+) -> np.ndarray:
+    """The total of groups' `log_loss_sums`, with each group's penalised effect solved out of it."""
+    gradients, hessians = derivatives(sums, size)
+    coupling, slopes = hessians[:, -1], gradients[:, -1] + effects / c
+    weighted = coupling.T * is_free / (coupling[:, -1] + 1 / c)
+    loss = sums[:, 0].sum() + effects @ effects / (2 * c)
+    gradient = gradients.sum(axis=0) - weighted @ slopes
+    return np.concatenate([[loss], gradient, (hessians.sum(axis=0) - weighted @ coupling).ravel()])
 
 
 def fit_balanced(
     values: np.ndarray, positives: np.ndarray, negatives: np.ndarray, c: float
 ) -> np.ndarray:
     """The parameters of a class-balanced fit on standardised cells that fit in memory."""
-    counts = positives + negatives
-    constant = np.ptp(values, axis=0) == 0
-    means = np.where(constant, values[0], np.average(values, axis=0, weights=counts))
-    deviations = np.sqrt(np.average((values - means) ** 2, axis=0, weights=counts))
-    design = design_matrix(values, means, np.where(constant, 1.0, deviations))
-    masses = [side * (counts.sum() / (2 * side.sum())) for side in (positives, negatives)]
+    moments = Moments.of(values, positives, negatives)
+    design = design_matrix(values, moments.means, moments.scales)
+    masses = [side * (moments.rows / (2 * side.sum())) for side in (positives, negatives)]
     search = NewtonSearch(np.eye(values.shape[1]) / c)
     while not search.done:
         search.advance(log_loss_sums(design, *masses, search.point))
     return search.point
 
 
-def _derivatives(sums: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def derivatives(sums: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient and the Hessian in `log_loss_sums` of `size` parameters."""
     return sums[..., 1 : size + 1], sums[..., size + 1 :].reshape(*sums.shape[:-1], size, size)

@@ -1,4 +1,6 @@
-"""Bootstrap draws and shuffles."""
+"""Seeded random draws."""
+
+from collections.abc import Sequence
 
 import numpy as np
 
@@ -13,11 +15,14 @@ def bootstrap_rate_interval(
     return float(low), float(high)
 
 
-def shuffled_score_counts(
-    scores: np.ndarray, parts: np.ndarray, labels: np.ndarray, donors: np.ndarray, digits: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Swap each row's part of its score for its donor's; count the labels at each rounded score."""
-    shuffled = np.rint((scores + (parts[donors] - parts)) * 10.0**digits) / 10.0**digits
-    values, sizes = np.unique(shuffled, return_counts=True)
-    positives = np.bincount(np.searchsorted(values, shuffled[labels == 1]), minlength=len(values))
-    return values, positives, sizes - positives
+def bootstrap_counts(counts: np.ndarray, seed: Sequence[int]) -> np.ndarray:
+    """How many rows a bootstrap draws from groups of these sizes."""
+    return np.random.default_rng([0, *seed]).poisson(counts)
+
+
+def feature_draws(
+    candidates: np.ndarray, nodes: int, tries: int, seed: Sequence[int]
+) -> np.ndarray:
+    """For each node, `tries` different ones of the candidate features."""
+    lots = np.random.default_rng([1, *seed]).random((nodes, len(candidates)))
+    return candidates[lots.argsort(axis=1)[:, :tries]]

@@ -7,8 +7,9 @@ to 70 for each model, one model after another, and may stop short where a featur
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -16,15 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.kernels.newton import (
-    GroupEffectsSearch,
-    NewtonSearch,
-    design_matrix,
-    fit_balanced,
-    log_loss_sums,
-)
+from plumbline.kernels.moments import Moments
+from plumbline.kernels.newton import NewtonSearch, design_matrix, fit_balanced, log_loss_sums
+from plumbline.kernels.samples import Parts, as_matrix, earlier_cells, own_cells
 from plumbline.models.linear import LinearModel
-from plumbline.models.preparation import Scaler, summarize_cells, summarize_samples
+from plumbline.models.preparation import Scaler, TrainingSummary, sample_moments
 from plumbline.schema import CLASSES, FEATURES
 from plumbline.sources.tables import small_frame
 from plumbline.sources.workspace import materialize
@@ -74,7 +71,9 @@ def fit_logistic(
 
     `cells` are materialised counts from `to_cells`.
     """
-    models = _fit(cells.withColumn("_all", F.lit(0)), "_all", {"only": Variant(c)}, features)
+    cells = cells.withColumn("_all", F.lit(0))
+    moments = sample_moments(cells, "_all", features)
+    models = _fit(cells, "_all", moments, {"only": Variant(c)}, features)
     return models[0]["only"] if models else None
 
 
@@ -92,7 +91,20 @@ def fit_together(
     """
     sums = [F.sum(name).alias(name) for name in (*CLASSES, *MASSES) if name in cells.columns]
     merged = materialize(cells.groupBy(sample, *features).agg(*sums))
-    return _fit(merged, sample, variants, features)
+    return _fit(merged, sample, sample_moments(merged, sample, features), variants, features)
+
+
+def fit_on_earlier(
+    cells: DataFrame, period: str, features: Sequence[str] = FEATURES
+) -> dict[int, dict[str, LinearModel]]:
+    """Like `fit_together`, but each period's model is fitted on all periods before it.
+
+    The materialised cells are not copied for that: a task adds its cells up period by period.
+    """
+    own = sample_moments(cells, period, features)
+    periods = sorted(own)
+    so_far = accumulate((own[key] for key in periods), Moments.merged)
+    return _fit(cells, period, dict(zip(periods[1:], so_far)), PLAIN, features, earlier_cells)
 
 
 def fit_per_group(
@@ -117,7 +129,7 @@ def fit_per_group(
         positives, negatives = table["positives"].to_numpy(), table["negatives"].to_numpy()
         if min(positives.sum(), negatives.sum()) < min_per_label:
             return pa.table({})
-        values = np.column_stack([table[name].to_numpy() for name in features])
+        values = as_matrix(table, features)
         return pa.table(
             {
                 group: table[group].slice(0, 1),
@@ -141,35 +153,16 @@ def fit_per_group(
     return fits.unionByName(small_frame(cells.sparkSession, rows, schema))
 
 
-def fit_group_effects(
-    cells: DataFrame,
-    group: str,
-    groups: Sequence[object],
-    unscaled: Sequence[str] = (),
-    features: Sequence[str] = FEATURES,
-) -> list[float] | None:
-    """The log-odds of each of `groups` against the first; None unless both labels occur.
-
-    One unweighted model takes the standardised `features`, the `unscaled` columns and an indicator
-    for each other group. `cells` are materialised counts from `to_cells`.
-    """
-    summary = summarize_cells(cells, features)
-    if not summary.has_both_labels:
-        return None
-    scaler = summary.scaler.with_unscaled(unscaled)
-    search = GroupEffectsSearch(len(scaler.features), len(groups), DEFAULT_C)
-    while not search.done:
-        points = zip(groups, search.group_points(), strict=True)
-        trials = [_Trial(key, scaler, (1, 1), point) for key, point in points]
-        search.advance(_sum_losses(cells, group, CLASSES, trials))
-    return search.effects.tolist()
-
-
 def _fit(
-    cells: DataFrame, sample: str, variants: Mapping[str, Variant], features: Sequence[str]
+    cells: DataFrame,
+    sample: str,
+    moments: Mapping[object, Moments],
+    variants: Mapping[str, Variant],
+    features: Sequence[str],
+    pick: Callable[..., Parts] = own_cells,
 ) -> dict[object, dict[str, LinearModel]]:
     has_masses = set(MASSES) <= set(cells.columns)
-    summaries = summarize_samples(cells, sample, features)
+    summaries = {key: TrainingSummary.of(own, features) for key, own in moments.items()}
     searches = {
         (key, name): variant.start_search(summary.scaler)
         for key, summary in summaries.items()
@@ -183,7 +176,7 @@ def _fit(
 
     while running := [(key, search) for (key, _), search in searches.items() if not search.done]:
         trials = [trial(key, search) for key, search in running]
-        totals = _sum_losses(cells, sample, MASSES if has_masses else CLASSES, trials)
+        totals = _sum_losses(cells, sample, MASSES if has_masses else CLASSES, trials, pick)
         for (_, search), sums in zip(running, totals, strict=True):
             search.advance(sums)
 
@@ -194,7 +187,11 @@ def _fit(
 
 
 def _sum_losses(
-    cells: DataFrame, sample: str, sides: Sequence[str], trials: Sequence[_Trial]
+    cells: DataFrame,
+    sample: str,
+    sides: Sequence[str],
+    trials: Sequence[_Trial],
+    pick: Callable[..., Parts],
 ) -> np.ndarray:
     """The `log_loss_sums` of each trial, from one pass. `sides` name the two classes' columns."""
     columns = [*sides, *trials[0].scaler.features]
@@ -206,13 +203,8 @@ def _sum_losses(
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
         for batch in batches:
-            samples = batch[sample].dictionary_encode()
-            values = np.column_stack([batch[name].to_numpy() for name in columns])
-            for code, key in enumerate(samples.dictionary.to_pylist()):
-                if key not in setups:
-                    continue
+            for key, part in pick(batch[sample], as_matrix(batch, columns), setups):
                 means, scales, class_weights = setups[key]
-                part = values[samples.indices.to_numpy() == code]
                 design = design_matrix(part[:, 2:], means, scales)
                 masses = (part[:, :2] * class_weights).T
                 for number, point in points[key]:
@@ -225,7 +217,8 @@ def _sum_losses(
         .mapInArrow(partial_sums, "number bigint, sums array<double>")
         .select("number", F.posexplode("sums"))
         .groupBy("number", "pos")
-        .agg(F.sum("col"))
-        .collect()
+        .agg(F.sum("col").alias("total"))
+        .toArrow()
+        .sort_by([("number", "ascending"), ("pos", "ascending")])
     )
-    return np.array([total for _, _, total in sorted(totals)]).reshape(len(trials), -1)
+    return totals["total"].to_numpy().reshape(len(trials), -1)

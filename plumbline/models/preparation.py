@@ -1,14 +1,17 @@
 """Scaling features and weighting classes."""
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import as_column, sql_double
-from plumbline.schema import FEATURES, LABEL
+from plumbline.kernels.moments import Moments
+from plumbline.kernels.samples import as_matrix, own_cells
+from plumbline.schema import CLASSES, FEATURES, LABEL
 from plumbline.sources.tables import small_frame
 
 WEIGHT = "weight"
@@ -47,7 +50,12 @@ class TrainingSummary:
     positives: int
     negatives: int
     scaler: Scaler
-    varying_features: int = 0
+
+    @classmethod
+    def of(cls, moments: Moments, features: Sequence[str]) -> "TrainingSummary":
+        """The summary of rows with these moments."""
+        means, scales = tuple(moments.means.tolist()), tuple(moments.scales.tolist())
+        return cls(moments.positives, moments.negatives, Scaler(tuple(features), means, scales))
 
     @property
     def rows(self) -> int:
@@ -68,13 +76,11 @@ class TrainingSummary:
 
 
 def fit_scaler(rows: DataFrame, features: Sequence[str] = FEATURES) -> Scaler:
-    """The scaler of these rows, from one aggregation."""
-    moments = rows.selectExpr(*[f"array(avg({f}), stddev_pop({f}))" for f in features]).first()
-    return Scaler(
-        tuple(features),
-        tuple(mean or 0.0 for mean, _ in moments),
-        tuple(deviation or 1.0 for _, deviation in moments),
+    """The scaler of these rows, whatever their labels."""
+    cells = rows.groupBy(*features).agg(
+        F.count("*").alias("positives"), F.lit(0).alias("negatives")
     )
+    return summarize_cells(cells, features).scaler
 
 
 def with_balanced_weights(rows: DataFrame, label: str = LABEL) -> DataFrame:
@@ -87,50 +93,32 @@ def with_balanced_weights(rows: DataFrame, label: str = LABEL) -> DataFrame:
 
 def summarize_cells(cells: DataFrame, features: Sequence[str] = FEATURES) -> TrainingSummary:
     """The summary of the rows that these cells count."""
-    summaries = summarize_samples(cells.withColumn("_all", F.lit(True)), "_all", features)
-    return summaries.get(True, TrainingSummary(0, 0, Scaler((), (), ()).with_unscaled(features)))
+    moments = sample_moments(cells.withColumn("_all", F.lit(0)), "_all", features)
+    nothing = Moments(0, 0, np.zeros(len(features)), np.zeros(len(features)))
+    return TrainingSummary.of(moments.get(0, nothing), features)
 
 
-def summarize_samples(
+def sample_moments(
     cells: DataFrame, sample: str, features: Sequence[str] = FEATURES
-) -> dict[object, TrainingSummary]:
-    """One summary for each value of `sample`, of which there must be few."""
-    mean = "sum(size * x) / sum(size)"
-    deviation = f"sqrt(greatest(sum(size * x * x) / sum(size) - pow({mean}, 2), 0))"
-    moments = (
-        cells.selectExpr(
-            sample,
-            "positives",
-            "positives + negatives AS size",
-            f"posexplode(CAST(array({', '.join(features)}) AS array<double>)) AS (place, x)",
-        )
-        .groupBy(sample, "place")
-        .agg(
-            F.expr("sum(positives) AS positives"),
-            F.expr("sum(size - positives) AS negatives"),
-            F.expr(f"if(min(x) = max(x), min(x), {mean}) AS mean"),
-            F.expr(f"if(min(x) = max(x), 0, {deviation}) AS deviation"),
-        )
-    )
-    by_sample = defaultdict(list)
-    for row in sorted(moments.collect(), key=lambda row: row.place):
-        by_sample[row[sample]].append(row)
-    return {key: _to_summary(rows, features) for key, rows in by_sample.items()}
-
-
-def to_weighted_rows(cells: DataFrame, weights: tuple[float, float] = (1.0, 1.0)) -> DataFrame:
-    """Cells as MLlib takes them: a row per `label` that occurs, with its `rows` and `weight`."""
-    positive, negative = map(sql_double, weights)
-    sides = f"""stack(2,
-        1D, positives, positives * {positive},
-        0D, negatives, negatives * {negative}) AS ({LABEL}, rows, {WEIGHT})"""
-    both_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    return cells.selectExpr("*", sides).where("rows > 0").withMetadata(LABEL, both_classes)
-
-
-def _to_summary(moments: Sequence[Row], features: Sequence[str]) -> TrainingSummary:
-    means = tuple(row.mean for row in moments)
-    scales = tuple(row.deviation or 1.0 for row in moments)
-    scaler = Scaler(tuple(features), means, scales)
-    varying = sum(row.deviation > 0 for row in moments)
-    return TrainingSummary(moments[0].positives, moments[0].negatives, scaler, varying)
+) -> dict[object, Moments]:
+    """The moments for each value of `sample`, of which there must be few, from one pass."""
+    columns = [*CLASSES, *features]
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = {}
+        for batch in batches:
+            key_type = batch[sample].type
+            for key, part in own_cells(batch[sample], as_matrix(batch, columns)):
+                moments = Moments.of(part[:, 2:], part[:, 0], part[:, 1])
+                found[key] = found[key].merged(moments) if key in found else moments
+        if found:
+            figures = dict(zip(Moments._fields, map(list, zip(*found.values()))))
+            yield pa.record_batch({sample: pa.array(list(found), key_type), **figures})
+
+    schema = f"""{sample} {dict(cells.dtypes)[sample]}, positives bigint, negatives bigint,
+        means array<double>, squares array<double>"""
+    totals = {}
+    for key, *figures in cells.select(sample, *columns).mapInArrow(measure, schema).collect():
+        moments = Moments(*figures[:2], *map(np.array, figures[2:]))
+        totals[key] = totals[key].merged(moments) if key in totals else moments
+    return totals

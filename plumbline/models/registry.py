@@ -4,25 +4,30 @@ import json
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.decisions import predicted_class
 from plumbline.kernels.newton import MAX_STEPS
+from plumbline.models.boosting import fit_boosting
+from plumbline.models.forest import fit_forest
 from plumbline.models.linear import LinearModel, load_model, models_to_frame
 from plumbline.models.logistic import DEFAULT_C, fit_logistic
-from plumbline.models.trees import TreeModel, fit_boosting, fit_forest
+from plumbline.models.trees import TreeModel
 from plumbline.operators.metrics import headline_metrics
 from plumbline.operators.splitting import IS_TEST, train_cells
-from plumbline.schema import GROUP, ID, LABEL, PROBABILITY, SEED
+from plumbline.schema import GROUP, ID, LABEL, PROBABILITY, RUN, SEED
 from plumbline.session import run_together
-from plumbline.sources.store import Store
-from plumbline.sources.tables import small_frame
+from plumbline.sources.store import Store, StoredTable
+from plumbline.sources.tables import SCHEMAS, small_frame
 from plumbline.sources.workspace import exists, subfolders
 
 Model = LinearModel | TreeModel
 
+_EARLIER_RUNS, _EARLIER_PREDICTIONS = "earlier_runs/entries", "earlier_runs/predictions"
+_RELOAD_TOLERANCE = 1e-12
 _RUN_ENTRY = """
     run_id string, run_name string, model_type string, params string, roc_auc double, f1 double"""
 
@@ -60,9 +65,10 @@ BOOSTING = Recipe(
     "gradient_boosting_v1",
     "GradientBoosting",
     fit_boosting,
-    settings={"n_estimators": 200, "learning_rate": 0.1, "max_depth": 4, "seed": SEED},
-    notes={},
+    settings={"n_estimators": 200, "learning_rate": 0.1, "max_depth": 4},
+    notes={"seed": SEED},
 )
+RECIPES = (LOGISTIC, FOREST, BOOSTING)
 
 
 @dataclass(frozen=True)
@@ -124,6 +130,38 @@ class Registry:
         logged = [entry for entry in entries if exists(self.spark, entry)]
         return self.spark.read.schema(f"{_RUN_ENTRY}, logged_at timestamp").parquet(*logged)
 
+    def take_over(self, runs: DataFrame, predictions: DataFrame) -> None:
+        """Put runs from elsewhere in the log, laid out as `model_runs` and `run_predictions`."""
+        self.store.replace_all({_EARLIER_RUNS: runs, _EARLIER_PREDICTIONS: predictions})
+
+    def logged_runs(self) -> DataFrame:
+        """The runs trained here (`origin` 'new') and those taken over ('earlier')."""
+        about = "model_type", "params"
+        new = self.runs().selectExpr(RUN, "'new' AS origin", "run_name", *about)
+        earlier = self._taken_over(_EARLIER_RUNS, "model_runs")
+        return new.union(earlier.selectExpr(RUN, "'earlier'", f"{RUN} AS run_name", *about))
+
+    def logged_predictions(self) -> DataFrame:
+        """The hold-out predictions of all `logged_runs`, laid out as `run_predictions`."""
+        logs = [
+            self._predictions(run_id).read().select(F.lit(run_id), ID, GROUP, LABEL, PROBABILITY)
+            for (run_id,) in self.runs().select(RUN).collect()
+        ]
+        return reduce(
+            DataFrame.union, logs, self._taken_over(_EARLIER_PREDICTIONS, "run_predictions")
+        )
+
+    def verify(self, run_id: str, scored: DataFrame) -> None:
+        """Fail unless these are the hold-out ids and probabilities that the run logged."""
+        logged = self._predictions(run_id).read().select(ID, F.col(PROBABILITY).alias("logged"))
+        agrees = f"abs({PROBABILITY} - logged) <= {_RELOAD_TOLERANCE}"
+        if wrong := scored.join(logged, ID, "full").where(f"({agrees}) IS NOT TRUE").count():
+            raise ValueError(f"Run {run_id!r} differs from its training on {wrong} hold-out rows")
+
+    def has_model(self, run_id: str) -> bool:
+        """Whether a model is saved under this run id."""
+        return any(exists(self.spark, self._path(run_id, kind)) for kind in ("trees", "linear"))
+
     def save(self, run_id: str, model: Model) -> None:
         """Save a model with its feature order and, if it has one, its scaler."""
         if isinstance(model, TreeModel):
@@ -140,10 +178,16 @@ class Registry:
         raise LookupError(f"No model is saved under run id {run_id!r}")
 
     def _evaluate(self, run_id: str, name: str, model: Model, test_rows: DataFrame) -> Run:
-        table = self.store.table(f"runs/{run_id}/predictions")
-        predictions = table.replace(predict(model, test_rows))
+        predictions = self._predictions(run_id).replace(predict(model, test_rows))
         metrics = headline_metrics(predictions).first()
         return Run(run_id, name, model, predictions, metrics.roc_auc, metrics.f1)
 
+    def _predictions(self, run_id: str) -> StoredTable:
+        return self.store.table(f"runs/{run_id}/predictions")
+
+    def _taken_over(self, name: str, layout: str) -> DataFrame:
+        table = self.store.table(name)
+        return table.read() if table.exists() else small_frame(self.spark, [], SCHEMAS[layout])
+
     def _path(self, run_id: str, part: str) -> str:
         return self.store.path(f"runs/{run_id}/{part}")

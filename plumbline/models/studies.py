@@ -3,7 +3,6 @@
 Each reduces its rows to cells once. All of its models are then fitted, and later scored, together.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
@@ -11,8 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import constant
+from plumbline.models.group_effects import fit_group_effects
 from plumbline.models.linear import MARGIN, score_by_sample
-from plumbline.models.logistic import Variant, fit_group_effects, fit_per_group, fit_together
+from plumbline.models.logistic import Variant, fit_on_earlier, fit_per_group, fit_together
 from plumbline.operators.fairness import score_profile
 from plumbline.operators.features import to_cells
 from plumbline.operators.joins import lookup_join
@@ -79,11 +79,7 @@ def backtest_by_quarter(rows: DataFrame, day: str) -> DataFrame:
     dated = rows.where(F.isnotnull(day))
     numbered = dated.withColumn("quarter", F.expr(f"year({day}) * 4 + quarter({day}) - 1"))
     cells = materialize(to_cells(numbered, ["quarter"]))
-    quarters = [row.quarter for row in cells.select("quarter").distinct().collect()]
-    history = cells.withColumn("later", F.explode(constant(quarters, "array<int>")))
-    models = fit_together(history.where("later > quarter"), "later")
-
-    scored = score_by_sample(cells, models, "quarter", "variant")
+    scored = score_by_sample(cells, fit_on_earlier(cells, "quarter"), "quarter", "variant")
     earlier = Window.orderBy("quarter").rowsBetween(Window.unboundedPreceding, -1)
     train_sizes = (
         cells.groupBy("quarter")
@@ -193,11 +189,10 @@ def adjusted_group_odds(rows: DataFrame, target: str, group: str = GROUP) -> Dat
     """
     cells = materialize(to_cells(rows.where(F.isnotnull(group)), [group, LABEL], label=target))
     sizes = cells.groupBy(group).agg(F.expr(f"{_ROWS} AS n"), F.sum("positives").alias("flagged"))
-    groups = sorted(sizes.collect(), key=lambda row: (-row.n, row[group]))
-    effects = fit_group_effects(cells, group, [row[group] for row in groups], unscaled=[LABEL])
-    report = [
-        (*row, place == 0, math.exp(effects[place]) if effects else None)
-        for place, row in enumerate(groups)
-    ]
-    schema = f"{sizes.schema.toDDL()}, is_reference boolean, odds_ratio double"
-    return small_frame(rows.sparkSession, report, schema)
+    largest = sizes.orderBy(F.desc("n"), group).first()
+    reference = largest[group] if largest else None
+    report = sizes.withColumn("is_reference", F.col(group) == reference)
+    effects = fit_group_effects(cells, group, reference, unscaled=[LABEL])
+    if effects is None:
+        return report.withColumn("odds_ratio", F.lit(None).cast("double"))
+    return report.join(effects, group).select(*report.columns, F.exp("effect").alias("odds_ratio"))

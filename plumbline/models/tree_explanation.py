@@ -1,20 +1,18 @@
 """Shapley contributions for the scores of tree ensembles."""
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import as_rows
+from plumbline.kernels.splits import LEAF
 from plumbline.kernels.tree_shapley import Leaves, expected_output, shapley_values
 from plumbline.models.trees import TreeModel, distinct_vectors
 from plumbline.operators.joins import lookup_join
 from plumbline.schema import ID
-from plumbline.session import run_together
-from plumbline.sources.workspace import scratch_folder
 
 
 def explain_trees(rows: DataFrame, model: TreeModel, key: str = ID) -> DataFrame:
@@ -25,7 +23,7 @@ def explain_trees(rows: DataFrame, model: TreeModel, key: str = ID) -> DataFrame
     leaves are broadcast; their number is bounded by the model's tree count and depth.
     """
     spark, features = rows.sparkSession, list(model.features)
-    leaves = _read_leaves(spark, model)
+    leaves = _leaves_of(model)
     shared_leaves = spark.sparkContext.broadcast(tuple(leaves))
 
     def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -42,71 +40,26 @@ def explain_trees(rows: DataFrame, model: TreeModel, key: str = ID) -> DataFrame
     return lookup_join(rows.select(key, *features), explained, features).select(
         key,
         contributions,
-        F.lit(expected_output(leaves)).alias("base_value"),
+        F.lit(model.intercept + expected_output(leaves)).alias("base_value"),
         F.lit("log_odds" if model.is_boosted else "probability").alias("unit"),
     )
 
 
-def _read_leaves(spark: SparkSession, model: TreeModel) -> Leaves:
-    """The leaves of all trees, valued so that those a row reaches add up to the model's output."""
-    # MLlib shows its nodes to Python only in a saved model.
-    folders = model.save(spark, scratch_folder(spark))
-    reads = [partial(_read_nodes, spark, folder, model.is_boosted) for folder in folders]
-    parts = []
-    for ensemble, nodes in zip(model.ensembles, run_together(spark, *reads), strict=True):
-        weights = np.array(ensemble.treeWeights)
-        if not model.is_boosted:
-            # A tree whose bootstrap drew nothing has no vote in its grove.
-            voters = np.count_nonzero(nodes["cover"][nodes["node"] == 0])
-            weights *= len(weights) / (voters * model.tree_count)
-        parts.append(_to_leaves(nodes, weights, len(model.features)))
-    return Leaves(*map(np.concatenate, zip(*parts, strict=True)))
-
-
-def _read_nodes(spark: SparkSession, folder: str, is_boosted: bool) -> dict[str, np.ndarray]:
-    """The columns of a saved ensemble's nodes, in tree and node order."""
-    if is_boosted:
-        cover, output = "impurityStats[0]", "2 * prediction"
-    else:
-        cover = "impurityStats[0] + impurityStats[1]"
-        output = f"coalesce(try_divide(impurityStats[1], {cover}), 0)"
-    nodes = (
-        spark.read.parquet(f"{folder}/data")
-        .select("treeID", "nodeData.*")
-        .selectExpr(
-            "treeID AS tree",
-            "id AS node",
-            "leftChild AS left",
-            "rightChild AS right",
-            "split.featureIndex AS feature",
-            "get(split.leftCategoriesOrThreshold, 0) AS threshold",
-            f"{cover} AS cover",
-            f"{output} AS output",
-        )
-        .toArrow()
-        .sort_by([("tree", "ascending"), ("node", "ascending")])
-    )
-    return {name: nodes[name].to_numpy() for name in nodes.column_names}
-
-
-def _to_leaves(nodes: dict[str, np.ndarray], tree_weights: np.ndarray, width: int) -> Leaves:
+def _leaves_of(model: TreeModel) -> Leaves:
     """Hand each node's intervals and weight shares down to its children, level by level."""
-    shape = (len(nodes["node"]), width)
+    nodes, shape = model.nodes, (model.tree_count, len(model.features))
+    tree, node = np.arange(model.tree_count), np.ones(model.tree_count, int)
     low, high, share = np.full(shape, -np.inf), np.full(shape, np.inf), np.ones(shape)
-    is_leaf = nodes["left"] < 0
-    roots = np.flatnonzero(nodes["node"] == 0)
-
-    level = roots
-    while len(parents := level[~is_leaf[level]]):
-        feature, threshold = nodes["feature"][parents], nodes["threshold"][parents]
-        root = roots[nodes["tree"][parents]]
-        left, right = root + nodes["left"][parents], root + nodes["right"][parents]
-        for child in (left, right):
-            low[child], high[child], share[child] = low[parents], high[parents], share[parents]
-            share[child, feature] *= nodes["cover"][child] / nodes["cover"][parents]
-        high[left, feature] = np.minimum(high[left, feature], threshold)
-        low[right, feature] = np.maximum(low[right, feature], threshold)
-        level = np.concatenate([left, right])
-
-    value = nodes["output"] * tree_weights[nodes["tree"]]
-    return Leaves(value[is_leaf], low[is_leaf], high[is_leaf], share[is_leaf])
+    levels = []
+    while len(tree):
+        ends = nodes.feature[tree, node] == LEAF
+        levels.append((nodes.value[tree, node][ends], low[ends], high[ends], share[ends]))
+        parents = np.repeat(np.flatnonzero(~ends), 2)
+        tree, parent, low, high, share = (part[parents] for part in (tree, node, low, high, share))
+        rows = np.arange(len(tree))
+        node, feature = 2 * parent + rows % 2, nodes.feature[tree, parent]
+        threshold, left, right = nodes.threshold[tree, parent], rows[::2], rows[1::2]
+        share[rows, feature] *= nodes.cover[tree, node] / nodes.cover[tree, parent]
+        np.minimum.at(high, (left, feature[left]), threshold[left])
+        np.maximum.at(low, (right, feature[right]), threshold[right])
+    return Leaves(*map(np.concatenate, zip(*levels, strict=True)))

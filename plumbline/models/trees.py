@@ -1,174 +1,174 @@
-"""Random forests and gradient-boosted trees from MLlib, fitted on weighted cells."""
+"""Tree ensembles: their nodes, how they score, and the layout of the cells that they are fitted on.
+
+Forests and boosted trees are grown level by level. In each pass every task sums a histogram over
+its own cells, the histograms are added up, and only the chosen splits go into the model.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.models.preparation import WEIGHT, summarize_cells, to_weighted_rows
+from plumbline.functions.numbers import sigmoid
+from plumbline.kernels.samples import as_matrix
+from plumbline.kernels.splits import LEAF, Branches
 from plumbline.operators.joins import lookup_join
-from plumbline.schema import FEATURES, LABEL, PROBABILITY, SEED
-from plumbline.session import run_together
-from plumbline.sources.workspace import checkpoint, subfolders
+from plumbline.operators.ordering import running_totals
+from plumbline.schema import CLASSES, PROBABILITY
+from plumbline.sources.tables import small_frame
+from plumbline.sources.workspace import checkpoint, materialize
 
-# A forest's bootstrap draws a cell's rows one by one up to this many, and in equal shares beyond.
-SHARES_PER_CELL = 4
+BINS = 64
+CELLS_PER_BLOCK = 50_000
+MIN_BLOCKS = 4
+MAX_TASKS = 256
 
-# A forest's trees are independent, so they are grown in groves, side by side. That is several times
-# faster than one fit, in which the bookkeeping for all nodes falls to one thread.
-TREES_PER_GROVE = 25
 
-EXAMPLES_PER_TASK = 50_000
+class Nodes(NamedTuple):
+    """Per tree and node, numbered as in `Branches`: its test, output and training weight."""
 
-Ensemble = RandomForestClassificationModel | GBTClassificationModel
+    feature: np.ndarray
+    threshold: np.ndarray
+    value: np.ndarray
+    cover: np.ndarray
 
-_VECTOR = "_features"
-_INPUTS = {"featuresCol": _VECTOR, "labelCol": LABEL, "weightCol": WEIGHT}
-_KINDS = {"grove": RandomForestClassificationModel, "boosted": GBTClassificationModel}
+    @classmethod
+    def blank(cls, trees: int, depth: int) -> "Nodes":
+        """Room for this many trees, each a single leaf of value 0 for now."""
+        shape = trees, 2 ** (depth + 1)
+        return cls(np.full(shape, LEAF, np.int16), *(np.zeros(shape) for _ in range(3)))
+
+    def branches(self, trees: slice = slice(None), depth: int | None = None) -> Branches:
+        """The tests of these trees, for routing rows down to `depth`."""
+        width = None if depth is None else 2 ** (depth + 1)
+        return Branches(self.feature[trees, :width].copy(), self.threshold[trees, :width].copy())
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """The groves of a forest, or one boosted ensemble, with the order of their features."""
+    """The intercept and a row's leaves add up to its probability or, if boosted, its log-odds."""
 
     features: tuple[str, ...]
-    ensembles: tuple[Ensemble, ...]
-
-    @property
-    def is_boosted(self) -> bool:
-        """Whether the trees add up to log-odds, rather than average to a probability."""
-        return isinstance(self.ensembles[0], GBTClassificationModel)
+    nodes: Nodes
+    is_boosted: bool = False
+    intercept: float = 0.0
 
     @property
     def tree_count(self) -> int:
-        """The number of trees in all ensembles."""
-        return sum(ensemble.getNumTrees for ensemble in self.ensembles)
+        """The number of trees."""
+        return len(self.nodes.value)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `probability`, that of label 1. Each distinct feature vector is scored only once."""
-        scored = _assembler(self.features).transform(distinct_vectors(rows, self.features))
-        votes = []
-        for number, ensemble in enumerate(self.ensembles):
-            ensemble.setRawPredictionCol("").setPredictionCol("")
-            scored = ensemble.setProbabilityCol(f"_vote_{number}").transform(scored)
-            votes.append(vector_to_array(F.col(f"_vote_{number}"))[1] * ensemble.getNumTrees)
-        probability = (sum(votes) / self.tree_count).alias(PROBABILITY)
-        return lookup_join(rows, scored.select(*self.features, probability), self.features)
-
-    def save(self, spark: SparkSession, folder: str) -> list[str]:
-        """Save all parts in MLlib's format, and return the folders of the ensembles."""
-        kind = "boosted" if self.is_boosted else "grove"
-        folders = [f"{folder}/{kind}-{number:04d}" for number in range(len(self.ensembles))]
-        run_together(
-            spark,
-            partial(_assembler(self.features).save, f"{folder}/features"),
-            *[partial(part.save, path) for part, path in zip(self.ensembles, folders, strict=True)],
-        )
-        return folders
+        features, intercept = list(self.features), self.intercept
+        shared = rows.sparkSession.sparkContext.broadcast(tuple(self.nodes[:3]))
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                values, output = as_matrix(batch, features), np.full(len(batch), intercept)
+                for feature, threshold, value in zip(*shared.value):
+                    output += value[Branches(feature[None], threshold[None]).reached(values)[0]]
+                yield batch.append_column("output", pa.array(output))
+
+        vectors = distinct_vectors(rows, features)
+        scored = vectors.mapInArrow(add_up, f"{vectors.schema.toDDL()}, output double")
+        probability = sigmoid("output") if self.is_boosted else F.least("output", F.lit(1.0))
+        lookup = scored.select(*features, probability.alias(PROBABILITY))
+        return lookup_join(rows, lookup, features, "left")
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save the model as two tables: `nodes`, with one row per node, and then `model`."""
+        used = self.nodes.cover > 0
+        tree, node = np.nonzero(used)
+        columns = {name: values[used] for name, values in self.nodes._asdict().items()}
+        nodes = spark.createDataFrame(pa.table({"tree": tree, "node": node, **columns}))
+        nodes.write.parquet(f"{folder}/nodes")
+        about = [(self.features, self.is_boosted, self.intercept)]
+        schema = "features array<string>, is_boosted boolean, intercept double"
+        small_frame(spark, about, schema).write.parquet(f"{folder}/model")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TreeModel":
         """The model that `save` put in this folder."""
-        loads = [
-            partial(_KINDS[kind].load, f"{folder}/{name}")
-            for name in subfolders(spark, folder)
-            if (kind := name.partition("-")[0]) in _KINDS
-        ]
-        features = VectorAssembler.load(f"{folder}/features").getInputCols()
-        return cls(tuple(features), tuple(run_together(spark, *loads)))
+        about = spark.read.parquet(f"{folder}/model").first()
+        table = spark.read.parquet(f"{folder}/nodes").toArrow()
+        tree, node = table["tree"].to_numpy(), table["node"].to_numpy()
+        nodes = Nodes.blank(tree.max() + 1, int(node.max()).bit_length() - 1)
+        for name, values in nodes._asdict().items():
+            values[tree, node] = table[name].to_numpy()
+        return cls(tuple(about.features), nodes, about.is_boosted, about.intercept)
 
 
-def distinct_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The distinct feature vectors, spread over all cores: they are few bytes but much work."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    vectors = rows.select(*features).distinct()
-    return vectors.repartition(cores, *features).sortWithinPartitions(*features)
+class BinnedCells(NamedTuple):
+    """Cells packed into rows of (block, cells), and each feature's threshold after each bin.
 
+    `cells` holds the doubles of a matrix with the two class sizes and then each feature's bin.
+    """
 
-def fit_forest(
-    cells: DataFrame,
-    features: Sequence[str] = FEATURES,
-    n_estimators: int = 200,
-    max_depth: int = 10,
-    seed: int = SEED,
-) -> TreeModel | None:
-    """The class-balanced random forest; None without rows. Every row's weight takes part."""
-    summary = summarize_cells(cells, features)
-    if not summary.rows:
-        return None
-    shares = F.least("rows", F.lit(SHARES_PER_CELL))
-    weighted = (
-        to_weighted_rows(cells, summary.balanced_weights)
-        .withColumn(WEIGHT, F.col(WEIGHT) / shares)
-        .withColumn("share", F.explode(F.sequence(F.lit(1), shares)))
-    )
-    examples = _lay_out(weighted, features)
-    # A split tries √features. MLlib wastes draws on constant ones, so those are made up for.
-    draws = math.isqrt(len(features)) * len(features) / max(summary.varying_features, 1)
-
-    def grow(first_tree: int) -> Ensemble:
-        grove = RandomForestClassifier(
-            numTrees=min(TREES_PER_GROVE, n_estimators - first_tree),
-            maxDepth=max_depth,
-            featureSubsetStrategy=str(min(round(draws), len(features))),
-            # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
-            seed=seed + (first_tree << 32),
-            **_INPUTS,
-        )
-        return _without_summary(cells.sparkSession, grove.fit(examples))
-
-    groves = [partial(grow, first) for first in range(0, n_estimators, TREES_PER_GROVE)]
-    return TreeModel(tuple(features), tuple(run_together(cells.sparkSession, *groves)))
-
-
-def fit_boosting(
-    cells: DataFrame,
-    features: Sequence[str] = FEATURES,
-    n_estimators: int = 200,
-    learning_rate: float = 0.1,
-    max_depth: int = 4,
-    seed: int = SEED,
-) -> TreeModel | None:
-    """Boosted trees for log loss, in which every row counts once; None without rows."""
-    if cells.isEmpty():
-        return None
-    boosting = GBTClassifier(
-        maxIter=n_estimators, stepSize=learning_rate, maxDepth=max_depth, seed=seed, **_INPUTS
-    )
-    return TreeModel(tuple(features), (boosting.fit(_lay_out(to_weighted_rows(cells), features)),))
+    blocks: DataFrame
+    thresholds: np.ndarray
+
+    @property
+    def varying(self) -> np.ndarray:
+        """The features that take more than one value."""
+        return np.flatnonzero(np.isfinite(self.thresholds[:, 0]))
+
+    def in_feature_units(self, nodes: Nodes) -> Nodes:
+        """Trees that were grown on bins, with their thresholds as values of the features."""
+        thresholds = self.thresholds[nodes.feature, nodes.threshold.astype(int)]
+        return nodes._replace(threshold=np.where(nodes.feature == LEAF, 0.0, thresholds))
 
 
-def _without_summary(spark: SparkSession, grove: Ensemble) -> Ensemble:
-    """Drop the training summary, for which PySpark has no method.
+def bin_cells(cells: DataFrame, features: Sequence[str]) -> BinnedCells:
+    """Lay materialised cells out for many passes, in blocks that depend only on their values.
 
-    The summary holds the session, and Spark 4.1 cannot send a session to the executors once it has
-    used an `Observation`. Scoring with the freshly fitted forest would then fail.
+    A seed therefore gives the same trees on any cluster, and a retried task draws the same numbers.
     """
-    grove._java_obj.setSummary(spark.sparkContext._jvm.scala.Option.empty())
-    return grove
+    thresholds, columns = _thresholds(cells, features), [*CLASSES, *features]
+
+    def pack(key: tuple, table: pa.Table) -> pa.Table:
+        matrix = as_matrix(table, columns)
+        matrix = matrix[np.lexsort(matrix.T)]
+        for place, limits in enumerate(thresholds, len(CLASSES)):
+            matrix[:, place] = np.searchsorted(limits, matrix[:, place])
+        return pa.table({"block": [key[0]], "cells": [matrix.tobytes()]})
+
+    count = max(math.ceil(cells.count() / CELLS_PER_BLOCK), MIN_BLOCKS)
+    blocks = (
+        cells.withColumn("block", F.pmod(F.xxhash64(*features), count).cast("int"))
+        .repartitionById(min(count, MAX_TASKS), "block")
+        .groupBy("block")
+        .applyInArrow(pack, "block int, cells binary")
+    )
+    return BinnedCells(checkpoint(blocks), thresholds)
 
 
-def _assembler(features: Sequence[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(features), outputCol=_VECTOR)
+def distinct_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The distinct, complete feature vectors, spread over all cores: few bytes but much work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    vectors = rows.select(*features).dropna().distinct()
+    return vectors.repartition(cores, *features).sortWithinPartitions(*features)
 
 
-def _lay_out(weighted: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Checkpoint the examples in an order that depends only on their values.
+def _thresholds(cells: DataFrame, features: Sequence[str]) -> np.ndarray:
+    """Midpoints between at most `BINS` ranges of each feature, filled up with infinity.
 
-    A seed then gives the same trees on any cluster, and a lost executor redraws the same bootstrap.
-    Neighbouring examples also take the same path through a tree, which is kind to the CPU cache.
+    Half of the resolution goes by distinct values and half by cells, so a feature with few values
+    keeps all of them apart, and any other is cut most finely where the cells are.
     """
-    tasks = math.ceil(weighted.count() / EXAMPLES_PER_TASK)
-    ordered = weighted.repartition(tasks, *features).sortWithinPartitions(*features, LABEL)
-    return checkpoint(_assembler(features).transform(ordered).select(_VECTOR, LABEL, WEIGHT))
+    values = F.posexplode(F.array(*features).cast("array<double>")).alias("feature", "x")
+    counts = cells.select(values).groupBy("feature", "x").count().withColumn("one", F.lit(1))
+    ranked = running_totals(materialize(counts), ["feature"], "x", ["one", "count"])
+    place = F.expr("(one_below / one_total + count_below / count_total) / 2")
+    ranges = ranked.groupBy("feature", F.floor(place * BINS)).agg(F.min("x"), F.max("x")).collect()
+    thresholds = np.full((len(features), BINS), np.inf)
+    for feature, limits in enumerate(thresholds):
+        lows, highs = np.array(sorted(row[2:] for row in ranges if row.feature == feature)).T
+        middles = highs[:-1] / 2 + lows[1:] / 2
+        limits[: len(middles)] = np.where(middles < lows[1:], middles, highs[:-1])
+    return thresholds

@@ -3,63 +3,54 @@
 import math
 from collections.abc import Mapping
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import constant
 from plumbline.functions.decisions import risk_decision
-from plumbline.functions.numbers import TIE_DIGITS
-from plumbline.kernels.resampling import shuffled_score_counts
+from plumbline.functions.numbers import TIE_DIGITS, round_half_even
 from plumbline.models.linear import MARGIN, LinearModel
 from plumbline.operators.features import history_features, to_cells
 from plumbline.operators.joins import with_blank_row
 from plumbline.operators.metrics import roc_auc
+from plumbline.operators.ordering import range_count, running_totals
 from plumbline.schema import GROUP, ID, LABEL, PRIORS, PROBABILITY, SEED
-
-ROWS_PER_BLOCK = 100_000
+from plumbline.sources.workspace import materialize
 
 _UNSHUFFLED = -1
-_SHUFFLED_COUNTS = f"feature_no int, shuffle int, {MARGIN} double, positives long, negatives long"
+
+
+def with_donors(rows: DataFrame, shuffles: int, seed: int = SEED) -> DataFrame:
+    """Pair each row (`own`) with one `donor` per `shuffle`, by a random permutation of all rows.
+
+    The rows are numbered in the order of seeded hashes of their unique id, once as receivers and
+    once for each shuffle, and equal numbers are joined. `rows` should be materialised.
+    """
+    bits = max(math.ceil(math.log2(range_count(rows))), 1)
+    orders = rows.select(
+        F.struct("*").alias("own"), F.expr(f"explode(sequence(0, {shuffles})) AS shuffle")
+    ).withColumns({"lot": F.xxhash64(F.lit(seed), "shuffle", f"own.{ID}"), "row": F.lit(1)})
+    numbered = running_totals(orders, ["shuffle"], "lot", ["row"], F.shiftright("lot", 64 - bits))
+    numbered = materialize(numbered.select("shuffle", "row_below", "own"))
+    donors = numbered.where("shuffle > 0").withColumnRenamed("own", "donor")
+    return numbered.where("shuffle = 0").drop("shuffle").join(donors, "row_below").drop("row_below")
 
 
 def permutation_importance(
     rows: DataFrame, model: LinearModel, shuffles: int = 5, seed: int = SEED
 ) -> DataFrame:
-    """The AUC lost, on average, when each feature alone is shuffled among the rows.
+    """The AUC lost, on average, when each feature alone is shuffled among all rows.
 
-    A hash of the id deals the rows into random blocks of bounded size, and values are permuted
-    within blocks. Any row can thus get any other's value, and all shuffles of all features share
-    one exchange. `rows` is read more than once and should be materialised.
+    `rows` is read more than once and should be materialised.
     """
-    features = list(model.features)
-
-    def shuffle_block(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(ID)
-        margins, labels = block[MARGIN].to_numpy(), block[LABEL].to_numpy()
-        random = np.random.default_rng([seed, *key])
-        trials = {(_UNSHUFFLED, 0): (margins, np.arange(len(block)))}
-        for shuffle in range(shuffles):
-            donors = random.permutation(len(block))
-            for feature_no, name in enumerate(features):
-                trials[feature_no, shuffle] = (block[name].to_numpy(), donors)
-        counts = []
-        for trial, (parts, donors) in trials.items():
-            figures = shuffled_score_counts(margins, parts, labels, donors, TIE_DIGITS)
-            counts.append(pd.DataFrame(dict(enumerate([*trial, *figures]))))
-        return pd.concat(counts)
-
-    blocks = max(math.ceil(rows.count() / ROWS_PER_BLOCK), 1)
-    block = F.expr(f"int(pmod(xxhash64({seed}, {ID}), {blocks})) AS block")
-    counts = (
-        rows.withColumns({MARGIN: model.margin(), **model.contributions()})
-        .select(block, ID, LABEL, MARGIN, *features)
-        .repartitionById(blocks, "block")
-        .groupBy("block")
-        .applyInPandas(shuffle_block, _SHUFFLED_COUNTS)
+    parts = rows.withColumns({MARGIN: model.margin(), **model.contributions()})
+    parts = parts.select(ID, LABEL, MARGIN, *model.features)
+    swaps = [F.expr(f"own.{MARGIN} + (donor.{name} - own.{name})") for name in model.features]
+    shuffled = with_donors(parts, shuffles, seed).select(
+        "shuffle", f"own.{LABEL}", F.posexplode(F.array(*swaps)).alias("feature_no", MARGIN)
     )
-    aucs = roc_auc(counts, ["feature_no", "shuffle"], MARGIN)
+    trials = shuffled.union(parts.select(F.lit(0), LABEL, F.lit(_UNSHUFFLED), MARGIN))
+    aucs = roc_auc(trials, ["feature_no", "shuffle"], round_half_even(MARGIN, TIE_DIGITS))
     return (
         aucs.groupBy("feature_no")
         .agg(F.avg("roc_auc").alias("mean_auc"))

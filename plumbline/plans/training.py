@@ -99,20 +99,24 @@ def train_and_audit(spark: SparkSession, data_dir: str, out_dir: str | None = No
     if not lake.table("gold").exists():
         load_no = lake.next_load()
         build_gold(lake, build_silver(lake, inputs.screenings(spark, data_dir), load_no), load_no)
-    rows = splitting.stratified_split(to_model_rows(lake.read("gold")))
-
+    rows = splitting.stratified_split(to_model_rows(lake.read("gold").where(F.isnotnull(ID))))
     train = partial(Registry(lake).train, splitting.train_cells(rows), rows.where(IS_TEST))
-    trained = run_together(spark, *[partial(train, r) for r in (LOGISTIC, FOREST, BOOSTING)])
+
+    def train_and_explain() -> Run | None:
+        run = train(LOGISTIC)
+        explained = _explain_chosen(run, rows) if run else {}
+        lake.report(split_summary=splitting.split_summary(rows), **explained)
+        return run
+
+    trained = run_together(
+        spark, train_and_explain, partial(train, FOREST), partial(train, BOOSTING)
+    )
     runs = {run.name: run for run in trained if run}
     if not runs:
         return small_frame(spark, [], _AUDIT)
 
     predictions = stack_named("run_name", {name: run.predictions for name, run in runs.items()})
-    lake.report(
-        split_summary=splitting.split_summary(rows),
-        classification=classification_report(predictions, ["run_name"]),
-        **(_explain_chosen(runs[LOGISTIC.name], rows) if LOGISTIC.name in runs else {}),
-    )
+    lake.report(classification=classification_report(predictions, ["run_name"]))
     return stack_named("run_name", {name: _audit(run) for name, run in runs.items()})
 
 

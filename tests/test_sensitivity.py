@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from plumbline.operators import sensitivity
+from plumbline.operators import ordering, sensitivity
 from plumbline.plans import explanations, inputs
 from tests.plain_numpy import ALL_FEATURES, pairwise_auc
-from tests.support import by_key, stated_frame
+from tests.support import by_key, stated_frame, tuples
 
 
 def weighted_auc(labels, scores, weights):
@@ -17,9 +17,9 @@ def weighted_auc(labels, scores, weights):
     return positives @ (np.cumsum(negatives) - negatives / 2) / positives.sum() / negatives.sum()
 
 
-@pytest.mark.parametrize("block_size", [100_000, 200])
-def test_auc_drops_match_the_fully_mixed_table(spark, data_dir, monkeypatch, block_size):
-    monkeypatch.setattr(sensitivity, "ROWS_PER_BLOCK", block_size)
+@pytest.mark.parametrize("range_size", [100_000, 200])
+def test_auc_drops_match_the_fully_mixed_table(spark, data_dir, monkeypatch, range_size):
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", range_size)
     rows = stated_frame("assemble_features", data_dir)
     model = inputs.saved_model(spark, data_dir)
     labels = rows.label.to_numpy()
@@ -49,3 +49,17 @@ def test_shuffles_do_not_depend_on_partitioning(spark, awkward_dir):
     assert {name: approx(row.auc_drop, abs=1e-12) for name, row in first.items()} == {
         name: row.auc_drop for name, row in second.items()
     }
+
+
+def test_each_shuffle_permutes_all_rows_alike_at_any_size_of_task(spark, monkeypatch):
+    def pairs():
+        return tuples(
+            sensitivity.with_donors(spark.range(500), 2).select("shuffle", "own.id", "donor.id")
+        )
+
+    at_once = pairs()
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 20)
+    assert pairs() == at_once
+    first, second = np.array(at_once).reshape(2, 500, 3)
+    assert sorted(first[:, 2]) == sorted(second[:, 2]) == list(range(500))
+    assert (first[:, 2] == second[:, 2]).sum() < 10

@@ -6,11 +6,16 @@ from math import comb
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
+from plumbline.kernels.splits import LEAF
+from plumbline.models import boosting
+from plumbline.models.boosting import fit_boosting
+from plumbline.models.forest import fit_forest
 from plumbline.models.registry import BOOSTING, FOREST, LOGISTIC, Registry
 from plumbline.models.tree_explanation import explain_trees
-from plumbline.models.trees import fit_boosting, fit_forest
+from plumbline.models.trees import bin_cells
 from plumbline.operators.features import to_cells
 from plumbline.operators.splitting import IS_TEST, train_cells
 from plumbline.plans import explanations, inputs, training
@@ -117,44 +122,32 @@ def test_contributions_add_up_to_every_score(results, predictions, recipe, unit)
     np.testing.assert_allclose(sigmoid(output) if unit == "log_odds" else output, scores, atol=1e-9)
 
 
-def expected_given(nodes, index, row, known, is_boosted):
+def expected_given(nodes, tree, node, row, known):
     """A tree's output when unknown features go both ways, in proportion to the training weight."""
-    node = nodes[index]
-
-    def weight(of):
-        return of.impurityStats[0] if is_boosted else sum(of.impurityStats)
-
-    if node.leftChild < 0:
-        return 2 * node.prediction if is_boosted else node.impurityStats[1] / weight(node)
-    feature, children = node.split.featureIndex, (node.leftChild, node.rightChild)
+    feature, children = nodes.feature[tree, node], (2 * node, 2 * node + 1)
+    if feature == LEAF:
+        return nodes.value[tree, node]
     if feature in known:
-        child = children[int(row[feature] > node.split.leftCategoriesOrThreshold[0])]
-        return expected_given(nodes, child, row, known, is_boosted)
+        child = children[int(row[feature] > nodes.threshold[tree, node])]
+        return expected_given(nodes, tree, child, row, known)
     outputs = [
-        weight(nodes[child]) * expected_given(nodes, child, row, known, is_boosted)
+        nodes.cover[tree, child] * expected_given(nodes, tree, child, row, known)
         for child in children
     ]
-    return sum(outputs) / weight(node)
+    return sum(outputs) / nodes.cover[tree, node]
 
 
 @pytest.mark.parametrize("fit", [fit_forest, fit_boosting])
-def test_contributions_are_the_shapley_values(spark, awkward_dir, tmp_path, fit):
+def test_contributions_are_the_shapley_values(spark, awkward_dir, fit):
     rows = inputs.split_rows(spark, awkward_dir)
     model = fit(train_cells(rows), n_estimators=3, max_depth=8)
-    (folder,) = model.save(spark, str(tmp_path))
-    trees = [{}, {}, {}]
-    for tree, node in spark.read.parquet(f"{folder}/data").collect():
-        trees[tree][node.id] = node
-    weights = [1, 0.1, 0.1] if model.is_boosted else [1 / 3] * 3
     explained = by_key(explain_trees(rows.where(IS_TEST), model), "id", "feature")
 
     _, test = split_rows(awkward_dir)
     for case, *row in test[["id", *ALL_FEATURES]][::40].itertuples(index=False):
         worth = {
-            frozenset(known): sum(
-                weight * expected_given(nodes, 0, row, known, model.is_boosted)
-                for weight, nodes in zip(weights, trees)
-            )
+            frozenset(known): model.intercept
+            + sum(expected_given(model.nodes, tree, 1, row, known) for tree in range(3))
             for size in range(10)
             for known in combinations(range(9), size)
         }
@@ -181,3 +174,52 @@ def test_a_forest_on_two_rows_of_one_label_still_scores_and_explains(spark):
     assert [row.probability for row in model.score(rows).collect()] == approx([1, 1])
     for row in explain_trees(rows, model).collect():
         assert (row.phi, row.base_value) == approx((0, 1))
+
+
+def cells_of(spark, count, **features):
+    """Cells with these features, as SQL over `id` from 0 to `count`, and all others at 0."""
+    columns = {name: "0" for name in ALL_FEATURES} | {"positives": "1", "negatives": "1"} | features
+    kinds = {name: "double" if name in ALL_FEATURES else "bigint" for name in columns}
+    return spark.range(count).select(*[F.expr(columns[n]).cast(kinds[n]).alias(n) for n in columns])
+
+
+def test_a_large_cell_varies_between_trees_as_its_rows_would(spark):
+    cells = cells_of(spark, 1, positives="5000", negatives="5000")
+    drawn = fit_forest(cells, max_depth=1).nodes.cover[:, 1]
+    assert drawn.mean() == approx(10_000, rel=0.005)
+    assert drawn.std() == approx(100, rel=0.2)
+
+
+def test_three_of_the_varying_features_are_tried(spark):
+    # Age decides the label; three more features vary, and five are constant.
+    noise = {name: f"(id div {2 << bit}) % 2" for bit, name in enumerate(ALL_FEATURES[1:4])}
+    sizes = {"positives": "100 * (id % 2)", "negatives": "100 * (1 - id % 2)"}
+    cells = cells_of(spark, 16, age="id % 2", **sizes, **noise)
+    roots = fit_forest(cells, n_estimators=1000, max_depth=1).nodes.feature[:, 1]
+    assert np.mean(roots == 0) == approx(3 / 4, abs=0.04)
+    assert set(roots) <= {0, 1, 2, 3}
+
+
+def test_boosted_stumps_equal_those_fitted_to_whole_rows(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 3)
+    random = np.random.default_rng(1)
+    ages = random.integers(18, 48, 500)
+    labels = (random.random(500) < sigmoid(np.sin(ages / 4))).astype(int)
+    margins = np.full(500, np.log((labels.sum() + 0.5) / (500.5 - labels.sum())))
+    for _ in range(8):
+        p = sigmoid(margins)
+        splits = [(ages <= age, ages > age) for age in np.unique(ages)[:-1]]
+        best = max(
+            splits, key=lambda sides: sum((labels - p)[s].sum() ** 2 / s.sum() for s in sides)
+        )
+        for side in best:
+            margins[side] += 0.1 * (labels - p)[side].sum() / (p * (1 - p))[side].sum()
+
+    rows = model_rows(spark, list(zip(range(500), labels.tolist(), [None] * 500, ages.tolist())))
+    scored = fit_boosting(to_cells(rows), n_estimators=8, max_depth=1).score(rows)
+    assert list(to_pandas(scored).sort_values("id").probability) == approx(sigmoid(margins))
+
+
+def test_even_few_cells_are_fitted_in_several_tasks(spark):
+    blocks = bin_cells(cells_of(spark, 100, age="id"), ALL_FEATURES).blocks
+    assert blocks.select(F.spark_partition_id()).distinct().count() > 1
