@@ -1,40 +1,44 @@
 """Training under a limit on the gap between the groups' false positive rates.
 
 The loss gets a penalty on how far the groups' negatives differ in mean margin (Bechavod and Ligett,
-2017). A whole path of penalty strengths is fitted, and the limits are then enforced exactly, on
-counted errors, by choosing among those models and their thresholds.
+2017). A whole path of penalty strengths is fitted, and the limits are then enforced on counted
+errors, by choosing among those models and their thresholds.
+
+Every group counts, however small, and so does the null group. The rate of a few people says little,
+so each rate is taken with its binomial margin: the *sure gap* is the distance that is left between
+the groups' Wilson intervals. It approaches the plain gap as the groups grow.
 
 The group shapes the loss only. It is never a feature and all groups share one threshold, so people
 with equal records get equal decisions.
 """
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.functions.columns import sql_double
 from plumbline.models.linear import LinearModel, score_with_each
 from plumbline.models.logistic import Variant, fit_together
 from plumbline.operators.fairness import threshold_sweep
 from plumbline.operators.features import to_cells
-from plumbline.operators.metrics import class_sums
-from plumbline.operators.splitting import IS_TRAIN, SPLIT
-from plumbline.schema import FEATURES, GROUP, RUN
+from plumbline.operators.splitting import IS_TEST, IS_TRAIN, SPLIT, stratified_split
+from plumbline.schema import FEATURES, GROUP, RUN, SEED
 from plumbline.sources.workspace import materialize
 
 # No gap can pass 1, so the first limit shows what is reached without any.
 GAP_LIMITS = (1.0, 0.15, 0.1, 0.05, 0.02)
 PENALTY_STRENGTHS = (0.0, *(2 ** (step / 2) for step in range(23)))
-
-# The rate of a smaller group is too noisy to be held to a limit. At most 100 groups are this large.
-MIN_NEGATIVES = 100
-MIN_SHARE_OF_NEGATIVES = 0.01
+VALIDATION_SHARE = Fraction(1, 4)
+SIDES = ("fit", "validation", "test")
 
 
 class TradeOff(NamedTuple):
-    """One row per limit, and the candidate models by the run ids that the rows name."""
+    """One row per limit and group, and the candidate models by the run ids that the rows name."""
 
     report: DataFrame
     models: dict[str, LinearModel]
@@ -45,64 +49,97 @@ def train_within_gap_limits(
     limits: Sequence[float] = GAP_LIMITS,
     strengths: Sequence[float] = PENALTY_STRENGTHS,
 ) -> TradeOff:
-    """For each limit, the candidate with the best balanced accuracy whose FPR gap is within it.
+    """For each limit, the most accurate candidate whose sure gap is within it, group by group.
 
-    The gap runs from the lowest to the highest FPR among the `limited_groups`. The choice is made
-    on train; the test figures show how well it holds. A classifier flags the probabilities above
-    its `threshold`. Flagging nobody has no gap, so every limit can be met.
+    Train is divided into rows to fit and rows to validate. A candidate must keep the limit on both,
+    and the best balanced accuracy on the second decides. `held_on_test` says whether the limit also
+    held on the test rows. A classifier flags the probabilities above its `threshold`; flagging
+    nobody has no gap, so every limit can be met.
     """
-    cells = materialize(to_cells(split_rows, [SPLIT, GROUP]))
-    train = cells.where(IS_TRAIN)
-    positives, negatives = (size or 0 for size in train.agg(*class_sums()).first())
-    means = _means_of_negatives(train, max(MIN_NEGATIVES, MIN_SHARE_OF_NEGATIVES * negatives))
-    spread = np.cov(list(means.values()), rowvar=False, bias=True) if len(means) > 1 else 0.0
-    variants = {
-        f"gap_penalty_{strength:07.2f}": Variant(
-            extra_penalty=strength * (positives + negatives) * spread
-        )
-        for strength in strengths
-    }
-    models = fit_together(train, SPLIT, variants).get("train", {})
-
-    limited = F.col(GROUP).isin(list(means))
-    candidates = (
-        threshold_sweep(score_with_each(cells, models), [RUN, SPLIT, GROUP])
-        .groupBy(RUN, F.expr("threshold_pct / 100 AS threshold"))
-        .agg(*_figures("train", limited), *_figures("test", limited))
+    cells = materialize(to_cells(with_validation(split_rows), [SPLIT, GROUP]))
+    fitted = cells.where(f"{SPLIT} = 'fit'")
+    rows, groups = fitted.selectExpr(
+        "sum(positives + negatives)", f"count(DISTINCT struct({GROUP}))"
+    ).first()
+    spread = (rows or 0) * _spread_of_negatives(fitted)
+    variants = {f"gap_penalty_{s:07.2f}": Variant(extra_penalty=s * spread) for s in strengths}
+    models = fit_together(fitted, SPLIT, variants).get("fit", {})
+
+    sweep = threshold_sweep(score_with_each(cells, models), [RUN, SPLIT, GROUP])
+    sweep = materialize(sweep.withColumn("threshold", F.col("threshold_pct") / 100))
+    candidates = sweep.groupBy(RUN, "threshold").agg(
+        *[figure for side in SIDES for figure in _figures(side, margin_in_deviations(groups))]
+    )
+    merit = F.expr(
+        f"struct(-coalesce(validation_balanced_accuracy, 0), fit_sure_gap, {RUN}, threshold)"
     )
-    merit = F.expr(f"struct(-train_balanced_accuracy, train_fpr_gap, {RUN}, threshold)")
-    report = (
+    chosen = (
         candidates.withColumn("gap_limit", F.explode(F.lit([float(limit) for limit in limits])))
-        .where("train_fpr_gap <= gap_limit")
+        .where("greatest(fit_sure_gap, validation_sure_gap) <= gap_limit")
         .groupBy("gap_limit")
         .agg(F.min_by(F.struct(*candidates.columns), merit).alias("best"))
-        .select("gap_limit", F.lit(len(means)).alias("limited_groups"), "best.*")
+        .select("gap_limit", "best.*", F.expr("best.test_sure_gap <= gap_limit AS held_on_test"))
     )
+    by_group = sweep.join(F.broadcast(chosen), [RUN, "threshold"]).groupBy(*chosen.columns, GROUP)
+    report = by_group.agg(*[figure for side in SIDES for figure in _group_figures(side)])
     return TradeOff(report, models)
 
 
-def _means_of_negatives(cells: DataFrame, at_least: float) -> dict[str, list[float]]:
-    """The mean features of the negatives in each known group that has `at_least` so many."""
-    means = ", ".join(f"try_divide(sum(negatives * {name}), sum(negatives))" for name in FEATURES)
-    groups = (
-        cells.where(F.isnotnull(GROUP))
-        .groupBy(GROUP)
-        .agg(F.sum("negatives").alias("size"), F.expr(f"array({means}) AS means"))
-        .where(F.col("size") >= at_least)
+def with_validation(split_rows: DataFrame) -> DataFrame:
+    """The rows with `split` as 'fit', 'validation' or 'test'."""
+    train = split_rows.where(IS_TRAIN).drop(SPLIT)
+    divided = stratified_split(train, VALIDATION_SHARE, SEED + 1)
+    renamed = divided.withColumn(SPLIT, F.expr(f"if({IS_TEST}, 'validation', 'fit')"))
+    return renamed.unionByName(split_rows.where(IS_TEST))
+
+
+def margin_in_deviations(groups: int) -> float:
+    """About how far chance alone takes the most extreme of this many rates."""
+    return math.sqrt(2 * math.log(max(groups, 1)))
+
+
+def _spread_of_negatives(cells: DataFrame) -> np.ndarray:
+    """The covariance of the groups' mean features, each weighted by the root of its negatives."""
+    means = [F.expr(f"sum(negatives * {name}) / sum(negatives) AS {name}") for name in FEATURES]
+    weight = F.expr("sqrt(sum(negatives)) AS weight")
+    groups = materialize(cells.where("negatives > 0").groupBy(GROUP).agg(weight, *means))
+    centre = groups.selectExpr(
+        *[f"sum(weight * {name}) / sum(weight)" for name in FEATURES]
+    ).first()
+    distances = ", ".join(f"{name} - {sql_double(at or 0)}" for name, at in zip(FEATURES, centre))
+    products = (
+        groups.selectExpr("weight", f"array({distances}) AS distances")
+        .selectExpr("*", "posexplode(distances) AS (i, x)")
+        .selectExpr("*", "posexplode(distances) AS (j, y)")
+        .groupBy("i", "j")
+        .agg(F.expr("sum(weight * x * y) / sum(weight)"))
     )
-    return {row[GROUP]: row.means for row in sorted(groups.collect())}
-
+    spread = np.zeros((len(FEATURES), len(FEATURES)))
+    for i, j, covariance in products.collect():
+        spread[i, j] = covariance
+    return spread
+
+
+def _figures(side: str, z: float) -> list[Column]:
+    """Aggregates over the groups of one candidate."""
+    here = f"FILTER (WHERE {SPLIT} = '{side}')"
+    rated = f"FILTER (WHERE {SPLIT} = '{side}' AND negatives > 0)"
+    z, squared = sql_double(z), sql_double(z * z)
+    reach = f"{z} * sqrt(fp * (1 - fpr) + {squared} / 4)"
+    low, high = (f"(fp + {squared} / 2 {sign} {reach}) / (negatives + {squared})" for sign in "-+")
+    fpr = f"try_divide(sum(fp) {here}, sum(negatives) {here})"
+    fnr = f"try_divide(sum(fn) {here}, sum(positives) {here})"
+    return [
+        F.expr(f"coalesce(max(fpr) {rated} - min(fpr) {rated}, 0) AS {side}_fpr_gap"),
+        F.expr(f"greatest(max({low}) {rated} - min({high}) {rated}, 0) AS {side}_sure_gap"),
+        F.expr(f"1 - ({fpr} + {fnr}) / 2 AS {side}_balanced_accuracy"),
+    ]
 
-def _figures(side: str, limited: Column) -> list[Column]:
-    def share(errors: str, size: str) -> Column:
-        sums = [f"sum({name}) FILTER (WHERE {SPLIT} = '{side}')" for name in (errors, size)]
-        return F.try_divide(*map(F.expr, sums))
 
-    fpr, fnr = share("fp", "negatives"), share("fn", "positives")
-    group_fpr = F.when(limited & F.expr(f"{SPLIT} = '{side}' AND negatives > 0"), F.col("fpr"))
+def _group_figures(side: str) -> list[Column]:
+    here = f"FILTER (WHERE {SPLIT} = '{side}')"
     return [
-        F.coalesce(F.max(group_fpr) - F.min(group_fpr), F.lit(0.0)).alias(f"{side}_fpr_gap"),
-        (1 - (fpr + fnr) / 2).alias(f"{side}_balanced_accuracy"),
-        fpr.alias(f"{side}_fpr"),
-        fnr.alias(f"{side}_fnr"),
+        F.expr(f"coalesce(sum(negatives + positives) {here}, 0) AS {side}_n"),
+        F.expr(f"coalesce(sum(negatives) {here}, 0) AS {side}_negatives"),
+        F.expr(f"try_divide(sum(fp) {here}, sum(negatives) {here}) AS {side}_fpr"),
     ]

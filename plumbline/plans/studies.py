@@ -48,6 +48,7 @@ def fairness_constrained_training(
 ) -> DataFrame:
     """Show what accuracy is left under ever tighter limits on the gap between the groups' FPRs.
 
+    There is one row per limit and group, with the limit's figures and the group's own size and FPR.
     The classifiers are stored as a table of saved models, under the run ids in the report.
     """
     report, models = train_within_gap_limits(inputs.split_rows(spark, data_dir))

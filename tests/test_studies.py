@@ -10,10 +10,12 @@ from pytest import approx
 from plumbline.models import constrained, logistic
 from plumbline.models.linear import load_models
 from plumbline.models.studies import FEATURE_FAMILIES, adjusted_group_odds, cross_validate
-from plumbline.plans import studies
+from plumbline.operators.features import to_cells
+from plumbline.operators.splitting import stratified_split
+from plumbline.plans import inputs, studies
 from plumbline.sources.store import Store
 from tests.plain_numpy import ALL_FEATURES, Logistic, minimize, pairwise_auc, sigmoid, split_rows
-from tests.support import by_key, groups_of, model_rows, run_sql, stated_frame
+from tests.support import by_key, groups_of, model_rows, run_sql, stated_frame, to_pandas
 
 
 def close(value):
@@ -152,38 +154,91 @@ def test_groups_that_differ_only_after_a_nul_character_stay_apart(spark):
     assert odds["a\0b"].odds_ratio == 1 < odds["a\0c"].odds_ratio
 
 
+def gaps_and_accuracy(side, flags, z):
+    """The plain and the sure gap between all groups' FPRs, and the balanced accuracy."""
+    flags = pd.Series(flags, side.index)
+    groups = flags[side.label == 0].groupby(side.race[side.label == 0], dropna=False)
+    n, fpr = groups.size().to_numpy(), groups.mean().to_numpy()
+    centre = (fpr + z**2 / (2 * n)) / (1 + z**2 / n)
+    margin = z * np.sqrt(fpr * (1 - fpr) / n + z**2 / (4 * n**2)) / (1 + z**2 / n)
+    sure_gap = max((centre - margin).max() - (centre + margin).min(), 0)
+    return np.ptp(fpr), sure_gap, (flags == side.label).groupby(side.label).mean().mean()
+
+
 def test_constrained_training_keeps_its_limits_and_beats_moving_the_threshold(
     spark, data_dir, tmp_path
 ):
-    report = studies.fairness_constrained_training(spark, data_dir, str(tmp_path))
-    rows = sorted(report.collect(), reverse=True)
+    report = to_pandas(studies.fairness_constrained_training(spark, data_dir, str(tmp_path)))
     models = load_models(Store(spark, tmp_path).table("gap_models").read())
-    train, test = split_rows(data_dir)
-    negatives = train[train.label == 0]
-    sizes = negatives.race.value_counts()
-    limited = sizes.index[sizes >= max(100, len(negatives) / 100)]
-
-    def gap_and_accuracy(side, flags):
-        flags = pd.Series(flags, side.index)
-        fprs = flags[side.label == 0].groupby(side.race).mean()[limited]
-        return np.ptp(fprs), (flags == side.label).groupby(side.label).mean().mean()
-
-    plain = Logistic(train).probability(train)
-    by_threshold = [gap_and_accuracy(train, plain > percent / 100) for percent in range(101)]
-
+    sides = groups_of(
+        to_pandas(constrained.with_validation(inputs.split_rows(spark, data_dir))), "split"
+    )
+    z = constrained.margin_in_deviations(sides["fit"].race.nunique(dropna=False))
+    plain = Logistic(sides["fit"])
+    by_threshold = [
+        [gaps_and_accuracy(side, plain.probability(side) > pct / 100, z) for pct in range(101)]
+        for side in (sides["fit"], sides["validation"])
+    ]
+
+    rows = list(report.drop_duplicates("gap_limit").sort_values("gap_limit")[::-1].itertuples())
     assert [row.gap_limit for row in rows] == list(constrained.GAP_LIMITS)
     for row in rows:
         model = models[row.run_id]
-        assert row.limited_groups == len(limited)
-        assert row.train_fpr_gap <= row.gap_limit
-        for name, side in {"train": train, "test": test}.items():
+        groups = groups_of(report[report.gap_limit == row.gap_limit], "race")
+        assert max(row.fit_sure_gap, row.validation_sure_gap) <= row.gap_limit
+        assert row.held_on_test == (row.test_sure_gap <= row.gap_limit)
+        for name, side in sides.items():
             scaled = (side[ALL_FEATURES].to_numpy() - model.means) / model.scales
             flags = sigmoid(scaled @ model.coefs + model.intercept) > row.threshold
-            reported = row[f"{name}_fpr_gap"], row[f"{name}_balanced_accuracy"]
-            assert reported == approx(gap_and_accuracy(side, flags))
-        threshold_only = max(accuracy for gap, accuracy in by_threshold if gap <= row.gap_limit)
-        assert row.train_balanced_accuracy >= threshold_only - 1e-12
-    accuracies = [row.train_balanced_accuracy for row in rows]
+            figures = ("fpr_gap", "sure_gap", "balanced_accuracy")
+            reported = [getattr(row, f"{name}_{figure}") for figure in figures]
+            assert reported == approx(gaps_and_accuracy(side, flags, z))
+            for group, part in groups_of(side.assign(flag=flags)[side.label == 0], "race").items():
+                own = groups[group][[f"{name}_negatives", f"{name}_fpr"]].iloc[0]
+                assert list(own) == approx([len(part), part.flag.mean()])
+        threshold_only = max(
+            validation[2]
+            for fit, validation in zip(*by_threshold)
+            if max(fit[1], validation[1]) <= row.gap_limit
+        )
+        assert row.validation_balanced_accuracy >= threshold_only - 1e-12
+    accuracies = [row.validation_balanced_accuracy for row in rows]
     assert accuracies == sorted(accuracies, reverse=True)
-    assert rows[-1].test_fpr_gap < rows[0].test_fpr_gap
+    assert rows[-1].test_sure_gap < max(rows[0].test_sure_gap, rows[-1].gap_limit)
     assert rows[-1].test_balanced_accuracy > 0.5
+
+
+def test_a_tiny_group_and_the_null_group_are_limited_and_reported(spark):
+    # The young are at risk. One group of 0.5% has only young people, and the null group only old.
+    rows = spark.range(40_000).selectExpr(
+        "id",
+        "CASE id % 200 WHEN 0 THEN 'tiny' WHEN 1 THEN NULL ELSE 'most' END AS race",
+        "CASE id % 200 WHEN 0 THEN 20D WHEN 1 THEN 60D ELSE 18 + id % 47 END AS age",
+        "int(pmod(xxhash64(id), 100) < if(age < 35, 40, 10)) AS label",
+        *[f"0D AS {name}" for name in ALL_FEATURES[1:]],
+    )
+    trade_off = constrained.train_within_gap_limits(stratified_split(rows), (1.0, 0.1), (0.0, 64.0))
+    report = by_key(trade_off.report, "gap_limit", "race")
+    assert report[1.0, "tiny"].test_fpr - report[1.0, None].test_fpr == 1
+    assert np.ptp([report[0.1, group].test_fpr for group in ("tiny", None, "most")]) < 0.15
+    assert sum(report[0.1, "tiny"][f"{side}_n"] for side in constrained.SIDES) == 200
+
+
+def test_many_groups_are_fitted_like_few(spark):
+    random = np.random.default_rng(2)
+    races, ages = np.r_[[0] * 100, random.integers(1, 300, 1400)], random.integers(18, 70, 1500)
+    flagged = random.random(1500) < sigmoid(races % 3 - ages / 40)
+    rows = model_rows(
+        spark, [(int(f), 0, f"g{r}", int(a)) for f, r, a in zip(flagged, races, ages)]
+    )
+    others = np.unique(races)[1:]
+    columns = np.column_stack([races[:, None] == others, ages / ages.std()])
+    expected = np.exp(minimize(columns, flagged, np.ones(1500), c=1)[: len(others)])
+    odds = by_key(adjusted_group_odds(rows, "id"), "race")
+    assert [odds[f"g{race}"].odds_ratio for race in others] == approx(expected, rel=1e-6)
+
+
+def test_a_huge_mean_does_not_hide_the_spread(spark):
+    ages = [10**9 + age for age in range(18, 58)]
+    rows = model_rows(spark, [(age, age % 3 % 2, "a", age) for age in ages])
+    assert logistic.fit_logistic(to_cells(rows)).scales[0] == approx(np.std(ages), rel=1e-8)
