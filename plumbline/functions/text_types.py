@@ -9,6 +9,9 @@ _INTEGER = r"[+-]?[0-9]++"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _INT_RANGE = (-(2**31), 2**31 - 1)
 
+# Ends the name of a column that holds another column's original text.
+AS_WRITTEN = "__as_written"
+
 # One bit for each type that text can have besides 'string', narrowest first.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8}
 
@@ -46,6 +49,13 @@ def convert(value: Column, source: str, target: str) -> Column:
     return parse_text(value.cast("string"), target)
 
 
+def loses_text(parsed_as: str, target: str) -> bool:
+    """Whether parsing text as one type loses spelling that typing it as `target` depends on."""
+    if parsed_as in ("string", target):
+        return False
+    return parsed_as == "double" or target == "string"
+
+
 def narrowest_type(text: Column) -> Column:
     """Aggregate: the name of the first type that fits every non-null text, else 'string'."""
     int_bit, bigint_bit, double_bit, date_bit = _TYPE_BITS.values()

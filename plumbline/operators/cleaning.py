@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.columns import as_column, names_where, nulls_last_key, quoted
 from plumbline.functions.numbers import percentage
-from plumbline.functions.text_types import convert
+from plumbline.functions.text_types import AS_WRITTEN, convert
 from plumbline.operators.joins import lookup_join
 from plumbline.schema import BASELINE, BASELINE_RANGE, ID, OUTCOME, SILVER_TYPES, SILVER_VALUES
 
@@ -32,7 +32,14 @@ def is_valid_record() -> Column:
 def enforce_types(
     rows: DataFrame, types: Mapping[str, str] = SILVER_TYPES, lenient: bool = False
 ) -> DataFrame:
-    """Give columns their declared types. A misfit fails the job, or becomes null if `lenient`."""
+    """Give columns their declared types. A misfit fails the job, or becomes null if `lenient`.
+
+    A column that comes with its text as written is typed from that text.
+    """
+    written = {name: name + AS_WRITTEN for name in types if name + AS_WRITTEN in rows.columns}
+    if written:
+        texts = {name: as_column(text) for name, text in written.items()}
+        rows = rows.withColumns(texts).drop(*written.values())
     current = dict(rows.dtypes)
 
     def typed(name: str) -> Column:

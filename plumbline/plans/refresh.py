@@ -1,15 +1,18 @@
 """The stages that build Bronze, Silver and Gold, and the one entry point that runs them all."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.operators import profiling
 from plumbline.operators.cleaning import clean, enforce_types, reconcile_rows
 from plumbline.operators.features import to_gold
 from plumbline.operators.joins import stack_named
-from plumbline.schema import BASELINE, GROUP, OUTCOME, PRIORS, SILVER_TYPES
+from plumbline.schema import BASELINE, EXPORT_TYPES, GROUP, OUTCOME, PRIORS, SILVER_TYPES
 from plumbline.sources.csv_files import read_inferred
-from plumbline.sources.lakehouse import Lakehouse
+from plumbline.sources.lakehouse import STREAMED_BRONZE, Lakehouse
+from plumbline.sources.workspace import exists
 
 # The columns whose nulls are watched, by the name of their count.
 KEY_COLUMNS = {
@@ -39,13 +42,30 @@ def refresh_layers(lake: Lakehouse, csv_dir: str, resume: bool = False) -> DataF
 
 def build_bronze(lake: Lakehouse, csv_dir: str, load_no: int) -> DataFrame:
     """Replace Bronze with the files' rows under inferred types, and check that none was lost."""
-    rows, lines = read_inferred(lake.spark, csv_dir)
+    rows, lines = read_inferred(lake.spark, csv_dir, EXPORT_TYPES)
     bronze = lake.write("bronze", rows, load_no)
     if (stored := bronze.count()) != lines:
         raise RuntimeError(f"Bronze holds {stored} rows, but the files have {lines} data lines")
     return bronze
 
 
+def stored_bronze(lake: Lakehouse) -> DataFrame | None:
+    """Silver's columns of the records that batch loads and streams have landed, if any have."""
+    parts = [lake.read("bronze")] if lake.table("bronze").exists() else []
+    if exists(lake.spark, streamed := lake.path(STREAMED_BRONZE)):
+        schema = ", ".join(f"{name} {kind}" for name, kind in SILVER_TYPES.items())
+        parts.append(lake.spark.read.load(streamed, lake.file_format, schema))
+    typed = [
+        enforce_types(rows, SILVER_TYPES, lenient=True).select(*SILVER_TYPES) for rows in parts
+    ]
+    return reduce(DataFrame.union, typed) if typed else None
+
+
+def received_before(day: str) -> Column:
+    """Whether a record was loaded before this day began."""
+    return F.col("received_at") < F.lit(day).cast("timestamp_ntz")
+
+
 def build_silver(lake: Lakehouse, bronze: DataFrame, load_no: int) -> DataFrame:
     """Replace Silver from stored Bronze. A value that misfits its Silver type counts as null."""
     return lake.write("silver", clean(enforce_types(bronze, SILVER_TYPES, lenient=True)), load_no)

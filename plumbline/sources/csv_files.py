@@ -1,17 +1,19 @@
 """Folders of CSV files that share one header."""
 
 import csv
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import as_column, quoted
-from plumbline.functions.text_types import narrowest_type, parse_text
+from plumbline.functions.text_types import AS_WRITTEN, loses_text, narrowest_type, parse_text
 
 # Quotes inside a quoted field are doubled, and a line may have any number of surplus fields.
 CSV_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "1000000"}
-FOLDER_OPTIONS = {**CSV_DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
 LINES_PER_PART = 100_000
 
@@ -21,12 +23,36 @@ def read_text_columns(spark: SparkSession, folder: str) -> DataFrame:
 
     A repeated header name gets its zero-based position appended. Empty and absent fields are null.
     """
-    return spark.read.options(**FOLDER_OPTIONS).csv(folder)
+    header = read_header(spark, folder)
+    uses = Counter(name.lower() for name in header)
+    names = [
+        name if name and uses[name.lower()] == 1 else f"{name or '_c'}{place}"
+        for place, name in enumerate(header)
+    ]
+    return split_lines(spark.read.text(folder, recursiveFileLookup=True), names)
+
+
+def split_lines(lines: DataFrame, names: Sequence[str], *more: Column) -> DataFrame:
+    """The fields of each `value` of a text source or stream, but for empty lines and the header.
+
+    Spark's CSV source would also skip a line of blanks, and nothing that was delivered may be lost.
+    """
+    schema = ", ".join(f"{quoted(name)} string" for name in names)
+    parsed = F.inline(F.array(F.from_csv("value", schema, CSV_DIALECT)))
+    fields = lines.where("value <> ''").select(parsed, *more)
+    names_itself = [
+        F.coalesce(as_column(name), F.lit("_c")).isin(name, name.removesuffix(str(place)))
+        for place, name in enumerate(names)
+    ]
+    return fields.where(~reduce(and_, names_itself))
 
 
 def read_header(spark: SparkSession, folder: str) -> list[str]:
     """The header's names as written, repeats included."""
-    first_line = spark.read.text(folder, recursiveFileLookup=True).first()
+    lines = spark.read.text(folder, recursiveFileLookup=True)
+    first_line = lines.where("_metadata.file_block_start = 0 AND value <> ''").first()
+    if first_line is None:
+        raise FileNotFoundError(f"There is no CSV file with a header in {folder}")
     return next(csv.reader([first_line.value]))
 
 
@@ -54,15 +80,24 @@ def infer_types(fields: DataFrame) -> DataFrame:
     )
 
 
-def read_inferred(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
-    """The files under `folder` with inferred column types, and the number of their data lines."""
+def read_inferred(
+    spark: SparkSession, folder: str, declared: Mapping[str, str] | None = None
+) -> tuple[DataFrame, int]:
+    """The files under `folder` with inferred column types, and the number of their data lines.
+
+    Where a column's `declared` type needs more than the inferred one keeps, as in telling 7.0 from
+    7, its text is kept too, in `<column>__as_written`.
+    """
     fields = read_text_columns(spark, folder)
     columns = sorted(infer_types(fields).collect())
-    typed = [
-        parse_text(as_column(column.column_name), column.inferred_type).alias(column.column_name)
-        for column in columns
+    inferred = {column.column_name: column.inferred_type for column in columns}
+    typed = [parse_text(as_column(name), kind).alias(name) for name, kind in inferred.items()]
+    texts = [
+        as_column(name).alias(name + AS_WRITTEN)
+        for name, kind in (declared or {}).items()
+        if name in inferred and loses_text(inferred[name], kind)
     ]
-    return fields.select(*typed), columns[0].lines
+    return fields.select(*typed, *texts), columns[0].lines
 
 
 def restore_files(
@@ -84,11 +119,8 @@ def restore_files(
         .distinct()
         .join(lines.where(is_header).select("file_id", "line_no", "line_text"), "file_id")
     )
-    # CSV readers skip a line of blanks; in quotes it is the same one-field record, and is kept.
-    kept_text = F.regexp_replace("line_text", r"\A([\x00-\x20]++)\z", '"$1"')
     (
         parts.where(~is_header)
-        .withColumn("line_text", kept_text)
         .unionByName(headers)
         .withColumn("file_id", F.concat_ws("_", "file_id", "part"))
         .repartition("file_id")

@@ -5,17 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import quoted
 from plumbline.operators.cleaning import clean, enforce_types
 from plumbline.operators.features import to_gold
 from plumbline.schema import EXPORT_TYPES, ID
-from plumbline.sources.csv_files import FOLDER_OPTIONS
+from plumbline.sources.csv_files import split_lines
+from plumbline.sources.lakehouse import STREAMED_BRONZE
 from plumbline.sources.store import Store
 from plumbline.sources.tables import SCHEMAS
 from plumbline.streaming.running import append_to, read_landing, upsert_into
 
-# Where a file's path carries its id.
-FILE_ID_PATTERN = r".*file_id=(-?\d+)"
+# Where a file's path carries its id: after `file_id=`, or else as the last number in its name.
+FILE_ID_PATTERN = r"(?:^.*file_id=|(?<!\d)(?=\d+[^/\d]*$))(-?\d+)"
 
 
 def append_bronze(
@@ -25,12 +25,11 @@ def append_bronze(
     file_id_pattern: str = FILE_ID_PATTERN,
 ) -> DataFrame:
     """Append the rows of new CSV files to Bronze, with their `source_file` and its `file_id`."""
-    as_text = ", ".join(f"{quoted(name)} string" for name in types)
-    fields = read_landing(store.spark, landing, as_text, "csv", **FOLDER_OPTIONS)
-    sourced = fields.withColumn("source_file", F.col("_metadata.file_path")).withColumn(
-        "file_id", F.regexp_extract("source_file", file_id_pattern, 1).try_cast("bigint")
-    )
-    return append_to(enforce_types(sourced, types, lenient=True), store, "bronze_stream")
+    lines = read_landing(store.spark, landing, "value string", "text")
+    fields = split_lines(lines, list(types), F.col("_metadata.file_path").alias("source_file"))
+    file_id = F.regexp_extract("source_file", file_id_pattern, 1).try_cast("bigint")
+    typed = enforce_types(fields.withColumn("file_id", file_id), types, lenient=True)
+    return append_to(typed, store, STREAMED_BRONZE)
 
 
 def refresh_gold(store: Store, landing: str) -> DataFrame:
