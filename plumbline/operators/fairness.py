@@ -16,6 +16,7 @@ from plumbline.functions.columns import as_column, names_where
 from plumbline.functions.decisions import predicted_class
 from plumbline.functions.numbers import rate, rounded_rate
 from plumbline.kernels.resampling import bootstrap_rate_interval
+from plumbline.operators.joins import lookup_join
 from plumbline.operators.metrics import (
     class_sums,
     confusion_counts,
@@ -49,10 +50,10 @@ def group_error_rates(
 
 
 def false_positive_ranking(
-    rows: DataFrame, flag: Column, label: str = LABEL, group: str = GROUP
+    rows: DataFrame, flag: Column, label: str = LABEL, group: str = GROUP, weight: str = "1"
 ) -> DataFrame:
     """The known groups ranked by their unrounded FPR. A group without negatives stays, at 0."""
-    counts = confusion_counts(rows.where(F.isnotnull(group)), [group], flag, label)
+    counts = confusion_counts(rows.where(F.isnotnull(group)), [group], flag, label, weight)
     report = counts.selectExpr(group, "fp + tn AS negatives", "fp").withColumn(
         "fpr", rounded_rate("fp", "negatives")
     )
@@ -95,7 +96,7 @@ def disparity_ratios(rows: DataFrame, keys: Sequence[str], group: str = GROUP) -
     other = own.withColumnsRenamed({name: f"other_{name}" for name in (group, "n", *rates)})
     ratios = [F.try_divide(name, f"other_{name}").alias(f"{name}_ratio") for name in rates]
     return (
-        own.join(other, list(keys))
+        lookup_join(own.repartition(*keys, group), other, keys)
         .where(f"{group} <> other_{group}")
         .select(*keys, group, f"other_{group}", "n", "other_n", *ratios)
     )

@@ -97,16 +97,23 @@ def leaderboard(runs: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def confusion_counts(
-    rows: DataFrame, keys: Sequence[str], flag: Column | None = None, label: str = LABEL
+    rows: DataFrame,
+    keys: Sequence[str],
+    flag: Column | None = None,
+    label: str = LABEL,
+    weight: str = "1",
 ) -> DataFrame:
-    """`n`, `tn`, `fp`, `fn` and `tp` within `keys`, of the predicted class or of a 0/1 `flag`."""
+    """`n`, `tn`, `fp`, `fn` and `tp` within `keys`, of the predicted class or of a 0/1 `flag`.
+
+    `weight` may name a column that says for how many rows each stands.
+    """
     cells = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
     counts = [
-        F.expr(f"count_if({label} = {truth} AND _flag = {flagged}) AS {name}")
+        F.expr(f"sum(if({label} = {truth} AND _flag = {flagged}, {weight}, 0)) AS {name}")
         for name, (truth, flagged) in cells.items()
     ]
     decided = rows.withColumn("_flag", predicted_class() if flag is None else flag)
-    return decided.groupBy(*keys).agg(F.count("*").alias("n"), *counts)
+    return decided.groupBy(*keys).agg(F.expr(f"sum({weight}) AS n"), *counts)
 
 
 def binary_f1(

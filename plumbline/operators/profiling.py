@@ -1,6 +1,7 @@
 """Profiles of a table: its shape, gaps, distributions and correlations.
 
-Each is one aggregation over all its columns, so only a few numbers per task are shuffled.
+Each is one aggregation over all its columns, so only a few numbers per task are shuffled. Those
+that take a `weight` can share one table of `distinct_rows` instead of each reading all rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,11 +17,19 @@ from plumbline.operators.joins import with_blank_row
 from plumbline.operators.ordering import rank_report
 from plumbline.schema import BASELINE, GROUP, OUTCOME
 from plumbline.sources.tables import small_frame
+from plumbline.sources.workspace import materialize
+
+WEIGHT = "_rows"
 
 # A sketch keeps the 2^14 smallest hashes: exact below that many values, about 0.8% error above.
 _SKETCH_BITS = 14
 
 
+def distinct_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct values of these columns, materialised, with their number of rows as `WEIGHT`."""
+    return materialize(rows.groupBy(*map(quoted, columns)).agg(F.count("*").alias(WEIGHT)))
+
+
 def table_profile(rows: DataFrame) -> DataFrame:
     """One row per column with its position and type, beside the size of the table."""
     types = [name.removesuffix("_ntz") for _, name in rows.dtypes]
@@ -37,9 +46,9 @@ def table_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def class_distribution(rows: DataFrame, label: str = OUTCOME) -> DataFrame:
+def class_distribution(rows: DataFrame, label: str = OUTCOME, weight: str = "1") -> DataFrame:
     """Rows per label, and their percentage of all rows, unlabelled ones included."""
-    counts = rows.groupBy(as_column(label).alias("label")).agg(F.count("*").alias("n"))
+    counts = rows.groupBy(as_column(label).alias("label")).agg(F.expr(f"sum({weight}) AS n"))
     share = percentage("n", F.sum("n").over(Window.partitionBy()), 1)
     return counts.withColumn("pct", share).where(F.isnotnull("label"))
 
@@ -111,12 +120,17 @@ def describe_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
-def outcome_by_group(rows: DataFrame, group: str = GROUP, label: str = OUTCOME) -> DataFrame:
+def outcome_by_group(
+    rows: DataFrame, group: str = GROUP, label: str = OUTCOME, weight: str = "1"
+) -> DataFrame:
     """The known groups, ranked by the mean of their labels."""
     counts = (
         rows.where(F.isnotnull(group))
         .groupBy(group)
-        .agg(F.count(label).alias("n"), F.coalesce(F.sum(label), F.lit(0)).alias("total"))
+        .agg(
+            F.expr(f"sum(nvl2({label}, {weight}, 0)) AS n"),
+            F.expr(f"sum(nvl2({label}, {label} * {weight}, 0)) AS total"),
+        )
     )
     return rank_report(counts, F.try_divide("total", "n"), group).select(
         group,
@@ -127,7 +141,9 @@ def outcome_by_group(rows: DataFrame, group: str = GROUP, label: str = OUTCOME)
     )
 
 
-def histogram(rows: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFrame:
+def histogram(
+    rows: DataFrame, columns: Sequence[str], bins: int = 30, weight: str = "1"
+) -> DataFrame:
     """Equal-width bins over each column's finite values, empty bins included.
 
     Bins hold their lower edge, and the last also its upper one. A constant column spans ±0.5.
@@ -154,14 +170,15 @@ def histogram(rows: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFr
         + int(guess < {bins - 1} AND value >= low + (guess + 1) * width)"""
     binned = (
         rows.select(
+            F.expr(f"bigint({weight}) AS n"),
             as_rows(
                 {"column_name": name, "value": values[name], "low": lo, "width": (hi - lo) / bins}
                 for name, (lo, hi) in spans.items()
-            )
+            ),
         )
         .where(F.isnotnull("value"))
         .withColumn("guess", F.expr(f"least(int((value - low) / width), {bins - 1})"))
-        .selectExpr("column_name", f"{bin_no} AS bin_no", "1L AS n")
+        .selectExpr("column_name", f"{bin_no} AS bin_no", "n")
     )
     return (
         empty_bins.unionByName(binned, allowMissingColumns=True)
@@ -170,25 +187,37 @@ def histogram(rows: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFr
     )
 
 
-def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def correlation_matrix(
+    rows: DataFrame, columns: Sequence[str], weight: str | None = None
+) -> DataFrame:
     """Pearson's r for every ordered pair of columns, over the rows where both have a value.
 
-    r is null where it is undefined: with fewer than two such rows, or a constant column.
+    r is null where it is undefined: with fewer than two such rows, or a constant column. Equal rows
+    are counted first, and each pair is centred on its own means before anything is squared.
     """
+    if weight is None:
+        rows, weight = distinct_rows(rows, columns), WEIGHT
     values = _present_values(rows.select(*map(quoted, columns)))
     pairs = [
         f"struct({a} AS a, {b} AS b, double({values[a]}) AS x, double({values[b]}) AS y)"
         for a, b in combinations_with_replacement(range(len(columns)), 2)
     ]
+    points = (
+        with_blank_row(rows)
+        .selectExpr(f"inline(array({', '.join(pairs)}))", f"{weight} AS w")
+        .selectExpr(
+            "a", "b", "nvl2(y, x, NULL) AS x", "nvl2(x, y, NULL) AS y", "nvl2(x + y, w, 0) AS w"
+        )
+    )
+    centre = "if(min({0}) = max({0}), min({0}), try_divide(sum(w * {0}), sum(w))) AS mean_{0}"
+    centres = points.groupBy("a", "b").agg(*[F.expr(centre.format(name)) for name in "xy"])
+    product = "sum(w * ({0} - mean_{0}) * ({1} - mean_{1}))".format
+    spread = f"sqrt({product('x', 'x')} * {product('y', 'y')})"
     names = F.lit(list(columns))
     return (
-        with_blank_row(rows)
-        .selectExpr(f"inline(array({', '.join(pairs)}))")
+        points.join(F.broadcast(centres), ["a", "b"])
         .groupBy("a", "b")
-        .agg(
-            F.regr_count("x", "y").alias("n"),
-            F.expr("try_divide(regr_sxy(x, y), sqrt(regr_sxx(x, y) * regr_syy(x, y))) AS r"),
-        )
+        .agg(F.sum("w").alias("n"), F.expr(f"try_divide({product('x', 'y')}, {spread}) AS r"))
         .selectExpr("explode(array_distinct(array(a, b))) AS one", "a + b AS both", "n", "r")
         .select(
             F.get(names, "one").alias("column_a"),

@@ -2,35 +2,50 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from plumbline.functions.decisions import baseline_flag
 from plumbline.functions.numbers import rate
 from plumbline.operators import ordering, profiling
+from plumbline.operators.cleaning import enforce_types
 from plumbline.operators.fairness import false_positive_ranking
 from plumbline.operators.joins import stack_named
 from plumbline.plans import inputs
 from plumbline.plans.refresh import SUMMARY_COLUMNS
-from plumbline.schema import BASELINE, GROUP, OUTCOME, PRIORS
+from plumbline.schema import BASELINE, EXPORT_TYPES, GROUP, OUTCOME, PRIORS
+from plumbline.session import run_together
+from plumbline.sources.csv_files import read_text_columns
 from plumbline.sources.store import Store
 from plumbline.sources.tables import read_as_stored, small_frame
+from plumbline.sources.workspace import materialize
 
 NUMERIC_COLUMNS = ("age", "juv_fel_count", "juv_misd_count", PRIORS, BASELINE)
 
 
 def explore_raw_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store all exploration reports, and return their unrounded headline figures by section."""
-    raw = read_as_stored(spark, data_dir, "screenings")
-    reports = Store(spark, out_dir).report(
-        table_profile=profiling.table_profile(raw),
-        class_distribution=profiling.class_distribution(raw),
-        missing_values=profiling.missing_profile(raw),
-        outcome_by_group=profiling.outcome_by_group(raw),
-        baseline_fpr=false_positive_ranking(raw, baseline_flag(), OUTCOME),
-        histograms=profiling.histogram(raw, NUMERIC_COLUMNS),
-        correlations=profiling.correlation_matrix(raw, [*NUMERIC_COLUMNS, OUTCOME]),
+    return _explore(Store(spark, out_dir), read_as_stored(spark, data_dir, "screenings"))
+
+
+def explore_csv_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Explore the delivered files, or those in `csv_dir`, before any layer exists.
+
+    The section 'unreadable' counts the fields that are filled but do not fit their column's type.
+    """
+    fields = read_text_columns(spark, csv_dir or inputs.delivered_files(spark, data_dir))
+    filled = Observation()
+    counted = fields.observe(filled, *[F.count(name).alias(name) for name in EXPORT_TYPES])
+    records = materialize(enforce_types(counted, EXPORT_TYPES, lenient=True))
+    readable = records.agg(*map(F.count, EXPORT_TYPES)).first()
+    lost = [(name, filled.get[name] - count) for name, count in zip(EXPORT_TYPES, readable)]
+    unreadable = [("unreadable", name, count) for name, count in lost if count]
+    figures = _explore(Store(spark, out_dir), records)
+    return figures.union(
+        small_frame(spark, unreadable, "section string, item string, figure double")
     )
-    return _headline_figures(spark, reports)
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +100,30 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe_numeric(inputs.gold(spark, data_dir), SUMMARY_COLUMNS)
 
 
+def _explore(store: Store, records: DataFrame) -> DataFrame:
+    """One scan counts missing values, and one the distinct rows that all other reports rest on."""
+    correlated, weight = [*NUMERIC_COLUMNS, OUTCOME], profiling.WEIGHT
+
+    def of_all_columns() -> dict[str, DataFrame]:
+        return store.report(
+            table_profile=profiling.table_profile(records),
+            missing_values=profiling.missing_profile(records),
+        )
+
+    def of_distinct_rows() -> dict[str, DataFrame]:
+        rows = profiling.distinct_rows(records, [*correlated, GROUP])
+        return store.report(
+            class_distribution=profiling.class_distribution(rows, weight=weight),
+            outcome_by_group=profiling.outcome_by_group(rows, weight=weight),
+            baseline_fpr=false_positive_ranking(rows, baseline_flag(), OUTCOME, weight=weight),
+            histograms=profiling.histogram(rows, NUMERIC_COLUMNS, weight=weight),
+            correlations=profiling.correlation_matrix(rows, correlated, weight),
+        )
+
+    wide, narrow = run_together(store.spark, of_all_columns, of_distinct_rows)
+    return _headline_figures(store.spark, wide | narrow)
+
+
 def _headline_figures(spark: SparkSession, reports: Mapping[str, DataFrame]) -> DataFrame:
     """Figures from the stored reports' exact counts, without another pass over the records."""
     size = reports["table_profile"].first()
