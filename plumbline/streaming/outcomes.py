@@ -1,25 +1,32 @@
 """Following up screenings as outcome reports land."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.decisions import baseline_flag
 from plumbline.operators.cleaning import filter_range
-from plumbline.operators.fairness import with_error_rates
+from plumbline.operators.fairness import CONFUSION, with_error_rates
 from plumbline.operators.joins import lookup_join
 from plumbline.operators.merging import USABLE_REPORT, latest_reports
 from plumbline.operators.metrics import confusion_counts
 from plumbline.schema import BASELINE, GROUP, ID, LABEL, OUTCOME
+from plumbline.session import run_together
 from plumbline.sources.store import Store
-from plumbline.sources.tables import SCHEMAS
-from plumbline.streaming.running import append_to, first_arrivals, on_updates, read_landing
+from plumbline.sources.tables import SCHEMAS, small_frame
+from plumbline.sources.workspace import materialize, scratch_area
+from plumbline.streaming.batches import BUCKET, BatchTable, with_bucket
+from plumbline.streaming.running import for_each_batch, read_landing
 
 FOLLOW_UP_DAYS = 730
 
-# A case with this many reports is busy. The reports of the busiest are spread over several tasks.
-BUSY_REPORTS = 10_000
-MAX_BUSY_CASES = 1_000
-BUSY_SALTS = 64
+_SCREENING = (ID, "screening_date", BASELINE)
+_SCREENINGS = f"{ID} bigint, screening_date date, {BASELINE} int"
+_REPORTS = f"{ID} bigint, report_id bigint, outcome int, report_date date"
+_MATCHES = f"""
+    report_id bigint, screening_date date, {BASELINE} int, {ID} bigint, outcome int,
+    days_after int"""
+_CASES = f"{ID} bigint, {GROUP} string, {BASELINE} int, {LABEL} int, batch_id bigint"
+_COUNTS = ", ".join([f"{GROUP} string", *[f"{name} bigint" for name in (*CONFUSION, "batch_id")]])
 
 
 def match_outcomes(
@@ -27,78 +34,108 @@ def match_outcomes(
 ) -> DataFrame:
     """Append each usable report with each distinct screening of its case up to `days` before it.
 
-    Either side may arrive first, however late.
+    Either side may arrive first, however late. Both are stored, and each batch joins what is new on
+    one side to the other. Hot cases are found anew in every such join and spread over its tasks.
     """
     spark = store.spark
-    busy = _busy_cases(store, reports_landing)
-    salts = F.when(F.col(ID).isin(busy.cases), busy.salts).otherwise(1)
-    screenings = (
+    screenings = BatchTable(store, "matched_screenings", _SCREENINGS)
+    reports = BatchTable(store, "matched_reports", _REPORTS)
+    matches = BatchTable(store, "outcome_matches", _MATCHES)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        now, before, so_far = [batch_id], range(batch_id), range(batch_id + 1)
+        with scratch_area(spark) as area:
+            landed = materialize(batch, area)
+            seen = landed.where("report_id IS NULL").select(*_SCREENING)
+            known = screenings.read(before, _buckets_of(seen))
+            unseen = seen.distinct().join(known, list(_SCREENING), "left_anti")
+            reported = landed.where("report_id IS NOT NULL").drop("screening_date", BASELINE)
+            screened_buckets, reported_buckets = run_together(
+                spark,
+                lambda: screenings.add(batch_id, unseen),
+                lambda: reports.add(batch_id, reported),
+            )
+            all_screenings = screenings.read(so_far, reported_buckets)
+            old_reports = reports.read(before, screened_buckets)
+            of_new_reports, of_new_screenings = run_together(
+                spark,
+                lambda: _matched(reports.read(now), all_screenings, area),
+                lambda: _matched(old_reports, screenings.read(now), area),
+            )
+            found = of_new_reports.union(of_new_screenings)
+            matches.add(batch_id, found.where(f"days_after BETWEEN 0 AND {days}"))
+
+    landing_screenings = (
         filter_range(read_landing(spark, screenings_landing, SCHEMAS["screenings"]))
         .where(F.isnotnull("screening_date"))
-        .select(ID, "screening_date", BASELINE)
+        .select(*_SCREENING)
     )
-    screenings = first_arrivals(screenings, screenings.columns).withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    reports = (
+    landing_reports = (
         read_landing(spark, reports_landing, SCHEMAS["outcome_reports"])
         .where(USABLE_REPORT)
-        .withColumn("salt", F.pmod(F.hash("report_id"), salts))
-    )
-    matches = (
-        reports.join(screenings, [ID, "salt"])
-        .selectExpr(
-            "report_id",
-            "screening_date",
-            BASELINE,
-            ID,
-            f"{OUTCOME} AS outcome",
-            "datediff(to_date(reported_at), screening_date) AS days_after",
-        )
-        .where(f"days_after BETWEEN 0 AND {days}")
+        .selectExpr(ID, "report_id", f"{OUTCOME} AS outcome", "to_date(reported_at) AS report_date")
     )
-    return append_to(matches, store, "outcome_matches")
+    both = landing_screenings.unionByName(landing_reports, allowMissingColumns=True)
+    for_each_batch(both, store, "outcome_matches", apply)
+    return matches.read()
 
 
 def audit_outcomes(store: Store, silver: DataFrame, landing: str) -> DataFrame:
-    """Keep the baseline's error rates by group current. A case's last report gives its label."""
+    """Keep the baseline's error rates by group current. A case's last report gives its label.
+
+    A batch moves only the cases that it reports on, from their old cell of the counts to their new
+    one. If `silver` was stored by `id_bucket`, only the buckets of those cases are read.
+    """
     spark = store.spark
-    cases, audit = store.table("followed_cases", [ID]), store.table("outcome_audit")
+    cases, audit = BatchTable(store, "followed_cases", _CASES), store.table("outcome_audit")
+
+    def stored_counts() -> DataFrame:
+        if not audit.exists():
+            return small_frame(spark, [], _COUNTS)
+        return audit.read().drop("fpr", "fnr")
+
+    def apply(latest: DataFrame, batch_id: int) -> None:
+        with scratch_area(spark) as area:
+            labels = latest.selectExpr(
+                ID, f"report.{OUTCOME} AS {LABEL}", f"{batch_id}L AS batch_id"
+            )
+            labels = materialize(labels, area)
+            near = with_bucket(silver).where(F.col(BUCKET).isin(*_buckets_of(labels)))
+            buckets = cases.add(batch_id, near.select(ID, GROUP, BASELINE).join(labels, ID))
+        counts = stored_counts()
+        if counts.where(F.col("batch_id") >= batch_id).isEmpty():
+            moves = _moves(cases.read([batch_id]), cases.read(range(batch_id), buckets))
+            totals = counts.drop("batch_id").unionByName(moves).groupBy(GROUP)
+            totals = totals.agg(*[F.sum(name).alias(name) for name in CONFUSION]).where("n > 0")
+            audit.replace(with_error_rates(totals).selectExpr("*", f"{batch_id}L AS batch_id"))
 
-    def followed(latest: DataFrame) -> DataFrame:
-        labels = latest.selectExpr(ID, f"report.{OUTCOME} AS {LABEL}")
-        return lookup_join(silver.select(ID, GROUP, BASELINE), labels, [ID])
+    stream = latest_reports(read_landing(spark, landing, SCHEMAS["outcome_reports"]))
+    for_each_batch(stream, store, "outcome_audit", apply)
+    return with_error_rates(stored_counts().drop("batch_id"))
 
-    def error_rates(labelled: DataFrame) -> DataFrame:
-        return with_error_rates(confusion_counts(labelled, [GROUP], baseline_flag()))
 
-    def apply(latest: DataFrame) -> None:
-        cases.upsert(followed(latest))
-        audit.replace(error_rates(cases.read()))
+def _buckets_of(rows: DataFrame) -> list[int]:
+    return [row[BUCKET] for row in with_bucket(rows).select(BUCKET).distinct().collect()]
 
-    stream = latest_reports(read_landing(spark, landing, SCHEMAS["outcome_reports"]))
-    on_updates(stream, store, "outcome_audit", apply)
-    if audit.exists():
-        return audit.read()
-    return error_rates(followed(spark.createDataFrame([], stream.schema)))
 
+def _matched(reports: DataFrame, screenings: DataFrame, area: str) -> DataFrame:
+    """Each report with each screening of its case. A case has few screenings but any reports."""
+    reported = screenings.join(reports.select(ID).distinct(), ID, "left_semi")
+    return lookup_join(reports, reported, [ID], area=area).selectExpr(
+        "report_id",
+        "screening_date",
+        BASELINE,
+        ID,
+        "outcome",
+        "datediff(report_date, screening_date) AS days_after",
+    )
 
-def _busy_cases(store: Store, reports_landing: str) -> Row:
-    """The busy `cases` among the reports present at the first start, and their `salts`.
 
-    They decide where join state lives, so they are stored and stay the same on every restart.
-    """
-    table = store.table("checkpoints/outcome_matches_busy_cases")
-    if table.exists():
-        return table.read().first()
-    busy = (
-        store.spark.read.schema(SCHEMAS["outcome_reports"])
-        .parquet(reports_landing, recursiveFileLookup=True)
-        .groupBy(ID)
-        .count()
-        .where(f"count >= {BUSY_REPORTS}")
-        .orderBy(F.desc("count"))
-        .limit(MAX_BUSY_CASES)
-        .agg(F.collect_list(ID).alias("cases"), F.lit(BUSY_SALTS).alias("salts"))
+def _moves(changed: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The counts of the changed cases, less those of their last earlier state."""
+    last = F.max_by(F.struct(*earlier.columns), "batch_id").alias("last")
+    replaced = earlier.join(changed, ID, "left_semi").groupBy(ID).agg(last).select("last.*")
+    signed = changed.withColumn("sign", F.lit(1)).unionByName(
+        replaced.withColumn("sign", F.lit(-1))
     )
-    return table.replace(busy).first()
+    return confusion_counts(signed, [GROUP], baseline_flag(), weight="sign")

@@ -25,8 +25,6 @@ _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # One database per partition for a join, instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _STARTING = threading.Lock()
 
@@ -69,16 +67,15 @@ def append_to(
 def upsert_into(stream: DataFrame, store: Store, name: str, key: Sequence[str]) -> DataFrame:
     """Upsert a streaming aggregate's changed rows into a table; return all that this now holds."""
     table = store.table(name, key)
-    on_updates(stream, store, name, table.upsert)
+    for_each_batch(stream, store, name, lambda changed, _: table.upsert(changed))
     return table.read() if table.exists() else store.spark.createDataFrame([], stream.schema)
 
 
-def on_updates(
-    stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame], None]
+def for_each_batch(
+    stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, int], object]
 ) -> None:
-    """Hand each batch's changed aggregates to `apply`. After a crash it may see a batch twice."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
-    _catch_up(writer, store, name)
+    """Hand each batch's new or changed rows and its id to `apply`. After a crash one may repeat."""
+    _catch_up(stream.writeStream.outputMode("update").foreachBatch(apply), store, name)
 
 
 def _catch_up(writer: DataStreamWriter, store: Store, name: str) -> None:

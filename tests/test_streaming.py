@@ -1,16 +1,20 @@
 """Streaming jobs give the same rows after a crash between writing a batch and recording it."""
 
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
 import pytest
 
+from plumbline.operators import joins
 from plumbline.plans import inputs, replays
 from plumbline.session import run_together
 from plumbline.sources.store import Store
 from plumbline.streaming import outcomes
+from plumbline.streaming.batches import BatchTable
 from plumbline.streaming.replay import Replay, run_replay
-from tests.support import assert_same_rows, stated
+from tests.awkward_data import write_table
+from tests.support import assert_same_rows, plan_of, stated, tuples
 
 REPLAYS = [
     replays.stream_bronze_append,
@@ -47,7 +51,8 @@ def test_every_batch_may_run_twice(spark, awkward_dir, monkeypatch):
 
 @pytest.mark.parametrize("first", ["screenings", "reports"])
 def test_either_side_may_arrive_first(spark, awkward_dir, tmp_path, monkeypatch, first):
-    monkeypatch.setattr(outcomes, "BUSY_REPORTS", 20)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     store = Store(spark, tmp_path)
     screenings = Replay.of_rows(inputs.screenings(spark, awkward_dir))
     reports = Replay.of_rows(inputs.outcome_reports(spark, awkward_dir))
@@ -56,3 +61,61 @@ def test_either_side_may_arrive_first(spark, awkward_dir, tmp_path, monkeypatch,
             side.deliver(delivery)
         matches = outcomes.match_outcomes(store, screenings.landing, reports.landing)
     assert_same_rows(matches, stated("stream_outcome_match", awkward_dir))
+
+
+def land_reports(folder, first_id, *reports):
+    day = datetime(2024, 1, 2)
+    rows = [
+        {"report_id": number, "id": case, "is_violent_recid": outcome, "reported_at": day}
+        for number, (case, outcome) in enumerate(reports, first_id)
+    ]
+    write_table(folder / f"{first_id}.parquet", "outcome_reports", rows)
+    return str(folder)
+
+
+def test_a_case_that_turns_hot_later_is_spread_over_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    store, screenings = Store(spark, tmp_path / "out"), tmp_path / "screenings"
+    screening = {"id": 7, "screening_date": date(2024, 1, 1), "v_decile_score": 3}
+    write_table(screenings / "a.parquet", "screenings", [screening])
+    outcomes.match_outcomes(store, str(screenings), land_reports(tmp_path / "reports", 0, (7, 1)))
+
+    salts, join = [], joins._null_safe_join
+
+    def watched(left, right, keys, how):
+        if "_salt" in keys:
+            salts.append(left.select("_salt").distinct().count())
+        return join(left, right, keys, how)
+
+    monkeypatch.setattr(joins, "_null_safe_join", watched)
+    reports = land_reports(tmp_path / "reports", 1, *[(7, 0)] * 200)
+    assert outcomes.match_outcomes(store, str(screenings), reports).count() == 201
+    assert max(salts) == 20
+
+
+def test_an_audit_batch_counts_only_the_cases_that_it_changes(spark, tmp_path, monkeypatch):
+    store, landing = Store(spark, tmp_path / "out"), tmp_path / "reports"
+    silver = spark.range(100).selectExpr("id", "'a' AS race", "9 AS v_decile_score")
+    outcomes.audit_outcomes(store, silver, land_reports(landing, 0, *[(n, 0) for n in range(100)]))
+
+    counted, count = [], outcomes.confusion_counts
+
+    def watched(rows, *arguments, **options):
+        counted.append(rows.count())
+        return count(rows, *arguments, **options)
+
+    monkeypatch.setattr(outcomes, "confusion_counts", watched)
+    audit = outcomes.audit_outcomes(store, silver, land_reports(landing, 100, (5, 1)))
+    assert tuples(audit) == [("a", 100, 0, 99, 0, 1, 1.0, 0.0)]
+    assert counted == [2]
+
+
+def test_a_batch_table_opens_only_the_buckets_asked_for(spark, tmp_path):
+    table = BatchTable(Store(spark, tmp_path), "t", "id bigint")
+    (bucket,) = table.add(0, spark.range(1))
+    assert table.add(0, spark.range(100)) == {bucket}
+    table.add(1, spark.range(1, 100))
+    near = table.read(buckets=[bucket])
+    assert (0,) in tuples(near) and near.count() < 20
+    assert "id_bucket" in plan_of(near).partition("PartitionFilters")[2]
