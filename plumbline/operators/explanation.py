@@ -165,7 +165,12 @@ def _entry(name: str) -> str:
 def _with_ranked(rows: DataFrame, model: LinearModel, key: str) -> DataFrame:
     """The key and `ranked`: the row's contributions by descending size, ties by feature name."""
     entries = ", ".join(
-        f"struct(-rint(abs(phi_{name}) * 1e{TIE_DIGITS}) AS size, {_entry(name)})"
+        f"struct(-{_rounded(f'abs(phi_{name})')} AS size, {_entry(name)})"
         for name in model.features
     )
     return _with_phis(rows, model).selectExpr(key, f"sort_array(array({entries})) AS ranked")
+
+
+def _rounded(size: str) -> str:
+    """SQL that rounds a size for comparing. From 2²³ up, doubles are coarser than that already."""
+    return f"if({size} < {2**23}, rint({size} * 1e{TIE_DIGITS}) / 1e{TIE_DIGITS}, {size})"
