@@ -5,16 +5,20 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumbline.models.linear import LinearModel, load_model
 from plumbline.models.registry import Registry
+from plumbline.plans import stages
 from plumbline.plans.catalog import all_jobs
-from plumbline.plans.refresh import refresh_layers
+from plumbline.plans.exploration import explore_csv_files
+from plumbline.plans.refresh import build_bronze, refresh_layers
 from plumbline.session import build_session
 from plumbline.sources.lakehouse import Lakehouse
 from plumbline.sources.store import Store
+from plumbline.sources.tables import small_frame
 from plumbline.sources.workspace import exists
-from plumbline.streaming.layers import append_bronze, refresh_gold
+from plumbline.streaming.layers import FILE_ID_PATTERN, append_bronze, refresh_gold
 from plumbline.streaming.outcomes import audit_outcomes, match_outcomes
 from plumbline.streaming.requests import answer_stream, monitor_stream
 
@@ -27,7 +31,11 @@ _OPTION_HELP = {
     "landing": "folder in which new files land",
     "reports": "folder in which outcome reports land",
     "models": "table of saved models, or the output folder of a training job",
-    "run_id": "run whose linear model is served",
+    "run_id": "run whose model is served",
+    "layer": "bronze, silver or gold",
+    "version": "number of a stored version",
+    "keep": "how many of the latest versions to keep",
+    "file_id_pattern": "regular expression whose first group is a file's id in its path",
 }
 
 
@@ -49,6 +57,54 @@ def refresh(spark: SparkSession, csv: str, out: str, resume: bool = False) -> Da
     return refresh_layers(Lakehouse(spark, out), csv, resume)
 
 
+def explore(spark: SparkSession, csv: str, out: str) -> DataFrame:
+    """Profile a folder of CSV files without loading it."""
+    return explore_csv_files(spark, csv, out, csv_dir=csv)
+
+
+def bronze(spark: SparkSession, csv: str, out: str) -> DataFrame:
+    """Replace Bronze from a folder of CSV files."""
+    lake = Lakehouse(spark, out)
+    return build_bronze(lake, csv, lake.next_load())
+
+
+def silver(spark: SparkSession, out: str) -> DataFrame:
+    """Replace Silver from stored Bronze."""
+    return stages.silver_from_bronze(Lakehouse(spark, out))
+
+
+def gold(spark: SparkSession, out: str) -> DataFrame:
+    """Replace Gold from stored Silver."""
+    return stages.gold_from_silver(Lakehouse(spark, out))
+
+
+def train(spark: SparkSession, out: str) -> DataFrame:
+    """Train the three classifiers on stored Gold, and list the new runs."""
+    run_ids = stages.train_from_gold(Lakehouse(spark, out))
+    return runs(spark, out).where(F.col("run_id").isin(*run_ids.values()))
+
+
+def compare(spark: SparkSession, out: str) -> DataFrame:
+    """Rank and audit all runs in the log."""
+    return stages.compare_logged_runs(Registry(Store(spark, out))).orderBy("rank_no")
+
+
+def changes(spark: SparkSession, layer: str, out: str) -> DataFrame:
+    """List what each stored version of Silver or Gold changed."""
+    return stages.list_changes(Lakehouse(spark, out), layer)
+
+
+def restore(spark: SparkSession, layer: str, version: int, out: str) -> DataFrame:
+    """Make an earlier version of a layer the current one."""
+    return Lakehouse(spark, out).restore(layer, version)
+
+
+def expire(spark: SparkSession, layer: str, keep: int, out: str) -> DataFrame:
+    """Expire old versions of a layer, and list the folders that can now be removed."""
+    folders = Store(spark, out).table(layer).expire(keep)
+    return small_frame(spark, [(folder,) for folder in folders], "removable_folder string")
+
+
 def runs(spark: SparkSession, out: str) -> DataFrame:
     """List the training runs with their ids and hold-out metrics, latest first."""
     return Registry(Store(spark, out)).runs().orderBy("logged_at", ascending=False)
@@ -59,9 +115,11 @@ def history(spark: SparkSession, out: str) -> DataFrame:
     return Lakehouse(spark, out).history().orderBy("written_at", ascending=False)
 
 
-def stream_bronze(spark: SparkSession, landing: str, out: str) -> DataFrame:
+def stream_bronze(
+    spark: SparkSession, landing: str, out: str, file_id_pattern: str = FILE_ID_PATTERN
+) -> DataFrame:
     """Append newly landed CSV files to Bronze."""
-    return append_bronze(Store(spark, out), landing)
+    return append_bronze(Store(spark, out), landing, file_id_pattern=file_id_pattern)
 
 
 def stream_gold(spark: SparkSession, landing: str, out: str) -> DataFrame:
@@ -96,7 +154,16 @@ def stream_audit(spark: SparkSession, reports: str, out: str) -> DataFrame:
 
 COMMANDS = (
     run,
+    explore,
     refresh,
+    bronze,
+    silver,
+    gold,
+    train,
+    compare,
+    changes,
+    restore,
+    expire,
     runs,
     history,
     stream_bronze,
@@ -117,7 +184,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             print(f"{name:31}{_summary(job)}")
         return
     rows = options.pop("show")
-    command(spark or build_session(), **options).show(rows, truncate=40)
+    result = command(spark or build_session(), **options)
+    result.show(rows, truncate=40 if len(result.columns) > 1 else False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -141,8 +209,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     flag, text = "--" + parameter.name.replace("_", "-"), _OPTION_HELP[parameter.name]
     if parameter.default is False:
         parser.add_argument(flag, action="store_true", help=text)
+    elif parameter.default is parameter.empty:
+        parser.add_argument(flag, required=True, type=parameter.annotation, help=text)
     else:
-        parser.add_argument(flag, required=parameter.default is parameter.empty, help=text)
+        parser.add_argument(flag, default=parameter.default, help=text)
 
 
 def _summary(function: Callable) -> str:

@@ -52,6 +52,23 @@ def superseding_rows(stored: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def changed_rows(older: DataFrame, newer: DataFrame, key: str = ID) -> DataFrame:
+    """The keys whose rows differ, with their `change_kind` and newer row, or the deleted one.
+
+    Only the columns that both tables have are compared and returned. Null equals null.
+    """
+    values = F.struct(*[name for name in newer.columns if name in older.columns and name != key])
+    old = older.select(F.col(key).alias("old_key"), values.alias("old"))
+    new = newer.select(F.col(key).alias("new_key"), values.alias("new"))
+    kind = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
+    return (
+        old.join(new, F.expr("old_key <=> new_key"), "full")
+        .where("NOT old <=> new")
+        .withColumn("shown", F.coalesce("new", "old"))
+        .select(F.coalesce("new_key", "old_key").alias(key), kind.alias("change_kind"), "shown.*")
+    )
+
+
 def latest_reports(reports: DataFrame) -> DataFrame:
     """Each case's last usable report, ties to the highest report id. It works on streams too."""
     return (

@@ -1,4 +1,6 @@
-"""Answering scoring requests and intake forms. Nothing here shuffles or keeps state."""
+"""Answering scoring requests and intake forms. A linear model needs no shuffle and no state."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,14 +8,18 @@ from pyspark.sql import functions as F
 from plumbline.functions.decisions import percent_text, risk_decision, risk_label
 from plumbline.functions.numbers import round_half_even
 from plumbline.models.linear import LinearModel
+from plumbline.models.trees import TreeModel
 from plumbline.operators.features import with_form_features
 from plumbline.operators.validation import check_requests
-from plumbline.schema import PROBABILITY
+from plumbline.schema import FEATURES, PROBABILITY, RUN
 
 STATUS = "status"
 IS_ACCEPTED = f"{STATUS} = 'accepted'"
 IS_REJECTED = f"{STATUS} = 'rejected'"
 RESPONSE = ("request_id", "risk_score", "prediction", "risk_label")
+ASSESSMENT = f"""
+    form_id bigint, probability double, risk_percent string, prediction int, risk_label string,
+    base_value double, {", ".join(f"phi_{name} double" for name in FEATURES)}"""
 
 
 def status() -> Column:
@@ -21,25 +27,53 @@ def status() -> Column:
     return F.expr(f"if(is_valid, 'accepted', 'rejected') AS {STATUS}")
 
 
+def response() -> list[Column]:
+    """The rounded score, the decision and its wording; all null without a probability."""
+    decision = F.when(F.isnotnull(PROBABILITY), risk_decision())
+    return [
+        round_half_even(PROBABILITY, 4).alias("risk_score"),
+        decision.alias("prediction"),
+        F.when(decision.isNotNull(), risk_label(decision)).alias("risk_label"),
+    ]
+
+
 def score_requests(requests: DataFrame, model: LinearModel) -> DataFrame:
     """Checked requests with the `probability` of their values as sent; null for a rejected one."""
-    checked = check_requests(requests, model.features)
-    return checked.withColumn(PROBABILITY, F.when(F.col("is_valid"), model.probability()))
+    return _score_checked(check_requests(requests, model.features), model)
 
 
-def answer_requests(requests: DataFrame, model: LinearModel) -> DataFrame:
+def answer_requests(requests: DataFrame, model: LinearModel | TreeModel) -> DataFrame:
     """One answer per request: the response if it is accepted, else its `bad_fields` and `body`."""
-    accepted = F.col("is_valid")
-    return score_requests(requests, model).select(
-        "request_id",
-        round_half_even(PROBABILITY, 4).alias("risk_score"),
-        F.when(accepted, risk_decision()).alias("prediction"),
-        F.when(accepted, risk_label(risk_decision())).alias("risk_label"),
-        "bad_fields",
-        F.when(~accepted, F.col("body")).alias("body"),
-        status(),
+    return answer_checked(check_requests(requests, model.features), model)
+
+
+def answer_checked(checked: DataFrame, model: LinearModel | TreeModel) -> DataFrame:
+    """Like `answer_requests`, for requests that have been checked already."""
+    rejected_body = F.expr("if(is_valid, NULL, body) AS body")
+    scored = _score_checked(checked, model)
+    return scored.select("request_id", *response(), "bad_fields", rejected_body, status())
+
+
+def compare_decisions(
+    rows: DataFrame, models: Mapping[str, LinearModel], rivals: Mapping[str, str | None]
+) -> DataFrame:
+    """Per model, the rows that it calls `high_risk` and those `flipped` against any rival."""
+    names = {run_id: f"decision_{place}" for place, run_id in enumerate(models)}
+    decided = rows.select(
+        *[risk_decision(model.probability()).alias(names[key]) for key, model in models.items()]
     )
 
+    def counts(run_id: str) -> Column:
+        own, rival = F.col(names[run_id]), rivals[run_id]
+        flipped = F.lit(None) if rival is None else F.count_if(own != F.col(names[rival]))
+        return F.struct(
+            F.lit(run_id).alias(RUN),
+            F.count_if(own == 1).alias("high_risk"),
+            flipped.cast("bigint").alias("flipped"),
+        )
+
+    return decided.agg(F.array(*map(counts, models)).alias("counts")).select(F.inline("counts"))
+
 
 def assess_forms(forms: DataFrame, model: LinearModel, density_cap: int | None = None) -> DataFrame:
     """Score, decision and explanation of valid forms, against the model's own means."""
@@ -53,3 +87,9 @@ def assess_forms(forms: DataFrame, model: LinearModel, density_cap: int | None =
         F.lit(model.intercept).alias("base_value"),
         *contributions,
     )
+
+
+def _score_checked(checked: DataFrame, model: LinearModel | TreeModel) -> DataFrame:
+    return model.score(checked).withColumn(
+        PROBABILITY, F.expr(f"if(is_valid, {PROBABILITY}, NULL)")
+    )

@@ -13,6 +13,7 @@ from plumbline.plans import (
     features,
     ingestion,
     layers,
+    lifecycle,
     monitoring,
     quality,
     replays,
@@ -33,6 +34,7 @@ AREAS = (
     audits,
     explanations,
     serving,
+    lifecycle,
     monitoring,
     replays,
 )

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.functions.numbers import TIE_DIGITS, round_half_even
 from plumbline.models.linear import MARGIN
+from plumbline.models.registry import Registry
 from plumbline.operators import calibration, metrics
 from plumbline.plans import inputs
 from plumbline.schema import BASELINE, COURT, GROUP, ID, PROBABILITY, RUN
 from plumbline.sources.store import Store
 from plumbline.sources.tables import read_table
-from plumbline.sources.workspace import materialize
+from plumbline.sources.workspace import exists, materialize
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +34,19 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store a leaderboard of all logged runs: their parameters, AUC and F1, ranked by AUC."""
-    runs = read_table(spark, data_dir, "model_runs")
-    board = metrics.leaderboard(runs, inputs.predictions(spark, data_dir))
-    return Store(spark, out_dir).table("leaderboard").replace(board)
+    """Store a leaderboard of all logged runs: their parameters, AUC and F1, ranked by AUC.
+
+    Runs that were trained into `out_dir` are ranked with them.
+    """
+    store = Store(spark, out_dir)
+    runs = read_table(spark, data_dir, "model_runs").select(RUN, "model_type", "params")
+    log = read_table(spark, data_dir, "run_predictions")
+    if exists(spark, store.path("runs")):
+        registry = Registry(store)
+        runs = runs.union(registry.runs().select(runs.columns))
+        log = log.union(registry.logged_predictions())
+    board = metrics.leaderboard(runs, metrics.usable_predictions(log))
+    return store.table("leaderboard").replace(board)
 
 
 def roc_pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,9 +93,14 @@ def requests(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> D
     return log.select("request_id", *carry, "body").distinct()
 
 
+def checked_requests(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:
+    """Each request once, with the verdict of the type check and its features as sent."""
+    return check_requests(requests(spark, data_dir, carry))
+
+
 def valid_requests(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:
-    """The requests that pass the type check, with their features as sent."""
-    return check_requests(requests(spark, data_dir, carry)).where("is_valid")
+    """The requests that pass the type check."""
+    return checked_requests(spark, data_dir, carry).where("is_valid")
 
 
 def checked_forms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,21 @@
 """Jobs that write and update the stored layers, starting from the typed raw records."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.operators import merging
-from plumbline.plans import inputs
-from plumbline.plans.refresh import build_gold, build_silver, report_on_gold, report_on_silver
+from plumbline.plans import inputs, stages
+from plumbline.plans.refresh import (
+    build_gold,
+    build_silver,
+    received_before,
+    report_on_gold,
+    report_on_silver,
+    stored_bronze,
+)
 from plumbline.schema import ID, OUTCOME
+from plumbline.session import run_together
 from plumbline.sources.lakehouse import Lakehouse
-from plumbline.sources.store import Store
 
 # The days on which the yearly refreshes were due, and the day from which Silver is merged into.
 REFRESH_DAYS = ("2023-01-01", "2024-01-01")
@@ -32,19 +39,31 @@ def layer_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def silver_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store Silver, one row per case with a label and a baseline score, and its quality reports."""
+    """Store Silver, one row per case with a label and a baseline score, and its quality reports.
+
+    It is built from the Bronze layer in `out_dir`, or from the raw records if there is none.
+    """
     lake = Lakehouse(spark, out_dir)
-    bronze = inputs.screenings(spark, data_dir)
-    silver = build_silver(lake, bronze, lake.next_load())
+    if (bronze := stored_bronze(lake)) is None:
+        bronze = inputs.screenings(spark, data_dir)
+    silver = build_silver(lake, bronze, lake.load_for("silver"))
     report_on_silver(lake, bronze, silver)
     return silver
 
 
 def gold_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store Silver and, from it, Gold: every case with the five engineered features."""
+    """Store Gold: every case of stored Silver with the five engineered features.
+
+    Silver is built first if it is not there.
+    """
     lake = Lakehouse(spark, out_dir)
-    load_no = lake.next_load()
-    silver = build_silver(lake, inputs.screenings(spark, data_dir), load_no)
+    load_no = lake.load_for("gold")
+    if not lake.table("silver").exists():
+        bronze = stored_bronze(lake)
+        build_silver(
+            lake, inputs.screenings(spark, data_dir) if bronze is None else bronze, load_no
+        )
+    silver = lake.read("silver")
     gold = build_gold(lake, silver, load_no)
     report_on_gold(lake, silver, gold)
     return gold
@@ -53,25 +72,38 @@ def gold_features(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def load_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh all layers as of each refresh day and as of now, and return the trail of writes."""
     lake = Lakehouse(spark, out_dir)
-    records = inputs.screenings(spark, data_dir)
-    loads = [*(records.where(_received_before(day)) for day in REFRESH_DAYS), records]
-    for load_no, received in enumerate(loads, lake.next_load()):
+    for load_no, received in enumerate(_refreshes(spark, data_dir), lake.next_load()):
         bronze = lake.write("bronze", received, load_no)
         build_gold(lake, build_silver(lake, bronze, load_no), load_no)
     return lake.history().drop("written_at")
 
 
+def gold_time_travel(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep: int | None = None
+) -> DataFrame:
+    """Refresh Gold three times, roll the last refresh back, and list what every write changed.
+
+    Given `keep`, all but that many of the latest versions are then expired.
+    """
+    lake = Lakehouse(spark, out_dir)
+    for load_no, received in enumerate(_refreshes(spark, data_dir), lake.next_load()):
+        build_gold(lake, build_silver(lake, received, load_no), load_no)
+    lake.restore("gold", lake.table("gold").versions()[-2])
+    changes = stages.list_changes(lake, "gold")
+    if keep:
+        lake.table("gold").expire(keep)
+    return changes
+
+
 def silver_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the early records, merge in the later ones, and say what that did to each case.
 
     Here the copy that was received last stands, so that a court's correction takes effect.
     """
-    table = Store(spark, out_dir).table("silver_latest", [ID])
-    records, early = inputs.screenings(spark, data_dir), _received_before(FIRST_MERGE_DAY)
-    initial = merging.latest_valid(records.where(early))
-    stored = table.replace(initial.withColumn("change_kind", F.lit("unchanged")))
-    table.upsert(merging.superseding_rows(stored, records.where(~early)))
-    return table.read().drop("received_at")
+    lake = Lakehouse(spark, out_dir)
+    records, early = inputs.screenings(spark, data_dir), received_before(FIRST_MERGE_DAY)
+    stages.start_latest_silver(lake, records.where(early))
+    return stages.merge_into_silver(lake, records.where(~early)).drop("received_at")
 
 
 def outcome_label_merge(
@@ -81,20 +113,22 @@ def outcome_label_merge(
 
     Gold is built first if it is not there. Reports that cannot count are stored apart.
     """
-    store = Store(spark, out_dir)
-    table = store.table("gold", [ID])
-    gold = table.read() if table.exists() else table.replace(inputs.gold(spark, data_dir))
-    reports = inputs.outcome_reports(spark, data_dir)
-    stored = store.replace_all(
-        {
-            "gold": merging.merge_labels(gold, reports),
-            "unmerged_reports": merging.unmerged_reports(gold, reports),
-        }
+    lake = Lakehouse(spark, out_dir)
+    if not lake.table("gold").exists():
+        lake.write("gold", inputs.gold(spark, data_dir), lake.next_load())
+    gold, reports = lake.read("gold"), inputs.outcome_reports(spark, data_dir)
+    merged, _ = run_together(
+        spark,
+        lambda: lake.write(
+            "gold", merging.merge_labels(gold, reports), lake.next_load(), "relabel"
+        ),
+        lambda: lake.table("unmerged_reports").replace(merging.unmerged_reports(gold, reports)),
     )
-    return stored["gold"].selectExpr(
+    return merged.selectExpr(
         ID, "old_label", OUTCOME, "report_id", f"old_label <> {OUTCOME} AS changed"
     )
 
 
-def _received_before(day: str) -> Column:
-    return F.col("received_at") < F.lit(day).cast("timestamp_ntz")
+def _refreshes(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    records = inputs.screenings(spark, data_dir)
+    return [*(records.where(received_before(day)) for day in REFRESH_DAYS), records]

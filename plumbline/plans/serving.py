@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from plumbline.functions import decisions
 from plumbline.functions.numbers import round_half_even
-from plumbline.models.linear import MARGIN, LinearModel, score_with_each
-from plumbline.models.registry import LOGISTIC, Registry
+from plumbline.models.linear import MARGIN, score_with_each
+from plumbline.models.registry import LOGISTIC, Model, Registry
 from plumbline.operators import scoring
 from plumbline.operators.scoring import IS_ACCEPTED, RESPONSE, STATUS
-from plumbline.operators.validation import check_requests
-from plumbline.plans import inputs
+from plumbline.plans import inputs, stages
 from plumbline.schema import COURT, ID, PROBABILITY, RUN
 from plumbline.sources.store import Store
 from plumbline.sources.tables import small_frame
@@ -27,7 +26,7 @@ def validate_types(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Valid requests are stored with typed columns, and rejected ones with their bodies too.
     """
-    checked = check_requests(inputs.requests(spark, data_dir, [COURT, "sent_at"]))
+    checked = inputs.checked_requests(spark, data_dir, [COURT, "sent_at"])
     checked = checked.withColumn("body", F.expr("if(is_valid, NULL, body)"))
     stored = _store_by_status(Store(spark, out_dir), "requests", checked)
     return stored.select("request_id", "is_valid", "bad_fields")
@@ -42,9 +41,12 @@ def validate_domain(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def batch_score(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str = inputs.SERVED_RUN
 ) -> DataFrame:
-    """Answer each valid request with a stored model: risk score, decision and its wording."""
-    model = inputs.saved_model(spark, data_dir, run_id)
-    return _answer(Store(spark, out_dir), inputs.requests(spark, data_dir), model)
+    """Answer each valid request with a stored model: risk score, decision and its wording.
+
+    `run_id` names a run that was trained into `out_dir`, or else a row of `saved_models`.
+    """
+    store = Store(spark, out_dir)
+    return _answer(store, inputs.requests(spark, data_dir), _model(store, data_dir, run_id))
 
 
 def train_and_serve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,10 +61,14 @@ def train_and_serve(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def assess_records(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str = inputs.SERVED_RUN
 ) -> DataFrame:
-    """Give each valid intake form a risk, a decision and what each feature contributed to it."""
-    store, model = Store(spark, out_dir), inputs.saved_model(spark, data_dir, run_id)
-    forms = _store_by_status(store, "forms", inputs.checked_forms(spark, data_dir))
-    return store.table("assessments").replace(scoring.assess_forms(forms.where(IS_ACCEPTED), model))
+    """Give each valid intake form a risk, a decision and what each feature contributed to it.
+
+    `run_id` names a linear run that was trained into `out_dir`, or else a row of `saved_models`.
+    """
+    store = Store(spark, out_dir)
+    return stages.assess(
+        store, inputs.checked_forms(spark, data_dir), _model(store, data_dir, run_id)
+    )
 
 
 def score_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,8 +76,7 @@ def score_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     rows, models = inputs.model_rows(spark, data_dir), inputs.saved_models(spark, data_dir)
     columns = [RUN, ID, MARGIN, PROBABILITY, "prediction"]
     scores = score_with_each(rows, models).withColumn("prediction", decisions.risk_decision())
-    stored = Store(spark, out_dir).table("scores").replace(scores.select(columns), [RUN])
-    return stored.select(columns)
+    return Store(spark, out_dir).table("scores").replace(scores.select(columns), [RUN])
 
 
 def risk_decision(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +105,13 @@ def _store_by_status(store: Store, name: str, checked: DataFrame) -> DataFrame:
     return store.table(name).replace(checked.select("*", scoring.status()), [STATUS])
 
 
-def _answer(store: Store, requests: DataFrame, model: LinearModel) -> DataFrame:
+def _model(store: Store, data_dir: str, run_id: str) -> Model:
+    registry = Registry(store)
+    if registry.has_model(run_id):
+        return registry.load(run_id)
+    return inputs.saved_model(store.spark, data_dir, run_id)
+
+
+def _answer(store: Store, requests: DataFrame, model: Model) -> DataFrame:
     answers = store.table("answers").replace(scoring.answer_requests(requests, model), [STATUS])
     return answers.where(IS_ACCEPTED).select(*RESPONSE)

@@ -12,13 +12,16 @@ FIXED_ROWS = {
     "correlation_matrix": 36,
     "cross_validate_logistic": 20,
     "describe_numeric": 4,
+    "explore_csv_files": 8,
     "explore_raw_data": 8,
     "layer_write": 1,
     "load_history": 9,
+    "log_and_compare_runs": 4,
     "model_comparison": 4,
     "null_counts": 2,
     "partial_dependence": 104,
     "positive_rate": 1,
+    "promote_best_model": 3,
     "row_reconciliation": 1,
     "shap_base_value": 3,
     "table_profile": 20,

@@ -33,6 +33,14 @@ def test_a_table_can_be_replaced_from_its_own_rows(spark, tmp_path, file_format)
     assert first.count() == 2
 
 
+def test_partitioned_tables_keep_their_schema(spark, tmp_path):
+    table = Store(spark, tmp_path).table("t")
+    rows = pairs(spark, (1, "007"), (2, "7")).select("value", "id")
+    for kept in (rows, rows.limit(0)):
+        table.replace(kept, ["value"])
+        assert_same_rows(table.read(), kept)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Store(spark, tmp_path).table("t", ["id"])
     table.replace(pairs(spark, (1, "a")))
@@ -174,7 +182,9 @@ def test_relabelling_keeps_features_and_sets_unusable_reports_aside(spark, awkwa
     layers.outcome_label_merge(spark, awkward_dir, str(tmp_path))
     assert layers.outcome_label_merge(spark, awkward_dir, str(tmp_path)).where("changed").isEmpty()
 
-    store = Store(spark, tmp_path)
+    store = Lakehouse(spark, tmp_path)
+    modes = tuples(store.history().select("load_no", "write_mode"))
+    assert modes == [(1, "overwrite"), (2, "relabel"), (3, "relabel")]
     features = stated("gold_features", awkward_dir).drop_columns("is_violent_recid")
     assert_same_rows(store.table("gold").read().select(features.column_names), features)
     set_aside = """
