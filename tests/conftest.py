@@ -28,12 +28,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_set("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_set("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +53,9 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+def _data_set(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -3,26 +3,46 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from plumbline.plans.catalog import all_jobs
 from plumbline.plans.sql import has_sql
+from plumbline.sources.workspace import materialize
 from tests.support import assert_same_rows, plan_of, stated
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if has_sql(name)}
 UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def assert_plan_scales(rows):
+    plan = plan_of(rows)
+    assert not [step for step in UNWANTED_STEPS if step in plan]
+
+
 def check(spark, name, data_dir):
     result = STATED_JOBS[name](spark, data_dir)
-    plan = plan_of(result)
-    assert not [step for step in UNWANTED_STEPS if step in plan]
+    assert_plan_scales(result)
     assert_same_rows(result, stated(name, data_dir))
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark):
+def written_plans_are_checked():
+    """Most of a job's work lies behind the tables that it writes, in streams' batches too."""
+    start_writing = DataFrameWriter.__init__
+
+    def checked(writer, rows):
+        assert_plan_scales(rows)
+        start_writing(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", checked)
+        yield
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, written_plans_are_checked):
     """The selected checks, run a few at a time: small jobs mostly wait for the scheduler."""
-    items = request.session.items
+    items = [item for item in request.session.items if "checks" in item.fixturenames]
     selected = [item.callspec.params for item in items if item.parent is request.node]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {
@@ -38,3 +58,8 @@ def checks(request, spark):
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 def test_job_returns_the_stated_rows(checks, name, data):
     checks[name, data].result()
+
+
+def test_a_stored_cross_join_would_be_noticed(spark, written_plans_are_checked):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
