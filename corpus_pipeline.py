@@ -15,7 +15,7 @@ from plumbline.sources.tables import read_as_stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, learned from the `labels` table, calls toxic. Null texts are empty."""
+    """Drop what a classifier learned from `labels` calls toxic. Null texts are empty."""
     return ToxicityModel.fit(docs, read_as_stored(spark, sf_dir, "labels")).drop_toxic(docs)
 
 

@@ -2,7 +2,8 @@
 
 Every distinct vector is stored in its nearest list and asks its `probes` nearest lists. There,
 table-lookup distances shortlist the stored vectors, and the exact cosine decides. The shortlist
-allows for each code's own error, so a link is missed only if neither vector probes the other's list.
+allows for each code's own error, so a link is missed only if neither vector probes the other's
+list.
 """
 
 import math

@@ -48,9 +48,9 @@ class SharedEncoder:
 class Encoder:
     """Encodes whole texts without special tokens; their names in a text are ordinary text.
 
-    Word-level and byte-level BPE never merge across the blank or line break that leads a word. Texts
-    are therefore cut there, and the ids of each cut are remembered under its hash. A tokenizer that
-    encodes a probe differently when it is cut is given whole texts instead.
+    Word-level and byte-level BPE never merge across the blank or line break that leads a word.
+    Texts are therefore cut there, and the ids of each cut are remembered under its hash. A
+    tokenizer that encodes a probe differently when it is cut is given whole texts instead.
     """
 
     def __init__(self, definition: str):

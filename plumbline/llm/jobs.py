@@ -49,7 +49,7 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix takes whose sources weigh 1, 2, 3, 1, 2, 3 and so on."""
+    """How many words of each document a mix takes whose sources weigh 1, 2, 3 in turn."""
     docs = _documents(spark, data_dir)
     planned = mixing.with_copies(docs, mix_targets(docs)).select(
         F.monotonically_increasing_id().alias("row_no"),

@@ -1,8 +1,8 @@
 """Language identification by unigram models over the pieces of a fixed, public vocabulary.
 
 Each language has its own probability for every piece. A word's likelihood is the sum over all ways
-to spell it with pieces, and a text's is the product over its words. The probabilities are learned by
-expectation maximisation, one Spark job per step, over the distinct words of each language.
+to spell it with pieces, and a text's is the product over its words. The probabilities are learned
+by expectation maximisation, one Spark job per step, over the distinct words of each language.
 """
 
 import base64
@@ -73,9 +73,9 @@ class LanguageModel:
         """Add `lang_pred` and its `score`, 0 to 1, in place of any columns of those names.
 
         Only the text is read. All languages are equally likely beforehand, and ties go to the first
-        by name. The words of a text are not independent, so the score is the posterior after dividing
-        the log likelihoods by the root of their number. A text that is null or has no letter is
-        `und` with score 0, and so is every text if no language was learned.
+        by name. The words of a text are not independent, so the score is the posterior after
+        dividing the log likelihoods by the root of their number. A text that is null or has no
+        letter is `und` with score 0, and so is every text if no language was learned.
         """
         names = pa.array([*self.languages, UNDETERMINED])
         shared = docs.sparkSession.sparkContext.broadcast((tuple(self.trie), self.log_p))
@@ -143,7 +143,7 @@ def _expected_counts(words: DataFrame, trie: PieceTrie, log_p: np.ndarray) -> np
 
 
 def _smoothed(counts: np.ndarray) -> np.ndarray:
-    """Log probabilities that lean a little on the other languages, so no stray piece is decisive."""
+    """Log probabilities that lean a little on all languages, so no stray piece is decisive."""
     own = counts / np.maximum(counts.sum(axis=0), 1)
     pooled = own.sum(axis=1, keepdims=True) / max(counts.shape[1], 1)
     mixed = own + POOLED_SHARE * pooled + UNIFORM_SHARE / len(counts)
@@ -168,7 +168,7 @@ def _best_languages(
     by_word = np.empty((count, len(words.distinct)))
     for part, lattice in _lattices(words.distinct, trie, count):
         by_word[:, part] = lattice.log_likelihoods(log_p).T
-    by_text = np.stack([row_sums(of_language[words.codes], words.offsets) for of_language in by_word])
+    by_text = np.stack([row_sums(own[words.codes], words.offsets) for own in by_word])
     evidence = by_text / np.sqrt(np.maximum(np.diff(words.offsets), 1))
     scores = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
     has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)

@@ -95,7 +95,9 @@ def _matches(data: np.ndarray, word_ends: np.ndarray, trie: PieceTrie) -> list[n
         starts, links = starts[links >= 0], links[links >= 0]
         pieces = trie.pieces[links]
         is_piece = pieces >= 0
-        found.append((starts[is_piece], np.full(is_piece.sum(), length, np.int16), pieces[is_piece]))
+        found.append(
+            (starts[is_piece], np.full(is_piece.sum(), length, np.int16), pieces[is_piece])
+        )
         goes_on = starts + length < word_ends[starts]
         starts, nodes = starts[goes_on], links[goes_on] + 1
     return [np.concatenate(column) for column in zip(*found)]

@@ -56,9 +56,10 @@ class WordFrequencyModel:
 def score_documents(docs: DataFrame, training: DataFrame, order: int = 5) -> DataFrame:
     """Fit both models to all of `training`, and add their measures to every row of `docs`.
 
-    Both read a text as its words, split at ASCII white space and with A to Z in lower case, so their
-    scores compare. A null text is empty and scores as the end alone. Repeated rows count as often as
-    they occur and are scored alike; null ids stay null. Added columns replace any of the same name.
+    Both read a text as its words, split at ASCII white space and with A to Z in lower case, so
+    their scores compare. A null text is empty and scores as the end alone. Repeated rows count as
+    often as they occur and are scored alike; null ids stay null. Added columns replace any of the
+    same name.
     """
     corpus = Corpus(docs)
     return corpus.with_measures(

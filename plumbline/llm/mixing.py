@@ -73,9 +73,9 @@ def source_targets(
 ) -> DataFrame:
     """Each source's `source_size`, and the `target` size that the mix should take from it.
 
-    The targets add up to `share` of the corpus, by weight. None exceeds `max_rate` times its source;
-    the excess goes to the others, until all are full. `size` counts words unless it is given. The
-    null source is a source like any other.
+    The targets add up to `share` of the corpus, by weight. None exceeds `max_rate` times its
+    source; the excess goes to the others, until all are full. `size` counts words unless it is
+    given. The null source is a source like any other.
     """
     size = word_count() if size is None else size
     sizes = docs.groupBy("source").agg(F.coalesce(F.sum(size), F.lit(0)).alias("source_size"))
@@ -100,9 +100,9 @@ def source_targets(
 def with_copies(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     """Add `source_size`, `target` and `copies`, in place of any columns of those names.
 
-    A document gets the whole part of its source's rate, target ÷ size, and one more copy if the hash
-    of its id falls within the fraction. So reruns agree, and so do rows that share an id; a row
-    without an id is drawn by its text. A source of size 0 gives nothing.
+    A document gets the whole part of its source's rate, target ÷ size, and one more copy if the
+    hash of its id falls within the fraction. So reruns agree, and so do rows that share an id; a
+    row without an id is drawn by its text. A source of size 0 gives nothing.
     """
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     doc_id = F.col("doc_id").cast("long")

@@ -1,8 +1,8 @@
 """Packing examples into training sequences under three limits at once, as vector bin packing.
 
-An example needs tokens, one segment and loss-bearing tokens. A sequence is filled by the dot-product
-rule (Panigrahy et al., 2011): of the waiting pieces that fit, take the one whose needs best match
-the room that is left, each measured as a share of its limit.
+An example needs tokens, one segment and loss-bearing tokens. A sequence is filled by the
+dot-product rule (Panigrahy et al., 2011): of the waiting pieces that fit, take the one whose needs
+best match the room that is left, each measured as a share of its limit.
 """
 
 from collections.abc import Iterable, Iterator
@@ -72,8 +72,8 @@ def pack(
 
     Returns per piece `doc_id`, `copy_no`, `start` (in its example), `length`, `loss_tokens` (its
     last ones), `doc_tokens`, `sequence_id`, `offset` (in the sequence) and `ids`, as little-endian
-    unsigned 32-bit integers. Null texts and prompts are empty, and null ids stay null. Repeated rows
-    are all packed, numbered by `copy_no` and spread apart. Other columns are ignored.
+    unsigned 32-bit integers. Null texts and prompts are empty, and null ids stay null. Repeated
+    rows are all packed, numbered by `copy_no` and spread apart. Other columns are ignored.
     """
     if min(limits) < 1:
         raise ValueError("Every limit must be at least 1")
@@ -99,7 +99,7 @@ def pack(
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence: its `ids` without padding, and each segment's length and loss tokens."""
+    """One row per sequence: its unpadded `ids`, and each segment's length and loss tokens."""
     segments = F.sort_array(F.collect_list(F.struct("offset", "length", "loss_tokens", "ids")))
     return (
         pieces.groupBy("sequence_id")
@@ -175,8 +175,10 @@ def _piece_rows(numbered: Iterable[tuple[int, list[Piece]]]) -> Iterator[pa.Reco
         offset = 0
         for piece in pieces:
             length, _, loss_tokens = piece.needs
-            numbers = piece.doc_id, piece.copy_no, piece.start, length, loss_tokens, piece.doc_tokens
-            rows.append((*numbers, sequence_id, offset, piece.ids.tobytes()))
+            extent = piece.start, length, loss_tokens, piece.doc_tokens
+            rows.append(
+                (piece.doc_id, piece.copy_no, *extent, sequence_id, offset, piece.ids.tobytes())
+            )
             offset += length
         if len(rows) >= PIECES_PER_BATCH:
             yield pa.record_batch(list(zip(*rows)), schema=schema)

@@ -6,8 +6,8 @@ a uniform choice. As in method C (Moffat, 1990), the escape counts once for ever
 context, and shorter contexts are updated only on an escape. Such counts do not depend on the order
 of the training texts, so Spark can gather them.
 
-The trie is a table with one row per node, keyed by the node's bytes behind a leading 1 bit. A node's
-weight is what it changes in the log probability against its shorter suffix, plus the cost of
+The trie is a table with one row per node, keyed by the node's bytes behind a leading 1 bit. A
+node's weight is what it changes in the log probability against its shorter suffix, plus the cost of
 escaping from it as the next context. The weights of all nodes that a text passes through then add
 up to the text's log probability.
 """
@@ -30,7 +30,7 @@ from plumbline.llm.weights import Corpus, Items, sum_weights
 from plumbline.sources.workspace import scratch_area
 
 MAX_ORDER = 6
-# Two bytes that UTF-8 never uses open and close a text. Every byte but the opening one is predicted.
+# Two bytes that UTF-8 never uses open and close a text. Any byte but START can be predicted.
 START, END = b"\xfe", b"\xff"
 ALPHABET = 255
 _ROOT = 1
@@ -60,7 +60,9 @@ class PartialMatchModel:
     def measure(self, corpus: Corpus, max_broadcast_keys: int = 1 << 20) -> DataFrame:
         """Each text's log10 probability `score`, its code length `bits`, and `n_symbols`."""
         order = self.order
-        sums = sum_weights(corpus, self.trie, lambda texts: _paths(texts, order), max_broadcast_keys)
+        sums = sum_weights(
+            corpus, self.trie, lambda texts: _paths(texts, order), max_broadcast_keys
+        )
         symbols = F.col("n_items") - 1
         score = F.col("weight") + symbols * self.floor
         return sums.select(
@@ -111,7 +113,8 @@ def _nodes(docs: DataFrame, order: int, area: str) -> DataFrame:
 
         return tally(counted(block["text"]) for block in blocks(batches))
 
-    counts = docs.select(text_or_empty().alias("text")).mapInArrow(count, "key long, frequency long")
+    texts = docs.select(text_or_empty().alias("text"))
+    counts = texts.mapInArrow(count, "key long, frequency long")
     levels, n = [], F.sum("frequency")
     for mark in (256**length for length in range(order, -1, -1)):
         level = counts.groupBy("key").agg(F.sum("frequency").alias("frequency"), n.alias("n"))

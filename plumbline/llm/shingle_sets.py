@@ -7,7 +7,8 @@ Equal sets are one node. One shuffle of (shingle, node) shows who has each shing
 - The most frequent shingles stay tokens of their own and are salted, so no task gathers them.
 
 Overlaps of the weighted tokens equal overlaps of the shingles, which are told apart by 64-bit
-hashes. A token's upper bits hold its band of frequency, so ascending tokens run from rare to common.
+hashes. A token's upper bits hold its band of frequency, so ascending tokens run from rare to
+common.
 """
 
 import math

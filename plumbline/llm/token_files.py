@@ -60,7 +60,8 @@ def write_tokens(
         id_bytes = 2 if max(encoder.vocabulary_size - 1, end_id) < 2**16 else 4
         files, root = FileSystem.from_uri(location)
         documents = _encoded(batches, encoder, end_id)
-        for shard, first in enumerate(documents, TaskContext.get().partitionId() * _SHARDS_PER_TASK):
+        first_shard = TaskContext.get().partitionId() * _SHARDS_PER_TASK
+        for shard, first in enumerate(documents, first_shard):
             unfinished = f"{root}/shards/.{uuid.uuid4().hex}"
             with files.open_output_stream(unfinished, None, _BUFFER_BYTES) as file:
                 writer = SeekableWriter(file, id_bytes, level)

@@ -180,7 +180,9 @@ def _examples(sample: DataFrame, features: np.ndarray) -> DataFrame:
             entries, offsets = _present(block["text"], shared.value)
             entries = np.insert(entries, offsets[1:], len(shared.value))
             lists = as_lists(entries, offsets + np.arange(len(offsets)))
-            yield pa.record_batch([block["lot"], block["label"], lists], ["lot", "label", "features"])
+            yield pa.record_batch(
+                [block["lot"], block["label"], lists], ["lot", "label", "features"]
+            )
 
     rows = sample.select(F.xxhash64("text").alias("lot"), F.col("label").cast("int"), "text")
     return rows.mapInArrow(describe, "lot long, label int, features array<int>")

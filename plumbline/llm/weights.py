@@ -135,8 +135,10 @@ def _terms(
         is_rare[is_rare] = _may_be_listed(keys[is_rare], words)
         places = np.flatnonzero(is_rare[items.codes])
         rows = owners.take(np.searchsorted(items.offsets, places, "right") - 1)
-        blanks = [pa.nulls(len(rows), pa.int64()), *[pa.nulls(len(rows), pa.float64())] * len(names)]
+        blanks = [pa.nulls(len(rows), kind) for kind in ["int64", *["double"] * len(names)]]
         yield pa.record_batch([*rows.columns, keys[items.codes[places]], *blanks], columns)
     # The id stands in for a key, only to spread these rows evenly over the join.
     sums = row_sums(known[items.codes], items.offsets).T
-    yield pa.record_batch([*owners.columns, block["doc_id"], np.diff(items.offsets), *sums], columns)
+    yield pa.record_batch(
+        [*owners.columns, block["doc_id"], np.diff(items.offsets), *sums], columns
+    )

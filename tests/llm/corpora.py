@@ -19,7 +19,9 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 def prose(seed, length, vocabulary=400, prefix="w"):
     """Words whose frequencies fall off as in real text."""
     weights = [1 / rank for rank in range(1, vocabulary + 1)]
-    return " ".join(f"{prefix}{n}" for n in random.Random(seed).choices(range(vocabulary), weights, k=length))
+    return " ".join(
+        f"{prefix}{n}" for n in random.Random(seed).choices(range(vocabulary), weights, k=length)
+    )
 
 
 ODD_ROWS = [
@@ -42,8 +44,9 @@ ODD_ROWS = [
 
 # Names that the operators use for their own results and working columns.
 CLASHING = """
-    score predicted lang_pred fingerprint kept threshold perplexity n_tokens copies target source_size
-    variant key node document own original place content prompt label weight count start ids _salt
+    score predicted lang_pred fingerprint kept threshold perplexity n_tokens copies target
+    source_size variant key node document own original place content prompt label weight count start
+    ids _salt
 """
 
 

@@ -53,7 +53,9 @@ def test_a_crowded_list_is_split_into_tiles_and_counts_every_link_once(spark):
     result = embedding_duplicates(
         table(spark, vectors), settings=IndexSettings(tile_members=8, tile_queries=64)
     )
-    assert tuples(result) == linked_groups(range(len(vectors)), units(vectors) @ units(vectors).T >= 0.9)
+    assert tuples(result) == linked_groups(
+        range(len(vectors)), units(vectors) @ units(vectors).T >= 0.9
+    )
     with duckdb.connect() as connection:
         connection.register("embeddings", table(spark, vectors).toArrow())
         assert_same_rows(result, pa.table(connection.sql(COSINE_GROUPS_SQL)))
@@ -82,5 +84,7 @@ def test_table_lookups_give_the_distance_to_the_decoded_vector():
 
 def test_a_long_chain_is_one_group(spark):
     chain = np.random.default_rng(3).permutation(40).tolist()
-    links = small_frame(spark, [*zip(chain, chain[1:]), (50, 60), (70, 70)], "node long, other long")
+    links = small_frame(
+        spark, [*zip(chain, chain[1:]), (50, 60), (70, 70)], "node long, other long"
+    )
     assert tuples(roots(links)) == [*((node, 0) for node in range(1, 40)), (60, 50)]

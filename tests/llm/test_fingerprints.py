@@ -31,7 +31,9 @@ def test_likeness_falls_with_edits_moves_and_repeats(spark):
     others = [text, text[:-40] + "x" * 40, text[half:] + text[:half], text + text, prose(2, 120)]
     method = OrderMinHash(slots=2048)
     pairs = small_frame(spark, [(text, other) for other in others], "a string, b string")
-    marked = pairs.select("b", method.fingerprint("a").alias("x"), method.fingerprint("b").alias("y"))
+    marked = pairs.select(
+        "b", method.fingerprint("a").alias("x"), method.fingerprint("b").alias("y")
+    )
     likeness = dict(marked.select("b", method.likeness(F.col("x"), F.col("y"))).collect())
     assert likeness == {b: approx(chance_to_agree(text, b, method.k), abs=0.04) for b in others}
     assert likeness[text] == 1

@@ -28,7 +28,9 @@ def test_the_lattice_sums_all_segmentations():
     words = ["ababaab", "a", "", "ébaab", "xyz"]
     p = np.random.default_rng(0).dirichlet(np.ones(len(VOCABULARY)), 2).T
     lattice = Lattice(pa.array(words), PieceTrie.of(VOCABULARY))
-    likelihoods, shares = lattice.log_likelihoods(np.log(p)), lattice.edge_shares(np.log(p[lattice.pieces, 0]))
+    likelihoods, shares = lattice.log_likelihoods(np.log(p)), lattice.edge_shares(
+        np.log(p[lattice.pieces, 0])
+    )
     for number, word in enumerate(words):
         chances = {pieces: p[list(pieces)].prod(axis=0) for pieces in spellings(word.encode())}
         total, uses = sum(chances.values()), np.zeros(len(VOCABULARY))

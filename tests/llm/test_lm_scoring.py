@@ -37,7 +37,9 @@ class PlainModel:
         return chance / (ALPHABET - len(excluded))
 
     def score(self, text):
-        return sum(n * math.log10(self.probability(*s)) for s, n in Counter(self.steps(text)).items())
+        return sum(
+            n * math.log10(self.probability(*s)) for s, n in Counter(self.steps(text)).items()
+        )
 
 
 def test_the_plain_model_spreads_all_probability_over_the_alphabet():

@@ -46,18 +46,19 @@ def test_instructions_stay_whole_and_only_answers_bear_loss(spark, byte_tokenize
         scored = [*token_ids(byte_tokenizer, answer), 0]
         assert unpacked(whole[number].ids) == token_ids(byte_tokenizer, question) + scored
         assert whole[number].loss_tokens == len(scored)
-    used = np.array(
-        [(len(unpacked(s.ids)), len(s.lengths), sum(s.loss_tokens)) for s in sequences(pieces).collect()]
-    )
+    filled = sequences(pieces).collect()
+    used = np.array([(len(unpacked(s.ids)), len(s.lengths), sum(s.loss_tokens)) for s in filled])
     assert (used <= limits).all()
     assert (used.mean(axis=0) / limits).max() > 0.85
 
 
 def test_the_piece_that_best_matches_the_room_is_taken():
-    # Two examples are short of tokens and two of loss tokens. Going by length would need 3 sequences.
+    # Two examples need many tokens and two many loss tokens. Longest first would take 3 sequences.
     waiting = examples((45, 5), (45, 5), (0, 45), (0, 45))
     filled = fill_sequences(waiting, Limits(100, 4, 50), None, 10)
-    assert [sorted(piece.needs[2] for piece in sequence) for sequence in filled] == [[5, 45], [5, 45]]
+    assert [
+        sorted(piece.needs[2] for piece in sequence) for sequence in filled
+    ] == [[5, 45], [5, 45]]
 
 
 def test_cutting_fills_gaps_that_no_whole_piece_fits():
@@ -77,6 +78,8 @@ def test_limits_hold_and_nothing_is_lost(shapes, limits, max_gap, pool_size):
         assert (np.sum([piece.needs for piece in sequence], axis=0) <= limits).all()
         for piece in sequence:
             assert piece.ids[0] == piece.start
-            placed += [(piece.doc_id, token, i >= piece.unscored) for i, token in enumerate(piece.ids)]
+            placed += [
+                (piece.doc_id, token, i >= piece.unscored) for i, token in enumerate(piece.ids)
+            ]
     expected = [(n, token, token >= a) for n, (a, b) in enumerate(shapes) for token in range(a + b)]
     assert sorted(placed) == expected

@@ -27,7 +27,9 @@ def encoder_of(path):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=12).map("".join) | st.text(), min_size=1))
+@given(
+    st.lists(st.lists(st.sampled_from(TRICKY), max_size=12).map("".join) | st.text(), min_size=1)
+)
 def test_encoding_word_by_word_equals_encoding_whole_texts(word_tokenizer, byte_tokenizer, texts):
     for path in (word_tokenizer, byte_tokenizer):
         ids, offsets = encoder_of(path).encode(pa.array(texts), end_id=2)

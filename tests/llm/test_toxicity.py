@@ -43,7 +43,9 @@ def test_one_shard_follows_the_published_algorithm(spark):
 
 
 def test_merged_shards_give_a_sparse_model_whatever_the_partitioning(spark):
-    rows, ftrl = small_frame(spark, noisy_examples(), EXAMPLES), Ftrl(passes=2, examples_per_shard=50)
+    rows, ftrl = small_frame(
+        spark, noisy_examples(), EXAMPLES
+    ), Ftrl(passes=2, examples_per_shard=50)
     weights = ftrl.fit(rows, 6)
     assert weights[0] > 4 and weights[5] < -1 and not weights[3:5].any()
     assert ftrl.fit(rows.repartition(3), 6).tolist() == weights.tolist()
@@ -51,7 +53,7 @@ def test_merged_shards_give_a_sparse_model_whatever_the_partitioning(spark):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    """Toxic texts have a form of 'grok', or 'you' with 'twit' two words on. Either alone is clean."""
+    """Toxic texts have a form of 'grok', or 'you' with 'twit' two words on, in that order."""
     marks = ["Grok{0}!", "you x{0} twit", "you x{0}", "x{0} twit", "twit x{0} you", ""]
     rows = [(n, f"{prose(n, 20)} {marks[n % 6].format(n)} {prose(-n, 20)}") for n in range(300)]
     labels = small_frame(spark, [(n, int(n % 6 < 2)) for n in range(300)], LABELS)
@@ -62,7 +64,9 @@ def test_stems_and_skip_grams_carry_over_to_new_texts(spark, model):
     toxic = [f"{prose(1000, 20_000)} “groksome”", "w1 You utter twit w2"]
     clean = [prose(1000, 20_000), "w1 you w2", "w3 twit w1 you w2", "w1 you", "utter twit"]
     docs = documents(spark, list(enumerate(toxic + clean))).coalesce(1)
-    assert bag(model.score(docs), "text", "predicted") == {(t, t in toxic): 1 for t in toxic + clean}
+    assert bag(model.score(docs), "text", "predicted") == {
+        (t, t in toxic): 1 for t in toxic + clean
+    }
     assert len(model.features) < 100
 
 
@@ -74,6 +78,8 @@ def test_odd_rows(spark, odd_docs, no_docs, model):
 
     labels = [(1, 1), (1, 0), (3, 1), (4, 0), (6, 1), (7, None), (8, 9), (None, 1), (99, 1)]
     for known in (labels, [(1, 1)], []):
-        learned = ToxicityModel.fit(odd_docs, small_frame(spark, known, LABELS), ftrl=Ftrl(passes=1))
+        learned = ToxicityModel.fit(
+            odd_docs, small_frame(spark, known, LABELS), ftrl=Ftrl(passes=1)
+        )
         assert learned.score(odd_docs).where("score BETWEEN 0 AND 1").count() == len(ODD_ROWS)
     assert bag(learned.drop_toxic(odd_docs)) == bag(odd_docs)
