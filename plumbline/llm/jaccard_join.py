@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.llm.arrays import flat_values, offsets_of
-from plumbline.llm.components import FOUND_SCHEMA, TileLinks, label_members
+from plumbline.llm.components import FOUND_SCHEMA, TileLinks, label_members, roots
 from plumbline.llm.set_trie import Sets, SetTrie
 from plumbline.llm.shingle_sets import BAND_SHIFT, shingle_sets
 from plumbline.llm.tables import settle, shuffle_partitions
@@ -21,7 +21,7 @@ from plumbline.sources.workspace import scratch_area
 
 SETS_PER_CHUNK = 1024
 TOKENS_PER_CHUNK = 1 << 18
-CHUNKS_PER_TILE = 2
+CHUNKS_PER_TURN = 2
 
 JACCARD_GROUPS_SQL = r"""
 WITH RECURSIVE worded AS (
@@ -52,28 +52,31 @@ FROM reached r JOIN sizes s ON s.doc_id = r.doc_id GROUP BY r.doc_id, s.n
 """
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, width: int = 5, percent: int = 75, count_links: bool = True
+) -> DataFrame:
     """Group documents whose sets of `width`-word shingles are at least `percent` alike.
 
     Words are split at ASCII white space, with A to Z in lower case. A text of fewer words is one
     shingle; a null or blank text has none and links with nothing. Returns one row per input row,
-    repeated ones too: `doc_id`, `n_shingles`, `n_links` (other rows linked directly), `component_id`
-    (the smallest id reachable by links) and `kept` (it has that id). A null id is never the
-    smallest. Other columns are ignored.
+    repeated ones too: `doc_id`, `n_shingles`, `n_links` (other rows linked directly),
+    `component_id` (the smallest id reachable by links) and `kept` (it has that id). A null id is
+    never the smallest. Other columns are ignored.
+
+    Counting the links among n different near copies takes work of the order n². Without
+    `count_links` the groups are the same, but sets that are known to be connected are not compared.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
-
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, percent)
-
     with scratch_area(docs.sparkSession) as area:
         members, nodes, shared = shingle_sets(docs, width, area)
         sets = _chunked(_with_prefixes(shared.join(nodes, "node"), percent), area)
-        rows = sets.drop("prefix").join(settle(_tiles(sets), area), "chunk")
-        tiles = rows.repartition(shuffle_partitions(docs.sparkSession), "host", "turn")
-        found = tiles.groupBy("host", "turn").applyInArrow(search, FOUND_SCHEMA)
-        return label_members(members, "doc_id", nodes, found)
+        if not count_links and not sets.where("parts > 1").isEmpty():
+            sets = _chunked(_with_connected_crowds(sets, percent, area), area)
+        known = sets.where("is_connected").selectExpr("node", "family AS other", "0L AS links")
+        found = _search(sets, _meetings(sets, area), percent, area).union(known)
+        groups = label_members(members, "doc_id", nodes, found)
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -82,7 +85,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     The id names the document, so of rows that share a kept id only the first by text stays. Rows
     without an id cannot be told apart, and go.
     """
-    kept = near_duplicates(docs, width, percent).where("kept").select("doc_id")
+    kept = near_duplicates(docs, width, percent, count_links=False).where("kept").select("doc_id")
     wrapped = docs.select("doc_id", F.struct("*").alias("document"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("document.text"))
     firsts = wrapped.withColumn("place", place).where("place = 1")
@@ -90,17 +93,18 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
 
 
 def _with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """Add the length of each set's `prefix`, and a `pivot` that its near copies tend to have too.
+    """Add the length of each set's `prefix`, and a `family` that its near copies tend to share.
 
     The first token that two similar sets share has at least `percent` of either set from it on.
-    A set without such a token is similar to nothing.
+    A set without such a token is similar to nothing. Its family is the first of the most common
+    tokens in its prefix.
     """
     enough = F.col("n_shingles") * percent
     prefix = F.size(F.filter("remaining", lambda weight: weight.cast("long") * 100 >= enough))
-    band = F.shiftleft(F.shiftright(F.element_at("tokens", F.col("prefix")), BAND_SHIFT), BAND_SHIFT)
-    pivot = F.array_min(F.filter("tokens", lambda token: token >= band))
-    possible = sets.withColumn("prefix", prefix).where("prefix > 0")
-    return possible.drop("remaining", "first_id").withColumn("pivot", pivot)
+    band = F.shiftright(F.element_at("tokens", F.col("prefix")), BAND_SHIFT)
+    family = F.array_min(F.filter("tokens", lambda token: F.shiftright(token, BAND_SHIFT) == band))
+    possible = sets.withColumn("prefix", prefix).where("prefix > 0").drop("remaining", "first_id")
+    return possible.withColumns({"family": family, "is_connected": F.lit(False)})
 
 
 def _load() -> Column:
@@ -109,31 +113,61 @@ def _load() -> Column:
 
 
 def _chunked(sets: DataFrame, area: str) -> DataFrame:
-    """Replace `pivot` by `chunk`, splitting the sets of a pivot as often as their amount needs."""
+    """Split each family into as many `parts` as its size needs. A `chunk` is one `part` of one."""
     sets = settle(sets, area)
-    parts = settle(sets.groupBy("pivot").agg(F.ceil(_load()).alias("parts")), area)
-    chunk = F.xxhash64("pivot", F.pmod("node", "parts"))
-    return settle(sets.join(parts, "pivot").withColumn("chunk", chunk).drop("pivot", "parts"), area)
-
-
-def _tiles(sets: DataFrame) -> DataFrame:
-    """(host, turn, chunk): the chunks that meet. A host takes its guests in turns of bounded size."""
-    tokens = sets.select("chunk", F.explode(F.slice("tokens", 1, F.col("prefix"))).alias("token"))
-    loads = sets.groupBy("chunk").agg(_load().alias("load"), F.count("*").alias("sets"))
-    listed = tokens.distinct().join(loads, "chunk")
-    hosts = listed.selectExpr("token", "chunk AS host", "load AS host_load")
-    meetings = listed.join(hosts, "token").where(
-        "load < host_load OR load = host_load AND chunk < host"
+    parts = settle(sets.groupBy("family").agg(F.ceil(_load()).alias("parts")), area)
+    split = sets.join(parts, "family").withColumn("part", F.pmod("node", "parts"))
+    return settle(split.withColumn("chunk", F.xxhash64("family", "part")), area)
+
+
+def _with_connected_crowds(sets: DataFrame, percent: int, area: str) -> DataFrame:
+    """Compare the parts of each large family along a tree. What that connects is a new family."""
+    crowds = sets.where("parts > 1")
+    parent = F.xxhash64("family", F.expr("part div 2")).alias("host")
+    meetings = crowds.groupBy(parent, "chunk").agg(_load().alias("load")).where("host != chunk")
+    reached = roots(_search(crowds, meetings, percent, area), area)
+    connected = reached.union(reached.selectExpr("root AS node", "root").distinct())
+    return (
+        sets.join(connected, "node", "left")
+        .withColumns({"family": F.coalesce("root", "family"), "is_connected": F.isnotnull("root")})
+        .drop("root", "parts", "part", "chunk")
     )
-    earlier = F.sum("load").over(Window.partitionBy("host").orderBy("chunk")) - F.col("load")
-    guests = (
-        meetings.select("host", "chunk", "load")
+
+
+def _meetings(sets: DataFrame, area: str) -> DataFrame:
+    """(host, chunk, load) for the chunks that share a prefix token. The larger is the host.
+
+    Families are paired first, so that the chunks of a connected one never meet in the join.
+    """
+    prefix = F.explode(F.slice("tokens", 1, F.col("prefix"))).alias("token")
+    loads = sets.groupBy("chunk").agg(_load().alias("load"))
+    listed = sets.select("family", "is_connected", "chunk", prefix).distinct().join(loads, "chunk")
+    listed = settle(listed, area)
+    hosts = listed.selectExpr("token", "family AS kin", "chunk AS host", "load AS host_load")
+    return (
+        listed.join(hosts.select("token", "kin").distinct(), "token")
+        .where("family != kin OR NOT is_connected")
+        .join(hosts, ["token", "kin"])
+        .where("load < host_load OR load = host_load AND chunk < host")
+        .select("host", "chunk", "load")
         .distinct()
-        .select("host", F.floor(earlier / CHUNKS_PER_TILE).alias("turn"), "chunk")
     )
-    at_home = loads.where("sets > 1").selectExpr("chunk AS host", "0L AS turn", "chunk")
-    both = guests.union(at_home).withColumn("chunk", F.explode(F.array("host", "chunk")))
-    return both.distinct()
+
+
+def _search(sets: DataFrame, meetings: DataFrame, percent: int, area: str) -> DataFrame:
+    """Compare every chunk with itself and its guests, which it takes in turns of bounded size."""
+    earlier = F.sum("load").over(Window.partitionBy("host").orderBy("chunk")) - F.col("load")
+    guests = meetings.select("host", F.floor(earlier / CHUNKS_PER_TURN).alias("turn"), "chunk")
+    several = sets.groupBy("chunk").count().where("count > 1")
+    visits = guests.union(several.selectExpr("chunk AS host", "0L AS turn", "chunk"))
+    tiles = visits.withColumn("chunk", F.explode(F.array("host", "chunk"))).distinct()
+    rows = sets.select("chunk", "node", "copies", "n_shingles", "tokens", "weights")
+    return (
+        rows.join(settle(tiles, area), "chunk")
+        .repartition(shuffle_partitions(sets.sparkSession), "host", "turn")
+        .groupBy("host", "turn")
+        .applyInArrow(lambda tile: _search_tile(tile, percent), FOUND_SCHEMA)
+    )
 
 
 def _search_tile(tile: pa.Table, percent: int) -> pa.Table:
@@ -146,6 +180,8 @@ def _search_tile(tile: pa.Table, percent: int) -> pa.Table:
     probes = np.flatnonzero(is_guest | (tile["turn"].to_numpy() == 0))
 
     links = TileLinks(nodes, tile["copies"].to_numpy())
+    if not len(stored):
+        return links.found()
     for left, right in SetTrie(sets.take(stored)).similar(sets.take(probes), percent):
         left, right = stored[left], probes[right]
         once = is_guest[right] | (left < right)

@@ -42,7 +42,24 @@ def test_every_link_is_found_through_split_chunks_and_salted_shingles(spark, mon
     texts += [" ".join(line[start : start + 74]) for start in range(0, 120, 10)]
     texts += ["a b c d e f g h", "a b c d e f g", "a b c d e f"]
     rows = list(enumerate(random.Random(0).sample(texts, len(texts))))
-    assert bag(near_duplicates(documents(spark, rows))) == expected_groups(rows)
+    expected = expected_groups(rows)
+    assert bag(near_duplicates(documents(spark, rows))) == expected
+    groups = near_duplicates(documents(spark, rows), count_links=False)
+    assert bag(groups) == Counter(row[:2] + row[3:] for row in expected)
+
+
+def test_grouping_a_crowd_of_near_copies_takes_few_meetings(spark, monkeypatch):
+    counts, search = [], jaccard_join._search
+
+    def watched(sets, meetings, *more):
+        counts.append(meetings.count())
+        return search(sets, meetings, *more)
+
+    monkeypatch.setattr(jaccard_join, "SETS_PER_CHUNK", 10)
+    monkeypatch.setattr(jaccard_join, "_search", watched)
+    docs = documents(spark, [(number, f"{prose(1, 90)} end{number}") for number in range(400)])
+    assert bag(drop_near_duplicates(docs), "doc_id") == {(0,): 1}
+    assert counts == [39, 0]
 
 
 def test_odd_rows(odd_docs, no_docs):
