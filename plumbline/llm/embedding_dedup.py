@@ -21,6 +21,7 @@ from plumbline.functions.columns import constant
 from plumbline.llm.arrays import as_lists, flat_values, unchunked
 from plumbline.llm.components import FOUND_SCHEMA, TileLinks, distinct_nodes, label_members
 from plumbline.llm.quantizer import Quantizer
+from plumbline.llm.sampling import lowest_lots
 from plumbline.llm.tables import settle
 from plumbline.llm.text import utf8
 from plumbline.sources.tables import small_frame
@@ -106,9 +107,7 @@ def _links(
 def _fit(nodes: DataFrame, count: int, settings: IndexSettings) -> Quantizer:
     lists = min(math.isqrt(count), settings.max_lists)
     size = min(max(64 * lists, 4096), settings.max_sample)
-    # Nodes are hashes, so the smallest are a fair sample; the filter spares sorting all of them.
-    likely = F.col("node") <= (min(2 * size / count, 1) - 0.5) * 2.0**64
-    sample = nodes.where(likely).orderBy("node").limit(size).toArrow().sort_by("node")
+    sample = lowest_lots(nodes, F.col("node"), size).toArrow().sort_by("node")
     return Quantizer.fit(_units(sample), lists, settings.subspace_width, settings.seed)
 
 

@@ -14,6 +14,15 @@ def in_fold(fold: int, folds: int) -> Column:
     return (checksum % folds).eqNullSafe(fold)
 
 
+def lowest_lots(rows: DataFrame, lot: Column, size: int) -> DataFrame:
+    """The `size` rows whose `lot`, a 64-bit hash, is lowest. The rows are read twice.
+
+    Lots that are far too high are filtered out first, so the task that picks sees few rows.
+    """
+    share = min((2 * size + 100) / max(rows.count(), 1), 1)
+    return rows.where(lot <= (share - 0.5) * 2.0**64).orderBy(lot).limit(size)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_ids: int, area: str) -> DataFrame:
     """The distinct (text, label) of at most `max_ids` ids of `labels` (doc_id, label), stored.
 
@@ -22,6 +31,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_ids: int, area: str)
     """
     known = labels.where("label IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi")
     by_id = known.groupBy("doc_id").agg(F.max("label").alias("label"))
-    chosen = by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_ids)
-    texts = lookup_join(docs.select("doc_id", text_or_empty().alias("text")), chosen, ["doc_id"])
-    return settle(texts.groupBy("text").agg(F.max("label").alias("label")), area)
+    chosen = lowest_lots(settle(by_id, area), F.xxhash64("doc_id"), max_ids)
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    sample = lookup_join(texts, chosen, ["doc_id"], area=area)
+    return settle(sample.groupBy("text").agg(F.max("label").alias("label")), area)

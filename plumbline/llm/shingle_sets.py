@@ -58,8 +58,8 @@ def shingle_sets(docs: DataFrame, width: int, area: str) -> ShingleSets:
     first_pass = settle(_first_pass(texts, width))
     members = first_pass.where("shingle IS NULL").selectExpr("doc_id", "n AS n_shingles", "node")
     nodes = settle(distinct_nodes(members, "doc_id", "n_shingles"), area)
-    frequent = _frequent_shingles(first_pass.where("shingle IS NOT NULL"))
     postings = members.agg(F.sum("n_shingles")).first()[0] or 0
+    frequent = _frequent_shingles(first_pass.where("shingle IS NOT NULL"), postings)
     least = min(shuffle_partitions(spark), postings // 100_000 + 1)
     buckets = max(math.ceil(postings / POSTINGS_PER_BUCKET), least)
 
@@ -131,11 +131,14 @@ def _first_pass(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(describe, "doc_id long, node long, shingle long, n long")
 
 
-def _frequent_shingles(recurring: DataFrame) -> Broadcast:
-    """A bounded list of shingles with lower bounds of their counts. It changes only the routing."""
+def _frequent_shingles(recurring: DataFrame, postings: int) -> Broadcast:
+    """Shingles with lower bounds of their counts. The list changes only how they are routed.
+
+    The counts add up to no more than `postings`, so at most `MAX_FREQUENT_SHINGLES` pass the bar.
+    """
     counts = recurring.groupBy("shingle").agg(F.sum("n").alias("n"))
-    often = counts.where(F.col("n") >= MIN_FREQUENT_COUNT)
-    top = often.orderBy(F.desc("n")).limit(MAX_FREQUENT_SHINGLES).toArrow()
+    bar = max(MIN_FREQUENT_COUNT, math.ceil(postings / MAX_FREQUENT_SHINGLES))
+    top = counts.where(F.col("n") >= bar).toArrow()
     arrays = top["shingle"].to_numpy(), top["n"].to_numpy()
     return recurring.sparkSession.sparkContext.broadcast(arrays)
 
