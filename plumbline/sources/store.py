@@ -23,7 +23,7 @@ from plumbline.sources.workspace import exists, new_folder, subfolders, touch
 # After this many upserts the table is written whole again, to keep reading cheap.
 MAX_CHANGE_SETS = 16
 
-FINISHED = "_FINISHED"
+FINISHED = "_SUCCESS"
 _EXPIRED = "_EXPIRED"
 _SCHEMA = "_schema.json"
 _WRITE_FOLDER = re.compile(r"v(\d{9})-(full|changes)")
@@ -95,16 +95,17 @@ class StoredTable:
         number = max((int(write[1]) for write in self._writes()), default=0) + 1
         folder = f"{self.path}/v{number:09d}-{kind}"
         workspace.claim(self.spark, folder)
-        rows.write.partitionBy(list(partition_by)).save(folder, self.file_format)
-        # Without it, Spark would guess the types of partition columns and fail on an empty table.
+        # Without this, readers would guess the types of partition columns and fail on no rows.
         workspace.write_text(self.spark, f"{folder}/{_SCHEMA}", rows.schema.json())
+        rows.write.partitionBy(list(partition_by)).save(folder, self.file_format, "append")
+        # Spark usually leaves this mark itself, but not with every format and committer.
         touch(self.spark, f"{folder}/{FINISHED}")
         return self._load(folder)
 
     def _load(self, folder: str) -> DataFrame:
-        schema = StructType.fromJson(
-            json.loads(workspace.read_text(self.spark, f"{folder}/{_SCHEMA}"))
-        )
+        if not exists(self.spark, stored := f"{folder}/{_SCHEMA}"):
+            return self.spark.read.load(folder, self.file_format)
+        schema = StructType.fromJson(json.loads(workspace.read_text(self.spark, stored)))
         rows = self.spark.read.load(folder, self.file_format, schema)
         return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
 
