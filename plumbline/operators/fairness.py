@@ -95,8 +95,9 @@ def disparity_ratios(rows: DataFrame, keys: Sequence[str], group: str = GROUP) -
     )
     other = own.withColumnsRenamed({name: f"other_{name}" for name in (group, "n", *rates)})
     ratios = [F.try_divide(name, f"other_{name}").alias(f"{name}_ratio") for name in rates]
+    spread = own.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys, group)
     return (
-        lookup_join(own.repartition(*keys, group), other, keys)
+        lookup_join(spread, other, keys)
         .where(f"{group} <> other_{group}")
         .select(*keys, group, f"other_{group}", "n", "other_n", *ratios)
     )

@@ -14,6 +14,7 @@ from plumbline.plans import inputs
 from plumbline.schema import OUTCOME
 from plumbline.sources.store import Store
 from plumbline.sources.tables import read_table
+from plumbline.streaming.batches import BUCKET, with_bucket
 from plumbline.streaming.layers import append_bronze, refresh_gold
 from plumbline.streaming.outcomes import audit_outcomes, match_outcomes
 from plumbline.streaming.replay import Replay, run_replay
@@ -62,6 +63,7 @@ def stream_outcome_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_outcome_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the baseline's error rates by group current as reports arrive and correct each other."""
     store = Store(spark)
-    silver = store.table("silver").replace(inputs.silver(spark, data_dir))
+    cases = with_bucket(inputs.silver(spark, data_dir)).hint("rebalance", BUCKET)
+    silver = store.table("silver").replace(cases, [BUCKET])
     reports = Replay.of_rows(inputs.outcome_reports(spark, data_dir))
     return run_replay(partial(audit_outcomes, store, silver), reports)
