@@ -3,4 +3,4 @@
 For education and research only, never for bail, sentencing or other decisions about people.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
