@@ -1,9 +1,9 @@
 """Near-duplicate embeddings, found through product-quantised inverted lists.
 
-Every distinct vector is stored in its nearest list and asks its `probes` nearest lists. There,
+Every distinct vector is stored in its nearest list and probes its few nearest lists. There,
 table-lookup distances shortlist the stored vectors, and the exact cosine decides. The shortlist
 allows for each code's own error, so a link is missed only if neither vector probes the other's
-list.
+list. The number of probes that makes this rare is measured by brute force on a sample.
 """
 
 import math
@@ -28,6 +28,7 @@ from plumbline.sources.tables import small_frame
 from plumbline.sources.workspace import scratch_area
 
 QUERIES_PER_STEP = 256
+RECALL_SAMPLE = 2048
 _ROUNDING_ALLOWANCE = 1e-4
 
 COSINE_GROUPS_SQL = """
@@ -52,11 +53,12 @@ FROM reached r GROUP BY vec_id
 class IndexSettings:
     """The index has √n lists, up to `max_lists`, and is fitted on at most `max_sample` vectors.
 
-    All vectors are indexed and searched. A list is searched in tiles of about `tile_members` stored
-    vectors by `tile_queries` queries, so a crowded list spreads over many tasks.
+    All vectors are indexed and searched, with enough probes to find `recall` of the pairs even at
+    the threshold. A list is searched in tiles of about `tile_members` stored vectors by
+    `tile_queries` queries, so a crowded list spreads over many tasks.
     """
 
-    probes: int = 12
+    recall: float = 0.995
     subspace_width: int = 4
     max_lists: int = 8192
     max_sample: int = 131_072
@@ -94,21 +96,30 @@ def _links(
     nodes: DataFrame, count: int, threshold: float, settings: IndexSettings, area: str
 ) -> DataFrame:
     """Index and search `count` distinct vectors of one length."""
-    shared = nodes.sparkSession.sparkContext.broadcast(tuple(_fit(nodes, count, settings)))
+    quantizer, probes = _fit(nodes, count, threshold, settings)
+    shared = nodes.sparkSession.sparkContext.broadcast(tuple(quantizer))
 
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, Quantizer(*shared.value), threshold)
 
-    indexed = settle(_indexed(nodes.drop("first_id"), shared, settings.probes), area)
+    indexed = settle(_indexed(nodes.drop("first_id"), shared, probes), area)
     tiles = _tiles(indexed, settings).groupBy("list_no", "member_part", "query_part")
     return tiles.applyInArrow(search, FOUND_SCHEMA)
 
 
-def _fit(nodes: DataFrame, count: int, settings: IndexSettings) -> Quantizer:
+def _fit(
+    nodes: DataFrame, count: int, threshold: float, settings: IndexSettings
+) -> tuple[Quantizer, int]:
     lists = min(math.isqrt(count), settings.max_lists)
     size = min(max(64 * lists, 4096), settings.max_sample)
-    sample = lowest_lots(nodes, F.col("node"), size).toArrow().sort_by("node")
-    return Quantizer.fit(_units(sample), lists, settings.subspace_width, settings.seed)
+    sample = _units(lowest_lots(nodes, F.col("node"), size).toArrow().sort_by("node"))
+    index = Quantizer.fit(sample, lists, settings.subspace_width, settings.seed, _radius(threshold))
+    return index, index.sufficient_probes(sample[:RECALL_SAMPLE], threshold, settings.recall)
+
+
+def _radius(cosine: float) -> float:
+    """The distance between unit vectors of this cosine."""
+    return math.sqrt(2 - 2 * cosine)
 
 
 def _indexed(nodes: DataFrame, shared: Broadcast, probes: int) -> DataFrame:
@@ -175,7 +186,7 @@ def _search_tile(tile: pa.Table, quantizer: Quantizer, threshold: float) -> pa.T
     codes = utf8(unchunked(stored["code"]))[0].reshape(len(members), -1)
     probed = flat_values(stored["probes"]).reshape(len(members), -1)
     homes = flat_values(tile["probes"].take(queries))
-    radius = math.sqrt(2 - 2 * threshold)
+    radius = _radius(threshold)
     reach = np.square(radius + stored["error"].to_numpy())[:, None] + _ROUNDING_ALLOWANCE
 
     for start in range(0, len(queries), QUERIES_PER_STEP):

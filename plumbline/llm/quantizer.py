@@ -1,5 +1,6 @@
 """An inverted-list index with product-quantised residuals (Jégou, Douze and Schmid, 2011)."""
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -16,11 +17,16 @@ class Quantizer(NamedTuple):
     codebooks: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, lists: int, width: int, seed: int) -> "Quantizer":
-        """Learn both levels from unit vectors, with subspaces of `width` dimensions."""
+    def fit(
+        cls, sample: np.ndarray, lists: int, width: int, seed: int, spacing: float = 0.0
+    ) -> "Quantizer":
+        """Learn both levels from unit vectors, with subspaces of `width` dimensions.
+
+        No two centroids are within `spacing`, so that a tight crowd is not cut into many lists.
+        """
         random = np.random.default_rng(seed)
         sample = sample.astype(np.float32)
-        centroids = _kmeans(sample, lists, random)
+        centroids = _spaced(_kmeans(sample, lists, random), spacing)
         residuals = sample - centroids[_nearest(sample, centroids)[:, 0]]
         parts = _subspaces(residuals[: 32 * CODEWORDS], width)
         return cls(centroids, np.stack([_kmeans(part, CODEWORDS, random) for part in parts]))
@@ -29,6 +35,28 @@ class Quantizer(NamedTuple):
         """The nearest lists of each vector, nearest first. A vector belongs to the first."""
         return _nearest(units.astype(np.float32), self.centroids, count)
 
+    def sufficient_probes(self, sample: np.ndarray, cosine: float, recall: float) -> int:
+        """The fewest probes with which `recall` of the pairs of at least this cosine meet.
+
+        That must hold for the sample's own such pairs, and for pairs made by turning each of its
+        vectors in a random direction, just as far as the cosine allows.
+        """
+        aside = np.random.default_rng(0).normal(size=sample.shape)
+        aside -= (aside * sample).sum(axis=1, keepdims=True) * sample
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+        turned = cosine * sample + math.sqrt(1 - cosine**2) * aside
+        nearest = self.probes(np.concatenate([sample, turned]), len(self.centroids))
+        homes, ranks = nearest[:, 0], np.empty_like(nearest)
+        np.put_along_axis(ranks, nearest, np.arange(len(self.centroids)), axis=1)
+
+        def needed(left: np.ndarray, right: np.ndarray) -> int:
+            rank = np.minimum(ranks[left, homes[right]], ranks[right, homes[left]])
+            return int(np.quantile(rank, recall, method="higher")) + 1 if len(rank) else 1
+
+        rows = np.arange(len(sample))
+        own_pairs = np.nonzero(np.triu(sample @ sample.T >= cosine, 1))
+        return max(needed(*own_pairs), needed(rows, rows + len(sample)))
+
     def encode(self, units: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One byte per subspace for each vector, and how far it lies from what they stand for."""
         parts = self._residuals(units, lists)
@@ -67,6 +95,15 @@ def _nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndar
     return np.concatenate(nearest)
 
 
+def _spaced(centres: np.ndarray, spacing: float) -> np.ndarray:
+    kept, norms = np.ones(len(centres), bool), np.square(centres).sum(axis=1)
+    for place, centre in enumerate(centres):
+        if kept[place]:
+            later = slice(place + 1, None)
+            kept[later] &= norms[later] + norms[place] - centres[later] @ (2 * centre) > spacing**2
+    return centres[kept]
+
+
 def _kmeans(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     centres = points[random.permutation(len(points))[:count]]
     for _ in range(KMEANS_STEPS):

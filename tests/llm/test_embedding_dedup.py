@@ -6,6 +6,7 @@ from collections import Counter
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pytest import approx
 
 from plumbline.llm.components import roots
@@ -33,16 +34,21 @@ def table(spark, vectors):
     return small_frame(spark, enumerate(vectors.tolist()), SCHEMA)
 
 
-def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
-    random = np.random.default_rng(0)
-    base = units(random.normal(size=(3000, 64)))
-    above, below = at_cosine(random, base[:500], 0.901), at_cosine(random, base[500:1000], 0.899)
-    vectors = np.concatenate([base, above, below]).astype(np.float32)
+def recall(spark, vectors):
+    """The share of all links that is found. No vector may get more links than it has."""
+    vectors = vectors.astype(np.float32)
     exact = (units(vectors) @ units(vectors).T >= 0.9).sum(axis=1) - 1
     found = by_key(embedding_duplicates(table(spark, vectors)), "vec_id")
     links = np.array([found[number].n_links for number in range(len(vectors))])
     assert (links <= exact).all()
-    assert links.sum() / exact.sum() >= 0.98
+    return links.sum() / exact.sum()
+
+
+def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
+    random = np.random.default_rng(0)
+    base = units(random.normal(size=(3000, 64)))
+    above, below = at_cosine(random, base[:500], 0.901), at_cosine(random, base[500:1000], 0.899)
+    assert recall(spark, np.concatenate([base, above, below])) >= 0.98
 
 
 def test_a_crowded_list_is_split_into_tiles_and_counts_every_link_once(spark):
@@ -61,6 +67,14 @@ def test_a_crowded_list_is_split_into_tiles_and_counts_every_link_once(spark):
         assert_same_rows(result, pa.table(connection.sql(COSINE_GROUPS_SQL)))
 
 
+@pytest.mark.parametrize("closeness", [0.999, 0.95])
+def test_links_within_a_third_of_all_vectors_are_found(spark, closeness):
+    random = np.random.default_rng(4)
+    base = units(random.normal(size=(2400, 32)))
+    crowd = at_cosine(random, np.repeat(base[:1], 1200, axis=0), closeness)
+    assert recall(spark, np.concatenate([base, crowd])) >= 0.99
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0, 0], [0, 0], [1, None], [1, math.nan], [1, math.nan], [math.inf, 1]]
     usable = [(20, [1, 0]), (20, [1, 0]), (None, [3e38, 1]), (21, [1e-40, 0]), (22, [1, 0, 0])]
