@@ -19,12 +19,21 @@ from pyspark.sql import functions as F
 from plumbline.llm.arrays import row_sums, rows_of, slices
 from plumbline.llm.lattice import Lattice, PieceTrie
 from plumbline.llm.tables import settle
-from plumbline.llm.text import blocks, byte_lengths, plain_words, text_function, text_or_empty
+from plumbline.llm.text import (
+    Words,
+    blocks,
+    byte_lengths,
+    plain_text,
+    split_words,
+    text_function,
+    text_or_empty,
+)
 from plumbline.sources.tables import small_frame
 from plumbline.sources.workspace import scratch_area
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
+LONGEST_WORD = 256
 POOLED_SHARE = 0.01
 UNIFORM_SHARE = 0.001
 _CELLS_PER_LATTICE = 1 << 19
@@ -97,6 +106,15 @@ class LanguageModel:
         return judged.where(wanted & (F.col("score") >= min_score)).select("document.*")
 
 
+def _words(texts: pa.Array) -> Words:
+    """A lattice takes a step per place in its longest word, so a very long one counts as many."""
+    plain = plain_text(texts)
+    words = split_words(plain)
+    if byte_lengths(words.distinct).max(initial=0) <= LONGEST_WORD:
+        return words
+    return split_words(pc.replace_substring_regex(plain, f"[^ ]{{{LONGEST_WORD}}}", r"\0 "))
+
+
 def _sample(labelled: DataFrame, sizes: Sequence[tuple[str, int]], wanted: int) -> DataFrame:
     rows = [(lang, number, wanted / size) for number, (lang, size) in enumerate(sizes)]
     shares = small_frame(labelled.sparkSession, rows, "lang string, language long, share double")
@@ -108,7 +126,7 @@ def _sample(labelled: DataFrame, sizes: Sequence[tuple[str, int]], wanted: int)
 def _word_counts(sample: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            words = plain_words(block["text"])
+            words = _words(block["text"])
             languages = block["language"].to_numpy()[rows_of(words.offsets)]
             pairs, counts = np.unique(languages << 32 | words.codes, return_counts=True)
             spelled = words.distinct.take(pairs & 0xFFFFFFFF).cast(pa.string())
@@ -164,7 +182,7 @@ def _best_languages(
     count = log_p.shape[1]
     if not count:
         return np.zeros(len(texts), int), np.zeros(len(texts))
-    words = plain_words(texts)
+    words = _words(texts)
     by_word = np.empty((count, len(words.distinct)))
     for part, lattice in _lattices(words.distinct, trie, count):
         by_word[:, part] = lattice.log_likelihoods(log_p).T

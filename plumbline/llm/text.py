@@ -81,11 +81,11 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), offsets)
 
 
-def plain_words(texts: pa.Array) -> Words:
-    """The runs of letters, marks and digits of any script, in lower case."""
+def plain_text(texts: pa.Array) -> pa.Array:
+    """Letters, marks and digits of any script in lower case, with a blank for all else."""
     spaced = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " ")
     data, offsets = utf8(pc.utf8_lower(spaced))
-    return split_words(from_utf8(_WITHOUT_ASCII_SIGNS[data], offsets))
+    return from_utf8(_WITHOUT_ASCII_SIGNS[data], offsets)
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:

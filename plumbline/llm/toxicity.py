@@ -20,7 +20,7 @@ from plumbline.llm.arrays import as_lists, combine, row_sums, rows_of, runs, scr
 from plumbline.llm.ftrl import Ftrl, sigmoid
 from plumbline.llm.sampling import labelled_sample
 from plumbline.llm.tables import settle, tally
-from plumbline.llm.text import blocks, hash_strings, plain_words, text_function
+from plumbline.llm.text import blocks, hash_strings, plain_text, split_words, text_function
 from plumbline.sources.workspace import scratch_area
 
 # Places of a feature's words after its first: unigram, bigram, trigram, and pairs across a gap.
@@ -84,7 +84,7 @@ class ToxicityModel:
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of feature, the text and the hash of every occurrence."""
-    words = plain_words(texts)
+    words = split_words(plain_text(texts))
     rows = rows_of(words.offsets)
     for length in STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(words.distinct, 0, length).dictionary_encode()

@@ -60,6 +60,11 @@ def test_pieces_tell_languages_apart_and_unclear_texts_are_dropped(spark, model)
     assert bag(model.keep_identified(docs, 0.9, ["second"]), "doc_id") == {(1,): 1}
 
 
+def test_the_end_of_a_text_without_blanks_counts_too(spark, model):
+    docs = documents(spark, [(1, "aabb" * 1000 + "ab" * 500_000)])
+    assert model.predict(docs).first().lang_pred == "first"
+
+
 def test_odd_rows(odd_docs, no_docs, model):
     learned = LanguageModel.fit(odd_docs, VOCABULARY, steps=1)
     rows = learned.predict(odd_docs).collect()
