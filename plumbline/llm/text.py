@@ -45,10 +45,9 @@ def text_function(
 ) -> Column:
     """A column computed from the text by a function that takes a block of texts at a time."""
 
-    def by_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in map(unchunked, batches):
-            for rows in slices(byte_lengths(texts), BLOCK_BYTES):
-                yield of_block(texts[rows])
+    def by_blocks(texts: pa.Array) -> pa.Array:
+        parts = slices(byte_lengths(texts), BLOCK_BYTES)
+        return pa.concat_arrays([of_block(unchunked(texts[rows])) for rows in parts])
 
     return F.arrow_udf(by_blocks, returns)(text_or_empty(text))
 
