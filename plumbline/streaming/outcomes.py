@@ -47,7 +47,7 @@ def match_outcomes(
         with scratch_area(spark) as area:
             landed = materialize(batch, area)
             seen = landed.where("report_id IS NULL").select(*_SCREENING)
-            known = screenings.read(before, _buckets_of(seen))
+            known = _of_cases(screenings.read(before, _buckets_of(seen)), seen)
             unseen = seen.distinct().join(known, list(_SCREENING), "left_anti")
             reported = landed.where("report_id IS NOT NULL").drop("screening_date", BASELINE)
             screened_buckets, reported_buckets = run_together(
@@ -55,11 +55,11 @@ def match_outcomes(
                 lambda: screenings.add(batch_id, unseen),
                 lambda: reports.add(batch_id, reported),
             )
-            all_screenings = screenings.read(so_far, reported_buckets)
+            their_screenings = _of_cases(screenings.read(so_far, reported_buckets), reported)
             old_reports = reports.read(before, screened_buckets)
             of_new_reports, of_new_screenings = run_together(
                 spark,
-                lambda: _matched(reports.read(now), all_screenings, area),
+                lambda: _matched(reports.read(now), their_screenings, area),
                 lambda: _matched(old_reports, screenings.read(now), area),
             )
             found = of_new_reports.union(of_new_screenings)
@@ -118,10 +118,14 @@ def _buckets_of(rows: DataFrame) -> list[int]:
     return [row[BUCKET] for row in with_bucket(rows).select(BUCKET).distinct().collect()]
 
 
+def _of_cases(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows of a batch's cases. For a small batch this spares shuffling the store."""
+    return stored.join(batch.select(ID).distinct(), ID, "left_semi")
+
+
 def _matched(reports: DataFrame, screenings: DataFrame, area: str) -> DataFrame:
     """Each report with each screening of its case. A case has few screenings but any reports."""
-    reported = screenings.join(reports.select(ID).distinct(), ID, "left_semi")
-    return lookup_join(reports, reported, [ID], area=area).selectExpr(
+    return lookup_join(reports, screenings, [ID], area=area).selectExpr(
         "report_id",
         "screening_date",
         BASELINE,
@@ -134,7 +138,7 @@ def _matched(reports: DataFrame, screenings: DataFrame, area: str) -> DataFrame:
 def _moves(changed: DataFrame, earlier: DataFrame) -> DataFrame:
     """The counts of the changed cases, less those of their last earlier state."""
     last = F.max_by(F.struct(*earlier.columns), "batch_id").alias("last")
-    replaced = earlier.join(changed, ID, "left_semi").groupBy(ID).agg(last).select("last.*")
+    replaced = _of_cases(earlier, changed).groupBy(ID).agg(last).select("last.*")
     signed = changed.withColumn("sign", F.lit(1)).unionByName(
         replaced.withColumn("sign", F.lit(-1))
     )
