@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+from pyspark.sql import DataFrameWriter
 from pytest import approx
 
 from plumbline.operators import profiling
@@ -65,3 +66,21 @@ def test_exploration_stores_its_reports(spark, awkward_dir, tmp_path):
     for report, name in statements.items():
         assert_same_rows(store.table(f"reports/{report}").read(), stated(name, awkward_dir))
     assert store.table("reports/class_distribution").read().count() == 4
+
+
+def test_exploration_reads_the_records_three_times(spark, awkward_dir, monkeypatch):
+    scans, start_writing = [], DataFrameWriter.__init__
+
+    def counted(writer, rows):
+        scans.append(sum("screenings.parquet" in name for name in rows.inputFiles()) > 0)
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", counted)
+    exploration.explore_raw_data(spark, awkward_dir)
+    assert sum(scans) == 3
+
+
+def test_a_huge_mean_does_not_disturb_a_correlation(spark):
+    rows = spark.range(100).selectExpr("1e12D + id % 10 AS x", "id % 10 * (id % 10) AS y")
+    result = by_key(profiling.correlation_matrix(rows, ["x", "y"]), "column_a", "column_b")
+    assert result["x", "y"].r == approx(np.corrcoef(np.arange(10), np.arange(10) ** 2)[0, 1])

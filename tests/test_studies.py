@@ -242,3 +242,15 @@ def test_a_huge_mean_does_not_hide_the_spread(spark):
     ages = [10**9 + age for age in range(18, 58)]
     rows = model_rows(spark, [(age, age % 3 % 2, "a", age) for age in ages])
     assert logistic.fit_logistic(to_cells(rows)).scales[0] == approx(np.std(ages), rel=1e-8)
+
+
+def test_many_periods_are_fitted_from_cells_that_are_held_once(spark):
+    random = np.random.default_rng(3)
+    people = [(n // 5, int(random.random() < 0.4), "a", 18 + n * 7 % 40) for n in range(1000)]
+    rows = model_rows(spark, people)
+    models = logistic.fit_on_earlier(to_cells(rows, ["id"]).repartition(3), "id")
+    whole = to_pandas(rows)
+    for period in (4, 77, 199):
+        (model,) = models[period].values()
+        expected = Logistic(whole[whole.id < period]).parameters
+        assert [*model.coefs, model.intercept] == approx(expected, abs=1e-7)
