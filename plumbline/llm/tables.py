@@ -12,7 +12,6 @@ from plumbline.llm.arrays import as_lists, flat_values, row_sums, runs
 from plumbline.operators.joins import lookup_join
 from plumbline.sources.workspace import materialize
 
-MAX_TALLIED_KEYS = 1_000_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -65,14 +64,16 @@ def deliver(
     return sent.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(unpack, schema)
 
 
-def tally(counted: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """Add up (64-bit keys, counts) within a task, in bounded memory, as rows of key, frequency."""
+def tally(
+    counted: Iterable[tuple[np.ndarray, np.ndarray]], max_keys: int = 1_000_000
+) -> Iterator[pa.RecordBatch]:
+    """Add up (64-bit keys, counts) as rows of key and frequency, about `max_keys` at a time."""
     pending = []
     for part in counted:
         pending.append(part)
-        if sum(len(keys) for keys, _ in pending) > 1.5 * MAX_TALLIED_KEYS:
+        if sum(len(keys) for keys, _ in pending) > 1.5 * max_keys:
             pending = [_merged(pending)]
-            if len(pending[0][0]) > MAX_TALLIED_KEYS:
+            if len(pending[0][0]) > max_keys:
                 yield pa.record_batch(list(pending.pop()), ["key", "frequency"])
     if pending:
         yield pa.record_batch(list(_merged(pending)), ["key", "frequency"])

@@ -146,7 +146,10 @@ def _toxic_counts(texts: DataFrame) -> pa.Table:
                 once = ~pd.Index(combine(hashes, rows)).duplicated()
                 yield np.unique(hashes[once], return_counts=True)
 
-    rows = texts.mapInArrow(lambda batches: tally(counted(batches)), "key long, frequency long")
+    # Most n-grams occur once, so holding many of them back in the task would gain nothing.
+    rows = texts.mapInArrow(
+        lambda batches: tally(counted(batches), max_keys=200_000), "key long, frequency long"
+    )
     counts = rows.groupBy("key").agg(F.sum("frequency").alias("frequency"))
     repeated = counts.where(F.col("frequency") >= MIN_TOXIC_TEXTS)
     return repeated.orderBy(F.desc("frequency"), "key").limit(MAX_FEATURES).toArrow()
