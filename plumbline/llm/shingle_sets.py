@@ -38,8 +38,8 @@ from plumbline.llm.text import blocks, hash_strings, split_words, text_or_empty
 
 BAND_SHIFT = 57
 POSTINGS_PER_BUCKET = 2_000_000
-MAX_FREQUENT_SHINGLES = 1 << 18
-MIN_FREQUENT_COUNT = 256
+MAX_HOT_KEYS = 1 << 18
+MIN_HOT_COUNT = 256
 _NO_WORD = np.uint64(0)
 
 
@@ -58,15 +58,20 @@ def shingle_sets(docs: DataFrame, width: int, area: str) -> ShingleSets:
     first_pass = settle(_first_pass(texts, width))
     members = first_pass.where("shingle IS NULL").selectExpr("doc_id", "n AS n_shingles", "node")
     nodes = settle(distinct_nodes(members, "doc_id", "n_shingles"), area)
-    postings = members.agg(F.sum("n_shingles")).first()[0] or 0
-    frequent = _frequent_shingles(first_pass.where("shingle IS NOT NULL"), postings)
+    rows, postings = members.selectExpr("count(*)", "coalesce(sum(n_shingles), 0)").first()
+    recurring = first_pass.where("shingle IS NOT NULL").groupBy("shingle")
+    frequent = _hot_rows(recurring.agg(F.sum("n").alias("n")), "n", postings, ["shingle", "n"])
+    much_copied = _hot_rows(nodes.fillna({"first_id": 0}), "copies", rows, ["node", "first_id"])
     least = min(shuffle_partitions(spark), postings // 100_000 + 1)
     buckets = max(math.ceil(postings / POSTINGS_PER_BUCKET), least)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed = pd.Index(frequent.value[0])
+        listed, _ = frequent.value
         for block in blocks(batches):
-            shingle, node = _postings(*_shingles(block["text"], width))
+            shingles, offsets = _shingles(block["text"], width)
+            own = _nodes(shingles, offsets)
+            is_spare = _are_spare(own, block["doc_id"].fill_null(0).to_numpy(), *much_copied.value)
+            shingle, node = _postings(shingles, offsets, own, np.flatnonzero(~is_spare))
             route = np.where(listed.get_indexer(shingle) < 0, shingle, node + shingle)
             yield parcels(route, buckets, shingle=shingle, node=node)
 
@@ -104,11 +109,23 @@ def _nodes(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return row_sums(scramble(shingles), offsets).view(np.int64)
 
 
-def _postings(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(shingle, node) for each distinct set of a block."""
-    nodes, rows = np.unique(_nodes(shingles, offsets), return_index=True)
+def _postings(
+    shingles: np.ndarray, offsets: np.ndarray, nodes: np.ndarray, rows: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """(shingle, node) for each distinct set among these rows of a block."""
+    rows = rows[np.unique(nodes[rows], return_index=True)[1]]
     sizes = np.diff(offsets)[rows]
-    return shingles[spans(offsets[rows], sizes)], np.repeat(nodes, sizes)
+    return shingles[spans(offsets[rows], sizes)], np.repeat(nodes[rows], sizes)
+
+
+def _are_spare(
+    nodes: np.ndarray, doc_ids: np.ndarray, much_copied: pd.Index, first_ids: np.ndarray
+) -> np.ndarray:
+    """A set with very many copies would be posted by every block, so only its first one is."""
+    entries = much_copied.get_indexer(nodes)
+    is_spare = entries >= 0
+    is_spare[is_spare] = doc_ids[is_spare] != first_ids[entries[is_spare]]
+    return is_spare
 
 
 def _first_pass(texts: DataFrame, width: int) -> DataFrame:
@@ -118,12 +135,12 @@ def _first_pass(texts: DataFrame, width: int) -> DataFrame:
         names = ["doc_id", "node", "shingle", "n"]
         for block in blocks(batches):
             shingles, offsets = _shingles(block["text"], width)
-            sizes = np.diff(offsets)
-            nodes = pa.array(_nodes(shingles, offsets), mask=sizes == 0)
-            absent = pa.nulls(len(sizes), pa.int64())
+            sizes, own = np.diff(offsets), _nodes(shingles, offsets)
+            nodes, absent = pa.array(own, mask=sizes == 0), pa.nulls(len(sizes), pa.int64())
             yield pa.record_batch([block["doc_id"], nodes, absent, sizes], names)
 
-            shingles, counts = np.unique(_postings(shingles, offsets)[0], return_counts=True)
+            posted, _ = _postings(shingles, offsets, own, np.arange(len(own)))
+            shingles, counts = np.unique(posted, return_counts=True)
             recurs = counts > 1
             absent = pa.nulls(recurs.sum(), pa.int64())
             yield pa.record_batch([absent, absent, shingles[recurs], counts[recurs]], names)
@@ -131,23 +148,22 @@ def _first_pass(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(describe, "doc_id long, node long, shingle long, n long")
 
 
-def _frequent_shingles(recurring: DataFrame, postings: int) -> Broadcast:
-    """Shingles with lower bounds of their counts. The list changes only how they are routed.
+def _hot_rows(counted: DataFrame, count: str, total: int, columns: list[str]) -> Broadcast:
+    """A key and a value of the rows with a high `count`. Such a list changes only the routing.
 
-    The counts add up to no more than `postings`, so at most `MAX_FREQUENT_SHINGLES` pass the bar.
+    The counts add up to no more than `total`, so at most `MAX_HOT_KEYS` rows pass the bar.
     """
-    counts = recurring.groupBy("shingle").agg(F.sum("n").alias("n"))
-    bar = max(MIN_FREQUENT_COUNT, math.ceil(postings / MAX_FREQUENT_SHINGLES))
-    top = counts.where(F.col("n") >= bar).toArrow()
-    arrays = top["shingle"].to_numpy(), top["n"].to_numpy()
-    return recurring.sparkSession.sparkContext.broadcast(arrays)
+    bar = max(MIN_HOT_COUNT, math.ceil(total / MAX_HOT_KEYS))
+    keys, values = counted.where(F.col(count) >= bar).select(columns).toArrow().columns
+    lookup = pd.Index(keys.to_numpy()), values.to_numpy()
+    return counted.sparkSession.sparkContext.broadcast(lookup)
 
 
 def _tokens(
-    shingle: np.ndarray, node: np.ndarray, frequent: np.ndarray, frequent_counts: np.ndarray
+    shingle: np.ndarray, node: np.ndarray, frequent: pd.Index, frequent_counts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(node, token, weight) for the postings of one bucket."""
-    listed = pd.Index(frequent).get_indexer(shingle) >= 0
+    listed = frequent.get_indexer(shingle) >= 0
     order = np.argsort(shingle)
     counts = np.diff(runs(shingle[order]))
     order = order[np.repeat(counts > 1, counts) | listed[order]]
@@ -158,7 +174,7 @@ def _tokens(
     offsets = runs(shingle)
     holders, shingle = np.diff(offsets), shingle[offsets[:-1]]
     names, counts = row_sums(scramble(node), offsets), holders.copy()
-    entries = pd.Index(frequent).get_indexer(shingle)
+    entries = frequent.get_indexer(shingle)
     listed = entries >= 0
     names[listed], counts[listed] = shingle[listed], frequent_counts[entries[listed]]
     bands = np.log2(counts).astype(np.uint64)

@@ -33,7 +33,7 @@ def edited(text, seed, edits):
 
 def test_every_link_is_found_through_split_chunks_and_salted_shingles(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "SETS_PER_CHUNK", 8)
-    monkeypatch.setattr(shingle_sets, "MIN_FREQUENT_COUNT", 20)
+    monkeypatch.setattr(shingle_sets, "MIN_HOT_COUNT", 20)
     monkeypatch.setattr(shingle_sets, "POSTINGS_PER_BUCKET", 4000)
     hot, passage, line = prose(1, 90), prose(2, 60), [f"u{n}" for n in range(200)]
     texts = [edited(hot, seed, seed % 4) for seed in range(120)]

@@ -56,9 +56,8 @@ def test_the_piece_that_best_matches_the_room_is_taken():
     # Two examples need many tokens and two many loss tokens. Longest first would take 3 sequences.
     waiting = examples((45, 5), (45, 5), (0, 45), (0, 45))
     filled = fill_sequences(waiting, Limits(100, 4, 50), None, 10)
-    assert [
-        sorted(piece.needs[2] for piece in sequence) for sequence in filled
-    ] == [[5, 45], [5, 45]]
+    loss_tokens = [sorted(piece.needs[2] for piece in sequence) for sequence in filled]
+    assert loss_tokens == [[5, 45], [5, 45]]
 
 
 def test_cutting_fills_gaps_that_no_whole_piece_fits():
