@@ -116,9 +116,8 @@ def test_updates_end_where_a_rebuild_does_and_can_be_repeated(spark, awkward_dir
     stages.merge_into_silver(lake, inputs.screenings(spark, awkward_dir))
     assert_same_rows(stages.update_gold(lake), to_gold(lake.read("silver")))
     writes = by_key(lake.history(), "load_no", "layer")
-    assert [
-        writes[load, "gold"].write_mode for load in (1, 2, 3)
-    ] == ["overwrite", "merge", "merge"]
+    modes = [writes[load, "gold"].write_mode for load in (1, 2, 3)]
+    assert modes == ["overwrite", "merge", "merge"]
     assert writes[3, "silver"].row_count == writes[3, "gold"].row_count == 0
 
 
