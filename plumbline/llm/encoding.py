@@ -71,6 +71,7 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         if self._cuts_words:
             gaps = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A))
+            gaps = gaps[~np.isin(gaps + 1, text_offsets)]
             is_cut[gaps] = _BEGINS_WORD[data[gaps + 1]]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from plumbline.llm import encoding
@@ -27,11 +27,13 @@ def encoder_of(path):
 
 
 @settings(deadline=None, database=None, max_examples=300)
+@example(texts=["one\n\n", "two"])
 @given(
     st.lists(st.lists(st.sampled_from(TRICKY), max_size=12).map("".join) | st.text(), min_size=1)
 )
 def test_encoding_word_by_word_equals_encoding_whole_texts(word_tokenizer, byte_tokenizer, texts):
     for path in (word_tokenizer, byte_tokenizer):
+        assert encoder_of(path)._cuts_words
         ids, offsets = encoder_of(path).encode(pa.array(texts), end_id=2)
         encoded = [part.tolist() for part in np.split(ids, offsets[1:-1])]
         assert encoded == [[*token_ids(path, text), 2] for text in texts]
@@ -79,6 +81,7 @@ def test_only_requested_documents_are_decompressed(spark, word_tokenizer, tmp_pa
 
 
 def test_no_damaged_byte_gives_wrong_ids():
+    # The file is made up for the test, and each of its bytes is damaged in turn.
     written = {5: [1, 2, 3], None: [9]}
     writer = SeekableWriter(file := io.BytesIO(), id_bytes=2, level=3)
     for doc_id, ids in written.items():
