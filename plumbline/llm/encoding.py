@@ -19,6 +19,7 @@ BYTES_PER_CALL = 1 << 16
 # Bytes that begin no white-space character: all but controls, the blank and four UTF-8 lead bytes.
 _BEGINS_WORD = np.arange(256) > 0x20
 _BEGINS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _PROBE = "It's one  test,\n\nof 12 345 words. \n(Née  à  Zoë) "
 
 
@@ -48,9 +49,9 @@ class SharedEncoder:
 class Encoder:
     """Encodes whole texts without special tokens; their names in a text are ordinary text.
 
-    Word-level and byte-level BPE never merge across the blank or line break that leads a word.
-    Texts are therefore cut there, and the ids of each cut are remembered under its hash. A
-    tokenizer that encodes a probe differently when it is cut is given whole texts instead.
+    Word-level and byte-level BPE never merge across the blank or line break that leads a word, nor
+    from a letter into a sign. Texts are therefore cut there, and the ids of each cut are remembered
+    under its hash. A tokenizer that encodes a probe differently when it is cut gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -73,6 +74,8 @@ class Encoder:
             gaps = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A))
             gaps = gaps[~np.isin(gaps + 1, text_offsets)]
             is_cut[gaps] = _BEGINS_WORD[data[gaps + 1]]
+            signs = 1 + np.flatnonzero((data[1:] >= ord("!")) & (data[1:] <= ord("/")))
+            is_cut[signs] = _IS_ASCII_LETTER[data[signs - 1]]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = from_utf8(data, cuts).dictionary_encode()
