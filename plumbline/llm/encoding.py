@@ -2,10 +2,12 @@
 
 import os
 from itertools import chain
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -14,12 +16,13 @@ from plumbline.llm.text import byte_lengths, from_utf8, hash_strings, utf8
 
 TOKEN_ID = np.dtype("<u4")
 MAX_REMEMBERED_IDS = 6_000_000
-BYTES_PER_CALL = 1 << 16
+BYTES_PER_CALL = 1 << 12
 
 # Bytes that begin no white-space character: all but controls, the blank and four UTF-8 lead bytes.
 _BEGINS_WORD = np.arange(256) > 0x20
 _BEGINS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 _IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_PLAIN_WORD = r"\A[ \n][\pL\pN!-~]+\z"
 _PROBE = "It's one  test,\n\nof 12 345 words. \n(Née  à  Zoë) "
 
 
@@ -103,18 +106,34 @@ class Encoder:
         return self._starts[found], self._sizes[found]
 
     def _remember(self, words: pa.Array, hashes: np.ndarray, places: np.ndarray) -> None:
-        ids, sizes = [self._ids], np.zeros(len(words), np.int32)
-        for part in slices(byte_lengths(words), BYTES_PER_CALL):
-            strings = words[part].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            sizes[part] = list(map(len, lists))
-            ids.append(np.fromiter(chain.from_iterable(lists), TOKEN_ID))
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        ids, stored = [self._ids], len(self._ids)
+        starts, sizes = np.zeros((2, len(words)), np.int32)
+        for chosen, encode in (is_plain, self._encode_joined), (~is_plain, self._encode_each):
+            rows, some = np.flatnonzero(chosen), words.filter(chosen)
+            for part in slices(byte_lengths(some), BYTES_PER_CALL):
+                new_ids, offsets = encode(some[part])
+                starts[rows[part]], sizes[rows[part]] = stored + offsets[:-1], np.diff(offsets)
+                ids.append(new_ids)
+                stored += len(new_ids)
         self._hashes = np.insert(self._hashes, places, hashes)
-        self._starts = np.insert(self._starts, places, len(self._ids) + offsets_of(sizes)[:-1])
+        self._starts = np.insert(self._starts, places, starts)
         self._sizes = np.insert(self._sizes, places, sizes)
         self._ids = np.concatenate(ids)
 
+    def _encode_joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Plain words in a row are cut as they came, and one text is cheaper than many."""
+        text = utf8(words)[0].tobytes().decode()
+        encoding = self._tokenizer.encode(text, add_special_tokens=False)
+        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        word_starts = offsets_of(pc.utf8_length(words).to_numpy())
+        return np.array(encoding.ids, TOKEN_ID), np.searchsorted(token_starts, word_starts)
+
+    def _encode_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+        lists = [encoding.ids for encoding in encodings]
+        return np.fromiter(chain.from_iterable(lists), TOKEN_ID), offsets_of(list(map(len, lists)))
+
     def _forget(self) -> None:
         # The greatest hash closes the sorted list, so that every search lands on an entry.
         self._hashes = np.array([2**64 - 1], np.uint64)
