@@ -17,6 +17,16 @@ def no_docs(spark):
     return documents(spark, [])
 
 
+@pytest.fixture
+def one_row_many_times(spark):
+    """800 equal rows without an id, in 8 partitions. Small shuffles are not merged meanwhile."""
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    rows = spark.range(800, numPartitions=8)
+    yield rows.selectExpr("bigint(NULL) AS doc_id", "'the same text' AS text")
+    spark.conf.unset(merging)
+
+
 @pytest.fixture(scope="session")
 def word_tokenizer():
     return tokenizer_path(jobs.STORAGE_TOKENIZER)

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from plumbline.llm import packing
 from plumbline.llm.packing import Limits, Piece, fill_sequences, pack, sequences
 from tests.llm.corpora import ODD_ROWS, documents, prose, token_ids, unpacked
 from tests.support import by_key
@@ -35,6 +36,18 @@ def test_odd_rows_can_be_put_together_again(odd_docs, no_docs, byte_tokenizer):
     assert pack(no_docs, byte_tokenizer, 0).isEmpty()
 
 
+def test_a_flood_of_equal_rows_is_packed_by_many_tasks(
+    one_row_many_times, byte_tokenizer, monkeypatch
+):
+    monkeypatch.setattr(packing, "COPIES_PER_TASK", 100, raising=False)
+    pieces = pack(one_row_many_times, byte_tokenizer, 0).collect()
+    assert len({piece.copy_no for piece in pieces}) == len(pieces) == 800
+    expected = [*token_ids(byte_tokenizer, "the same text"), 0]
+    assert all(unpacked(piece.ids) == expected for piece in pieces)
+    by_task = Counter(piece.sequence_id >> 32 for piece in pieces)
+    assert max(by_task.values()) <= 400
+
+
 def test_instructions_stay_whole_and_only_answers_bear_loss(spark, byte_tokenizer):
     # The questions and answers are made up for the test.
     rows = [(n, prose(n, 1 + n % 12), prose(n + 100, 1 + n * 7 % 20), None) for n in range(80)]

@@ -96,3 +96,13 @@ def test_no_damaged_byte_gives_wrong_ids():
         except DamagedFile:
             continue
         assert (read, list(reader.lengths)) == (written, [3, 1])
+
+
+def test_a_flood_of_equal_rows_is_written_by_many_tasks(
+    spark, one_row_many_times, word_tokenizer, tmp_path
+):
+    write_tokens(one_row_many_times, str(tmp_path), word_tokenizer, 2)
+    assert len(list(tmp_path.glob("shards/*.zst"))) >= 4
+    length = len(token_ids(word_tokenizer, "the same text")) + 1
+    starts = [row.start for row in read_tokens(spark, str(tmp_path)).collect()]
+    assert sorted(starts) == list(range(0, 800 * length, length))
