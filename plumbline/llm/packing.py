@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from plumbline.llm.arrays import slices
 from plumbline.llm.encoding import Encoder, SharedEncoder
 from plumbline.llm.text import BLOCK_BYTES, byte_lengths, text_or_empty
+from plumbline.operators.joins import lookup_join
 
+COPIES_PER_TASK = 10_000
 PIECES_PER_BATCH = 2048
 _NUMBERS = ("doc_id", "copy_no", "start", "length", "loss_tokens", "doc_tokens")
 _PLACE = ("sequence_id", "offset")
@@ -73,7 +75,8 @@ def pack(
     Returns per piece `doc_id`, `copy_no`, `start` (in its example), `length`, `loss_tokens` (its
     last ones), `doc_tokens`, `sequence_id`, `offset` (in the sequence) and `ids`, as little-endian
     unsigned 32-bit integers. Null texts and prompts are empty, and null ids stay null. Repeated
-    rows are all packed, numbered by `copy_no` and spread apart. Other columns are ignored.
+    rows are all packed and spread apart, each with its own `copy_no`; those numbers may have gaps
+    where more than `COPIES_PER_TASK` rows share an id. Other columns are ignored.
     """
     if min(limits) < 1:
         raise ValueError("Every limit must be at least 1")
@@ -89,13 +92,8 @@ def pack(
         text_or_empty(prompt or F.lit("")).alias("prompt"),
         text_or_empty().alias("text"),
     )
-    rows = rows.withColumn("content", F.xxhash64(*rows.columns))
-    copy_no = F.row_number().over(Window.partitionBy("content").orderBy("doc_id")) - 1
-    spread = rows.withColumn("copy_no", copy_no).sortWithinPartitions(
-        F.xxhash64("content", "copy_no")
-    )
     schema = ", ".join(f"{name} long" for name in (*_NUMBERS, *_PLACE))
-    return spread.mapInArrow(place, f"{schema}, ids binary")
+    return _shuffled(rows).mapInArrow(place, f"{schema}, ids binary")
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
@@ -131,6 +129,22 @@ def fill_sequences(
     yield from _pack_pool(pool, limits, max_gap)
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Deal the rows over the tasks by hash, and give equal ones different numbers as `copy_no`.
+
+    Equal rows differ only in the partition that they come from, so that is what salts a hot id.
+    """
+    tasks = rows.groupBy("doc_id").agg(F.ceil(F.count("*") / COPIES_PER_TASK).alias("salts"))
+    marked = lookup_join(rows, tasks.where("salts > 1"), ["doc_id"], "left").fillna({"salts": 1})
+    salted = marked.withColumns(
+        {"content": F.xxhash64(*rows.columns), "salt": F.spark_partition_id() % F.col("salts")}
+    )
+    earlier = F.row_number().over(Window.partitionBy("content", "salt").orderBy("doc_id")) - 1
+    numbered = salted.withColumn("copy_no", earlier * F.col("salts") + F.col("salt"))
+    ordered = numbered.sortWithinPartitions(F.xxhash64("content", "copy_no"))
+    return ordered.select(*rows.columns, "copy_no")
+
+
 def _pack_pool(pool: list[Piece], limits: Limits, max_gap: int | None) -> Iterator[list[Piece]]:
     """Empty the pool into sequences. Of equally good pieces the first in the pool is taken."""
     needs = np.array([piece.needs for piece in pool], float).reshape(-1, 3).T.copy()

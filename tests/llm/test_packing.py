@@ -39,7 +39,7 @@ def test_odd_rows_can_be_put_together_again(odd_docs, no_docs, byte_tokenizer):
 def test_a_flood_of_equal_rows_is_packed_by_many_tasks(
     one_row_many_times, byte_tokenizer, monkeypatch
 ):
-    monkeypatch.setattr(packing, "COPIES_PER_TASK", 100, raising=False)
+    monkeypatch.setattr(packing, "COPIES_PER_TASK", 100)
     pieces = pack(one_row_many_times, byte_tokenizer, 0).collect()
     assert len({piece.copy_no for piece in pieces}) == len(pieces) == 800
     expected = [*token_ids(byte_tokenizer, "the same text"), 0]
