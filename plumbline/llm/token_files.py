@@ -71,7 +71,9 @@ def write_tokens(
 
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The partition that a row comes from lets a range end in the middle of a flood of equal rows.
+    ranged = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    ordered = ranged.drop("origin").sortWithinPartitions(*order)
     ordered.mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder}/index")
 
 
