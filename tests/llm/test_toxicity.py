@@ -43,9 +43,8 @@ def test_one_shard_follows_the_published_algorithm(spark):
 
 
 def test_merged_shards_give_a_sparse_model_whatever_the_partitioning(spark):
-    rows, ftrl = small_frame(
-        spark, noisy_examples(), EXAMPLES
-    ), Ftrl(passes=2, examples_per_shard=50)
+    rows = small_frame(spark, noisy_examples(), EXAMPLES)
+    ftrl = Ftrl(passes=2, examples_per_shard=50)
     weights = ftrl.fit(rows, 6)
     assert weights[0] > 4 and weights[5] < -1 and not weights[3:5].any()
     assert ftrl.fit(rows.repartition(3), 6).tolist() == weights.tolist()
