@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.functions.columns import quoted
 from plumbline.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 500_000
@@ -57,7 +58,10 @@ def lookup_join(
         marked = _null_safe_join(side, F.broadcast(hot_keys), keys, "left")
         return marked.withColumn("_salt", salt).drop("_salts")
 
-    spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts))
+    # Spark cannot hash every type, but it can hash any row's text. Only hot rows pay for that.
+    content = F.struct(*map(quoted, rows.columns)).cast("string")
+    lot = F.when(salts > 1, F.xxhash64(F.spark_partition_id(), content)).otherwise(0)
+    spread = salted(rows, F.pmod(lot, salts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return _null_safe_join(spread, repeated, [*keys, "_salt"], how).drop("_salt")
 

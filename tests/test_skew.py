@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from plumbline.operators import joins, ordering
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, tuples
 
 
 def test_ranges_are_even_when_values_crowd_together(spark):
@@ -51,3 +51,12 @@ def test_lookup_join_equals_a_plain_join(spark, monkeypatch, how, broadcast_limi
     plain = rows.join(lookup.toDF("other", "v"), F.expr("k <=> other"), how).drop("other")
     assert ("_salt" in plan_of(joined)) == (broadcast_limit < 300)
     assert_same_rows(joined, plain)
+
+
+def test_rows_with_maps_and_dotted_names_can_be_salted(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    rows = spark.range(50).selectExpr("least(id, 5) AS key", "map('n', id) AS `odd.name`")
+    lookup = spark.range(6).selectExpr("id AS key", "-id AS found")
+    joined = joins.lookup_join(rows, lookup, ["key"]).selectExpr("`odd.name`['n']", "found")
+    assert tuples(joined) == [(n, -min(n, 5)) for n in range(50)]
