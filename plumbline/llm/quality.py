@@ -4,23 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm.kneser_ney import KneserNeyModel
-from plumbline.llm.sampling import labelled_sample
 from plumbline.llm.tables import settle, with_looked_up
+from plumbline.llm.text import text_or_empty
 from plumbline.llm.weights import Corpus
 from plumbline.operators.ordering import running_totals
 from plumbline.sources.workspace import scratch_area
 
 
-def fit_trusted_model(
-    docs: DataFrame, trusted_ids: DataFrame, max_documents: int = 4000, order: int = 3
-) -> KneserNeyModel:
-    """Fit the model to the whole texts of at most `max_documents` trusted ids, chosen by hash.
+def fit_trusted_model(docs: DataFrame, trusted_ids: DataFrame, order: int = 3) -> KneserNeyModel:
+    """Fit the model to the whole texts of all trusted ids. Null ids are skipped.
 
     A text that is trusted several times is learned once, so that copies do not distort the counts.
     """
-    labels = trusted_ids.select("doc_id", F.lit(1).alias("label"))
+    trusted = docs.join(trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = trusted.select(text_or_empty().alias("text")).distinct()
     with scratch_area(docs.sparkSession) as area:
-        return KneserNeyModel.fit(labelled_sample(docs, labels, max_documents, area), order)
+        return KneserNeyModel.fit(settle(texts, area), order)
 
 
 def with_quality(docs: DataFrame, model: KneserNeyModel, quantile: float = 0.9) -> DataFrame:

@@ -68,6 +68,16 @@ def test_perplexities_through_the_sharded_join(spark, order, broadcast_keys):
     assert [row.perplexity for row in rows] == approx(list(map(plain.perplexity, texts)), rel=1e-7)
 
 
+def test_every_trusted_text_is_learned_once_and_no_other(spark):
+    texts = [f"w{number % 7} only{number}" for number in range(5000)]
+    docs = documents(spark, [*enumerate([*texts, texts[0]]), (-1, "distrusted"), (None, "no id")])
+    model = fit_trusted_model(docs, docs.where("doc_id IS DISTINCT FROM -1"), order=1)
+    plain, rows = PlainModel(texts, 1), with_quality(docs, model).orderBy("doc_id").collect()
+    assert model.table.count() == len(plain.following[()])
+    for row in rows[:3] + rows[::250]:
+        assert row.perplexity == approx(plain.perplexity(row.text), rel=1e-7)
+
+
 def test_each_language_has_its_own_threshold_on_odd_rows(spark, odd_docs):
     trusted = documents(spark, list(enumerate([*TRUSTED, "one two three four"])))
     model = fit_trusted_model(trusted, trusted.union(trusted), order=2)
