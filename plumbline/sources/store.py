@@ -7,7 +7,9 @@ it is marked as finished. Earlier versions stay readable by their number until t
 
 import json
 import re
-from collections.abc import Mapping, Sequence
+import threading
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -22,12 +24,20 @@ from plumbline.sources.workspace import exists, new_folder, subfolders, touch
 
 # After this many upserts the table is written whole again, to keep reading cheap.
 MAX_CHANGE_SETS = 16
+# A task of a partitioned write buffers one row group for each file that it has open.
+MAX_OPEN_FILES = 32
+ROW_GROUP_BYTES = 16 << 20
 
 FINISHED = "_SUCCESS"
 _EXPIRED = "_EXPIRED"
 _SCHEMA = "_schema.json"
 _WRITE_FOLDER = re.compile(r"v(\d{9})-(full|changes)")
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+# The session of each running write that relies on this module's value for that setting.
+_WRITING: list[SparkSession] = []
+_WRITING_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -97,7 +107,13 @@ class StoredTable:
         workspace.claim(self.spark, folder)
         # Without this, readers would guess the types of partition columns and fail on no rows.
         workspace.write_text(self.spark, f"{folder}/{_SCHEMA}", rows.schema.json())
-        rows.write.partitionBy(list(partition_by)).save(folder, self.file_format, "append")
+        if partition_by:
+            writer = rows.write.partitionBy(list(partition_by))
+            writer = writer.option("parquet.block.size", ROW_GROUP_BYTES)
+            with _a_file_per_partition(rows.sparkSession):
+                writer.save(folder, self.file_format, "append")
+        else:
+            rows.write.save(folder, self.file_format, "append")
         # Spark usually leaves this mark itself, but not with every format and committer.
         touch(self.spark, f"{folder}/{FINISHED}")
         return self._load(folder)
@@ -162,3 +178,24 @@ class Store:
         """Store reports under `reports/<name>`, and return them as read back."""
         stored = self.replace_all({f"reports/{name}": rows for name, rows in reports.items()})
         return dict(zip(reports, stored.values(), strict=True))
+
+
+@contextmanager
+def _a_file_per_partition(spark: SparkSession) -> Iterator[None]:
+    """Have tasks write each row straight to its partition's file, not hold and sort them all first.
+
+    A task that meets `MAX_OPEN_FILES` partitions sorts its remaining rows. A session's own setting
+    stands; otherwise the last of the writes that run together takes this one back.
+    """
+    with _WRITING_LOCK:
+        if is_ours := spark in _WRITING or spark.conf.get(_OPEN_FILES, None) is None:
+            spark.conf.set(_OPEN_FILES, MAX_OPEN_FILES)
+            _WRITING.append(spark)
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _WRITING_LOCK:
+                _WRITING.remove(spark)
+                if spark not in _WRITING:
+                    spark.conf.unset(_OPEN_FILES)

@@ -1,14 +1,18 @@
 """Stored tables, the working folder, and refreshes that are stopped and started again."""
 
 from datetime import date, datetime
+from functools import partial
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from plumbline.operators import merging
 from plumbline.plans import ingestion, inputs, layers, refresh, training
 from plumbline.plans.sql import sql_for
+from plumbline.session import run_together
 from plumbline.sources import store as store_module
 from plumbline.sources import workspace
 from plumbline.sources.csv_files import read_inferred, read_text_columns, restore_files
@@ -41,6 +45,28 @@ def test_partitioned_tables_keep_their_schema(spark, tmp_path):
         assert_same_rows(table.read(), kept)
 
 
+def test_a_task_writes_its_partitions_while_rows_still_arrive(spark, tmp_path):
+    def with_files_so_far(_):
+        runs = np.arange(50_000) % 4
+        for _ in range(40):
+            files = len(list(tmp_path.rglob("part-*.parquet")))
+            yield pa.record_batch({"run": runs, "files": np.full(len(runs), files)})
+
+    rows = spark.range(1, numPartitions=1).mapInArrow(with_files_so_far, "run long, files long")
+    stored = Store(spark, tmp_path).table("t").replace(rows, ["run"])
+    summary = stored.groupBy("run").agg(F.count("*"), F.max("files"))
+    assert tuples(summary) == [(run, 500_000, 4) for run in range(4)]
+
+
+def test_more_partitions_than_open_files_lose_no_row_and_leave_no_setting(spark, tmp_path):
+    parts = store_module.MAX_OPEN_FILES + 3
+    rows = spark.range(200, numPartitions=1).selectExpr("id", f"id % {parts} AS part")
+    writes = [partial(Store(spark, tmp_path).table(name).replace, rows, ["part"]) for name in "ab"]
+    for stored in run_together(spark, *writes):
+        assert_same_rows(stored, rows)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Store(spark, tmp_path).table("t", ["id"])
     table.replace(pairs(spark, (1, "a")))
