@@ -8,76 +8,157 @@ off to a uniform choice among the known words and one unknown word.
 The model is a table of hashed n-grams. An n-gram's weight is what it gains over backing off, plus
 its own log backoff as the next context, so the weights of a text's n-grams add up to its log10
 probability.
+
+Only windows, the longest n-grams, are counted. They are sharded by their last two words, so a shard
+can derive all its shorter n-grams but single words. One exchange between the shards adds up the
+counts of words and of contexts, and then each shard weighs its own n-grams. Large corpora are
+counted and weighed in turns, each of which frees the disk that it took.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.llm.arrays import combine, offsets_of, spans
-from plumbline.llm.tables import settle
+from plumbline.llm.arrays import combine, offsets_of, row_sums, runs, spans
+from plumbline.llm.sharded_weights import ENTRIES, ShardedWeights, entries
+from plumbline.llm.shards import (
+    StagedShards,
+    dealt,
+    pack,
+    pack_rows,
+    packed_schema,
+    packed_sizes,
+    shard_of,
+    shard_ranges,
+    unpack,
+)
+from plumbline.llm.tables import shuffle_partitions
 from plumbline.llm.text import blocks, hash_strings, split_words, text_or_empty
-from plumbline.llm.weights import NO_KEY, Corpus, Items, sum_weights
+from plumbline.llm.weights import NO_KEY, Corpus
 from plumbline.sources.workspace import scratch_area
 
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# Bytes of training text: the most for one shard, and the least that are worth a turn of their own.
+SHARD_BYTES = 5 << 20
+TURN_BYTES = 24 << 20
+MAX_COUNTING_TURNS, MAX_WEIGHING_TURNS = 3, 9
 _START, _END = 1, 2
+# What is added up for a key. As an n-gram: its frequency and, for a word, its count. As a context:
+# the total count of the n-grams that go on from it, and how many count once, twice or more.
+_TALLIES = ("frequency", "n", "total", "once", "twice", "more")
+
+
+class WindowCounts(NamedTuple):
+    """The distinct windows of `order` words with their frequencies, one row for each shard."""
+
+    windows: StagedShards
+    order: int
+    turns: list[range]
+
+
+class _Level(NamedTuple):
+    """A shard's n-grams of one length. `suffix` is each one's place among the next shorter."""
+
+    key: np.ndarray
+    context: np.ndarray
+    suffix: np.ndarray
+    frequency: np.ndarray
+    n: np.ndarray
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """Rows of (key, frequency, weight) for n-grams of up to `order` words.
+    """The weights of n-grams of up to `order` words.
 
     `floor` is the log10 probability of an unknown word in an unknown context.
     """
 
-    table: DataFrame
+    weights: ShardedWeights
     order: int
     floor: float
 
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 3) -> "KneserNeyModel":
-        """Learn from every whole text. Without rows every text has probability 1."""
+        """Learn from every whole text, which is read several times.
+
+        Without rows every text has probability 1.
+        """
         with scratch_area(docs.sparkSession) as area:
-            grams = settle(_count(docs, order), area)
-            choices = grams.where("length = 1").count() + 1
-            parts, shorter, floor = [], None, -math.log10(choices)
-            for length in range(1, order + 1):
-                level = _discounted(grams, length, order, area)
-                contexts = settle(_contexts(level), area)
-                shorter = settle(_interpolated(level, contexts, shorter, 1 / choices), area)
-                parts.append(shorter.select("key", "frequency", "weight"))
-                if length > 1:
-                    parts.append(contexts.select("context", "frequency", F.log10("backoff")))
-                elif root := contexts.first():
-                    floor += math.log10(root.backoff)
-            merged = reduce(DataFrame.union, parts).groupBy("key")
-            table = merged.agg(
-                F.max("frequency").alias("frequency"), F.sum("weight").alias("weight")
-            )
-            return cls(settle(table), order, floor)
+            return cls.estimate(count_windows(docs, order, area), area)
+
+    @classmethod
+    def estimate(cls, counts: WindowCounts, area: str) -> "KneserNeyModel":
+        """The model of these counts, which it uses up."""
+        windows, order, turns = counts
+        counted, shards = windows.read(), turns[-1].stop
+        spark, sums = counted.sparkSession, _summed_tallies(counted, order, shards)
+        tallies = StagedShards(spark, f"{area}/tallies", sums.schema.toDDL(), turns)
+        tallies.append(sums)
+
+        histograms = _summed_histograms(tallies.read().coalesce(shards), 1)
+        histograms += _summed_histograms(counted, order - 1)
+        amounts = np.array([(0, *discounts(dict(enumerate(level)))) for level in histograms])
+        total, once, twice, *more = histograms[0]
+        backoff = amounts[0] @ (0, once, twice, sum(more)) / total if total else 1.0
+        unknown = backoff / (once + twice + sum(more) + 1)
+        # Looking weights up takes far less memory than working them out, so fewer tasks do.
+        buckets = math.ceil(shards / 3)
+
+        def weigh(rows: pa.Table) -> pa.Table:
+            return entries(*_weights(rows.sort_by("sender"), amounts, total, unknown), buckets)
+
+        parts = (
+            own.unionByName(summed, allowMissingColumns=True)
+            .repartitionById(len(turn), "shard")
+            .groupBy("shard")
+            .applyInArrow(weigh, ENTRIES)
+            for own, summed, turn in zip(windows.use_up(), tallies.use_up(), turns, strict=True)
+        )
+        return cls(ShardedWeights.store(spark, parts, buckets), order, math.log10(unknown))
+
+    @property
+    def table(self) -> DataFrame:
+        """One row of (key, frequency, weight) for each n-gram."""
+        return self.weights.rows()
 
     def measure(self, corpus: Corpus, max_broadcast_keys: int = 1 << 20) -> DataFrame:
         """Each text's `n_tokens` (its words and one end) and its `perplexity` per token."""
         order = self.order
 
-        def items_of(texts: pa.Array) -> Items:
+        def keys_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             keys, offsets = _keys(texts, order)
-            return Items(keys[1:], np.arange(offsets[-1]), offsets)
+            return keys[1:], offsets
 
         tokens = F.col("n_items") - 1
         perplexity = F.pow(10, -(F.col("weight") / tokens + self.floor))
-        return sum_weights(corpus, self.table, items_of, max_broadcast_keys).select(
+        return self.weights.sums(corpus, keys_of, max_broadcast_keys).select(
             "doc_id", "variant", tokens.alias("n_tokens"), perplexity.alias("perplexity")
         )
 
 
+def count_windows(docs: DataFrame, order: int, area: str) -> WindowCounts:
+    """Count every word and end of every text together with the `order` − 1 words before it."""
+    spark, texts = docs.sparkSession, docs.select(text_or_empty().alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    shards = max(math.ceil(size / SHARD_BYTES), shuffle_partitions(spark))
+    most_turns = math.ceil(size / TURN_BYTES)
+    turns = shard_ranges(shards, min(most_turns, MAX_WEIGHING_TURNS))
+    counting_turns = shard_ranges(shards, min(most_turns, MAX_COUNTING_TURNS))
+    parts = [_windows(texts, order, shards, turn) for turn in counting_turns]
+    windows = StagedShards(spark, f"{area}/windows", parts[0].schema.toDDL(), turns)
+    for part in parts:
+        windows.append(part)
+    return WindowCounts(windows, order, turns)
+
+
 def discounts(grams_with_count: Mapping[int, int]) -> tuple[float, ...]:
     """What is taken from a count of 1, of 2, and of 3 or more, given how often 1 to 4 occur."""
     n = [grams_with_count.get(count, 0) for count in range(5)]
@@ -104,60 +185,178 @@ def _keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return keys.view(np.int64), offsets
 
 
-def _count(docs: DataFrame, order: int) -> DataFrame:
-    """Each n-gram's frequency, and its keys without the last word and without the first."""
-    names = ["length", "key", "context", "suffix"]
+def _windows(texts: DataFrame, order: int, shards: int, turn: range) -> DataFrame:
+    """The windows of these shards. They read backwards, with `NO_KEY` before a text's start."""
+    names = [f"word{back}" for back in range(order)]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            keys, _ = _keys(block["text"], order)
-            for length in range(1, order + 1):
-                key, places, counts = np.unique(keys[length], return_index=True, return_counts=True)
-                context, suffix = keys[length - 1, places - 1], keys[length - 1, places]
-                columns = [np.full(len(key), length), key, context, suffix, counts]
-                rows = pa.record_batch(columns, [*names, "frequency"])
-                yield rows.filter((key != NO_KEY) & (key != _START))
-
-    schema = ", ".join(f"{name} long" for name in [*names, "frequency"])
-    counted = docs.select(text_or_empty().alias("text")).mapInArrow(count, schema)
-    return counted.groupBy(*names).agg(F.sum("frequency").alias("frequency"))
-
-
-def _discounted(grams: DataFrame, length: int, order: int, area: str) -> DataFrame:
-    """The n-grams of one length with their count `n` and its `discount`."""
-    level = grams.where(F.col("length") == length).withColumn("n", F.col("frequency"))
-    if length < order:
-        longer = grams.where(F.col("length") == length + 1)
-        extensions = longer.groupBy(F.col("suffix").alias("key")).count()
-        # Nothing comes before the start of a text, so n-grams that open one keep their frequency.
-        level = level.join(extensions, "key", "left").withColumn("n", F.coalesce("count", "n"))
-        level = settle(level.drop("count"), area)
-    amounts = discounts(dict(level.where("n <= 4").groupBy("n").count().collect()))
-    return level.withColumn("discount", F.lit(list(amounts))[F.least("n", F.lit(3)) - 1])
-
-
-def _contexts(level: DataFrame) -> DataFrame:
-    return level.groupBy("context").agg(
-        F.sum("frequency").alias("frequency"),
-        F.sum("n").alias("total"),
-        (F.sum("discount") / F.sum("n")).alias("backoff"),
-    )
-
-
-def _interpolated(
-    level: DataFrame, contexts: DataFrame, shorter: DataFrame | None, uniform: float
-) -> DataFrame:
-    """Each n-gram's probability `p` and its log10 gain over backing off."""
-    if shorter is None:
-        context = contexts.first()
-        total, backoff = (context.total, context.backoff) if context else (1, 1.0)
-        constants = {"total": total, "backoff": backoff, "shorter_p": uniform}
-        joined = level.withColumns({name: F.lit(value) for name, value in constants.items()})
-    else:
-        joined = level.join(contexts.drop("frequency"), "context").join(
-            shorter.selectExpr("key AS suffix", "p AS shorter_p"), "suffix"
-        )
-    p = "((n - discount) / total + backoff * shorter_p)"
-    return joined.selectExpr(
-        "key", "frequency", f"{p} AS p", f"log10({p} / (backoff * shorter_p)) AS weight"
-    )
+            keys, offsets = _keys(block["text"], min(order, 2))
+            homes = shard_of(keys[-1], shards)
+            ends = np.flatnonzero((homes >= turn.start) & (homes < turn.stop) & (keys[1] != _START))
+            starts = offsets[np.searchsorted(offsets, ends, "right") - 1]
+            places = ends - np.arange(order)[:, None]
+            words = np.where(places >= starts, keys[1].take(places, mode="clip"), NO_KEY)
+            kept, frequency = _distinct(words, np.ones_like(ends))
+            columns = dict(zip(names, words[:, kept]), frequency=frequency)
+            yield pa.record_batch(dealt(homes[ends[kept]], shards, **columns)).take(list(turn))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, frequency = np.empty((order, 0), np.int64), np.empty(0, np.int64)
+        for batch in batches:
+            words = np.hstack([words, np.stack([unpack(batch[name]) for name in names])])
+            kept, frequency = _distinct(words, np.append(frequency, unpack(batch["frequency"])))
+            words, shard = words[:, kept], batch["shard"][:1]
+        codes, vocabulary = pd.factorize(words.ravel(), sort=True)
+        histograms = [_histogram(level.n) for level in _levels(words, frequency)[1:]]
+        columns = {"vocabulary": vocabulary, "codes": codes, "uses": frequency}
+        packed = {name: pack([values]) for name, values in columns.items()}
+        yield pa.record_batch({"shard": shard, **packed, "histograms": _column([histograms])})
+
+    sent = texts.mapInArrow(send, packed_schema(*names, "frequency"))
+    schema = f"{packed_schema('vocabulary', 'codes', 'uses')}, histograms array<array<long>>"
+    return sent.repartitionById(len(turn), "shard").groupBy("shard").applyInArrow(merge, schema)
+
+
+def _distinct(words: np.ndarray, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct window, with equal endings side by side, and its whole frequency."""
+    rank, last_words = pd.factorize(words[0])
+    for earlier in words[1:]:
+        codes, vocabulary = pd.factorize(earlier)
+        last_words, rank = np.unique(rank * len(vocabulary) + codes, return_inverse=True)
+    places = np.empty(len(last_words), np.int64)
+    places[rank] = np.arange(len(rank))
+    return places, _sums(rank, frequency, len(places))
+
+
+def _sums(codes: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount(codes, values, size).astype(np.int64)
+
+
+def _levels(words: np.ndarray, uses: np.ndarray) -> list[_Level]:
+    """The n-grams that distinct windows end in, shortest first. A word's counts are partial."""
+    levels, shorter = [], np.zeros(1, np.int64)
+    for length in range(1, len(words) + 1):
+        offsets = runs(*words[:length])
+        is_whole = words[length - 1, offsets[:-1]] != NO_KEY
+        places, frequency = offsets[:-1][is_whole], row_sums(uses, offsets)[is_whole]
+        *earlier, last = words[:length, places][::-1]
+        context = reduce(combine, earlier).view(np.int64) if earlier else last[:0]
+        key = combine(context, last).view(np.int64) if earlier else last
+        suffix, shorter = np.searchsorted(shorter, places, "right") - 1, places
+        if levels:
+            extensions = np.bincount(suffix, minlength=len(levels[-1].key))
+            # Nothing comes before a text's start, so n-grams that open one keep their frequency.
+            levels[-1] = levels[-1]._replace(n=np.where(extensions, extensions, levels[-1].n))
+        levels.append(_Level(key, context, suffix, frequency, frequency))
+    return levels
+
+
+def _stored_levels(rows: pa.Table | pa.RecordBatch, order: int) -> list[_Level]:
+    words = unpack(rows["vocabulary"])[unpack(rows["codes"])]
+    return _levels(words.reshape(order, -1), unpack(rows["uses"]))
+
+
+def _shared_keys(levels: Sequence[_Level]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """The keys that other shards may count too, ascending: words, and all that can be a context.
+
+    Also the places among them of each such level's own keys, and of each level's contexts.
+    """
+    own = [level.key for level in levels[: max(len(levels) - 1, 1)]]
+    parts = own + [level.context for level in levels]
+    keys, places = np.unique(np.concatenate(parts), return_inverse=True)
+    places = np.split(places, np.cumsum([len(part) for part in parts[:-1]]))
+    return keys, places[: len(own)], places[len(own) :]
+
+
+def _partial_tallies(levels: Sequence[_Level]) -> dict[str, np.ndarray]:
+    """A shard's shared keys with what it adds to their `_TALLIES`."""
+    keys, own, contexts = _shared_keys(levels)
+    frequency, word_n = np.zeros((2, len(keys)), np.int64)
+    word_n[own[0]] = levels[0].n
+    for level, places in zip(levels, own):
+        frequency[places] = level.frequency
+    for pairs in levels[1:2]:
+        frequency[keys == _START] = pairs.frequency[pairs.context == _START].sum()
+    context = np.concatenate(contexts)
+    n = np.concatenate([level.n for level in levels])[len(levels[0].n) :]
+    following = [_sums(context, values, len(keys)) for values in (n, n == 1, n == 2, n > 2)]
+    return {"key": keys, **dict(zip(_TALLIES, [frequency, word_n, *following]))}
+
+
+def _summed_tallies(windows: DataFrame, order: int, shards: int) -> DataFrame:
+    """For each shard the `_TALLIES` of its shared keys, in their order once sorted by `sender`.
+
+    Only one of the shards that hold an n-gram gets its frequency, and enters it into the model.
+    """
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch[place : place + 1] for batch in batches for place in range(len(batch))):
+            partial = _partial_tallies(_stored_levels(row, order))
+            columns = dealt(shard_of(partial["key"], shards), shards, **partial)
+            yield pa.record_batch({**columns, "sender": pa.repeat(row["shard"][0], shards)})
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        codes, keys = pd.factorize(unpack(rows["key"]))
+        sums = {name: _sums(codes, unpack(rows[name]), len(keys)) for name in _TALLIES}
+        holders, chosen = np.flatnonzero(unpack(rows["frequency"])), np.zeros_like(keys)
+        np.maximum.at(chosen, codes[holders], holders)
+        offsets, answers = offsets_of(packed_sizes(rows["key"])), {"shard": rows["sender"]}
+        for name, values in sums.items():
+            is_told = name != "frequency" or chosen[codes] == np.arange(len(codes))
+            answers[name] = pack_rows(values[codes] * is_told, offsets)
+        histograms = _column([[_histogram(sums["n"])], *[None] * (len(rows) - 1)])
+        return pa.table({**answers, "sender": rows["shard"], "histograms": histograms})
+
+    sent = windows.mapInArrow(send, f"{packed_schema('key', *_TALLIES)}, sender int")
+    schema = f"{packed_schema(*_TALLIES)}, sender int, histograms array<array<long>>"
+    return sent.repartitionById(shards, "shard").groupBy("shard").applyInArrow(add_up, schema)
+
+
+def _histogram(n: np.ndarray) -> list[int]:
+    """The total of the counts, then how many of them are 1, 2, 3, 4 and more."""
+    return [int(n.sum()), *np.bincount(np.minimum(n, 5), minlength=6)[1:].tolist()]
+
+
+def _column(histograms: Sequence[list[list[int]] | None]) -> pa.Array:
+    return pa.array(histograms, pa.list_(pa.list_(pa.int64())))
+
+
+def _summed_histograms(rows: DataFrame, levels: int) -> list[list[int]]:
+    cells = [[F.col("histograms")[level][n] for n in range(6)] for level in range(levels)]
+    sums = [F.array(*[F.coalesce(F.sum(cell), F.lit(0)) for cell in level]) for level in cells]
+    return list(rows.agg(*sums).first()) if levels else []
+
+
+def _weights(
+    rows: pa.Table, amounts: np.ndarray, total: int, unknown: float
+) -> tuple[np.ndarray, ...]:
+    """The key, frequency and weight of the n-grams that a shard enters into the model.
+
+    `amounts[i]` holds the discounts of counts 0 to 3 for n-grams of i + 1 words. `total` is the sum
+    of all words' counts, and `unknown` the probability that any word has by backing off.
+    """
+    levels = _stored_levels(rows, len(amounts))
+    keys, own, contexts = _shared_keys(levels)
+    frequency, word_n, totals, *kinds = (unpack(rows[name]) for name in _TALLIES)
+    lengths = np.full(len(keys), min(len(levels) - 1, 1))
+    for length in range(2, len(levels)):
+        lengths[own[length - 1]] = lengths[contexts[length]] = length
+    freed = sum(amounts[lengths, n] * grams for n, grams in enumerate(kinds, 1))
+    backoff = np.divide(freed, totals, out=np.ones(len(keys)), where=totals > 0)
+
+    n = word_n[own[0]]
+    p = (n - amounts[0, np.minimum(n, 3)]) / total + unknown
+    gains = [np.log10(p / unknown)]
+    for level, context, discount in zip(levels[1:], contexts[1:], amounts[1:]):
+        backed_off = backoff[context] * p[level.suffix]
+        p = (level.n - discount[np.minimum(level.n, 3)]) / totals[context] + backed_off
+        gains.append(np.log10(p / backed_off))
+
+    weight = np.log10(backoff)
+    for places, gain in zip(own, gains):
+        weight[places] += gain
+    parts = [[values[frequency > 0] for values in (keys, frequency, weight)]]
+    if len(levels) > 1:
+        parts.append([levels[-1].key, levels[-1].frequency, gains[-1]])
+    return tuple(map(np.concatenate, zip(*parts)))

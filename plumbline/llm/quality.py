@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.llm.kneser_ney import KneserNeyModel
+from plumbline.llm.kneser_ney import KneserNeyModel, count_windows
 from plumbline.llm.tables import settle, with_looked_up
 from plumbline.llm.text import text_or_empty
 from plumbline.llm.weights import Corpus
+from plumbline.operators.joins import lookup_join
 from plumbline.operators.ordering import running_totals
 from plumbline.sources.workspace import scratch_area
 
@@ -16,10 +17,11 @@ def fit_trusted_model(docs: DataFrame, trusted_ids: DataFrame, order: int = 3) -
 
     A text that is trusted several times is learned once, so that copies do not distort the counts.
     """
-    trusted = docs.join(trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi")
-    texts = trusted.select(text_or_empty().alias("text")).distinct()
     with scratch_area(docs.sparkSession) as area:
-        return KneserNeyModel.fit(settle(texts, area), order)
+        # The copy of the texts goes once they are counted, before the model takes its room.
+        with scratch_area(docs.sparkSession) as text_area:
+            counts = count_windows(_trusted_texts(docs, trusted_ids, text_area), order, area)
+        return KneserNeyModel.estimate(counts, area)
 
 
 def with_quality(docs: DataFrame, model: KneserNeyModel, quantile: float = 0.9) -> DataFrame:
@@ -41,3 +43,11 @@ def with_quality(docs: DataFrame, model: KneserNeyModel, quantile: float = 0.9)
     )
     kept = has_words & (F.col("perplexity") <= F.col("threshold"))
     return with_looked_up(scored, thresholds, "lang").withColumn("kept", kept)
+
+
+def _trusted_texts(docs: DataFrame, trusted_ids: DataFrame, area: str) -> DataFrame:
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    ids = trusted_ids.select("doc_id").dropna().distinct()
+    with scratch_area(docs.sparkSession) as join_area:
+        trusted = lookup_join(texts, ids, ["doc_id"], area=join_area).select("text")
+        return settle(settle(trusted, join_area).distinct(), area)

@@ -1,6 +1,7 @@
 """Intermediate tables, lookups, and shuffling NumPy arrays without a row for every value."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +16,21 @@ from plumbline.sources.workspace import materialize
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, an action frees its shuffle files as soon as it ends."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def settle(rows: DataFrame, area: str | None = None) -> DataFrame:
     """Materialise the rows and free the shuffle files behind them, which nothing reads again."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows, area)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def with_looked_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:

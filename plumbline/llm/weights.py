@@ -24,7 +24,7 @@ MAX_FILTER_WORDS = (1 << 22) - 3
 # Two primes below 64; a key's remainders by them are its bits in a word of the filter.
 _BIT_MODULI = (59, 61)
 # Weights are multiples of this, so that their sums do not depend on the order of addition.
-_GRID = 2.0**-30
+GRID = 2.0**-30
 
 
 class Items(NamedTuple):
@@ -69,8 +69,9 @@ def sum_weights(
     Keys that it does not list weigh 0. The result does not depend on `max_broadcast_keys`.
     """
     names = table.drop("key", "frequency").columns
-    table = table.withColumns({name: F.rint(F.col(name) / _GRID) * _GRID for name in names})
-    is_frequent = F.col("frequency") > _frequency_cut(table, max_broadcast_keys)
+    table = table.withColumns({name: F.rint(F.col(name) / GRID) * GRID for name in names})
+    cut = frequency_cut(table.groupBy("frequency").count(), max_broadcast_keys)
+    is_frequent = F.col("frequency") > cut
     frequent, rare = table.where(is_frequent).toArrow(), table.where(~is_frequent)
     weights = np.stack([np.append(frequent[name].to_numpy(), 0) for name in names], axis=1)
     arrays = frequent["key"].to_numpy(), weights, _bloom_filter(rare)
@@ -91,12 +92,12 @@ def sum_weights(
     return settle(measures)
 
 
-def _frequency_cut(table: DataFrame, max_keys: int) -> int:
-    """The least frequency that at most `max_keys` keys exceed.
+def frequency_cut(key_counts: DataFrame, max_keys: int) -> int:
+    """The least frequency that at most `max_keys` keys exceed, given each `frequency`'s `count`.
 
     Frequencies that add up to n have at most √(2n) different values, so their counts are few.
     """
-    counts = table.groupBy("frequency").count().toArrow().sort_by([("frequency", "descending")])
+    counts = key_counts.toArrow().sort_by([("frequency", "descending")])
     beyond = counts["frequency"].to_numpy()[np.cumsum(counts["count"].to_numpy()) > max_keys]
     return int(beyond[0]) if len(beyond) else -1
 

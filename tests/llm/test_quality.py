@@ -1,14 +1,21 @@
 """Kneser-Ney perplexities against the recursive definition, and the thresholds on them."""
 
 import math
+import random
 from collections import Counter, defaultdict
+from contextlib import contextmanager
+from pathlib import Path
 
+import numpy as np
 import pytest
 from pytest import approx
 
+from plumbline.llm import kneser_ney, sharded_weights
 from plumbline.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNeyModel, discounts
 from plumbline.llm.quality import fit_trusted_model, with_quality
+from plumbline.llm.shards import pack, packed_sizes, unpack
 from plumbline.llm.weights import Corpus
+from plumbline.sources.workspace import scratch_area, shared_folder
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
 
 
@@ -68,6 +75,51 @@ def test_perplexities_through_the_sharded_join(spark, order, broadcast_keys):
     assert [row.perplexity for row in rows] == approx(list(map(plain.perplexity, texts)), rel=1e-7)
 
 
+def test_counting_weighing_and_scoring_in_turns_lose_nothing(spark, odd_docs, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "TURN_BYTES", 3000)
+    monkeypatch.setattr(sharded_weights, "MIN_KEYS_PER_TURN", 5000)
+    trusted = documents(spark, list(enumerate(TRUSTED)))
+    model, plain = fit_trusted_model(trusted, trusted), PlainModel(TRUSTED, 3)
+    assert model.table.count() == sum(map(len, plain.following.values())) + 1
+
+    more = documents(spark, [(seed, prose(seed, 100)) for seed in range(80)])
+    corpus = Corpus(odd_docs.select(more.columns).union(more))
+    rows = corpus.with_measures(model.measure(corpus, 50)).collect()
+    assert len(rows) == len(ODD_ROWS) + 80
+    for row in rows:
+        assert row.n_tokens == len(words_of(row.text)) + 1
+        assert row.perplexity == approx(plain.perplexity(row.text), rel=1e-7)
+
+
+def test_a_model_takes_few_bytes_for_each_ngram_and_leaves_no_table_name(spark, monkeypatch):
+    def stored_bytes():
+        return sum(file.stat().st_size for file in Path(shared_folder(spark)).rglob("*.parquet"))
+
+    @contextmanager
+    def measured_area(session):
+        with scratch_area(session) as area:
+            yield area
+            with_scratch.append(stored_bytes())
+
+    with_scratch = []
+    monkeypatch.setattr(kneser_ney, "scratch_area", measured_area)
+    words = [f"w{number}" for number in range(5000)]
+    texts = [" ".join(random.Random(seed).choices(words, k=1000)) for seed in range(200)]
+    before, names = stored_bytes(), spark.catalog.listTables()
+    model = KneserNeyModel.fit(documents(spark, list(enumerate(texts))))
+    assert (stored_bytes() - before) / model.table.count() < 10
+    assert (max(with_scratch) - before) / model.table.count() < 10
+    assert spark.catalog.listTables() == names
+
+
+def test_packing_loses_no_value():
+    least, most = -(2**63), 2**63 - 1
+    rows = [[], [0], [7, 7, 7], [least, most], [most, least, -1, 0], list(range(-900, 90_000, 9))]
+    packed = pack(np.array(row, np.int64) for row in rows)
+    assert packed_sizes(packed).tolist() == list(map(len, rows))
+    assert unpack(packed).tolist() == [value for row in rows for value in row]
+
+
 def test_every_trusted_text_is_learned_once_and_no_other(spark):
     texts = [f"w{number % 7} only{number}" for number in range(5000)]
     docs = documents(spark, [*enumerate([*texts, texts[0]]), (-1, "distrusted"), (None, "no id")])
