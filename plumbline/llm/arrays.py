@@ -62,6 +62,45 @@ def runs(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def sort_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signed 64-bit integers in ascending order, and the place that each came from.
+
+    Sorting values that carry their place is several times faster than sorting places by value.
+    """
+    if not len(values):
+        return values, np.empty(0, np.int64)
+    place_mask = np.uint64((1 << len(values).bit_length()) - 1)
+    marked = (values - values.min()).view(np.uint64)
+    marked <<= 64 - int(marked.max() | 1).bit_length()
+    marked &= ~place_mask
+    marked |= np.arange(len(values), dtype=np.uint64)
+    marked.sort()
+    marked &= place_mask
+    order = marked.view(np.int64)
+    ordered = values.take(order)
+    if ascends(ordered):
+        return ordered, order
+    # Some values differ only in the bits that their places took.
+    finer = np.argsort(ordered, kind="stable")
+    return ordered.take(finer), order.take(finer)
+
+
+def ascends(values: np.ndarray) -> bool:
+    """Whether no value is less than the one before it."""
+    return bool((values[1:] >= values[:-1]).all())
+
+
+def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct signed 64-bit integers in ascending order, and each value's place among them."""
+    ordered, order = sort_with_order(values)
+    is_new = np.ones(len(values), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    ranks = np.empty_like(order)
+    ranks[order] = np.cumsum(is_new)
+    ranks -= 1
+    return ordered.compress(is_new), ranks
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive rows whose sizes add up to at most `limit`; a larger row stands alone."""
     offsets, start = offsets_of(sizes), 0

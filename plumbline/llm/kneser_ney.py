@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.llm.arrays import combine, offsets_of, row_sums, runs, spans
+from plumbline.llm.arrays import combine, offsets_of, ranked, runs, sort_with_order, spans
 from plumbline.llm.sharded_weights import ENTRIES, ShardedWeights, entries
 from plumbline.llm.shards import (
     StagedShards,
@@ -41,7 +41,7 @@ from plumbline.llm.shards import (
     unpack,
 )
 from plumbline.llm.tables import shuffle_partitions
-from plumbline.llm.text import blocks, hash_strings, split_words, text_or_empty
+from plumbline.llm.text import blocks, hash_words, text_or_empty
 from plumbline.llm.weights import NO_KEY, Corpus
 from plumbline.sources.workspace import scratch_area
 
@@ -103,8 +103,7 @@ class KneserNeyModel:
         tallies = StagedShards(spark, f"{area}/tallies", sums.schema.toDDL(), turns)
         tallies.append(sums)
 
-        histograms = _summed_histograms(tallies.read().coalesce(shards), 1)
-        histograms += _summed_histograms(counted, order - 1)
+        histograms = _summed_histograms(tallies.read().coalesce(shards), order)
         amounts = np.array([(0, *discounts(dict(enumerate(level)))) for level in histograms])
         total, once, twice, *more = histograms[0]
         backoff = amounts[0] @ (0, once, twice, sum(more)) / total if total else 1.0
@@ -171,17 +170,16 @@ def discounts(grams_with_count: Mapping[int, int]) -> tuple[float, ...]:
 
 def _keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Row n holds the key of the n-gram that ends at each place, start and end marks included."""
-    words = split_words(texts)
-    lengths = np.diff(words.offsets)
+    hashes, word_offsets = hash_words(texts)
+    lengths = np.diff(word_offsets)
     offsets = offsets_of(lengths + 2)
     starts = offsets[:-1]
     keys = np.full((order + 1, offsets[-1]), NO_KEY, np.uint64)
     keys[1, starts], keys[1, offsets[1:] - 1] = _START, _END
-    keys[1, spans(starts + 1, lengths)] = hash_strings(words.distinct)[words.codes]
+    keys[1][spans(starts + 1, lengths)] = hashes
     for length in range(2, order + 1):
-        contexts = keys[length - 1, :-1]
-        keys[length, 1:] = np.where(contexts == NO_KEY, contexts, combine(contexts, keys[1, 1:]))
-        keys[length, starts] = NO_KEY
+        keys[length, 1:] = combine(keys[length - 1, :-1], keys[1, 1:])
+        keys[length, spans(starts, np.minimum(lengths + 2, length - 1))] = NO_KEY
     return keys.view(np.int64), offsets
 
 
@@ -194,56 +192,70 @@ def _windows(texts: DataFrame, order: int, shards: int, turn: range) -> DataFram
             keys, offsets = _keys(block["text"], min(order, 2))
             homes = shard_of(keys[-1], shards)
             ends = np.flatnonzero((homes >= turn.start) & (homes < turn.stop) & (keys[1] != _START))
-            starts = offsets[np.searchsorted(offsets, ends, "right") - 1]
+            starts = np.repeat(offsets[:-1], np.diff(np.searchsorted(ends, offsets)))
             places = ends - np.arange(order)[:, None]
             words = np.where(places >= starts, keys[1].take(places, mode="clip"), NO_KEY)
-            kept, frequency = _distinct(words, np.ones_like(ends))
-            columns = dict(zip(names, words[:, kept]), frequency=frequency)
+            kept, frequency = _distinct(reduce(combine, words).view(np.int64), np.ones_like(ends))
+            columns = dict(zip(names, words.take(kept, axis=1)), frequency=frequency)
             yield pa.record_batch(dealt(homes[ends[kept]], shards, **columns)).take(list(turn))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, frequency = np.empty((order, 0), np.int64), np.empty(0, np.int64)
+        vocabulary = uses = np.empty(0, np.int64)
+        codes = np.empty((order, 0), np.int64)
         for batch in batches:
-            words = np.hstack([words, np.stack([unpack(batch[name]) for name in names])])
-            kept, frequency = _distinct(words, np.append(frequency, unpack(batch["frequency"])))
-            words, shard = words[:, kept], batch["shard"][:1]
-        codes, vocabulary = pd.factorize(words.ravel(), sort=True)
-        histograms = [_histogram(level.n) for level in _levels(words, frequency)[1:]]
-        columns = {"vocabulary": vocabulary, "codes": codes, "uses": frequency}
+            words = [(vocabulary[row], unpack(batch[name])) for row, name in zip(codes, names)]
+            codes, vocabulary = _coded(np.concatenate(sum(words, ())))
+            codes, uses = codes.reshape(order, -1), np.append(uses, unpack(batch["frequency"]))
+            kept, uses = _distinct(_numbered(codes, len(vocabulary)), uses)
+            codes, shard = codes.take(kept, axis=1), batch["shard"][:1]
+        columns = {"vocabulary": vocabulary, "codes": codes.ravel(), "uses": uses}
         packed = {name: pack([values]) for name, values in columns.items()}
-        yield pa.record_batch({"shard": shard, **packed, "histograms": _column([histograms])})
+        yield pa.record_batch({"shard": shard, **packed})
 
     sent = texts.mapInArrow(send, packed_schema(*names, "frequency"))
-    schema = f"{packed_schema('vocabulary', 'codes', 'uses')}, histograms array<array<long>>"
+    schema = packed_schema("vocabulary", "codes", "uses")
     return sent.repartitionById(len(turn), "shard").groupBy("shard").applyInArrow(merge, schema)
 
 
-def _distinct(words: np.ndarray, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A place of each distinct window, with equal endings side by side, and its whole frequency."""
-    rank, last_words = pd.factorize(words[0])
-    for earlier in words[1:]:
-        codes, vocabulary = pd.factorize(earlier)
-        last_words, rank = np.unique(rank * len(vocabulary) + codes, return_inverse=True)
-    places = np.empty(len(last_words), np.int64)
-    places[rank] = np.arange(len(rank))
-    return places, _sums(rank, frequency, len(places))
+def _coded(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's place in the vocabulary, and that vocabulary, ascending."""
+    codes, distinct = pd.factorize(words, size_hint=len(words) // 16)
+    vocabulary, ranks = ranked(distinct)
+    return ranks.take(codes), vocabulary
+
+
+def _numbered(codes: np.ndarray, n_codes: int) -> np.ndarray:
+    """A number for each distinct window. In their order, equal endings stand side by side."""
+    numbers = codes[0]
+    for back, earlier in enumerate(codes[1:]):
+        numbers = (ranked(numbers)[1] if back else numbers) * n_codes + earlier
+    return numbers
+
+
+def _distinct(windows: np.ndarray, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct window, by ascending number or hash, and its whole frequency."""
+    ordered, order = sort_with_order(windows)
+    offsets = runs(ordered)
+    return order[offsets[:-1]], np.diff(offsets_of(frequency[order])[offsets])
 
 
 def _sums(codes: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    return np.bincount(codes, values, size).astype(np.int64)
+    sums = np.zeros(size, np.int64)
+    np.add.at(sums, codes, values.astype(np.int64, copy=False))
+    return sums
 
 
 def _levels(words: np.ndarray, uses: np.ndarray) -> list[_Level]:
     """The n-grams that distinct windows end in, shortest first. A word's counts are partial."""
-    levels, shorter = [], np.zeros(1, np.int64)
+    levels, shorter, uses_before = [], np.zeros(1, np.int64), offsets_of(uses)
     for length in range(1, len(words) + 1):
         offsets = runs(*words[:length])
-        is_whole = words[length - 1, offsets[:-1]] != NO_KEY
-        places, frequency = offsets[:-1][is_whole], row_sums(uses, offsets)[is_whole]
-        *earlier, last = words[:length, places][::-1]
+        is_whole = words[length - 1].take(offsets[:-1]) != NO_KEY
+        places, frequency = offsets[:-1][is_whole], np.diff(uses_before[offsets])[is_whole]
+        *earlier, last = (row.take(places) for row in words[:length][::-1])
         context = reduce(combine, earlier).view(np.int64) if earlier else last[:0]
         key = combine(context, last).view(np.int64) if earlier else last
-        suffix, shorter = np.searchsorted(shorter, places, "right") - 1, places
+        suffix, shorter = np.bincount(shorter[1:], minlength=len(uses)).cumsum()[places], places
         if levels:
             extensions = np.bincount(suffix, minlength=len(levels[-1].key))
             # Nothing comes before a text's start, so n-grams that open one keep their frequency.
@@ -264,7 +276,7 @@ def _shared_keys(levels: Sequence[_Level]) -> tuple[np.ndarray, list[np.ndarray]
     """
     own = [level.key for level in levels[: max(len(levels) - 1, 1)]]
     parts = own + [level.context for level in levels]
-    keys, places = np.unique(np.concatenate(parts), return_inverse=True)
+    keys, places = ranked(np.concatenate(parts))
     places = np.split(places, np.cumsum([len(part) for part in parts[:-1]]))
     return keys, places[: len(own)], places[len(own) :]
 
@@ -288,16 +300,19 @@ def _summed_tallies(windows: DataFrame, order: int, shards: int) -> DataFrame:
     """For each shard the `_TALLIES` of its shared keys, in their order once sorted by `sender`.
 
     Only one of the shards that hold an n-gram gets its frequency, and enters it into the model.
+    One row from each sender has its `histograms`, one for each length of n-grams.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch[place : place + 1] for batch in batches for place in range(len(batch))):
-            partial = _partial_tallies(_stored_levels(row, order))
+            levels, histograms = _stored_levels(row, order), [None] * shards
+            histograms[row["shard"][0].as_py()] = [_histogram(level.n) for level in levels[1:]]
+            partial, sender = _partial_tallies(levels), pa.repeat(row["shard"][0], shards)
             columns = dealt(shard_of(partial["key"], shards), shards, **partial)
-            yield pa.record_batch({**columns, "sender": pa.repeat(row["shard"][0], shards)})
+            yield pa.record_batch({**columns, "sender": sender, "histograms": _column(histograms)})
 
     def add_up(rows: pa.Table) -> pa.Table:
-        codes, keys = pd.factorize(unpack(rows["key"]))
+        keys, codes = ranked(unpack(rows["key"]))
         sums = {name: _sums(codes, unpack(rows[name]), len(keys)) for name in _TALLIES}
         holders, chosen = np.flatnonzero(unpack(rows["frequency"])), np.zeros_like(keys)
         np.maximum.at(chosen, codes[holders], holders)
@@ -305,11 +320,13 @@ def _summed_tallies(windows: DataFrame, order: int, shards: int) -> DataFrame:
         for name, values in sums.items():
             is_told = name != "frequency" or chosen[codes] == np.arange(len(codes))
             answers[name] = pack_rows(values[codes] * is_told, offsets)
-        histograms = _column([[_histogram(sums["n"])], *[None] * (len(rows) - 1)])
+        (longer,) = rows["histograms"].drop_null().to_pylist() or [[]]
+        histograms = _column([[_histogram(sums["n"]), *longer], *[None] * (len(rows) - 1)])
         return pa.table({**answers, "sender": rows["shard"], "histograms": histograms})
 
-    sent = windows.mapInArrow(send, f"{packed_schema('key', *_TALLIES)}, sender int")
-    schema = f"{packed_schema(*_TALLIES)}, sender int, histograms array<array<long>>"
+    extras = "sender int, histograms array<array<long>>"
+    sent = windows.mapInArrow(send, f"{packed_schema('key', *_TALLIES)}, {extras}")
+    schema = f"{packed_schema(*_TALLIES)}, {extras}"
     return sent.repartitionById(shards, "shard").groupBy("shard").applyInArrow(add_up, schema)
 
 
@@ -323,9 +340,9 @@ def _column(histograms: Sequence[list[list[int]] | None]) -> pa.Array:
 
 
 def _summed_histograms(rows: DataFrame, levels: int) -> list[list[int]]:
-    cells = [[F.col("histograms")[level][n] for n in range(6)] for level in range(levels)]
+    cells = [[F.get("histograms", level)[n] for n in range(6)] for level in range(levels)]
     sums = [F.array(*[F.coalesce(F.sum(cell), F.lit(0)) for cell in level]) for level in cells]
-    return list(rows.agg(*sums).first()) if levels else []
+    return list(rows.agg(*sums).first())
 
 
 def _weights(
@@ -342,7 +359,7 @@ def _weights(
     lengths = np.full(len(keys), min(len(levels) - 1, 1))
     for length in range(2, len(levels)):
         lengths[own[length - 1]] = lengths[contexts[length]] = length
-    freed = sum(amounts[lengths, n] * grams for n, grams in enumerate(kinds, 1))
+    freed = sum(amounts[:, n].take(lengths) * grams for n, grams in enumerate(kinds, 1))
     backoff = np.divide(freed, totals, out=np.ones(len(keys)), where=totals > 0)
 
     n = word_n[own[0]]
@@ -356,7 +373,8 @@ def _weights(
     weight = np.log10(backoff)
     for places, gain in zip(own, gains):
         weight[places] += gain
-    parts = [[values[frequency > 0] for values in (keys, frequency, weight)]]
+    entered = np.flatnonzero(frequency > 0)
+    parts = [[values[entered] for values in (keys, frequency, weight)]]
     if len(levels) > 1:
         parts.append([levels[-1].key, levels[-1].frequency, gains[-1]])
     return tuple(map(np.concatenate, zip(*parts)))

@@ -20,8 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import constant
-from plumbline.llm.arrays import row_sums, rows_of, runs, scramble
-from plumbline.llm.shards import PARQUET_OPTIONS, dealt, pack, packed_schema, shard_of, unpack
+from plumbline.llm.arrays import offsets_of, row_sums, runs, scramble, slices, sort_with_order
+from plumbline.llm.shards import (
+    PARQUET_OPTIONS,
+    dealt,
+    pack,
+    pack_rows,
+    packed_schema,
+    packed_sizes,
+    shard_of,
+    unpack,
+)
 from plumbline.llm.tables import freeing_shuffles, settle
 from plumbline.llm.text import blocks
 from plumbline.llm.weights import GRID, NO_KEY, Corpus, frequency_cut
@@ -35,15 +44,20 @@ _FIRST_TURN = 12
 _LOTS = _FIRST_TURN << 16
 # An arbitrary 64-bit number that stands in for a null id.
 _NO_ID = 0x5BD1_E995_27D4_EB2F
+# So many keys are unpacked or looked up at a time, which keeps them in the processor's cache.
+_KEYS_AT_ONCE = 1 << 16
 
 # Several rows of keys for a block of texts, and the offsets of each text's columns (one at least).
+# Like an n-gram below its ending, a key is never more frequent in the model than the one above it.
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+# For an array of keys: whether each is listed, and its weight or else 0.
+_Lookup = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def entries(key: np.ndarray, frequency: np.ndarray, weight: np.ndarray, shards: int) -> pa.Table:
     """Some of a model's keys as rows of `ENTRIES`. No key may be entered twice."""
-    order = np.argsort(key)
-    key, frequency, weight = key[order], frequency[order], np.rint(weight[order] / GRID)
+    key, order = sort_with_order(key)
+    frequency, weight = frequency[order], np.rint(weight[order] / GRID)
     columns = {"key": key, "frequency": frequency, "weight": weight.astype(np.int64)}
     return pa.table(dealt(shard_of(key, shards), shards, **columns))
 
@@ -131,9 +145,9 @@ class ShardedWeights:
 
     def _frequent(self, cut: int) -> dict[str, pa.Array]:
         def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                taken = unpack(batch["frequency"]) > cut
-                yield pa.record_batch({n: unpack(batch[n])[taken] for n in ("key", "weight")})
+            for part in (part for batch in batches for part in _small_parts(batch)):
+                taken = unpack(part["frequency"]) > cut
+                yield pa.record_batch({n: unpack(part[n])[taken] for n in ("key", "weight")})
 
         stored = self.stored.coalesce(len(self.labels))
         rows = stored.mapInArrow(select, "key long, weight long").toArrow().sort_by("key")
@@ -147,34 +161,25 @@ class ShardedWeights:
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             frequent = shared.value
-            # A worker keeps the broadcast between tasks, and with it the index.
-            if "index" not in frequent:
-                key, weights = unpack(frequent["key"]), np.append(unpack(frequent["weight"]), 0)
-                frequent["index"] = pd.Index(key), _sieve(key), weights
-            listed, may_be_listed, weights = frequent["index"]
+            # A worker keeps the broadcast between tasks, and with it the lookup table.
+            if "look_up" not in frequent:
+                frequent["look_up"] = _lookup(unpack(frequent["key"]), unpack(frequent["weight"]))
             for block in blocks(batches):
                 (keys, offsets), owner = keys_of(block["text"]), block["owner"].to_numpy()
-                found, places = np.full(keys.shape, -1), may_be_listed(keys)
-                found.put(places, listed.get_indexer(keys.take(places)))
-                known = owner, np.diff(offsets), row_sums(weights[found].sum(axis=0), offsets)
-                is_rare = (found < 0) & (keys != NO_KEY) & has_rare_keys
-                key, text, times = _uses(keys, np.flatnonzero(is_rare), offsets, shards)
-                asked = dealt(shard_of(key, shards), shards, key=key, user=owner[text], times=times)
-                yield pa.record_batch(asked | _terms(*known, shards) | {"shard": labels})
+                weight, is_rare = _frequent_sums(keys, offsets, frequent["look_up"])
+                known = _terms(owner, np.diff(offsets), weight, shards)
+                asked = _questions(keys, is_rare & has_rare_keys, offsets, owner, shards)
+                yield pa.record_batch(asked | known | {"shard": labels})
 
         def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-            listed, wanted = unpack(stored["key"]), unpack(asked["key"])
-            places = _sieve(wanted)(listed)
-            found = pd.Index(listed[places]).get_indexer(wanted)
-            weights = np.append(unpack(stored["weight"])[places], 0)[found] * unpack(asked["times"])
-            users = unpack(asked["user"])
-            offsets = runs(users)
-            rare = users[offsets[:-1]], np.zeros_like(offsets[:-1]), row_sums(weights, offsets)
+            weights = _stored_weights(unpack(asked["key"]), stored) * unpack(asked["times"])
+            users, n_keys = unpack(asked["user"]), unpack(asked["n_keys"])
+            rare = users, np.zeros_like(users), row_sums(weights, offsets_of(n_keys))
             both = [np.append(unpack(asked[name]), values) for name, values in zip(terms, rare)]
-            sent = np.bincount(shard_of(scramble(rare[0]), shards), np.diff(offsets), shards)
+            sent = np.bincount(shard_of(scramble(users), shards), n_keys, shards)
             return pa.table(_terms(*both, shards) | {"sent": sent.astype(np.int64)})
 
-        schema = packed_schema("key", "user", "times", *terms)
+        schema = packed_schema("user", "n_keys", "key", "times", *terms)
         asked = texts.select("owner", "text").mapInArrow(ask, schema).repartition(shards, "shard")
         paired = asked.groupBy("shard").cogroup(self.stored.drop("frequency").groupBy("shard"))
         answers = paired.applyInArrow(answer, f"{packed_schema(*terms)}, sent long")
@@ -188,29 +193,103 @@ def _total(rows: DataFrame, name: str) -> int:
 
 
 def _sieve(keys: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """A quick search for an array's flat places that hold any of these keys, and a few more."""
+    """A quick search for an array's places that hold any of these keys, and a few more.
+
+    It goes by the highest bits that differ, so that ascending arrays read its table in order.
+    """
     mask = (4 << len(keys).bit_length()) - 1
+    shift = max((int(keys.max()) - int(keys.min())).bit_length() - mask.bit_length() - 1, 0)
     is_taken = np.zeros(mask + 1, bool)
-    is_taken[keys & mask] = True
-    return lambda others: np.flatnonzero(is_taken.take(others & mask))
+    is_taken[keys >> shift & mask] = True
+    return lambda others: np.flatnonzero(is_taken.take(others >> shift & mask))
 
 
-def _uses(
-    keys: np.ndarray, places: np.ndarray, offsets: np.ndarray, shards: int
-) -> tuple[np.ndarray, ...]:
-    """The keys at these flat places by shard and text, with the text and how often it uses them.
+def _lookup(keys: np.ndarray, weights: np.ndarray) -> _Lookup:
+    """An exact lookup of the weights of these distinct hashes, mostly by one read from memory.
+
+    A key lies beside its weight in the slot that its low bits name. Keys that find their slot taken
+    mark it, in the bit below the weight, and go to a smaller table of the same kind.
+    """
+    mask = (2 << len(keys).bit_length()) - 1
+    slots, table = keys & mask, np.zeros((mask + 1, 2), np.int64)
+    # An empty slot holds a key that belongs elsewhere.
+    table[0, 0] = 1
+    slot_keys, slot_weights = table.T
+    slot_keys[slots] = keys
+    has_slot = slot_keys[slots] == keys
+    placed, left = np.flatnonzero(has_slot), np.flatnonzero(~has_slot)
+    slot_weights[slots[placed]] = weights[placed] << 1
+    slot_weights[slots[left]] |= 1
+    further = _lookup(scramble(keys[left]).view(np.int64), weights[left]) if len(left) else None
+
+    def look_up(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        held, marked = table.take(wanted & mask, axis=0).T
+        is_listed = held == wanted
+        weight, unsure = (marked >> 1) * is_listed, np.flatnonzero((marked & 1) > is_listed)
+        if len(unsure):
+            is_listed[unsure], weight[unsure] = further(scramble(wanted[unsure]).view(np.int64))
+        return is_listed, weight
+
+    return look_up
+
+
+def _frequent_sums(
+    keys: np.ndarray, offsets: np.ndarray, look_up: _Lookup
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's sum over its frequent keys, and which keys are rare. None below those is read."""
+    sums, is_rare = np.zeros(len(offsets) - 1, np.int64), keys != NO_KEY
+    places = np.arange(offsets[-1])
+    for row, rare_in_row in zip(keys, is_rare):
+        is_listed, weight = look_up(row.take(places))
+        sums += row_sums(weight, np.searchsorted(places, offsets))
+        places = places.compress(is_listed)
+        rare_in_row[places] = False
+    return sums, is_rare
+
+
+def _small_parts(stored: pa.Table | pa.RecordBatch) -> Iterator[pa.Table | pa.RecordBatch]:
+    return (stored[rows] for rows in slices(packed_sizes(stored["key"]), _KEYS_AT_ONCE))
+
+
+def _stored_weights(wanted: np.ndarray, stored: pa.Table) -> np.ndarray:
+    """The weight that these `ENTRIES` give to each wanted key, or 0."""
+    if not len(wanted):
+        return wanted
+    may_be_wanted, keys, weights = _sieve(wanted), [wanted[:0]], [wanted[:0]]
+    for part in _small_parts(stored):
+        listed = unpack(part["key"])
+        places = may_be_wanted(listed)
+        keys.append(listed[places])
+        weights.append(unpack(part["weight"])[places])
+    look_up = _lookup(np.concatenate(keys), np.concatenate(weights))
+    parts = np.array_split(wanted, math.ceil(len(wanted) / _KEYS_AT_ONCE))
+    return np.concatenate([look_up(part)[1] for part in parts])
+
+
+def _questions(
+    keys: np.ndarray, is_asked: np.ndarray, offsets: np.ndarray, owner: np.ndarray, shards: int
+) -> dict[str, pa.Array]:
+    """For each shard, every `user` of its keys with `n_keys` of them, and the `times` of their use.
 
     Only some bits of a key take part in the order, so a key's uses may now and then come in parts.
     """
-    key, text = keys.take(places), np.tile(rows_of(offsets), len(keys)).take(places)
-    place_bits, free_bits = len(key).bit_length(), 63 - (shards * len(offsets)).bit_length()
-    ranks = (shard_of(key, shards) * len(offsets) + text) << free_bits
+    places, width = np.flatnonzero(is_asked), keys.shape[1]
+    edges = np.searchsorted(places, offsets + width * np.arange(len(keys))[:, None])
+    text = np.repeat(np.tile(np.arange(len(owner)), len(keys)), np.diff(edges).ravel())
+    key, place_bits = keys.take(places), len(places).bit_length()
+    free_bits = 63 - (shards * len(owner)).bit_length()
+    ranks = (shard_of(key, shards) * len(owner) + text) << free_bits
     ranks |= key & ((1 << free_bits) - (1 << place_bits))
-    # Sorting values that carry their place is several times faster than sorting places by value.
-    order = np.sort(ranks | np.arange(len(key))) & ((1 << place_bits) - 1)
-    key, text = key[order], text[order]
-    bounds = runs(key, text)
-    return key[bounds[:-1]], text[bounds[:-1]], np.diff(bounds)
+    ranks |= np.arange(len(key))
+    ranks.sort()
+    key, group = key.take(ranks & ((1 << place_bits) - 1)), ranks >> free_bits
+    uses = runs(key, group)
+    key, group = key.take(uses[:-1]), group.take(uses[:-1])
+    groups = runs(group)
+    homes, text = np.divmod(group[groups[:-1]], len(owner))
+    users = dealt(homes, shards, user=owner[text], n_keys=np.diff(groups))
+    by_shard = groups[np.searchsorted(homes, np.arange(shards + 1))]
+    return users | {"key": pack_rows(key, by_shard), "times": pack_rows(np.diff(uses), by_shard)}
 
 
 def _terms(

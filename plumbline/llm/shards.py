@@ -2,7 +2,6 @@
 
 import struct
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,35 +9,19 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.llm.arrays import offsets_of
+from plumbline.llm.arrays import ascends, offsets_of
 from plumbline.llm.tables import freeing_shuffles
 from plumbline.sources.workspace import claim, remove_if_own
 
 # Packed arrays are all different and already compressed.
 PARQUET_OPTIONS = {"compression": "none", "parquet.enable.dictionary": "false"}
-# The number of values, the least of them, and whether steps between neighbours are stored.
+# The number of values, what they are counted from, and whether steps between neighbours are stored.
 _HEADER = "<Iq?"
 
 
 def pack(arrays: Iterable[np.ndarray]) -> pa.Array:
     """Each array as bytes, without loss. Values that ascend or lie close together take little."""
-    compressor, packed = zstandard.ZstdCompressor(level=1), []
-    for array in arrays:
-        values = array.view(np.int64)
-        if not len(values):
-            packed.append(None)
-            continue
-        least, ascends = values.min(), bool((values[1:] >= values[:-1]).all())
-        rests = (np.diff(values, prepend=least) if ascends else values - least).astype("<u8")
-        width = (int(rests.max()).bit_length() + 7) // 8
-        stream = compressor.compressobj(width * len(values))
-        parts = [struct.pack(_HEADER, len(values), least, ascends)]
-        # Bytes of the same significance are alike, so each kind gets a block of its own.
-        for plane in rests.view(np.uint8).reshape(-1, 8).T[:width]:
-            parts.append(stream.compress(plane.tobytes()))
-            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-        packed.append(b"".join([*parts, stream.flush()]))
-    return pa.array(packed, pa.binary())
+    return pa.array([_packed(array, np.array([0, len(array)]))[0] for array in arrays], pa.binary())
 
 
 def packed_sizes(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -49,15 +32,22 @@ def packed_sizes(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def unpack(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The signed values of a packed column, one row after the other."""
-    decompressor, arrays = zstandard.ZstdDecompressor(), [np.empty(0, np.int64)]
-    for packed in (cell.as_buffer() for cell in column if cell.is_valid):
-        size, least, ascends = struct.unpack_from(_HEADER, packed)
-        planes = decompressor.decompress(packed[struct.calcsize(_HEADER) :])
-        rests = np.zeros(size, "<i8")
-        for place, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(-1, size)):
-            rests.view(np.uint8)[place::8] = plane
-        arrays.append((np.cumsum(rests) if ascends else rests) + least)
-    return np.concatenate(arrays)
+    cells = [memoryview(cell.as_buffer()) for cell in column if cell.is_valid]
+    headers = [struct.unpack_from(_HEADER, cell) for cell in cells]
+    values = np.zeros(sum(size for size, _, _ in headers), "<i8")
+    decompressor, unfilled = zstandard.ZstdDecompressor(), values
+    for cell, (size, base, by_steps) in zip(cells, headers):
+        data, used = decompressor.decompress(cell[struct.calcsize(_HEADER) :]), 0
+        rests, unfilled = unfilled[:size], unfilled[size:]
+        for plane in _planes(rests, len(data) // size):
+            plane[:] = np.frombuffer(data, plane.dtype, size, used)
+            used += plane.nbytes
+        if by_steps:
+            rests[0] = base
+            rests.cumsum(out=rests)
+        elif base:
+            rests += base
+    return values
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -67,15 +57,18 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 def dealt(homes: np.ndarray, shards: int, **columns: np.ndarray) -> dict[str, pa.Array]:
     """Packed columns with a row for every `shard`, which holds its values in their given order."""
-    order = np.argsort(homes.astype(np.min_scalar_type(shards)), kind="stable")
-    offsets = offsets_of(np.bincount(homes, minlength=shards))
+    if ascends(homes):
+        order, offsets = slice(None), np.searchsorted(homes, np.arange(shards + 1))
+    else:
+        order = np.argsort(homes.astype(np.min_scalar_type(shards)), kind="stable")
+        offsets = offsets_of(np.bincount(homes, minlength=shards))
     packed = {name: pack_rows(values[order], offsets) for name, values in columns.items()}
     return {"shard": pa.array(np.arange(shards, dtype=np.int32)), **packed}
 
 
 def pack_rows(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A ragged array as a packed column."""
-    return pack(values[start:stop] for start, stop in pairwise(offsets))
+    return pa.array(_packed(values, offsets), pa.binary())
 
 
 def packed_schema(*names: str) -> str:
@@ -112,3 +105,44 @@ class StagedShards:
         for turn in range(len(self._turns)):
             yield self.read().where(F.col("turn") == turn)
             remove_if_own(self._spark, f"{self._folder}/turn={turn}")
+
+
+def _packed(values: np.ndarray, offsets: np.ndarray) -> list[bytes | None]:
+    """The rows' bytes. Only compressing goes row by row, so that many short rows cost little."""
+    cells, filled = [None] * (len(offsets) - 1), np.flatnonzero(np.diff(offsets))
+    if not len(filled):
+        return cells
+    values, starts, stops = values.view(np.int64), offsets[filled], offsets[filled + 1]
+    falls = values[1:] < values[:-1]
+    falls[starts[1:] - 1] = False
+    by_steps, rests = not falls.any(), np.empty(len(values), "<i8")
+    if by_steps:
+        np.subtract(values[1:], values[:-1], out=rests[1:])
+        bases, rests[starts] = values[starts], 0
+    else:
+        bases = np.full(len(starts), values.min())
+        np.subtract(values, bases[0], out=rests)
+    width = (int(rests.view("<u8").max()).bit_length() + 7) // 8
+    planes = list(map(np.ascontiguousarray, _planes(rests, width)))
+    compressor = zstandard.ZstdCompressor(level=1)
+    for row, start, stop, base in np.column_stack([filled, starts, stops, bases]).tolist():
+        stream = compressor.compressobj(width * (stop - start))
+        parts = [struct.pack(_HEADER, stop - start, base, by_steps)]
+        for plane in planes:
+            parts.append(stream.compress(plane[start:stop]))
+            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+        cells[row] = b"".join([*parts, stream.flush()])
+    return cells
+
+
+def _planes(rests: np.ndarray, width: int) -> list[np.ndarray]:
+    """Views of the values' lowest `width` bytes, each of which is compressed as a block of its own.
+
+    Bytes of the same significance are alike. The low bytes of values as wide as hashes are not, so
+    they stay together.
+    """
+    low = [rests.view("<u4")[::2]] if width > 5 else []
+    if width == 8:
+        low.append(rests.view("<u2")[2::4])
+    high = range(sum(plane.itemsize for plane in low), width)
+    return low + [rests.view(np.uint8)[place::8] for place in high]

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plumbline.llm.arrays import offsets_of, slices, unchunked
+from plumbline.llm.arrays import combine, offsets_of, row_sums, slices, spans, unchunked
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 BLOCK_BYTES = 2 << 20
@@ -80,6 +80,33 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), offsets)
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """An unsigned 64-bit hash of each word of `split_words`, and the offsets of each text's words.
+
+    Words are read where they lie, eight bytes at a time, so no string is made for any of them.
+    """
+    data, bounds = utf8(texts)
+    data = np.append(data, np.full(8, 0x20, np.uint8))
+    data |= (data - ord("A") < 26) * np.uint8(0x20)
+    in_word = (data != 0x20) & (data - 0x09 > 4)
+    goes_on = in_word & np.roll(in_word, 1)
+    goes_on[bounds] = False
+    starts = np.flatnonzero(in_word & ~goes_on)
+    sizes = np.flatnonzero(in_word[:-1] & ~goes_on[1:]) + 1 - starts
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    def hash_pieces(places: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        beyond_word = 8 * np.maximum(8 - bytes_left, 0).view(np.uint64)
+        return combine(bytes_left, eights[places] << beyond_word)
+
+    hashes, long = hash_pieces(starts, sizes), np.flatnonzero(sizes > 8)
+    further = (sizes[long] - 1) // 8
+    word, skipped = np.repeat(long, further), 8 * spans(np.ones_like(long), further)
+    pieces = hash_pieces(starts[word] + skipped, sizes[word] - skipped)
+    hashes[long] += row_sums(pieces, offsets_of(further))
+    return hashes, np.searchsorted(starts, bounds)
+
+
 def plain_text(texts: pa.Array) -> pa.Array:
     """Letters, marks and digits of any script in lower case, with a blank for all else."""
     spaced = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " ")
